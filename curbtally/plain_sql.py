@@ -1,26 +1,87 @@
 """The results of the queries stated in plain DuckDB SQL, written for clarity and not for scale.
 
-Each file in ``plans/sql`` is one SELECT over the staged tables, and may select from another file by that file's name.
+Each file in ``plans/sql`` is one SELECT over the staged tables. It may select from another file by that file's name,
+and use the shared `RULES` below as ``$name``.
 """
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
+from string import Template
 
 SQL_FOLDER = Path(__file__).parent / "plans" / "sql"
 
+_WHITE_SPACE = r"\pZ\t-\r\x{85}"
+_FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+_ISSUED_ON = """CASE WHEN regexp_full_match(issue_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND issue_date NOT LIKE '%0000'
+    THEN try_strptime(issue_date, '%m/%d/%Y')::DATE END"""
+
+
+def _integer(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS BIGINT) END"
+
+
+def _number_without(pattern: str, text: str) -> str:
+    rest = f"regexp_replace({text}, '{pattern}', '', 'g')"
+    return f"if(coalesce({text}, '') = '', 0, {_integer(rest)})"
+
+
+RULES = {
+    "white_space": _WHITE_SPACE,
+    "issued_on": _ISSUED_ON,
+    # The unquoted fields of line_text; null for a broken line.
+    "fields": f"""CASE
+        WHEN line_text = '' THEN []
+        WHEN regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*') THEN [
+            if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+            FOR field IN regexp_extract_all(',' || line_text, ',({_FIELD})', 1)
+        ] END""",
+    "ticket_values": f"""{_ISSUED_ON} AS issued_on,
+        year(issued_on)::INTEGER AS issue_year,
+        CASE
+            WHEN violation_county IN ('NEW Y', 'NEWY', 'NY', 'MH', 'MAN') THEN 1
+            WHEN violation_county IN ('BRONX', 'BX') THEN 2
+            WHEN violation_county IN ('KINGS', 'KING', 'K') THEN 3
+            WHEN violation_county IN ('QUEEN', 'QU', 'Q') THEN 4
+            WHEN violation_county = 'R' THEN 5
+        END::BIGINT AS borocode,
+        lower(coalesce(street_name, '')) AS street,
+        {_number_without(f"[-{_WHITE_SPACE}]", "house_number")} AS house_no""",
+    "segment_id": _integer("id_text"),
+    # The converted values of a segment row named raw.
+    "segment_values": f"""{_number_without("-0?", "raw.l_low_hn")} AS l_low,
+        {_number_without("-0?", "raw.l_high_hn")} AS l_high,
+        {_number_without("-0?", "raw.r_low_hn")} AS r_low,
+        {_number_without("-0?", "raw.r_high_hn")} AS r_high,
+        lower(coalesce(raw.st_label, '')) AS st_label,
+        {_integer("raw.borocode")} AS borocode,
+        lower(coalesce(raw.full_stree, '')) AS full_stree""",
+    "least_of_its_id": """1 = row_number() OVER (
+        PARTITION BY physicalid ORDER BY l_low, l_high, r_low, r_high, st_label, borocode, full_stree)""",
+    # Whether the segment s is a candidate for the ticket t.
+    "segment_fits_ticket": """s.physicalid > 0 AND s.borocode = t.borocode AND t.street IN (s.st_label, s.full_stree)
+        AND if(t.house_no % 2 = 0, t.house_no BETWEEN s.r_low AND s.r_high, t.house_no BETWEEN s.l_low AND s.l_high)""",
+    # Aggregates over one row of issue_year and tickets for each year that has tickets.
+    "yearly_counts": ", ".join(
+        f"coalesce(sum(tickets) FILTER (issue_year = {year}), 0)::BIGINT AS y{year}" for year in range(2015, 2020)
+    ),
+    "slope": """coalesce((count(*) * sum(issue_year * tickets) - sum(issue_year) * sum(tickets))
+        / nullif(count(*) * sum(issue_year * issue_year) - sum(issue_year) * sum(issue_year), 0), 0)""",
+}
+
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement for each file name, with the files that it builds on as common table expressions."""
-    texts = {path.stem: path.read_text() for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    paths = (path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql"))
+    texts = {path.stem: Template(path.read_text(encoding="utf-8")).substitute(RULES) for path in paths}
 
     def needed(name: str) -> list[str]:
         sources = (source for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", texts[name]) if source in texts)
-        return [*(earlier for source in sources for earlier in needed(source)), name]
+        return [*(earlier for source in dict.fromkeys(sources) for earlier in needed(source)), name]
 
     def statement(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(needed(name)))
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in dict.fromkeys(needed(name)))
         return f"WITH {parts}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in sorted(texts)}

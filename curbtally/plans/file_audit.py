@@ -8,23 +8,11 @@ from pyspark.sql import functions as F
 from curbtally.functions.csv_fields import split_fields
 from curbtally.operators.materialize import checkpoint
 from curbtally.operators.records import multiline_records
-from curbtally.plans.ingest import TICKET_LAYOUT, TICKET_REASONS, read_judged_ticket_lines, read_segments_from_lines
+from curbtally.plans.ingest import TICKET_REASONS, read_judged_ticket_lines, read_segments_from_lines
 from curbtally.plans.matching import SegmentMatcher, with_known_street
-from curbtally.sources.csv_files import NamedLayout
+from curbtally.sources.layouts import NAMED_TICKET_LAYOUT, STANDARD_FIELD_COUNT, TICKET_LAYOUT
 from curbtally.sources.tables import read_table
 
-# The number of fields in the usual ticket export, and the names in its header.
-STANDARD_FIELD_COUNT = 43
-NAMED_TICKET_LAYOUT = NamedLayout(
-    {
-        "summons_number": "Summons Number",
-        "issue_date": "Issue Date",
-        "violation_county": "Violation County",
-        "house_number": "House Number",
-        "street_name": "Street Name",
-    }
-)
-
 # Each stage of the ingest, with the last of the reasons for which a line fails to get through it.
 _INGEST_STAGES = {
     "not_header": "header",

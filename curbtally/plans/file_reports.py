@@ -1,4 +1,4 @@
-"""The report from raw CSV files to CSV, in its three published forms."""
+"""The report from raw CSV files to CSV, in all its published forms."""
 
 from __future__ import annotations
 
@@ -12,19 +12,14 @@ from curbtally.functions.text import integer
 from curbtally.operators.materialize import checkpoint
 from curbtally.operators.yearly import REPORT_YEARS
 from curbtally.plans.ingest import accepted, ingest_segments, ingest_tickets, judge_segment_lines, judge_ticket_lines
-from curbtally.plans.report import balanced_report, report_schema, trend_report, yearly_counts
+from curbtally.plans.report import balanced_report, report_schema, tagged_report, trend_report, yearly_counts
 from curbtally.plans.segments import convert_segments, one_row_per_segment
-from curbtally.plans.tickets import HouseNumberRule
-from curbtally.sources.csv_files import NamedLayout, header_of_files, read_lines, read_numbered_lines
+from curbtally.plans.tickets import HouseNumberRule, placed_tickets
+from curbtally.sources.csv_files import header_of_files, read_lines, read_numbered_lines
 from curbtally.sources.filesystem import Location
+from curbtally.sources.layouts import NAMED_SEGMENT_LAYOUT, tagged_layout
 from curbtally.sources.sinks import write_csv_file, write_csv_folder
 
-# The column names in the header of the segment export.
-SEGMENT_HEADER_NAMES = (
-    "PHYSICALID", "L_LOW_HN", "L_HIGH_HN", "R_LOW_HN", "R_HIGH_HN", "ST_LABEL", "BOROCODE", "FULL_STREE"
-)
-NAMED_SEGMENT_LAYOUT = NamedLayout({name.lower(): name for name in SEGMENT_HEADER_NAMES})
-
 
 def write_report(
     spark: SparkSession,
@@ -79,6 +74,16 @@ def write_strict_report(
     write_csv_file(report, output_file, ["physicalid"])
 
 
+def write_tagged_report(
+    spark: SparkSession, ticket_pattern: str, output: str, field_count: int | None = None, years: range = REPORT_YEARS
+) -> None:
+    """The report for files of tickets that already carry a segment id, never in place of an existing one."""
+    lines = read_lines(spark, ticket_pattern)
+    rows = accepted(tagged_layout(field_count).parse(lines, header_of_files(lines)))
+    placed = placed_tickets(rows.withColumn("physicalid", integer(F.col("physicalid"))), years)
+    write_csv_folder(tagged_report(placed, years), output, ["physicalid"], replace=False)
+
+
 def read_report(spark: SparkSession, path: str, years: range = REPORT_YEARS) -> DataFrame:
     """Read a written report back."""
     return spark.read.csv(path, schema=report_schema(years), mode="FAILFAST")

@@ -21,31 +21,14 @@ from curbtally.operators.materialize import checkpoint, evaluate_once, observe
 from curbtally.operators.yearly import REPORT_YEARS
 from curbtally.plans.segments import BOUNDS, by_name, convert_segments, one_row_per_segment
 from curbtally.plans.tickets import ADDRESS, STREET, HouseNumberRule, with_address
-from curbtally.sources.csv_files import PositionalLayout, header_of_table
+from curbtally.sources.csv_files import header_of_table
 from curbtally.sources.filesystem import scratch_folder
+from curbtally.sources.layouts import SEGMENT_LAYOUT, TICKET_LAYOUT
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The places of the fields in the ticket and segment exports, and the fewest fields that a usable line has.
-TICKET_LAYOUT = PositionalLayout(
-    {"issue_date": 4, "violation_county": 21, "house_number": 23, "street_name": 24}, min_fields=25
-)
-SEGMENT_LAYOUT = PositionalLayout(
-    {
-        "physicalid": 0,
-        "l_low_hn": 2,
-        "l_high_hn": 3,
-        "r_low_hn": 4,
-        "r_high_hn": 5,
-        "st_label": 10,
-        "borocode": 13,
-        "full_stree": 28,
-    },
-    min_fields=30,
-)
-
 # Why a line is dropped, in the order in which it is tested.
 TICKET_REASONS = ("header", "broken", "short", "no_slash", "bad_date", "out_of_years", "unknown_county")
 SEGMENT_REASONS = ("header", "broken", "short", "unreadable")
