@@ -14,10 +14,14 @@ from curbtally.sources.tables import table_path
 
 
 def stage_tickets(spark: SparkSession, pattern: str, data_dir: str, loaded_at: datetime) -> None:
-    """Add a delivery of ticket files to ``ticket_lines`` and, split by column name, to ``parking_tickets``."""
+    """Add a delivery of ticket files to ``ticket_lines`` and, split by column name, to ``parking_tickets``.
+
+    A line that is broken or has no readable summons number is only in the former.
+    """
     lines = read_numbered_lines(spark, pattern)
     arrival = F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
-    tickets = _columns(lines, TICKET_HEADER_NAMES).withColumn("loaded_at", arrival)
+    converted = {"summons_number": integer(F.col("summons_number")), "loaded_at": arrival}
+    tickets = _columns(lines, TICKET_HEADER_NAMES).withColumns(converted).where("summons_number IS NOT NULL")
     lines.write.parquet(table_path(data_dir, "ticket_lines"), mode="append")
     tickets.write.parquet(table_path(data_dir, "parking_tickets"), mode="append")
 
