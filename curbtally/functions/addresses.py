@@ -17,7 +17,7 @@ COUNTY_SPELLINGS = {
 }
 BOROUGHS = tuple(COUNTY_SPELLINGS)
 
-_DIGITS_AND_HYPHENS = r"\A[0-9-]++\z"
+_DIGITS_AND_HYPHENS = r"\A[\d-]+\z"
 
 
 def borough_code(county: Column) -> Column:
@@ -47,7 +47,8 @@ def range_bound(text: Column) -> Column:
     with one zero after it: the bound ``64-005`` is the ticket's ``64-05``. A bound that is itself written
     ``64-05`` therefore reads as 645.
     """
-    return F.when(or_empty(text) == "", 0).otherwise(integer(F.regexp_replace(text, "-0?", "")))
+    unpadded = F.replace(F.replace(text, F.lit("-0")), F.lit("-"))
+    return F.when(or_empty(text) == "", 0).otherwise(integer(unpadded))
 
 
 def ticket_style_range_bound(text: Column) -> Column:

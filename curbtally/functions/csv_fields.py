@@ -4,7 +4,9 @@ A field that starts with a double quote may hold commas and doubled quotes and m
 otherwise the line is *broken*. Quotes elsewhere and backslashes are plain text, and nothing is trimmed.
 
 Spark's CSV reader pads short lines and repairs broken ones, so it cannot tell them from good lines. These
-expressions can. All repetition in the patterns is possessive, which keeps them linear on lines of any length.
+expressions can. They work on a line's `outline`, in which every comma separates two fields, so that a few fields
+can be cut out of a wide line without splitting all of it. No pattern backtracks into a repeated group, which keeps
+them linear on lines of any length.
 """
 
 from __future__ import annotations
@@ -12,15 +14,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_WELL_FORMED = rf'\A(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}"(?![^,]))*+\z'
-_ALL_QUOTING_CLOSED = rf'\A(?:[^"]++|(?<=[^,])"|"{_QUOTED_TEXT}")*+\z'
-_COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_QUOTED_FIELD = rf'"(?<![^,]"){_QUOTED_TEXT}"(?![^,])'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
+_ALL_QUOTING_CLOSED = rf'\A(?:[^"]+|(?<=[^,])"|"{_QUOTED_TEXT}")*+\z'
 
 
-def is_well_formed(line: Column) -> Column:
-    """Whether every quoted field of the line ends with its closing quote."""
-    return ~line.contains('"') | line.rlike(_WELL_FORMED)
+def outline(line: Column) -> Column:
+    """The line with its properly quoted fields emptied: ``a,"b,c",d`` becomes ``a,,d``."""
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+
+
+def is_broken(line_outline: Column) -> Column:
+    """Whether a field of the line starts with a quote but does not end with its closing quote."""
+    return line_outline.startswith('"') | line_outline.contains(',"')
+
+
+def field_count(line: Column, line_outline: Column) -> Column:
+    """The number of fields of a line that is not broken. An empty line has none."""
+    commas = F.octet_length(line_outline) - F.octet_length(F.replace(line_outline, F.lit(",")))
+    return F.when(line == "", 0).otherwise(commas + 1)
+
+
+def outline_field(line_outline: Column, place: int | Column) -> Column:
+    """The field of an outline at a place that it has, counted from 0. A negative constant counts from the end."""
+    if isinstance(place, int) and place < 0:
+        return F.substring_index(F.substring_index(line_outline, ",", place), ",", 1)
+    return F.substring_index(F.call_function("substring_index", line_outline, F.lit(","), F.lit(place + 1)), ",", -1)
+
+
+def field_value(line: Column, place: int | Column, in_outline: Column) -> Column:
+    """The unquoted field at a place, given its `outline_field`. Only an empty one has to be looked up in the line."""
+    pattern = F.format_string(rf'\A(?:{_ANY_FIELD},){{%d}}+"({_QUOTED_TEXT})', F.lit(place))
+    quoted = F.replace(F.call_function("regexp_extract", line, pattern), F.lit('""'), F.lit('"'))
+    return F.when((in_outline == "") & line.contains('"'), quoted).otherwise(in_outline)
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -29,27 +56,14 @@ def ends_inside_quotes(line: Column) -> Column:
 
 
 def split_leniently(line: Column) -> Column:
-    """The fields of any line, still quoted. A field whose quote never closes takes the rest of the line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-
-
-def split_fields(line: Column, wanted: int | None = None) -> Column:
-    """The fields of a line, still quoted: none for an empty line, null for a broken one.
+    """All unquoted fields of any line, broken or not.
 
-    With ``wanted``, only that many leading fields are exact, and the size only tells whether they are all
-    there. That allows a plain split, several times faster, whenever the quotes come later in the line.
+    Text after a closing quote stays part of its field, and a field whose quote never closes takes the rest of the line.
     """
-    head = line if wanted is None else F.substring_index(line, ",", wanted)
-    return F.when(
-        is_well_formed(line),
-        F.when(line == "", F.array())
-        .when(head.contains('"'), split_leniently(line))
-        .otherwise(F.split(head, ",")),
-    )
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})")), _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field. Text after the closing quote, which only broken lines have, is kept as it is."""
+def _unquote(field: Column) -> Column:
     pattern = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
     quoted = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, pattern, 2))).otherwise(field)

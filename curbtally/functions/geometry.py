@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
+_NUMBER = r"-?\d+(?:\.\d+)?"
 _POINT = f"{_NUMBER} {_NUMBER}"
 _LINESTRING = rf"\ALINESTRING \({_POINT}(?:, {_POINT})++\)\z"
 

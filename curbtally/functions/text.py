@@ -20,4 +20,4 @@ def is_digits(text: Column) -> Column:
 
 def integer(text: Column) -> Column:
     """ASCII digits with an optional sign and surrounding spaces as a bigint; null for anything else."""
-    return F.when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast("bigint"))

@@ -24,7 +24,8 @@ def cluster_profiles(counts: DataFrame, clusters: int = 6, min_tickets: int = 20
     )
     vectors = profiles.withColumn("features", array_to_vector(F.array(shares)))
     if size["rows"]:
-        kmeans = KMeans(k=clusters, predictionCol="cluster_id", maxIter=40, tol=2e-3, seed=seed)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, predictionCol="cluster_id", maxIter=40, tol=2e-3, seed=seed, solver="row")
         assigned = kmeans.fit(vectors).transform(vectors)
     else:
         assigned = vectors.withColumn("cluster_id", F.lit(0))

@@ -23,7 +23,7 @@ from curbtally.operators.materialize import checkpoint, lookup_side, measure, wr
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.matching import SegmentMatcher, known_streets
 from curbtally.plans.recovery import MAX_SPELLING_DISTANCE, with_tidy_names
-from curbtally.plans.segments import segment_dimension
+from curbtally.plans.segments import read_segments
 from curbtally.plans.tickets import CLEAN_TICKET, STREET, read_clean_tickets
 
 log = logging.getLogger(__name__)
@@ -201,4 +201,4 @@ def _best_candidates(examples: DataFrame, likelihood: Column) -> DataFrame:
 
 def street_name_linker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets with an unknown street linked to a known one by spelling, precinct, cross street and house number."""
-    return link_streets(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir))).links
+    return link_streets(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir)).links

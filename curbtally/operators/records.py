@@ -13,9 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbtally.functions.csv_fields import ends_inside_quotes, split_leniently, unquote
+from curbtally.functions.csv_fields import ends_inside_quotes, split_leniently
 from curbtally.operators.groups import summed, with_running
-from curbtally.operators.materialize import checkpoint, evaluate_once
+from curbtally.operators.materialize import checkpoint
 
 DEFAULT_BLOCK_BITS = 14
 
@@ -105,8 +105,8 @@ def _with_start_states(steps: DataFrame, run: WindowSpec) -> DataFrame:
 def _field_pieces(lines: DataFrame) -> DataFrame:
     """Split each line on its own. The first piece of a continuing line belongs to the field left open before."""
     text = F.col("line_text")
-    split = evaluate_once(lines, raw=split_leniently(F.when(F.col("continues"), _reopened(text)).otherwise(text)))
-    return split.select("file_name", "first_line_no", "line_no", F.transform("raw", unquote).alias("pieces"))
+    pieces = split_leniently(F.when(F.col("continues"), _reopened(text)).otherwise(text))
+    return lines.select("file_name", "first_line_no", "line_no", pieces.alias("pieces"))
 
 
 def _joined_field(position: int) -> Column:

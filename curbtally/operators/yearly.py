@@ -18,19 +18,24 @@ def year_columns(years: range = REPORT_YEARS) -> list[str]:
     return [f"y{year}" for year in years]
 
 
+def tickets_per_year(years: range = REPORT_YEARS) -> list[Column]:
+    """The count columns of a single row: its ``tickets`` in the column of its ``issue_year``, and 0 in the others."""
+    return [F.expr(f"if(issue_year = {year}, tickets, 0) AS y{year}") for year in years]
+
+
 def count_by_year(rows: DataFrame, keys: Sequence[str], years: range = REPORT_YEARS, **more: Column) -> DataFrame:
     """One row per key with the sum of ``tickets`` for each ``issue_year`` and overall, and any ``more`` aggregates.
 
     Conditional sums do this in one aggregation, where a pivot takes two.
     """
-    sums = (F.expr(f"sum(if(issue_year = {year}, tickets, 0)) AS y{year}") for year in years)
     others = (aggregate.alias(name) for name, aggregate in more.items())
-    return rows.groupBy(*keys).agg(*sums, F.sum("tickets").alias("tickets"), *others)
+    spread = rows.select("*", *tickets_per_year(years))
+    return spread.groupBy(*keys).agg(*year_sums(years), F.sum("tickets").alias("tickets"), *others)
 
 
 def year_sums(years: range = REPORT_YEARS) -> list[Column]:
     """Aggregates that add up rows which already have the count columns."""
-    return [F.sum(name).alias(name) for name in year_columns(years)]
+    return [F.expr(f"sum({name}) AS {name}") for name in year_columns(years)]
 
 
 def on_spine(spine: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:

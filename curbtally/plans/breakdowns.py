@@ -10,7 +10,7 @@ from curbtally.operators.materialize import checkpoint
 from curbtally.operators.yearly import count_by_year, on_spine, with_trend, year_columns, year_sums
 from curbtally.plans.matching import SegmentMatcher, read_matcher, with_side
 from curbtally.plans.report import segments_with_counts
-from curbtally.plans.segments import by_side, segment_dimension
+from curbtally.plans.segments import by_side, read_segments
 from curbtally.plans.tickets import read_clean_tickets
 
 
@@ -65,12 +65,12 @@ def trends_by_violation(tickets: DataFrame, matcher: SegmentMatcher) -> DataFram
 
 
 def read_counted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments_with_counts(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir)))
+    return segments_with_counts(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def top_segments_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ticketed segments of each borough and year."""
-    return most_ticketed(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir)))
+    return most_ticketed(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def steepest_segment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def street_borough_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segment_side_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report per block face: yearly counts and trend for the odd and the even side of every segment."""
-    return trends_by_side(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir)))
+    return trends_by_side(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def segment_violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.operators.materialize import checkpoint, observe
-from curbtally.operators.yearly import count_by_year, with_trend, year_columns, year_sums
+from curbtally.operators.materialize import lookup_side, observe
+from curbtally.operators.yearly import tickets_per_year, with_trend, year_columns, year_sums
 from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher, read_matcher
 from curbtally.plans.report import report_schema
-from curbtally.plans.segments import segment_dimension
-from curbtally.plans.tickets import CLEAN_TICKET, clean_tickets
-from curbtally.sources.filesystem import scratch_folder
+from curbtally.plans.segments import read_segments
+from curbtally.plans.tickets import CLEAN_TICKET, RAW_FIELDS, clean_tickets
+from curbtally.sources.filesystem import Location, scratch_folder
 from curbtally.sources.merged_table import MergedTable
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
@@ -31,8 +31,9 @@ class IncrementalReport:
 
     def merge(self, delivery: int, tickets: DataFrame) -> bool:
         """Add raw tickets to the counts of their own years and refresh the slopes; False if merged before."""
-        counts = count_by_year(self._matcher.tally(clean_tickets(tickets)), ["physicalid"])
-        return self._table.merge(str(delivery), counts.withColumn("last_delivery", F.lit(delivery)), self._add_up)
+        tally = self._matcher.tally(clean_tickets(tickets))
+        changes = tally.select("physicalid", *tickets_per_year(), F.lit(delivery).alias("last_delivery"))
+        return self._table.merge(str(delivery), changes, self._add_up)
 
     def read(self) -> DataFrame:
         """The report, with the ``last_delivery`` that added to each segment."""
@@ -44,34 +45,49 @@ class IncrementalReport:
 
 
 class CurrentTickets:
-    """One stored row per summons: the one loaded last, and of those the least by its fields.
+    """One current row per summons: the one loaded last, and of those the least by its fields.
 
-    Summonses are numbered roughly in order of issue, so the table is bucketed by runs of numbers and a delivery
-    rewrites only the runs that it has tickets in.
+    The table is as large as all tickets together, and late corrections are scattered all over it, so it is never
+    rewritten. A delivery writes the rows of its own summonses only. The row of a known summons names the delivery
+    whose row it ``replaces``, which readers then skip.
     """
 
-    _FIELDS = ("issue_date", "violation_county", "house_number", "street_name")
+    COLUMNS = ("summons_number", *RAW_FIELDS, "loaded_at")
 
-    def __init__(self, spark: SparkSession, path: str, run_bits: int = 26, buckets: int = 256):
-        fields = ", ".join(f"{name} string" for name in self._FIELDS)
-        schema = f"summons_number bigint, {fields}, loaded_at timestamp_ntz, copies bigint"
-        bucket = F.pmod(F.shiftright("summons_number", run_bits), F.lit(buckets))
-        self._table = MergedTable(spark, path, schema, bucket)
+    def __init__(self, spark: SparkSession, path: str):
+        fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
+        schema = (
+            f"summons_number bigint, {fields}, loaded_at timestamp_ntz, copies bigint, delivery string, replaces string"
+        )
+        self._table = MergedTable(spark, path, schema)
 
     def merge(self, delivery: int | str, tickets: DataFrame) -> bool:
         """Insert new summonses and update known ones, in any order of deliveries; False if merged before."""
-        rows = tickets.select("summons_number", *self._FIELDS, "loaded_at", F.lit(1).alias("copies"))
-        return self._table.merge(str(delivery), rows, self._keep_latest)
+        name = str(delivery)
+        return self._table.append(name, lambda stored: self._upserts(name, tickets.select(*self.COLUMNS), stored))
 
     def read(self) -> DataFrame:
         """The current tickets, with the day each was loaded and the number of ``copies`` seen."""
-        return self._table.read().selectExpr("summons_number", *self._FIELDS, "date(loaded_at) AS loaded_on", "copies")
+        stored = self._table.read()
+        outdated = stored.where("replaces IS NOT NULL").selectExpr("summons_number", "replaces AS delivery")
+        current = stored.join(lookup_side(outdated), outdated.columns, "anti")
+        return current.selectExpr("summons_number", *RAW_FIELDS, "date(loaded_at) AS loaded_on", "copies")
 
-    def _keep_latest(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _upserts(delivery: str, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.join(lookup_side(arrived.select("summons_number").distinct()), "summons_number", "semi")
         age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
-        winner = F.min(F.struct(age, *self._FIELDS, "loaded_at")).alias("winner")
-        current = rows.groupBy("summons_number").agg(winner, F.sum("copies").alias("copies"))
-        return current.select("summons_number", "winner.*", "copies")
+        # Only stored rows have copies, and of those of one summons the current one has the most.
+        return (
+            known.unionByName(arrived, allowMissingColumns=True)
+            .groupBy("summons_number")
+            .agg(
+                F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).alias("winner"),
+                (F.zeroifnull(F.max("copies")) + F.count_if(F.isnull("copies"))).alias("copies"),
+                F.max_by("delivery", "copies").alias("replaces"),
+            )
+            .select("summons_number", "winner.*", "copies", F.lit(delivery).alias("delivery"), "replaces")
+        )
 
 
 class MatchedTickets:
@@ -103,19 +119,25 @@ class MatchedTickets:
         return self._matcher.matched(tickets.select(CLEAN_TICKET))
 
 
-def yearly_deliveries(tickets: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The raw tickets by calendar year of ``loaded_at``, in ascending order."""
-    for (year,) in sorted(tickets.select(F.year("loaded_at")).distinct().collect()):
-        # A range on the column itself lets a reader skip files, which a test of its year would not.
-        first, last = f"{year:04d}-01-01 00:00:00", f"{year:04d}-12-31 23:59:59.999999"
-        yield year, tickets.where(f"loaded_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+def yearly_deliveries(tickets: DataFrame, columns: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+    """The given columns of the raw tickets by calendar year of ``loaded_at``, in ascending order.
+
+    Parquet readers cannot skip rows by a time without zone, so the table is split into one folder per year first.
+    That reads it once, however many years it has, and each delivery then reads its own folder alone.
+    """
+    spark = tickets.sparkSession
+    folder = f"{scratch_folder(spark, 'deliveries')}/tickets"
+    tickets.select(*columns, F.year("loaded_at").alias("year")).write.parquet(folder, partitionBy="year")
+    reader = spark.read.schema(tickets.select(*columns).schema)
+    for year in sorted(int(name.removeprefix("year=")) for name in Location(spark, folder).names()):
+        yield year, reader.parquet(f"{folder}/year={year}")
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored report after merging each year's delivery of tickets into it, one at a time."""
-    segments = checkpoint(segment_dimension(spark, data_dir))
+    segments = read_segments(spark, data_dir)
     report = IncrementalReport(output or scratch_folder(spark, "report"), segments)
-    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets")):
+    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets"), RAW_FIELDS):
         report.merge(year, delivery)
     return report.read()
 
@@ -123,7 +145,7 @@ def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | N
 def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per summons, after each year's delivery has brought its copies and corrections."""
     current = CurrentTickets(spark, output or scratch_folder(spark, "current-tickets"))
-    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets")):
+    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets"), CurrentTickets.COLUMNS):
         current.merge(year, delivery)
     return current.read()
 

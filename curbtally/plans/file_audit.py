@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.csv_fields import split_fields
+from curbtally.functions.csv_fields import field_count, is_broken, outline
 from curbtally.operators.materialize import checkpoint
 from curbtally.operators.records import multiline_records
 from curbtally.plans.ingest import TICKET_REASONS, read_judged_ticket_lines, read_segments_from_lines
@@ -47,7 +47,7 @@ def line_funnel(judged: DataFrame, segments: DataFrame) -> DataFrame:
 
 def field_count_profile(lines: DataFrame) -> DataFrame:
     """Per file and number of fields (-1 for broken lines): what that number means, how often and where it occurs."""
-    count = F.col("field_count")
+    text, whole, count = F.col("line_text"), F.col("outline"), F.col("field_count")
     layout = (
         F.when(count < 0, "broken")
         .when(count < TICKET_LAYOUT.min_fields, "short")
@@ -56,7 +56,8 @@ def field_count_profile(lines: DataFrame) -> DataFrame:
         .otherwise("long")
     )
     return (
-        lines.withColumn("field_count", F.coalesce(F.array_size(split_fields(F.col("line_text"))), F.lit(-1)))
+        lines.withColumn("outline", outline(text))
+        .withColumn("field_count", F.when(is_broken(whole), -1).otherwise(field_count(text, whole)))
         .groupBy("file_name", "field_count")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
         .select("file_name", "field_count", layout.alias("layout"), "line_count", "first_line_no")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbtally.functions.addresses import street_side
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
-from curbtally.plans.segments import address_ranges, by_name, matchable, place_of, segment_dimension
+from curbtally.plans.segments import address_ranges, by_name, matchable, place_of, read_segments, segment_dimension
 from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, STREET, count_addresses, read_clean_tickets
 
 STREET_SIDE = [*STREET, "side"]
@@ -104,7 +104,7 @@ def ticket_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tickets that fit no segment: ``unknown_street``, ``unreadable_number`` or ``out_of_range``."""
-    segments = checkpoint(segment_dimension(spark, data_dir))
+    segments = read_segments(spark, data_dir)
     return explain_unmatched(read_clean_tickets(spark, data_dir), segments).select(*CLEAN_TICKET, "reason")
 
 

@@ -11,7 +11,7 @@ from curbtally.operators.groups import greatest, least, with_running
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, explain_unmatched, known_streets, with_side
-from curbtally.plans.segments import by_name, by_side, matchable, segment_dimension
+from curbtally.plans.segments import by_name, by_side, matchable, read_segments, segment_dimension
 from curbtally.plans.tickets import (
     ADDRESS,
     CLEAN_TICKET,
@@ -115,13 +115,13 @@ def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_with_tidied_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched tickets recovered by tidying spaces, ordinals and street suffixes on both sides."""
-    found = match_tidied(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir)))
+    found = match_tidied(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
     return found.select(*CLEAN_TICKET, "tidy_street", "physicalid")
 
 
 def nearest_range_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest segment for addresses that fall outside all ranges of a known street."""
-    return match_nearest(read_clean_tickets(spark, data_dir), checkpoint(segment_dimension(spark, data_dir)))
+    return match_nearest(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def borough_from_address(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from curbtally.operators.groups import with_row_numbers
 from curbtally.operators.materialize import measure
 from curbtally.operators.yearly import REPORT_YEARS, count_by_year, on_spine, with_trend, year_columns
 from curbtally.plans.matching import SegmentMatcher, read_matcher
-from curbtally.plans.segments import segment_dimension
+from curbtally.plans.segments import read_segments
 from curbtally.plans.tickets import read_clean_tickets, read_placed_tickets
 from curbtally.sources.filesystem import scratch_folder
 from curbtally.sources.merged_table import MergedTable
@@ -31,7 +31,8 @@ class StoredCounts:
 
     def add(self, delivery: str, tally: DataFrame) -> bool:
         """Add counts, which may be negative; False if the delivery was added before."""
-        return self._table.merge(delivery, long_counts(tally), lambda rows: long_counts(rows).where("tickets != 0"))
+        changes = tally.select(*SEGMENT_YEAR, "tickets")
+        return self._table.merge(delivery, changes, lambda rows: long_counts(rows).where("tickets != 0"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -97,7 +98,7 @@ def export_long_counts(counts: DataFrame, output: str) -> DataFrame:
 
 def segment_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly ticket counts and their trend for every known street segment."""
-    return trend_report(read_clean_tickets(spark, data_dir), segment_dimension(spark, data_dir))
+    return trend_report(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def segment_year_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbtally.functions.addresses import range_bound
 from curbtally.functions.names import street_key
 from curbtally.functions.text import integer
-from curbtally.operators.materialize import evaluate_once
+from curbtally.operators.materialize import checkpoint, evaluate_once
 from curbtally.sources.tables import read_table
 
 BOUNDS = ["l_low", "l_high", "r_low", "r_high"]
@@ -93,6 +93,11 @@ def number_at(place: Column) -> Column:
     return place * 2 + F.expr("if(side = 'L', 1, 0)")
 
 
+def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `segment_dimension`, computed once for a job that uses it several times."""
+    return checkpoint(segment_dimension(spark, data_dir))
+
+
 def segment_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street segments, cleaned: numeric address ranges, lower-cased names and one row per segment id."""
     return clean_segments(read_table(spark, data_dir, "street_segments"))

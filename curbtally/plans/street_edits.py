@@ -18,6 +18,7 @@ from curbtally.plans.segments import (
     address_ranges,
     convert_segments,
     place_of,
+    read_segments,
     segment_dimension,
 )
 from curbtally.plans.sensitivity import moved_tickets
@@ -169,7 +170,7 @@ def match_as_of_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_after_segment_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the yearly counts, restate them after the street edits, and list the counts that changed."""
     tickets, edits = read_clean_tickets(spark, data_dir), checkpoint(read_usable_edits(spark, data_dir))
-    segments = checkpoint(segment_dimension(spark, data_dir))
+    segments = read_segments(spark, data_dir)
     matcher = SegmentMatcher(segments)
     counts = StoredCounts(spark, output or scratch_folder(spark, "counts"))
     counts.add("before-edits", matcher.tally(tickets))

@@ -14,6 +14,8 @@ from curbtally.operators.materialize import evaluate_once
 from curbtally.operators.yearly import REPORT_YEARS
 from curbtally.sources.tables import read_table
 
+# The fields of a raw ticket that cleaning reads, and the columns that it makes of them.
+RAW_FIELDS = ["issue_date", "violation_county", "house_number", "street_name"]
 STREET = ["borocode", "street"]
 ADDRESS = [*STREET, "house_no"]
 CLEAN_TICKET = ["summons_number", "issue_year", *ADDRESS]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from curbtally.functions.csv_fields import split_fields, unquote
+from curbtally.functions.csv_fields import field_count, field_value, is_broken, outline, outline_field, split_leniently
 from curbtally.operators.materialize import evaluate_once, lookup_side, written_table
 
 
@@ -35,17 +35,26 @@ class PositionalLayout:
         The reasons are ``header`` (equal to the given header, wherever it stands), ``broken``, ``short`` and,
         with ``max_fields``, ``long``.
         """
-        text, fields = F.col("line_text"), F.col("_fields")
-        wanted = self.min_fields if self.max_fields is None else self.max_fields + 1
+        text, whole, head = F.col("line_text"), F.col("_outline"), F.col("_head")
+        # The head is the required fields alone. A line that lacks some of them keeps the added comma instead.
+        outlined = lines.withColumn("_outline", outline(text)).withColumn(
+            "_head", F.substring_index(F.concat(whole, F.lit(",")), ",", self.min_fields)
+        )
+        cut = outlined.withColumns(
+            {f"_{name}": outline_field(head, self._from_nearer_end(place)) for name, place in self.positions.items()}
+        )
         reason = (
             F.when(text == F.lit(header), "header")
-            .when(fields.isNull(), "broken")
-            .when(F.size(fields) < self.min_fields, "short")
-            .when(F.size(fields) > F.lit(self.max_fields), "long")
+            .when(is_broken(whole), "broken")
+            .when((text == "") | (F.octet_length(head) > F.octet_length(whole)), "short")
+            .when(field_count(text, whole) > F.lit(self.max_fields), "long")
         )
-        record = F.struct(*(unquote(F.get(fields, place)) for place in self.positions.values())).cast(self.schema)
-        split = evaluate_once(lines, _fields=split_fields(text, wanted))
-        return evaluate_once(split, _record=record, reason=reason).select(*lines.columns, "_record.*", "reason")
+        values = (field_value(text, place, F.col(f"_{name}")) for name, place in self.positions.items())
+        parsed = evaluate_once(cut, _record=F.struct(*values).cast(self.schema), reason=reason)
+        return parsed.select(*lines.columns, "_record.*", "reason")
+
+    def _from_nearer_end(self, place: int) -> int:
+        return min(place, place - self.min_fields, key=abs)
 
 
 @dataclass(frozen=True)
@@ -60,19 +69,30 @@ class NamedLayout:
         Names are compared exactly, and of a repeated name the last counts. A value is null if the header is broken
         or lacks the name, or if the line is too short.
         """
+        text, whole = F.col("line_text"), F.col("_outline")
+        records = lines.join(lookup_side(self._places(lines)), "file_name").where("line_text NOT IN ('', _header)")
+        outlined = evaluate_once(records, _outline=outline(text)).where(~is_broken(whole))
+        places = {column: F.col(column) for column in self.header_names}
+        cut = outlined.withColumns(
+            {"_fields": field_count(text, whole), **{f"_{name}": outline_field(whole, at) for name, at in places.items()}}
+        )
+        values = (
+            F.when(place < F.col("_fields"), field_value(text, place, F.col(f"_{name}"))).alias(name)
+            for name, place in places.items()
+        )
+        return cut.select("file_name", "line_no", *values)
+
+    def _places(self, lines: DataFrame) -> DataFrame:
+        """Each file's ``_header``, and the place in it of each of the layout's columns."""
         # Finding the first lines by number spares sorting the text of all lines.
         starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
         first_lines = lines.join(lookup_side(starts), ["file_name", "line_no"], "semi").distinct()
         text = F.col("line_text")
-        headers = evaluate_once(first_lines, names=F.transform(split_fields(text), unquote)).select(
+        return evaluate_once(first_lines, names=F.when(~is_broken(outline(text)), split_leniently(text))).select(
             "file_name",
-            text.alias("header"),
+            text.alias("_header"),
             *(_last_position(F.col("names"), name).alias(column) for column, name in self.header_names.items()),
         )
-        records = lines.join(lookup_side(headers), "file_name").where((text != "") & (text != F.col("header")))
-        values = (unquote(F.get("fields", F.col(column))).alias(column) for column in self.header_names)
-        split = evaluate_once(records, fields=split_fields(text))
-        return split.where("fields IS NOT NULL").select("file_name", "line_no", *values)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -4,41 +4,37 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbtally.sources.filesystem import Location
 
-_WHOLE_TABLE = "all"
-
 
 @dataclass(frozen=True)
 class _Commit:
-    number: int = 0
+    """The deliveries merged so far, and the folders that hold the table after them."""
+
     deliveries: list[str] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
 
 
 class MergedTable:
-    """A merge writes new folders and then one small commit file that names them and the deliveries merged so far.
+    """A delivery writes one new folder and then a small commit file that names the table's folders and deliveries.
 
     The rows and the record of the delivery thus change together or not at all: a job that stops half-way leaves the
     table as it was, and a delivery that is offered again is ignored. Of two writers at once, the slower one fails.
+    Like Spark's streaming checkpoints, this needs a file system that renames a file in one step.
 
-    With ``bucket``, an integer expression with a fixed number of values, a merge reads and rewrites only the buckets
-    that the delivery touches.
-
-    Folders that this object wrote are removed two merges after they were replaced. Those from earlier runs are left
-    alone; `unused_folders` lists them for whoever manages retention.
+    Folders that this object wrote are removed one delivery after they were replaced, which gives readers time to
+    finish. Those from earlier runs are left alone; `unused_folders` lists them for whoever manages retention.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._bucket = bucket
         self._written: set[str] = set()
 
     def deliveries(self) -> list[str]:
@@ -46,58 +42,49 @@ class MergedTable:
         return self._latest_commit().deliveries
 
     def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        return self._read(self._latest_commit().folders.values())
+        """The table as of the last complete delivery."""
+        return self._read(self._latest_commit().folders)
 
     def merge(self, delivery: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Replace the stored rows by ``combine`` of their union with ``changes``; False if merged before.
 
         Columns that only one of the two has are null in the other's rows.
         """
-        current = self._latest_commit()
-        if delivery in current.deliveries:
-            return False
-        touched = self._buckets_of(changes)
-        stored = self._read(folder for bucket, folder in current.folders.items() if bucket in touched)
-        merged = combine(stored.unionByName(changes, allowMissingColumns=True)).to(stored.schema)
-        kept = {bucket: folder for bucket, folder in current.folders.items() if bucket not in touched}
-        number = current.number + 1
-        commit = _Commit(number, [*current.deliveries, delivery], kept | self._write(merged, number))
-        self._publish(commit)
-        for folder in self._written - {*current.folders.values(), *commit.folders.values()}:
-            self._at(folder).remove()
-            self._written.remove(folder)
-        return True
+        return self._commit(
+            delivery, lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)), keep_stored=False
+        )
+
+    def append(self, delivery: str, new_rows: Callable[[DataFrame], DataFrame]) -> bool:
+        """Add the rows that ``new_rows`` makes in view of the stored ones, which stay; False if added before."""
+        return self._commit(delivery, new_rows, keep_stored=True)
 
     def unused_folders(self) -> list[str]:
         """Data folders from which the current table reads nothing."""
-        used = {folder.split("/")[1] for folder in self._latest_commit().folders.values()}
+        used = self._latest_commit().folders
         return [f"{self._path}/data/{name}" for name in self._at("data").names() if name not in used]
 
-    def _buckets_of(self, changes: DataFrame) -> set[str]:
-        if self._bucket is None:
-            return {_WHOLE_TABLE}
-        return {f"bucket={value}" for (value,) in changes.select(self._bucket).distinct().collect()}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
-        version = f"data/{number:010d}-{uuid.uuid4().hex}"
-        if self._bucket is None:
-            rows.write.parquet(f"{self._path}/{version}")
-            folders = {_WHOLE_TABLE: version}
-        else:
-            bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-            bucketed.write.parquet(f"{self._path}/{version}", partitionBy="bucket")
-            folders = {bucket: f"{version}/{bucket}" for bucket in self._at(version).names()}
-        self._written.update(folders.values())
-        return folders
+    def _commit(self, delivery: str, make_rows: Callable[[DataFrame], DataFrame], *, keep_stored: bool) -> bool:
+        current = self._latest_commit()
+        if delivery in current.deliveries:
+            return False
+        stored = self._read(current.folders)
+        folder = f"{len(current.deliveries) + 1:010d}-{uuid.uuid4().hex}"
+        make_rows(stored).to(stored.schema).write.parquet(f"{self._path}/data/{folder}")
+        self._publish(_Commit([*current.deliveries, delivery], [*current.folders, folder] if keep_stored else [folder]))
+
+        replaced = self._written.difference(current.folders)
+        for name in replaced:
+            self._at(f"data/{name}").remove()
+        self._written = (self._written - replaced) | {folder}
+        return True
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{name}" for name in folders))
 
     def _publish(self, commit: _Commit) -> None:
         draft = self._at(f"commits/_{uuid.uuid4().hex}")
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._at(f"commits/{commit.number:010d}.json"))
+        draft.move_to(self._at(f"commits/{len(commit.deliveries):010d}.json"))
 
     def _latest_commit(self) -> _Commit:
         names = self._at("commits").names()

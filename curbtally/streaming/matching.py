@@ -33,6 +33,7 @@ class DistinctTicketCounts:
     """Counts tickets per segment and year, ignoring those that are delivered again, however much later.
 
     The tickets seen so far are Spark's streaming state, spread by all their fields, so no segment or street is hot.
+    It is the state of an aggregation and not of ``dropDuplicates``, which would send all copies of a ticket to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, matcher: SegmentMatcher):
@@ -41,8 +42,11 @@ class DistinctTicketCounts:
         self._counts = StoredCounts(spark, f"{folder}/table")
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
-        fresh = clean_tickets(tickets).where("house_no IS NOT NULL").select(CLEAN_TICKET).dropDuplicates()
-        return start(deliver_batches(fresh, self._add), self._folder, every)
+        # On a stream the current time is that of the batch, and a batch that is repeated after a stop keeps it.
+        stamped = clean_tickets(tickets).where("house_no IS NOT NULL").withColumn("batch", F.current_timestamp())
+        seen = stamped.groupBy(CLEAN_TICKET).agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
+        fresh = seen.where("first_seen = last_seen")
+        return start(deliver_batches(fresh, self._add).outputMode("update"), self._folder, every)
 
     def read(self) -> DataFrame:
         return self._counts.read()

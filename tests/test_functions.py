@@ -2,7 +2,6 @@
 
 import csv
 import itertools
-import re
 from datetime import date
 from fractions import Fraction
 
