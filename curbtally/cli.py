@@ -9,13 +9,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from curbtally import catalog
 from curbtally.operators.yearly import REPORT_YEARS
 from curbtally.plans import file_reports, staging
 from curbtally.plans.deliveries import IncrementalReport, MatchedTickets
 from curbtally.plans.ingest import ingest_segments
 from curbtally.plans.matching import read_matcher
-from curbtally.plans.segments import segment_dimension
+from curbtally.plans.segments import read_segments
 from curbtally.session import get_session
 from curbtally.sources.csv_files import header_of_files, read_lines
 from curbtally.sources.tables import SCHEMAS, read_table
@@ -68,11 +70,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     command("stage", _stage, "data_dir --segments --tickets --loaded-at")
     command("list", _list, "")
     command("query", _query, "name data_dir --output")
-    command("merge", _merge, "data_dir folder delivery number")
+    command("merge", _merge, "data_dir folder delivery number --output")
     command("backfill", _backfill, "data_dir folder year")
-    command("watch", _watch, "segments inbox folder --every")
-    command("stream", _stream, "job data_dir inbox folder --every")
-    command("alerts", _alerts, "inbox folder --every")
+    command("watch", _watch, "segments inbox folder --every --output")
+    command("stream", _stream, "job data_dir inbox folder --every --output")
+    command("alerts", _alerts, "inbox folder --every --output")
 
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -86,6 +88,13 @@ def _years(args: argparse.Namespace) -> range:
     return range(args.first_year, args.last_year + 1)
 
 
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _report(args: argparse.Namespace) -> None:
     """Write the report from raw CSV files, in place of an earlier one."""
     line_counts = file_reports.write_report(
@@ -130,19 +139,16 @@ def _query(args: argparse.Namespace) -> None:
     query = catalog.queries().get(args.name)
     if query is None:
         raise SystemExit(f"There is no query {args.name!r}; 'list' shows them all.")
-    result = query(get_session(), args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _hand_over(query(get_session(), args.data_dir), args)
 
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge one delivery of tickets into a stored report."""
     spark = get_session()
     tickets = spark.read.schema(SCHEMAS["parking_tickets"]).parquet(args.delivery)
-    is_new = IncrementalReport(args.folder, segment_dimension(spark, args.data_dir)).merge(args.number, tickets)
-    print("merged" if is_new else "already merged")
+    report = IncrementalReport(args.folder, read_segments(spark, args.data_dir))
+    print("merged" if report.merge(args.number, tickets) else "already merged")
+    _hand_over(report.read(), args)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -156,7 +162,9 @@ def _watch(args: argparse.Namespace) -> None:
     """Keep the report's counts up to date from a folder of raw ticket files."""
     lines = read_lines(get_session(), args.segments)
     segments = ingest_segments(lines, header_of_files(lines), f"{args.folder}/segments").accepted
-    FolderReport(args.folder, segments).start(args.inbox, args.every).awaitTermination()
+    report = FolderReport(args.folder, segments)
+    report.start(args.inbox, args.every).awaitTermination()
+    _hand_over(report.read(), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -164,10 +172,12 @@ def _stream(args: argparse.Namespace) -> None:
     spark = get_session()
     job = _TICKET_STREAMS[args.job](spark, args.folder, read_matcher(spark, args.data_dir))
     job.start(watch_table(spark, args.inbox, "parking_tickets"), args.every).awaitTermination()
+    _hand_over(job.read(), args)
 
 
 def _alerts(args: argparse.Namespace) -> None:
     """Raise hotspot alerts from Parquet files with the columns of tagged_tickets."""
     spark = get_session()
-    tagged = watch_table(spark, args.inbox, "tagged_tickets")
-    HotspotAlerts(spark, args.folder).start(tagged, args.every).awaitTermination()
+    alerts = HotspotAlerts(spark, args.folder)
+    alerts.start(watch_table(spark, args.inbox, "tagged_tickets"), args.every).awaitTermination()
+    _hand_over(alerts.read(), args)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbtally.functions.text import WHITE_SPACE, integer, or_empty
+from curbtally.functions.text import WHITE_SPACE, integer, is_digits, or_empty
 
 # Borough codes and the county spellings that tickets use for them.
 COUNTY_SPELLINGS = {
@@ -26,6 +26,11 @@ def borough_code(county: Column) -> Column:
     return F.coalesce(*codes).cast("bigint")
 
 
+def all_boroughs() -> Column:
+    """The array of all borough codes."""
+    return F.lit(list(BOROUGHS)).cast("array<bigint>")
+
+
 def house_number(text: Column) -> Column:
     """A ticket's house number: 0 if missing, ``64-05`` as 6405, ``31 18`` as 3118, null if unreadable."""
     return (
@@ -48,7 +53,7 @@ def range_bound(text: Column) -> Column:
     ``64-05`` therefore reads as 645.
     """
     unpadded = F.replace(F.replace(text, F.lit("-0")), F.lit("-"))
-    return F.when(or_empty(text) == "", 0).otherwise(integer(unpadded))
+    return F.when(or_empty(text) == "", 0).when(is_digits(text), text.try_cast("bigint")).otherwise(integer(unpadded))
 
 
 def ticket_style_range_bound(text: Column) -> Column:

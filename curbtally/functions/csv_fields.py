@@ -19,10 +19,13 @@ _QUOTED_FIELD = rf'"(?<![^,]"){_QUOTED_TEXT}"(?![^,])'
 _ANY_FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
 _ALL_QUOTING_CLOSED = rf'\A(?:[^"]+|(?<=[^,])"|"{_QUOTED_TEXT}")*+\z'
 
+# Stands for a quoted field in an outline. No line holds a line end of its own.
+_QUOTED = "\n"
+
 
 def outline(line: Column) -> Column:
-    """The line with its properly quoted fields emptied: ``a,"b,c",d`` becomes ``a,,d``."""
-    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    """The line with a placeholder for each properly quoted field."""
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, _QUOTED)).otherwise(line)
 
 
 def is_broken(line_outline: Column) -> Column:
@@ -36,18 +39,23 @@ def field_count(line: Column, line_outline: Column) -> Column:
     return F.when(line == "", 0).otherwise(commas + 1)
 
 
-def outline_field(line_outline: Column, place: int | Column) -> Column:
-    """The field of an outline at a place that it has, counted from 0. A negative constant counts from the end."""
-    if isinstance(place, int) and place < 0:
+def leading_fields(line_outline: Column, count: int | Column) -> Column:
+    """The outline of the first ``count`` fields. If the line has fewer, that is longer than the whole outline."""
+    return F.call_function("substring_index", F.concat(line_outline, F.lit(",")), F.lit(","), F.lit(count))
+
+
+def outline_field(line_outline: Column, place: int) -> Column:
+    """The field of an outline at a place that it has, counted from 0 or, if negative, from the end."""
+    if place < 0:
         return F.substring_index(F.substring_index(line_outline, ",", place), ",", 1)
-    return F.substring_index(F.call_function("substring_index", line_outline, F.lit(","), F.lit(place + 1)), ",", -1)
+    return F.substring_index(F.substring_index(line_outline, ",", place + 1), ",", -1)
 
 
 def field_value(line: Column, place: int | Column, in_outline: Column) -> Column:
-    """The unquoted field at a place, given its `outline_field`. Only an empty one has to be looked up in the line."""
+    """The unquoted field at a place, given its `outline_field`. Only a quoted one has to be looked up in the line."""
     pattern = F.format_string(rf'\A(?:{_ANY_FIELD},){{%d}}+"({_QUOTED_TEXT})', F.lit(place))
     quoted = F.replace(F.call_function("regexp_extract", line, pattern), F.lit('""'), F.lit('"'))
-    return F.when((in_outline == "") & line.contains('"'), quoted).otherwise(in_outline)
+    return F.when(in_outline == _QUOTED, quoted).otherwise(in_outline)
 
 
 def ends_inside_quotes(line: Column) -> Column:

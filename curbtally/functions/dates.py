@@ -6,6 +6,9 @@ does not depend on the session's time zone or parser policy.
 
 from __future__ import annotations
 
+import calendar
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +17,25 @@ _DAY_OF_ANY_YEAR = (
     r"|(?:0?[13-9]|1[0-2])/(?:29|30)"
     r"|(?:0?[13578]|1[02])/31"
 )
+_ANY_YEAR = r"(?!0000)[0-9]{4}"
 _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
-_REAL_DATE = rf"\A(?:(?:{_DAY_OF_ANY_YEAR})/(?!0000)[0-9]{{4}}|0?2/29/(?:{_LEAP_YEAR}))\z"
 
 
-def is_date(text: Column) -> Column:
-    """Whether the text is a real date such as ``7/4/2016`` or ``07/04/2016``, with nothing around it."""
-    return text.rlike(_REAL_DATE)
+def is_date(text: Column, years: range | None = None) -> Column:
+    """Whether the text is a real date such as ``7/4/2016`` or ``07/04/2016``, with nothing around it.
+
+    With ``years``, it must also lie in one of those.
+    """
+    year, leap_year = _ANY_YEAR, _LEAP_YEAR
+    if years is not None:
+        year, leap_year = _one_of(years), _one_of(filter(calendar.isleap, years))
+    return text.rlike(rf"\A(?:(?:{_DAY_OF_ANY_YEAR})/(?:{year})|0?2/29/(?:{leap_year}))\z")
 
 
 def written_year(text: Column) -> Column:
     """The year of a text that passes `is_date`."""
-    return F.substring(text, -4, 4).try_cast("int")
+    return F.substring_index(text, "/", -1).try_cast("int")
 
 
 def written_month(text: Column) -> Column:
@@ -38,3 +47,7 @@ def parse_date(text: Column) -> Column:
     """The date that the text names; null unless it passes `is_date`."""
     day = F.substring_index(F.substring_index(text, "/", 2), "/", -1).try_cast("int")
     return F.when(is_date(text), F.make_date(written_year(text), written_month(text), day))
+
+
+def _one_of(years: Iterable[int]) -> str:
+    return "|".join(f"{year:04}" for year in years) or "(?!)"

@@ -29,10 +29,9 @@ def whole_location(first_part: Column, second_part: Column) -> Column:
 
 def location_parts(location: Column) -> dict[str, Column]:
     """The parts of a `whole_location`. Directions are ``n``, ``s``, ``e`` or ``w``; absent parts are null."""
-    parts = {
-        name: F.nullif(F.regexp_extract(location, _LOCATION, group), F.lit(""))
-        for group, name in enumerate(_PARTS, start=1)
-    }
+    # One match puts each part on a line of its own.
+    lines = F.split(F.regexp_replace(location, _LOCATION, "\n".join(f"${n + 1}" for n in range(len(_PARTS)))), "\n")
+    parts = {name: F.nullif(lines[place], F.lit("")) for place, name in enumerate(_PARTS)}
     return parts | {
         "heading": F.regexp_substr(parts["heading"], F.lit("[nsew]")),
         "offset_ft": parts["offset_ft"].try_cast("int"),

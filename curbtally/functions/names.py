@@ -30,11 +30,13 @@ def tidy_name(name: Column | str) -> Column:
 
     ``e  534th street.`` becomes ``e 534 st``.
     """
-    tidy = F.trim(F.regexp_replace(name, f"[.{WHITE_SPACE}]+", " "))
-    tidy = F.regexp_replace(tidy, _whole_word("([0-9]++)(?:st|nd|rd|th)"), "$1")
+    # Every word gets a space of its own on either side, so that plain replacements find whole words only.
+    words = F.regexp_replace(F.concat(F.lit(" "), name, F.lit(" ")), f"[.{WHITE_SPACE}]+", "  ")
+    words = F.regexp_replace(words, " ([0-9]++)(?:st|nd|rd|th) ", " $1 ")
     for suffix, spellings in SUFFIX_SPELLINGS.items():
-        tidy = F.regexp_replace(tidy, _whole_word("|".join(spellings)), suffix)
-    return tidy
+        for spelling in spellings:
+            words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {suffix} "))
+    return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
 
 
 def without_last_word(name: Column | str) -> Column:
@@ -45,7 +47,3 @@ def without_last_word(name: Column | str) -> Column:
 def digits_of(name: Column | str) -> Column:
     """The digits in a name. ``15 st`` and ``16 st`` are one edit apart, but neither is a misspelling of the other."""
     return F.regexp_replace(name, "[^0-9]++", "")
-
-
-def _whole_word(pattern: str) -> str:
-    return f"(?<![^ ])(?:{pattern})(?![^ ])"

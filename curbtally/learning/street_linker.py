@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from curbtally.functions.locations import is_camera
 from curbtally.functions.names import digits_of, street_key, tidy_name, without_last_word
 from curbtally.functions.text import or_empty
-from curbtally.operators.materialize import checkpoint, lookup_side, measure, written_table
+from curbtally.operators.concurrency import concurrently
+from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side, measure, written_table
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.matching import SegmentMatcher, known_streets
 from curbtally.plans.recovery import MAX_SPELLING_DISTANCE, with_tidy_names
 from curbtally.plans.segments import read_segments
-from curbtally.plans.tickets import CLEAN_TICKET, STREET, read_clean_tickets
+from curbtally.plans.tickets import CLEAN_TICKET, STREET_KEY, read_clean_tickets
 
 log = logging.getLogger(__name__)
 
 # A mention is a tidy written name in its context. Tickets with equal mentions get the same link.
 _CONTEXT = ["precinct", "cross_street", "number"]
-_MENTION = ["borocode", "written", *_CONTEXT]
+_SPELLING = ["written", "borocode"]
+_MENTION = [*_SPELLING, *_CONTEXT]
+# What other tickets say about a street: how many name it, with the part of the context that they must share.
+_EVIDENCE = {"overall": [], "in_precinct": ["precinct"], "at_cross_street": ["cross_street"]}
 _NO_NUMBER = 0
 _LESSONS_PER_STREET = 12
 _HOLD_OUT_EVERY = 5
@@ -51,16 +55,24 @@ def link_streets(tickets: DataFrame, segments: DataFrame, min_confidence: float
     ``min_confidence``, and ``physicalid`` also where the linked street lacks the house number. Camera tickets are left
     out, because their street fields do not hold a name.
     """
-    spellings = checkpoint(known_streets(segments).where("street != ''").withColumn("truth", tidy_name("street")))
-    names = spellings.groupBy("borocode", F.col("truth").alias("name")).agg(F.max("street").alias("linked_street"))
-    names = checkpoint(names.withColumnRenamed("name", "street"))
-    matcher = SegmentMatcher(with_tidy_names(segments))
-
-    rows = written_table(_in_context(tickets).join(lookup_side(spellings), STREET, "left"))
-    sure = rows.where("truth IS NOT NULL")
-    unsure = rows.where("truth IS NULL").withColumn("written", tidy_name("street"))
-    mentions = checkpoint(_lessons(sure).unionByName(unsure.select(*_MENTION, "truth")).distinct())
-    pairs = _with_evidence(mentions.join(lookup_side(_candidates(mentions, names)), ["borocode", "written"]), sure)
+    by_officers = _in_context(tickets)
+    spellings, usage, matcher = concurrently(
+        tickets.sparkSession,
+        lambda: checkpoint(known_streets(segments).where("street != ''").withColumn("truth", tidy_name("street"))),
+        lambda: checkpoint(by_officers.groupBy(*STREET_KEY, "precinct", "cross_street").count()),
+        lambda: SegmentMatcher(with_tidy_names(segments)),
+    )
+    names = spellings.selectExpr("truth AS street", "borocode", "street AS spelling").groupBy(STREET_KEY)
+    names = names.agg(F.max("spelling").alias("linked_street"))
+
+    rows = written_table(_unknown_and_drawn(by_officers, spellings, usage))
+    unsure = rows.where("truth IS NULL")
+    lessons = _lessons(rows.where("truth IS NOT NULL"))
+    mentions = checkpoint(lessons.unionByName(unsure.select(lessons.columns)).distinct())
+    candidates, evidence = concurrently(
+        tickets.sparkSession, lambda: lookup_side(_candidates(mentions, names)), lambda: _evidence(usage, spellings)
+    )
+    pairs = _with_evidence(mentions.join(candidates, _SPELLING), evidence)
     numbered = matcher.locate(pairs.withColumn("house_no", F.nullif(F.col("number"), F.lit(_NO_NUMBER))))
     examples = checkpoint(numbered.select(*_MENTION, "truth", "street", F.array(_features()).alias("features")))
 
@@ -73,7 +85,7 @@ def link_streets(tickets: DataFrame, segments: DataFrame, min_confidence: float
     )
     log.info("Street linker accuracy on held-out streets: %s", scores["accuracy"])
 
-    links = choices.where(F.isnull("truth") & (F.col("confidence") >= min_confidence)).join(names, STREET)
+    links = choices.where(F.isnull("truth") & (F.col("confidence") >= min_confidence)).join(names, STREET_KEY)
     linked = unsure.withColumnRenamed("street", "as_written").join(lookup_side(links.drop("truth")), _MENTION, "left")
     located = matcher.locate(linked).withColumn("street", F.col("as_written"))
     return Linking(located.select(*CLEAN_TICKET, "linked_street", "confidence", "physicalid"), scores["accuracy"])
@@ -84,28 +96,32 @@ def _in_context(tickets: DataFrame) -> DataFrame:
     return by_officers.where("street != ''").select(
         *CLEAN_TICKET,
         or_empty("violation_precinct").alias("precinct"),
-        or_empty(F.when(F.col("intersecting_street") != "", tidy_name(street_key("intersecting_street")))).alias(
-            "cross_street"
-        ),
+        street_key("intersecting_street").alias("cross_street"),
         F.coalesce("house_no", F.lit(_NO_NUMBER)).alias("number"),
     )
 
 
-def _lessons(sure: DataFrame) -> DataFrame:
-    """Damaged mentions of every ticketed street, each in the context of one of its tickets, with the ``truth``."""
-    lot = F.xxhash64("summons_number", *_CONTEXT)
-    drawn = (
-        sure.groupBy("borocode", "truth", F.pmod(lot, F.lit(_LESSONS_PER_STREET)).cast("int").alias("lesson"))
-        .agg(F.min_by(F.struct(_CONTEXT), lot).alias("context"))
-        .withColumn("lot", F.xxhash64("truth", "lesson"))
-        .selectExpr(
-            "borocode",
-            "truth",
-            "lesson",
-            "context.*",
-            "int(pmod(lot, greatest(length(truth), 1))) + 1 AS at",
-            "char(ascii('a') + pmod(shiftright(lot, 32), 26)) AS letter",
-        )
+def _with_tidy_cross_street(rows: DataFrame) -> DataFrame:
+    name = F.col("cross_street")
+    return rows.withColumn("cross_street", F.when(name == "", name).otherwise(tidy_name(name)))
+
+
+def _unknown_and_drawn(tickets: DataFrame, spellings: DataFrame, usage: DataFrame) -> DataFrame:
+    """All tickets with an unknown street, and some of each known street to learn from, which have its ``truth``."""
+    totals = usage.groupBy(STREET_KEY).agg(F.sum("count").alias("total"))
+    sized = tickets.join(lookup_side(spellings.join(totals, STREET_KEY)), STREET_KEY, "left")
+    lots = sized.withColumn("lot", F.xxhash64("summons_number", *_CONTEXT))
+    kept = lots.where(f"truth IS NULL OR pmod(lot, total) < {_LESSONS_PER_STREET}").drop("total")
+    return _with_tidy_cross_street(kept).withColumn("written", F.coalesce("truth", tidy_name("street")))
+
+
+def _lessons(drawn: DataFrame) -> DataFrame:
+    """The mentions of tickets with a known street, each with its name damaged in a random way, and the ``truth``."""
+    plans = drawn.withColumns(
+        {
+            "at": F.expr("int(pmod(xxhash64(lot, 1), greatest(length(truth), 1))) + 1"),
+            "letter": F.expr("char(ascii('a') + pmod(xxhash64(lot, 2), 26))"),
+        }
     )
     head = "left(truth, at - 1)"
     damages = [
@@ -116,8 +132,9 @@ def _lessons(sure: DataFrame) -> DataFrame:
         F.expr("left(truth, int((length(truth) + at - 1) div 2))"),
         without_last_word("truth"),
     ]
-    written = tidy_name(F.array(damages)[F.col("lesson") % len(damages)])
-    return drawn.withColumn("written", written).select(*_MENTION, "truth").where("written != truth")
+    damaged = F.elt(F.expr(f"int(pmod(xxhash64(lot, 3), {len(damages)})) + 1"), *damages)
+    lessons = evaluate_once(plans.drop("written"), written=tidy_name(damaged))
+    return lessons.select(*_MENTION, "truth").where("written != truth")
 
 
 def _candidates(mentions: DataFrame, names: DataFrame) -> DataFrame:
@@ -125,27 +142,32 @@ def _candidates(mentions: DataFrame, names: DataFrame) -> DataFrame:
 
     A start counts if it is the name without its last word or at least half of the name.
     """
-    spelling = ["borocode", "written"]
-    written = mentions.select(spelling).distinct()
+    written = mentions.select(_SPELLING).distinct()
     close = edit_distance_join(written, "written", names, "street", ["borocode"], MAX_SPELLING_DISTANCE)
     lengths = F.array_append(
         F.expr("sequence(int(length(street) div 2), length(street))"), F.length(without_last_word("street"))
     )
-    starts = names.select(*STREET, F.explode(lengths).alias("length"))
-    longer = starts.selectExpr(*STREET, "xxhash64(rtrim(left(street, length))) AS start").hint("merge")
-    begun = written.withColumn("start", F.xxhash64("written")).join(longer, ["borocode", "start"])
-    return close.select(*spelling, "street").unionByName(begun.select(*spelling, "street")).distinct()
+    starts = names.select(*STREET_KEY, F.explode(lengths).alias("length"))
+    longer = evaluate_once(starts, start=F.expr("xxhash64(rtrim(left(street, length)))")).hint("merge")
+    begun = written.withColumn("start", F.xxhash64("written")).join(longer, ["start", "borocode"])
+    return close.select(*_SPELLING, "street").unionByName(begun.select(*_SPELLING, "street")).distinct()
+
 
+def _evidence(usage: DataFrame, spellings: DataFrame) -> dict[str, DataFrame]:
+    """For each kind of `_EVIDENCE`, the counts of the tickets with a known street, ready to be joined."""
+    known = usage.join(lookup_side(spellings), STREET_KEY).withColumn("street", F.col("truth"))
+    seen = checkpoint(_with_tidy_cross_street(known))
+    return {
+        name: lookup_side(seen.groupBy(*STREET_KEY, *context).agg(F.sum("count").alias(name)))
+        for name, context in _EVIDENCE.items()
+    }
 
-def _with_evidence(pairs: DataFrame, sure: DataFrame) -> DataFrame:
-    """Add how many other tickets name the candidate: at all, in this precinct, and with this cross street."""
-    named = sure.groupBy("borocode", F.col("truth").alias("street"), "precinct", "cross_street").count()
-    seen = checkpoint(named)
+
+def _with_evidence(pairs: DataFrame, evidence: dict[str, DataFrame]) -> DataFrame:
     # A lesson's own ticket must not vouch for its answer, since a real misspelling has no such ticket.
     own = F.col("street").eqNullSafe(F.col("truth")).cast("int")
-    for name, context in {"overall": [], "in_precinct": ["precinct"], "at_cross_street": ["cross_street"]}.items():
-        counts = lookup_side(seen.groupBy(*STREET, *context).agg(F.sum("count").alias(name)))
-        pairs = pairs.join(counts, [*STREET, *context], "left").withColumn(name, F.zeroifnull(name) - own)
+    for name, counts in evidence.items():
+        pairs = pairs.join(counts, [*STREET_KEY, *_EVIDENCE[name]], "left").withColumn(name, F.zeroifnull(name) - own)
     return pairs
 
 
@@ -179,19 +201,18 @@ def _features() -> list[Column]:
 
 def _train(examples: DataFrame) -> Column:
     """Fit a logistic regression and return the likelihood that a pair is right as a plain expression."""
-    labelled = examples.select(
-        array_to_vector("features").alias("features"), F.expr("double(street = truth) AS label")
-    )
+    labelled = examples.select(array_to_vector("features").alias("features"), F.expr("double(street = truth) AS label"))
     if labelled.isEmpty():
         return F.lit(0.0)
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
-    margin = sum(weight * F.col("features")[place] for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(weight * F.col("features")[place] for place, weight in enumerate(weights))
     return 1 / (1 + F.exp(-margin - model.intercept))
 
 
 def _best_candidates(examples: DataFrame, likelihood: Column) -> DataFrame:
     """The likeliest ``street`` of each mention. Rivals that are likely too lower its ``confidence``."""
-    scored = examples.select(*_MENTION, "truth", "street", F.expr("written = street AS same"), likelihood.alias("score"))
+    scored = examples.withColumns({"same": F.col("written") == F.col("street"), "score": likelihood})
     return (
         scored.groupBy(*_MENTION, "truth")
         .agg(F.max(F.struct("same", "score", "street")).alias("best"), F.sum("score").alias("all"))

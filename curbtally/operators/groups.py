@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbtally.operators.materialize import checkpoint
+from curbtally.operators.materialize import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -41,8 +41,7 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], salt_by: str, **tot
     Groups are salted by ``salt_by``, a column that varies within them, and only the partial results of a group
     meet in one task. ``frame`` is read twice, and its keys must not be null.
     """
-    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(frame.sparkSession))))
     parts = salted.groupBy(*keys, "_salt").agg(*_partial_results(totals))
     group = Window.partitionBy(*keys)
     whole = parts.withColumns({name: fold.aggregate(name).over(group) for name, fold in totals.items()})
@@ -60,7 +59,7 @@ def with_running(
 
     The sorted rows are cut into slices of similar size, whatever the sizes of the groups. Windows run within a
     slice, and a group that spans several slices carries its partial results from one to the next. Rows that tie
-    in ``order`` stay in one slice, and keys must not be null.
+    in ``order`` stay in one slice, and keys must not be null. ``frame`` is read again to choose the slices.
     """
     folds = {**before, **(after or {})}
 

@@ -24,6 +24,16 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all tasks before costly work on each, however few bytes they are."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *frame.columns)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they survive the loss of an executor."""
     shared_folder(frame.sparkSession)

@@ -1,13 +1,12 @@
 """Joins of points to the integer ranges that hold them, as equi-joins.
 
 Joining on the key alone and testing ``low <= position <= high`` compares every point of a key with every range
-of that key, in one task. Here the number line is cut into *cells* of 64 *slots*. A range is filed under the
-cells it reaches, with a bit mask of the slots it covers, and a point looks only at its own cell.
+of that key, in one task. Here the number line is cut into *cells* of 50 *slots*. A range is filed under the
+cells it reaches, with a bit mask of the slots it covers, and a point looks only at its own cell. Fifty is one side
+of a hundred-block, so the usual address range fills exactly one cell.
 
-So that a very wide range does not need millions of cells, there are *levels*: a slot of level 0 is one position,
-and a slot of each further level is 4096 slots of the level below. A range files its middle at the coarsest level
-that fits and its two fringes further down. That takes at most 128 cells per level, and each of its positions is
-covered exactly once.
+So that a very wide range does not need millions of cells, slots come in several *widths*. A range files its middle
+in the widest slots that fit and its two fringes in narrower ones, which covers each of its positions exactly once.
 
 Positions lie between 0 and 2**62 - 1. Both ends of a range are included, and an inverted range holds nothing.
 """
@@ -15,69 +14,66 @@ Positions lie between 0 and 2**62 - 1. Both ends of a range are included, and an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.materialize import fits_broadcast, join_side, measure, row_bytes
 
-_CELL_BITS = 6
-_LEVEL_BITS = 12
-_LEVELS = range(6)
-_CELL_COLUMNS = ("_level", "_cell", "_slots")
+SLOTS_PER_CELL = 50
+# Positions per slot. Each is a whole number of cells of the width before it.
+SLOT_WIDTHS = (1, 10**3, 10**7, 10**11, 10**15)
+_BEYOND_ALL_POSITIONS = 10**19
 
 
 class _RangeIndex:
-    """Checkpointed cells, with the measured size of every level in use."""
+    """Checkpointed cells, with the measured size of every slot width in use."""
 
     def __init__(self, cells: DataFrame, keys: Sequence[str]):
-        size, level = row_bytes(cells.schema), F.col("_level")
-        stored, sizes = measure(cells, **{str(n): F.sum(F.when(level == n, size)) for n in _LEVELS})
+        size = row_bytes(cells.schema)
+        per_width = {str(width): F.sum(F.when(F.expr(f"_width = {width}"), size)) for width in SLOT_WIDTHS}
+        stored, sizes = measure(cells, **per_width)
         self._keys = list(keys)
         self._cells = stored.withColumnsRenamed({key: f"_key_{key}" for key in keys})
-        self._sizes = {int(n): size for n, size in sizes.items() if size} or {0: 0}
+        self._sizes = {int(width): size for width, size in sizes.items() if size} or {SLOT_WIDTHS[0]: 0}
 
     @property
     def is_broadcast(self) -> bool:
         """Whether points are looked up where they are, without a shuffle."""
         return fits_broadcast(self._cells.sparkSession, sum(self._sizes.values()))
 
-    def _probe(self, points: DataFrame, cells: DataFrame, level: str, how: str) -> DataFrame:
-        slot = f"shiftright(_position, {_LEVEL_BITS} * {level})"
+    def _probe(self, points: DataFrame, cells: DataFrame, width: str, how: str) -> DataFrame:
+        slot = f"(_position div {width})"
         conditions = [
             *(f"`{key}` = `_key_{key}`" for key in self._keys),
-            f"_level = {level}",
-            f"_cell = shiftright({slot}, {_CELL_BITS})",
-            f"bit_get(_slots, int({slot} & 63)) = 1",
+            f"_width = {width}",
+            f"_cell = {slot} div {SLOTS_PER_CELL}",
+            f"bit_get(_slots, int({slot} % {SLOTS_PER_CELL})) = 1",
         ]
         joined = points.join(cells, F.expr(" AND ".join(conditions)), how)
-        return joined.drop(*_CELL_COLUMNS, *(f"_key_{key}" for key in self._keys))
+        return joined.drop("_width", "_cell", "_slots", *(f"_key_{key}" for key in self._keys))
 
 
 class LeastRangeIndex(_RangeIndex):
     """Finds the least ``value`` among the ranges that hold a point.
 
-    Overlaps are settled when the index is built: every slot goes to its least value, which leaves at most 64
-    rows per cell. A lookup therefore never multiplies a point and needs no aggregation, so it also works on a
-    stream. ``ranges`` has the ``keys``, ``low``, ``high`` and ``value`` columns.
+    Overlaps are settled when the index is built: every slot goes to its least value, which leaves at most one row
+    per slot. A lookup therefore never multiplies a point and needs no aggregation, so it also works on a stream.
+    ``ranges`` has the ``keys``, ``low``, ``high`` and ``value`` columns.
     """
 
     def __init__(self, ranges: DataFrame, keys: Sequence[str], value: str):
-        # Equal masks are merged first. A cell has only 2080 possible runs of slots, which bounds the window.
-        cells = _cells(ranges.select(*keys, "low", "high", value))
-        distinct = cells.groupBy(*keys, *_CELL_COLUMNS).agg(F.min(value).alias("_value"))
-        cell = Window.partitionBy(*keys, "_level", "_cell").orderBy("_value", "_slots")
-        taken = F.coalesce(F.bit_or("_slots").over(cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        won = distinct.withColumn("_slots", F.col("_slots").bitwiseAND(F.bitwise_not(taken)))
-        super().__init__(won.where("_slots != 0"), keys)
+        cells = _cells(ranges.select(*keys, "low", "high", F.col(value).alias("_value")))
+        super().__init__(_without_losers(cells, keys, "_value", unconditional=F.lit(True)), keys)
 
     def lookup(self, points: DataFrame, position: Column, output: str) -> DataFrame:
         """Every point once, with its least value in the new column ``output``; null if no range holds it."""
         found = points.withColumn("_position", position)
-        for level, size in self._sizes.items():
-            cells = self._cells.where(f"_level = {level}").withColumnRenamed("_value", f"_value_{level}")
-            found = self._probe(found, join_side(cells, size), str(level), "left")
-        values = [f"_value_{level}" for level in self._sizes]
+        for width, size in self._sizes.items():
+            cells = self._cells.where(f"_width = {width}").withColumnRenamed("_value", f"_value_{width}")
+            found = self._probe(found, join_side(cells, size), str(width), "left")
+        values = [f"_value_{width}" for width in self._sizes]
         least = F.least(*values) if len(values) > 1 else F.col(values[0])
         return found.withColumn(output, least).drop("_position", *values)
 
@@ -85,59 +81,58 @@ class LeastRangeIndex(_RangeIndex):
 class AllRangesIndex(_RangeIndex):
     """Finds all ranges that hold a point.
 
-    ``ranges`` has the ``keys``, ``low`` and ``high``; its other columns are handed on to the points. A caller
-    that goes on to take the least of one of them names it in ``least``: ranges that agree in everything else are
-    then merged before the join.
+    ``ranges`` has the ``keys``, ``low`` and ``high``; its other columns are handed on to the points.
+
+    A caller that filters the ranges of a point and then takes the ``least`` of one column can say so, and name the
+    ``unconditional`` ranges that its filter always keeps. Ranges that cannot win are then left out of the join.
     """
 
-    def __init__(self, ranges: DataFrame, keys: Sequence[str], least: str | None = None):
+    def __init__(
+        self, ranges: DataFrame, keys: Sequence[str], least: str | None = None, unconditional: Column | bool = False
+    ):
         cells = _cells(ranges)
-        if least:
-            cells = cells.groupBy(*cells.drop(least).columns).agg(F.min(least).alias(least))
-        super().__init__(cells, keys)
+        super().__init__(_without_losers(cells, keys, least, F.lit(unconditional)) if least else cells, keys)
 
     def join(self, points: DataFrame, position: Column) -> DataFrame:
         """One row per point and range that holds it."""
-        levels = F.explode(F.lit(list(self._sizes)))
-        probes = points.select("*", position.alias("_position"), levels.alias("_probed"))
+        widths = F.explode(F.lit(list(self._sizes)).cast("array<bigint>"))
+        probes = points.select("*", position.alias("_position"), widths.alias("_probed"))
         cells = join_side(self._cells, sum(self._sizes.values()))
         return self._probe(probes, cells, "_probed", "inner").drop("_position", "_probed")
 
 
 def _cells(ranges: DataFrame) -> DataFrame:
-    """Replace ``low`` and ``high`` by the levels, cells and slot masks that cover the range."""
-    carried = [f"`{name}`" for name in ranges.drop("low", "high").columns]
-    cells_per_coarser_slot = 1 << (_LEVEL_BITS - _CELL_BITS)
+    """Replace ``low`` and ``high`` by the widths, cells and slot masks that cover the range."""
+    carried = [f"`{name}`" for name in ranges.columns if name not in ("low", "high")]
+    steps = pairwise((*SLOT_WIDTHS, _BEYOND_ALL_POSITIONS))
+    widths = ", ".join(f"struct({width}L, {wider // width}L)" for width, wider in steps)
+    middle_first = "least((_first + _per_wider - 1) div _per_wider * _per_wider, _end)"
+    middle_end = f"greatest(_end div _per_wider * _per_wider, {middle_first})"
+    first_in_cell = f"greatest(_first - _cell * {SLOTS_PER_CELL}, 0)"
+    end_in_cell = f"least(_end - _cell * {SLOTS_PER_CELL}, {SLOTS_PER_CELL})"
+    mask = f"shiftleft(1L, int({end_in_cell})) - shiftleft(1L, int({first_in_cell}))"
     return (
-        ranges.where("low <= high")
-        .selectExpr("*", f"explode(sequence(0, int((length(bin(high - low + 1)) - 1) div {_LEVEL_BITS}))) AS _level")
-        # The slots of this level that lie wholly inside the range: from _first up to, but without, _end.
-        .selectExpr(
-            *carried,
-            "_level",
-            f"-shiftright(-low, {_LEVEL_BITS} * _level) AS _first",
-            f"shiftright(high + 1, {_LEVEL_BITS} * _level) AS _end",
-        )
+        ranges.selectExpr("*", f"inline(array({widths})) AS (_width, _per_wider)")
+        .where("high - low + 1 >= _width")
+        # The slots that lie wholly inside the range: from _first up to, but without, _end.
+        .selectExpr("*", "(low + _width - 1) div _width AS _first", "(high + 1) div _width AS _end")
+        # Wider slots take over the middle, which leaves a fringe on either side.
+        .selectExpr(*carried, "_width", f"stack(2, _first, {middle_first}, {middle_end}, _end) AS (_first, _end)")
         .where("_first < _end")
-        # The cells in the middle that the next level takes over are skipped.
-        .selectExpr(
-            "*",
-            f"-shiftright(-_first, {_LEVEL_BITS}) * {cells_per_coarser_slot} AS _skip_from",
-            f"greatest(shiftright(_end, {_LEVEL_BITS}) + shiftright(-_first, {_LEVEL_BITS}), 0)"
-            f" * {cells_per_coarser_slot} AS _skipped",
-        )
-        .selectExpr(
-            "*",
-            f"explode(sequence(shiftright(_first, {_CELL_BITS}), shiftright(_end - 1, {_CELL_BITS}) - _skipped + 1))"
-            " AS _step",
-        )
-        .selectExpr("*", "if(_step < _skip_from, _step, _step + _skipped) AS _cell")
-        .where("_cell * 64 < _end")
-        .selectExpr(
-            *carried,
-            "_level",
-            "_cell",
-            "shiftleft(-1L, int(greatest(_first - _cell * 64, 0)))"
-            " & shiftrightunsigned(-1L, int(greatest(_cell * 64 + 64 - _end, 0))) AS _slots",
-        )
+        .selectExpr("*", f"explode(sequence(_first div {SLOTS_PER_CELL}, (_end - 1) div {SLOTS_PER_CELL})) AS _cell")
+        .selectExpr(*carried, "_width", "_cell", f"{mask} AS _slots")
+    )
+
+
+def _without_losers(cells: DataFrame, keys: Sequence[str], value: str, unconditional: Column) -> DataFrame:
+    """Take from every row the slots that an ``unconditional`` row with a smaller ``value`` also has."""
+    # Rows that differ only in value are merged first. A cell has 1275 possible masks, which bounds the window.
+    merged = cells.groupBy([name for name in cells.columns if name != value]).agg(F.min(value).alias(value))
+    by_value = Window.partitionBy(*keys, "_width", "_cell").orderBy(value, "_slots")
+    claimed = F.bit_or(F.when(unconditional, F.col("_slots")))
+    return (
+        merged.withColumn("_taken", claimed.over(by_value.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_slots", F.expr("_slots & ~coalesce(_taken, 0)"))
+        .where("_slots != 0")
+        .drop("_taken")
     )

@@ -35,11 +35,12 @@ def multiline_records(
     placed = with_running(
         pieces, ["file_name", "first_line_no"], ["line_no"], before={"first_field": summed(F.size("pieces") - 1)}
     )
-    return placed.groupBy("file_name", "first_line_no").agg(
+    records = placed.groupBy("file_name", "first_line_no").agg(
         F.max("line_no").alias("last_line_no"),
         F.max(F.col("first_field") + F.size("pieces")).cast("int").alias("field_count"),
         *(_joined_field(position).alias(name) for name, position in positions.items()),
     )
+    return records.where("last_line_no > first_line_no")
 
 
 def _lines_of_long_records(lines: DataFrame, block_bits: int) -> DataFrame:
@@ -53,7 +54,10 @@ def _lines_of_long_records(lines: DataFrame, block_bits: int) -> DataFrame:
         }
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    traced = _with_start_states(steps.join(_block_starts(steps, in_block), ["file_name", "block"]), in_block)
+    # A line that is a whole record however its block starts leaves no trace, and that is nearly every line.
+    may_be_part = "continues_from_outside OR continues_from_inside OR inside_from_outside"
+    suspects = checkpoint(_with_start_states(steps, in_block).where(may_be_part))
+    traced = suspects.join(_block_starts(suspects), ["file_name", "block"])
     continues = F.expr("if(block_continues, continues_from_inside, continues_from_outside)")
     latest_start = F.max(F.when(~continues, F.col("line_no"))).over(in_block)
     return (
@@ -63,9 +67,9 @@ def _lines_of_long_records(lines: DataFrame, block_bits: int) -> DataFrame:
     )
 
 
-def _block_starts(steps: DataFrame, in_block: WindowSpec) -> DataFrame:
+def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: whether it starts inside quotes, and the line at which the last record before it began."""
-    summaries = _with_start_states(steps, in_block).groupBy("file_name", "block").agg(
+    summaries = lines.groupBy("file_name", "block").agg(
         *(
             F.expr(summary)
             for state in ("outside", "inside")

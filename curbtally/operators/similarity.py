@@ -3,19 +3,27 @@
 Both sides are expanded into *signatures* such that two texts within the distance always share one. The join on
 signatures yields a few candidates per text, and only those are compared.
 
-Short texts sign with everything that deleting up to ``max_distance`` characters leaves of them. That is very
-selective, but grows with a power of the length. Long texts sign with pieces instead: cut a text into
-``max_distance + 1`` pieces, and the edits leave at least one of them intact and near its place.
+A left text is cut into ``max_distance + 3`` pieces. The edits leave at least three of them intact and near their
+places, so the text signs with every choice of three, and a right text signs with every place they may have moved to.
+
+Some signatures say little, such as the end ``wick rd`` that many names share. Where a crowd of right texts has the
+same one, both sides extend it by everything that deleting up to ``max_distance`` characters leaves of the *rest* of
+the text. That takes many more rows, which is why only crowds do it, but it brings together close texts alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LONGEST_SHORT_TEXT = 40
+from curbtally.operators.materialize import lookup_side, spread
+
+_INTACT_PIECES = 3
+_SMALLEST_CROWD = 16
 
 
 def edit_distance_join(
@@ -23,57 +31,74 @@ def edit_distance_join(
 ) -> DataFrame:
     """All distinct pairs of texts with equal ``keys`` that are at most ``max_distance`` edits apart.
 
-    An edit inserts, deletes or replaces one code point. Returns the keys, both texts and ``distance``. Both
-    inputs are read twice.
+    An edit inserts, deletes or replaces one code point. Returns the keys, both texts and ``distance``. Each input
+    should hold a text once per key. ``right`` is read twice and has more signatures, so it should be the smaller one.
     """
-    left, right = _spread(left, keys, left_text), _spread(right, keys, right_text)
-    # The length of the right text decides which kind of signature finds a pair.
-    left_length, right_length = F.length(left_text), F.length(right_text)
-    left_signatures = _deletions(
-        left.where(left_length <= _LONGEST_SHORT_TEXT + max_distance), left_text, max_distance
-    ).unionByName(
-        _pieces(left.where(left_length > _LONGEST_SHORT_TEXT - max_distance), left_text, max_distance, max_distance)
-    )
-    right_signatures = _deletions(
-        right.where(right_length <= _LONGEST_SHORT_TEXT), right_text, max_distance
-    ).unionByName(_pieces(right.where(right_length > _LONGEST_SHORT_TEXT), right_text, max_distance, 0))
+    cut = _signed(left, left_text, keys, _layouts(max_distance, length_changes=[0]))
+    moved = _signed(right, right_text, keys, _layouts(max_distance, length_changes=[-1, 0, 1]))
+    crowds = lookup_side(_crowds(moved, max_distance))
     # Spark's size estimates ignore how many signatures a text has, so it must not choose to broadcast them.
     return (
-        left_signatures.join(right_signatures.hint("merge"), [*keys, "_signature"])
-        .select(*keys, left_text, right_text)
-        .distinct()
-        .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+        _extended(cut, crowds, max_distance)
+        .join(_extended(moved, crowds, max_distance).hint("merge"), ["_signature", *keys])
+        .select(*keys, left_text, right_text, F.levenshtein(left_text, right_text, max_distance).alias("distance"))
         .where("distance >= 0")
+        .distinct()
     )
 
 
-def _spread(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """Use all cores for the expansion, however few bytes the texts are before it."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.select(*keys, text).repartition(partitions, *keys, text)
+def _layouts(max_distance: int, length_changes: Sequence[int]) -> list[tuple[int, ...]]:
+    """Every way in which edits can leave three pieces of a text intact.
 
+    Each is the number of pieces, the growth of the text, the three pieces and how far each has moved. Several edits
+    in one piece need no layout of their own: they look like one edit in each of as many neighbouring pieces.
+    """
+    pieces = range(max_distance + _INTACT_PIECES)
+    layouts = set()
+    for edited, changes in product(combinations(pieces, max_distance), product(length_changes, repeat=max_distance)):
+        intact = [piece for piece in pieces if piece not in edited]
+        moves = [sum(change for at, change in zip(edited, changes) if at < piece) for piece in intact]
+        layouts.add((len(pieces), sum(changes), *intact, *moves))
+    return sorted(layouts)
 
-def _deletions(texts: DataFrame, text: str, max_distance: int) -> DataFrame:
-    """Delete up to ``max_distance`` characters, from right to left; place 0 stands for deleting nothing."""
-    rests = texts.selectExpr("*", f"`{text}` AS _rest", f"length(`{text}`) + 1 AS _cut")
-    carried = [f"`{name}`" for name in texts.columns]
-    for _ in range(max_distance):
-        places = rests.selectExpr(*carried, "_rest", "explode(sequence(0, greatest(_cut - 1, 0))) AS _cut")
-        rests = places.withColumn("_rest", F.expr("concat(left(_rest, _cut - 1), substring(_rest, _cut + 1))"))
-    return rests.selectExpr(*carried, "xxhash64(_rest) AS _signature")
 
+def _signed(texts: DataFrame, text: str, keys: Sequence[str], layouts: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Each text once per layout, with the ``_signature`` of the intact pieces and the ``_rest`` between them."""
+    pieces, moves = ([f"_{kind}{n}" for n in range(_INTACT_PIECES)] for kind in ("piece", "move"))
+    contents, rest = [], f"`{text}`"
+    for piece, move in zip(reversed(pieces), reversed(moves)):
+        first, end = f"{piece} * _length div _pieces", f"({piece} + 1) * _length div _pieces"
+        span = f"FROM int({first} + {move} + 1) FOR int({end} - {first})"
+        contents.append(f"substring(`{text}` {span})")
+        rest = f"overlay({rest} PLACING '' {span})"
 
-def _pieces(texts: DataFrame, text: str, max_distance: int, slack: int) -> DataFrame:
-    """Sign with the pieces of every text that is up to ``slack`` longer or shorter, moved by up to ``slack``."""
-    count = max_distance + 1
-    start, end = f"(_piece * _length div {count})", f"((_piece + 1) * _length div {count})"
+    carried = [f"`{name}`" for name in (*keys, text)]
+    table = ", ".join(f"struct{layout}" for layout in layouts)
     return (
-        texts.selectExpr("*", f"explode(sequence(length(`{text}`) - {slack}, length(`{text}`) + {slack})) AS _length")
-        .selectExpr("*", f"explode(sequence(0, {count - 1})) AS _piece")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS _moved")
+        spread(texts.select(*keys, text))
+        .selectExpr("*", f"inline(array({table})) AS (_pieces, _growth, {', '.join([*pieces, *moves])})")
+        .withColumn("_length", F.length(text) - F.col("_growth"))
         .selectExpr(
-            *(f"`{name}`" for name in texts.columns),
-            f"xxhash64(_length, _piece, substring(`{text}`, int({start} + _moved + 1), int({end} - {start})))"
-            " AS _signature",
+            *carried,
+            "_length",
+            f"xxhash64({', '.join([*carried[:-1], '_length', *pieces, *contents])}) AS _signature",
+            f"{rest} AS _rest",
         )
     )
+
+
+def _crowds(signed: DataFrame, max_distance: int) -> DataFrame:
+    """The signatures with so many texts that comparing with all of them takes more rows than the deletions do."""
+    deletions = F.pow(F.max("_length") * max_distance / (max_distance + _INTACT_PIECES), max_distance)
+    limit = F.greatest(deletions / math.factorial(max_distance), F.lit(_SMALLEST_CROWD))
+    return signed.groupBy("_signature").agg((F.count("*") >= limit).alias("_crowd")).where("_crowd")
+
+
+def _extended(signed: DataFrame, crowds: DataFrame, max_distance: int) -> DataFrame:
+    """Extend the signatures of crowds. Characters are deleted from right to left, and place 0 deletes nothing."""
+    rows = signed.join(crowds, "_signature", "left").withColumn("_rest", F.expr("if(_crowd, _rest, '')"))
+    rows = rows.withColumn("_place", F.length("_rest") + 1)
+    for _ in range(max_distance):
+        rows = rows.withColumn("_place", F.expr("explode(sequence(0, greatest(_place - 1, 0)))"))
+        rows = rows.withColumn("_rest", F.expr("concat(left(_rest, _place - 1), substring(_rest, _place + 1))"))
+    return rows.withColumn("_signature", F.xxhash64("_signature", "_rest")).drop("_length", "_rest", "_place", "_crowd")

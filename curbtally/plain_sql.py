@@ -14,8 +14,8 @@ SQL_FOLDER = Path(__file__).parent / "plans" / "sql"
 
 _WHITE_SPACE = r"\pZ\t-\r\x{85}"
 _FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
-_ISSUED_ON = """CASE WHEN regexp_full_match(issue_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND issue_date NOT LIKE '%0000'
-    THEN try_strptime(issue_date, '%m/%d/%Y')::DATE END"""
+_ISSUED_ON = """CASE WHEN regexp_full_match(issue_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    AND issue_date NOT LIKE '%0000' THEN try_strptime(issue_date, '%m/%d/%Y')::DATE END"""
 
 
 def _integer(text: str) -> str:
@@ -27,8 +27,12 @@ def _number_without(pattern: str, text: str) -> str:
     return f"if(coalesce({text}, '') = '', 0, {_integer(rest)})"
 
 
+_HOUSE_NO = _number_without(f"[-{_WHITE_SPACE}]", "house_number")
+
 RULES = {
     "white_space": _WHITE_SPACE,
+    "house_no": _HOUSE_NO,
+    "house_number_as_bound": _number_without("-0?", "house_number"),
     "issued_on": _ISSUED_ON,
     # The unquoted fields of line_text; null for a broken line.
     "fields": f"""CASE
@@ -47,7 +51,7 @@ RULES = {
             WHEN violation_county = 'R' THEN 5
         END::BIGINT AS borocode,
         lower(coalesce(street_name, '')) AS street,
-        {_number_without(f"[-{_WHITE_SPACE}]", "house_number")} AS house_no""",
+        {_HOUSE_NO} AS house_no""",
     "segment_id": _integer("id_text"),
     # The converted values of a segment row named raw.
     "segment_values": f"""{_number_without("-0?", "raw.l_low_hn")} AS l_low,

@@ -45,7 +45,7 @@ def roll_up(counted_segments: DataFrame) -> DataFrame:
     # A rollup of no rows has no grand total, but an empty city still gets its row.
     if counted_segments.isEmpty():
         areas = counted_segments.agg(F.lit("city").alias("grain"), *sums).unionByName(areas, allowMissingColumns=True)
-    named = areas.fillna({"borocode": 0, "full_stree": ""})
+    named = areas.fillna(0).fillna({"full_stree": ""})
     return with_trend(named.select("grain", "borocode", "full_stree", "segment_count", *year_columns()))
 
 

@@ -2,186 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import borough_code
-from curbtally.functions.geometry import distance
-from curbtally.functions.locations import is_camera, location_parts, whole_location
-from curbtally.functions.names import digits_of, street_key, tidy_name, without_last_word
+from curbtally.functions.names import street_key
 from curbtally.functions.text import or_empty
-from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side
-from curbtally.operators.similarity import edit_distance_join
-from curbtally.plans.recovery import MAX_SPELLING_DISTANCE, with_tidy_names
+from curbtally.operators.concurrency import concurrently
+from curbtally.operators.materialize import checkpoint
 from curbtally.plans.segments import by_name, matchable
 from curbtally.plans.shapes import by_junction, read_mapped_segments
-from curbtally.plans.tickets import STREET, issued_in, read_clean_tickets
-from curbtally.sources.tables import read_table
+from curbtally.plans.tickets import STREET, STREET_KEY, read_clean_tickets
 
 CORNER = [*STREET, "cross_street"]
-
-# Streets whose ends come this close, about one block, are taken to meet even if the map does not join them.
-NEAR_FEET = 500.0
-
-_UNKNOWN_BOROUGH = 0
+CORNER_KEY = [*STREET_KEY, "cross_street"]
+CROSS_STREET_KEY = ["cross_street", "borocode"]
 
 
 def match_corners(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
-    """Each corner that tickets without a house number name, with the segments of the street that end there."""
+    """Each corner that tickets without a house number name, with the segments of the street that end there.
+
+    ``candidates`` counts the segments of the street that touch another segment of the cross street, and
+    ``physicalid`` is the smallest of them.
+    """
     at_corners = tickets.where((or_empty("house_number") == "") & (F.col("intersecting_street") != ""))
-    corners = checkpoint(
-        at_corners.groupBy(*STREET, street_key("intersecting_street").alias("cross_street")).agg(
-            F.count("*").alias("tickets")
-        )
-    )
-    ends = by_name(by_junction(matchable(mapped))).selectExpr(*STREET, "junction AS spot", "physicalid")
+    named = at_corners.withColumn("cross_street", street_key("intersecting_street"))
+    ends = by_name(by_junction(matchable(mapped))).selectExpr(*STREET_KEY, "junction AS spot", "physicalid")
     # The least and greatest id tell whether a street has any other segment at a junction than a given one.
-    stops = checkpoint(
-        ends.groupBy(*STREET, "spot").agg(F.min("physicalid").alias("least"), F.max("physicalid").alias("greatest"))
+    id_span = [F.min("physicalid").alias("least"), F.max("physicalid").alias("greatest")]
+    corners, stops = concurrently(
+        tickets.sparkSession,
+        lambda: checkpoint(named.groupBy(CORNER_KEY).agg(F.count("*").alias("tickets"))),
+        lambda: checkpoint(ends.groupBy(*STREET_KEY, "spot").agg(*id_span)),
     )
     found = (
-        _spots_to_try(corners, stops)
-        .join(_as_cross_street(stops), ["borocode", "cross_street", "spot"])
-        .join(ends, [*STREET, "spot"])
+        spots_to_try(corners, stops)
+        .join(as_cross_street(stops).hint("merge"), [*CROSS_STREET_KEY, "spot"])
+        .join(ends.hint("merge"), [*STREET_KEY, "spot"])
         .where("physicalid != least OR physicalid != greatest")
-        .groupBy(CORNER)
+        .groupBy(CORNER_KEY)
         .agg(F.count_distinct("physicalid").alias("candidates"), F.min("physicalid").alias("physicalid"))
     )
-    return corners.join(found, CORNER, "left").fillna({"candidates": 0})
-
-
-def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: float = NEAR_FEET) -> DataFrame:
-    """Every camera ticket of the report years, with the parts of its location and its segment if it can be placed.
-
-    The location's two names are looked up among the tidied street names, allowing for a dropped suffix or a slip of
-    the pen. The ticket goes to the block at the corner of those streets that lies in the stated direction or, failing
-    that, that the vehicle came from. ``placed_by`` is ``corner`` if the streets share an end point, ``near_corner``
-    if they only come within ``near_feet``, and null if the ticket stays unplaced. Many cameras spell their county in
-    unknown ways; the corner then has to exist in just one borough.
-    """
-    cameras = issued_in(tickets.where(is_camera(F.col("violation_precinct"), F.col("issuer_code"))))
-    sightings = checkpoint(
-        cameras.select(
-            "summons_number",
-            "issue_year",
-            whole_location(F.col("street_name"), F.col("intersecting_street")).alias("location"),
-            F.coalesce(borough_code(F.col("violation_county")), F.lit(_UNKNOWN_BOROUGH)).alias("stated_borough"),
-        )
-    )
-    site = ["location", "stated_borough"]
-    parsed = evaluate_once(sightings.select(site).distinct(), **location_parts(F.col("location")))
-    sites = checkpoint(parsed.withColumns({name: tidy_name(name) for name in ("street", "cross_street")}))
-    named_ends = by_name(by_junction(with_tidy_names(matchable(mapped)))).where("street != ''")
-    ends = checkpoint(named_ends.select(*STREET, "physicalid", "junction", "far_end"))
-
-    readings = checkpoint(_corner_readings(sites, ends.select(STREET).distinct()))
-    offers = readings.join(_blocks_near_corners(readings.select(CORNER).distinct(), ends, near_feet), CORNER)
-    # Compared field by field: a true corner first, then the fewest edits, the smallest gap and the best direction.
-    offer = F.struct(
-        (F.col("gap_ft") > 0).alias("is_near"),
-        "edits",
-        "gap_ft",
-        (-_alignment()).alias("misalignment"),
-        "physicalid",
-        *CORNER,
-    )
-    is_stated = F.col("borocode") == F.col("stated_borough")
-    in_one_borough = F.min("borocode") == F.max("borocode")
-    best = F.coalesce(F.min(F.when(is_stated, offer)), F.when(in_one_borough, F.min(offer)))
-    placed = sites.join(offers.groupBy(site).agg(best.alias("best")), site, "left").selectExpr(
-        *site,
-        "heading",
-        "coalesce(best.street, street) AS street",
-        "coalesce(best.cross_street, cross_street) AS cross_street",
-        "offset_ft",
-        "offset_direction",
-        f"coalesce(best.borocode, nullif(stated_borough, {_UNKNOWN_BOROUGH})) AS borocode",
-        "best.physicalid",
-        "CASE best.is_near WHEN true THEN 'near_corner' WHEN false THEN 'corner' END AS placed_by",
-    )
-    located = sightings.join(lookup_side(placed), site)
-    return located.select("summons_number", "issue_year", *placed.drop("stated_borough").columns)
+    answered = corners.join(found, CORNER_KEY, "left").fillna({"candidates": 0})
+    return answered.select(*CORNER, "tickets", "candidates", "physicalid")
 
 
-def _spots_to_try(corners: DataFrame, stops: DataFrame) -> DataFrame:
+def spots_to_try(corners: DataFrame, stops: DataFrame) -> DataFrame:
     """Each corner with every ``spot`` of whichever of its two streets has fewer ``stops``.
 
     An avenue with a thousand side streets thus costs the few spots of each side street, not its own a thousand times.
     """
-    sizes = stops.groupBy(STREET).agg(F.count("*").alias("size"))
+    sizes = stops.groupBy(STREET_KEY).agg(F.count("*").alias("size"))
     shorter = (
-        corners.join(sizes, STREET)
-        .join(_as_cross_street(sizes).withColumnRenamed("size", "cross_size"), ["borocode", "cross_street"])
-        .selectExpr(*CORNER, "if(size <= cross_size, street, cross_street) AS shorter")
+        corners.join(sizes, STREET_KEY)
+        .join(as_cross_street(sizes).withColumnRenamed("size", "cross_size"), CROSS_STREET_KEY)
+        .selectExpr(*CORNER_KEY, "if(size <= cross_size, street, cross_street) AS shorter")
     )
-    spots = stops.selectExpr("borocode", "street AS shorter", "spot")
-    return shorter.join(spots, ["borocode", "shorter"]).drop("shorter")
+    spots = stops.selectExpr("street AS shorter", "borocode", "spot")
+    return shorter.join(spots.hint("merge"), ["shorter", "borocode"]).drop("shorter")
 
 
-def _as_cross_street(rows: DataFrame) -> DataFrame:
+def as_cross_street(rows: DataFrame) -> DataFrame:
+    """The same rows with their ``street`` in the role of the ``cross_street``."""
     return rows.withColumnRenamed("street", "cross_street")
 
 
-def _corner_readings(sites: DataFrame, known: DataFrame) -> DataFrame:
-    """Each site under every pair of known names of one borough that it may mean, with the ``edits`` that takes."""
-    written = sites.selectExpr("explode(array(street, cross_street)) AS written").where("written != ''").distinct()
-    meanings = lookup_side(_meanings(written, checkpoint(known)))
-    crossing = meanings.selectExpr("written AS written_cross", "borocode", "street AS cross_street", "edits AS more")
-    return (
-        sites.withColumnsRenamed({"street": "written", "cross_street": "written_cross"})
-        .join(meanings, "written")
-        .join(crossing, ["written_cross", "borocode"])
-        .withColumn("edits", F.col("edits") + F.col("more"))
-    )
-
-
-def _meanings(written: DataFrame, known: DataFrame) -> DataFrame:
-    """The known streets that each written name stands for: itself if it is known, else those closest to it."""
-    names = known.select("street").distinct()
-    unknown = checkpoint(written.join(names.toDF("written"), "written", "anti"))
-    misspelled = edit_distance_join(unknown, "written", names, "street", [], MAX_SPELLING_DISTANCE)
-    shortened = unknown.join(names.withColumn("written", without_last_word("street")), "written")
-    close = misspelled.unionByName(shortened.withColumn("distance", F.lit(1)))
-    closest = (
-        close.where(digits_of("written") == digits_of("street"))
-        .withColumn("rank", F.rank().over(Window.partitionBy("written").orderBy("distance")))
-        .where("rank = 1")
-        .selectExpr("written", "street", "distance AS edits")
-    )
-    return names.selectExpr("street AS written", "street", "0 AS edits").unionByName(closest).join(known, "street")
-
-
-def _blocks_near_corners(corners: DataFrame, ends: DataFrame, near_feet: float) -> DataFrame:
-    """The ends of each corner's street that lie within ``near_feet`` of an end of its cross street, by ``gap_ft``."""
-    # Every end is filed under four adjoining squares of a grid; two ends that are near always share one.
-    column, row = (f"floor(junction.{axis} / {near_feet}D) + 0D" for axis in "xy")
-    squares = ", ".join(f"struct({column} + {right} AS x, {row} + {up} AS y)" for right in (0, 1) for up in (0, 1))
-    filed = ends.withColumn("spot", F.expr(f"explode(array({squares}))"))
-    cross_ends = _as_cross_street(filed.selectExpr(*STREET, "spot", "junction AS cross_junction").distinct())
-    return (
-        _spots_to_try(corners, checkpoint(filed.select(*STREET, "spot").distinct()))
-        .join(cross_ends, ["borocode", "cross_street", "spot"])
-        .join(filed, [*STREET, "spot"])
-        .withColumn("gap_ft", distance(F.col("junction"), F.col("cross_junction")))
-        .where(F.col("gap_ft") <= near_feet)
-    )
-
-
-def _alignment() -> Column:
-    """From -1 to 1, how well a block leads from the corner in the stated direction, or else against the heading."""
-    direction = F.coalesce("offset_direction", F.translate("heading", "nsew", "snwe"))
-    east, north = (F.col(f"far_end.{axis}") - F.col(f"junction.{axis}") for axis in "xy")
-    progress = F.coalesce(
-        *(F.when(direction == name, way) for name, way in {"n": north, "s": -north, "e": east, "w": -east}.items())
-    )
-    return F.zeroifnull(F.try_divide(progress, F.hypot(east, north)))
-
-
 def corner_ticket_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment at the corner for tickets that give a cross street instead of a house number."""
     return match_corners(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))
-
-
-def free_text_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment for camera tickets, whose location is free text spread over the two street fields."""
-    return match_camera_locations(read_table(spark, data_dir, "parking_tickets"), read_mapped_segments(spark, data_dir))

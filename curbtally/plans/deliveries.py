@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.operators.materialize import lookup_side, observe
 from curbtally.operators.yearly import tickets_per_year, with_trend, year_columns, year_sums
 from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher, read_matcher
-from curbtally.plans.report import report_schema
+from curbtally.plans.report import SEGMENT_YEAR, report_schema
 from curbtally.plans.segments import read_segments
 from curbtally.plans.tickets import CLEAN_TICKET, RAW_FIELDS, clean_tickets
 from curbtally.sources.filesystem import Location, scratch_folder
@@ -19,6 +19,9 @@ from curbtally.sources.merged_table import MergedTable
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
 
+# Small row groups let many tasks share a delivery that was written by few, as rows in order of arrival are.
+_DELIVERY_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 class IncrementalReport:
     """The stored report. It starts with zeros for all segments, and each delivery is read once and added to it."""
@@ -31,14 +34,28 @@ class IncrementalReport:
 
     def merge(self, delivery: int, tickets: DataFrame) -> bool:
         """Add raw tickets to the counts of their own years and refresh the slopes; False if merged before."""
-        tally = self._matcher.tally(clean_tickets(tickets))
-        changes = tally.select("physicalid", *tickets_per_year(), F.lit(delivery).alias("last_delivery"))
-        return self._table.merge(str(delivery), changes, self._add_up)
+        return self._add(delivery, self._matcher.tally(clean_tickets(tickets)))
+
+    def catch_up(self, tickets: DataFrame, delivery: Column) -> None:
+        """Merge the raw tickets one ``delivery`` at a time, in ascending order, skipping those merged before.
+
+        All pending deliveries are counted in one pass, so the tickets are read once however many there are.
+        """
+        numbered = tickets.withColumn("delivery", delivery)
+        pending = numbered.where(~F.col("delivery").cast("string").isin(self._table.deliveries()))
+        tally = self._matcher.tally(clean_tickets(pending), "delivery")
+        counts = tally.groupBy("delivery", *SEGMENT_YEAR).agg(F.sum("tickets").alias("tickets"))
+        for number, part in split_deliveries(counts):
+            self._add(number, part)
 
     def read(self) -> DataFrame:
         """The report, with the ``last_delivery`` that added to each segment."""
         return self._table.read()
 
+    def _add(self, delivery: int, tally: DataFrame) -> bool:
+        changes = tally.select("physicalid", *tickets_per_year(), F.lit(delivery).alias("last_delivery"))
+        return self._table.merge(str(delivery), changes, self._add_up)
+
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return with_trend(rows.groupBy("physicalid").agg(*year_sums(), F.max("last_delivery").alias("last_delivery")))
@@ -75,7 +92,10 @@ class CurrentTickets:
 
     @staticmethod
     def _upserts(delivery: str, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        known = stored.join(lookup_side(arrived.select("summons_number").distinct()), "summons_number", "semi")
+        # Summons numbers mostly rise, so few of a delivery's are low enough to be stored already.
+        highest = stored.agg(F.max("summons_number")).scalar()
+        suspects = arrived.select("summons_number").where(F.col("summons_number") <= highest).distinct()
+        known = stored.join(lookup_side(suspects), "summons_number", "semi")
         age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
         # Only stored rows have copies, and of those of one summons the current one has the most.
         return (
@@ -119,33 +139,31 @@ class MatchedTickets:
         return self._matcher.matched(tickets.select(CLEAN_TICKET))
 
 
-def yearly_deliveries(tickets: DataFrame, columns: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
-    """The given columns of the raw tickets by calendar year of ``loaded_at``, in ascending order.
+def split_deliveries(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The rows by the number in their column ``delivery``, in ascending order.
 
-    Parquet readers cannot skip rows by a time without zone, so the table is split into one folder per year first.
-    That reads it once, however many years it has, and each delivery then reads its own folder alone.
+    They are written to one folder per delivery first. That reads them once, where a filter would for each delivery.
     """
-    spark = tickets.sparkSession
-    folder = f"{scratch_folder(spark, 'deliveries')}/tickets"
-    tickets.select(*columns, F.year("loaded_at").alias("year")).write.parquet(folder, partitionBy="year")
-    reader = spark.read.schema(tickets.select(*columns).schema)
-    for year in sorted(int(name.removeprefix("year=")) for name in Location(spark, folder).names()):
-        yield year, reader.parquet(f"{folder}/year={year}")
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'deliveries')}/rows"
+    rows.write.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES).parquet(folder, partitionBy="delivery")
+    reader = spark.read.schema(rows.drop("delivery").schema)
+    for number in sorted(int(name.removeprefix("delivery=")) for name in Location(spark, folder).names()):
+        yield number, reader.parquet(f"{folder}/delivery={number}")
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored report after merging each year's delivery of tickets into it, one at a time."""
-    segments = read_segments(spark, data_dir)
-    report = IncrementalReport(output or scratch_folder(spark, "report"), segments)
-    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets"), RAW_FIELDS):
-        report.merge(year, delivery)
+    report = IncrementalReport(output or scratch_folder(spark, "report"), read_segments(spark, data_dir))
+    report.catch_up(read_table(spark, data_dir, "parking_tickets"), F.year("loaded_at"))
     return report.read()
 
 
 def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per summons, after each year's delivery has brought its copies and corrections."""
     current = CurrentTickets(spark, output or scratch_folder(spark, "current-tickets"))
-    for year, delivery in yearly_deliveries(read_table(spark, data_dir, "parking_tickets"), CurrentTickets.COLUMNS):
+    tickets = read_table(spark, data_dir, "parking_tickets").select(*CurrentTickets.COLUMNS)
+    for year, delivery in split_deliveries(tickets.withColumn("delivery", F.year("loaded_at"))):
         current.merge(year, delivery)
     return current.read()
 

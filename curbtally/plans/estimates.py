@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import BOROUGHS
+from curbtally.functions.addresses import all_boroughs
 from curbtally.operators.yearly import REPORT_YEARS, on_spine
 from curbtally.plans.matching import SegmentMatcher, read_matcher
 from curbtally.plans.report import long_counts
@@ -55,7 +55,9 @@ def busiest_streets(tickets: DataFrame) -> DataFrame:
     return (
         tickets.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate({street}, {_TRACKED_STREETS}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"{leaders} AS leaders", "sum(rows) AS total")
+        # With a key, a task without sketches hands on nothing; Spark fails on combining none.
+        .groupBy(F.lit("city"))
+        .agg(F.expr(f"{leaders} AS leaders"), F.sum("rows").alias("total"))
         .selectExpr("inline(leaders) AS (name, tickets)", "total")
         .where(F.col("tickets") >= _BUSY_SHARE * F.col("total"))
         .withColumn("name", F.split("name", ":", 2))
@@ -69,7 +71,7 @@ def sampled_totals(tickets: DataFrame, matcher: SegmentMatcher, one_in: int = 10
     tally = matcher.tally(clean_tickets(tickets.sample(1 / one_in, seed)))
     grid = (
         tickets.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(BOROUGHS)).cast("array<bigint>")).alias("borocode"))
+        .select(F.explode(all_boroughs()).alias("borocode"))
         .withColumn("issue_year", F.explode(F.lit(list(REPORT_YEARS))))
     )
     sampled = on_spine(grid, tally.groupBy(cell).agg(F.sum("tickets").alias("sampled")), cell)

@@ -2,47 +2,46 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.functions.csv_fields import field_count, is_broken, outline
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import checkpoint
 from curbtally.operators.records import multiline_records
-from curbtally.plans.ingest import TICKET_REASONS, read_judged_ticket_lines, read_segments_from_lines
-from curbtally.plans.matching import SegmentMatcher, with_known_street
+from curbtally.plans.ingest import read_judged_ticket_lines, read_segments_from_lines
+from curbtally.plans.matching import ExplainingMatcher
 from curbtally.sources.layouts import NAMED_TICKET_LAYOUT, STANDARD_FIELD_COUNT, TICKET_LAYOUT
 from curbtally.sources.tables import read_table
 
-# Each stage of the ingest, with the last of the reasons for which a line fails to get through it.
-_INGEST_STAGES = {
-    "not_header": "header",
-    "well_formed": "broken",
-    "enough_fields": "short",
-    "valid_date": "bad_date",
-    "in_years": "out_of_years",
-    "known_borough": "unknown_county",
+# Each stage of the main job, with the reasons for which a line fails to get through it.
+_STAGES = {
+    "not_header": ["header"],
+    "well_formed": ["broken"],
+    "enough_fields": ["short"],
+    "valid_date": ["no_slash", "bad_date"],
+    "in_years": ["out_of_years"],
+    "known_borough": ["unknown_county"],
+    "known_street": ["unknown_street"],
+    "readable_number": ["unreadable_number"],
+    "matched": ["out_of_range"],
 }
 
 
 def line_funnel(judged: DataFrame, segments: DataFrame) -> DataFrame:
     """Per file, how many of the judged lines are left after each stage, counted in one pass."""
-    matcher = SegmentMatcher(segments)
-    outcomes = with_known_street(matcher.locate(matcher.weighted(judged, "file_name", "reason")), segments)
-    is_ticket = F.isnull("reason")
-    on_street = is_ticket & F.col("known_street")
-    survives = {
-        "all_lines": F.lit(True),
-        **{
-            stage: is_ticket | F.col("reason").isin(*TICKET_REASONS[TICKET_REASONS.index(reason) + 1 :])
-            for stage, reason in _INGEST_STAGES.items()
-        },
-        "known_street": on_street,
-        "readable_number": on_street & F.isnotnull("house_no"),
-        "matched": is_ticket & F.isnotnull("physicalid"),
-    }
-    return outcomes.groupBy("file_name").agg(
-        *(F.sum(F.when(test, F.col("tickets")).otherwise(0)).alias(stage) for stage, test in survives.items())
+    explainer = ExplainingMatcher(segments)
+    outcomes = explainer.explain(explainer.matcher.weighted(judged, "file_name", "reason"))
+    fates = outcomes.groupBy("file_name", F.coalesce("reason", "failure").alias("fate"))
+    lost_by_then = accumulate(_STAGES.values())
+    survivors = (
+        F.sum(F.when(F.col("fate").isin(lost), 0).otherwise(F.col("lines"))).alias(stage)
+        for stage, lost in zip(_STAGES, lost_by_then)
     )
+    counts = fates.agg(F.sum("tickets").alias("lines"))
+    return counts.groupBy("file_name").agg(F.sum("lines").alias("all_lines"), *survivors)
 
 
 def field_count_profile(lines: DataFrame) -> DataFrame:
@@ -66,8 +65,12 @@ def field_count_profile(lines: DataFrame) -> DataFrame:
 
 def ticket_file_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every ticket file: how many survive each stage of the main job."""
-    segments = checkpoint(read_segments_from_lines(spark, data_dir))
-    return line_funnel(read_judged_ticket_lines(spark, data_dir), segments)
+    judged, segments = concurrently(
+        spark,
+        lambda: read_judged_ticket_lines(spark, data_dir),
+        lambda: checkpoint(read_segments_from_lines(spark, data_dir)),
+    )
+    return line_funnel(judged, segments)
 
 
 def ticket_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import house_number, strict_house_number
 from curbtally.functions.text import integer
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import checkpoint
 from curbtally.operators.yearly import REPORT_YEARS
-from curbtally.plans.ingest import accepted, ingest_segments, ingest_tickets, judge_segment_lines, judge_ticket_lines
+from curbtally.plans.ingest import (
+    Ingested,
+    accepted,
+    ingest_segments,
+    ingest_tickets,
+    judge_segment_lines,
+    judge_ticket_lines,
+)
+from curbtally.plans.matching import SegmentMatcher
 from curbtally.plans.report import balanced_report, report_schema, tagged_report, trend_report, yearly_counts
-from curbtally.plans.segments import convert_segments, one_row_per_segment
+from curbtally.plans.segments import convert_segments, one_row_per_segment, readable_versions
 from curbtally.plans.tickets import HouseNumberRule, placed_tickets
 from curbtally.sources.csv_files import header_of_files, read_lines, read_numbered_lines
 from curbtally.sources.filesystem import Location
@@ -36,9 +45,17 @@ def write_report(
     """
     folder = ingest_folder or f"{output.rstrip('/')}_ingest"
     segment_lines, ticket_lines = read_lines(spark, segment_path), read_lines(spark, ticket_pattern)
-    segments = ingest_segments(segment_lines, header_of_files(segment_lines), f"{folder}/segments")
-    tickets = ingest_tickets(ticket_lines, header_of_files(ticket_lines), f"{folder}/tickets", years)
-    write_csv_folder(trend_report(tickets.accepted, segments.accepted, years), output, ["physicalid"], replace=True)
+
+    def index_segments() -> tuple[Ingested, SegmentMatcher]:
+        stored = ingest_segments(segment_lines, header_of_files(segment_lines), f"{folder}/segments")
+        return stored, SegmentMatcher(stored.accepted)
+
+    def store_tickets() -> Ingested:
+        return ingest_tickets(ticket_lines, header_of_files(ticket_lines), f"{folder}/tickets", years)
+
+    (segments, matcher), tickets = concurrently(spark, index_segments, store_tickets)
+    report = balanced_report(yearly_counts(tickets.accepted, matcher, years), segments.accepted, years)
+    write_csv_folder(report, output, ["physicalid"], replace=True)
     return {"segments": segments.line_counts, "tickets": tickets.line_counts}
 
 
@@ -68,8 +85,9 @@ def write_strict_report(
     """
     rows = NAMED_SEGMENT_LAYOUT.parse(read_numbered_lines(spark, segment_path)).dropna()
     converted = convert_segments(rows.withColumn("physicalid", integer(F.col("physicalid"))))
-    versions = checkpoint(converted.where("bad_field IS NULL").select("physicalid", "segment.*").distinct())
-    counts = yearly_counts(_read_tickets(spark, ticket_pattern, years, strict_house_number), versions, years)
+    versions = checkpoint(readable_versions(converted))
+    tickets = _read_tickets(spark, ticket_pattern, years, strict_house_number)
+    counts = yearly_counts(tickets, SegmentMatcher(versions), years)
     report = balanced_report(counts, versions.select("physicalid").distinct(), years)
     write_csv_file(report, output_file, ["physicalid"])
 

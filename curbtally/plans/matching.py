@@ -7,16 +7,21 @@ smallest id wins.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import street_side
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
 from curbtally.plans.segments import address_ranges, by_name, matchable, place_of, read_segments, segment_dimension
-from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, STREET, count_addresses, read_clean_tickets
+from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, STREET_KEY, count_addresses, read_clean_tickets
 
-STREET_SIDE = [*STREET, "side"]
+STREET_SIDE = [*STREET_KEY, "side"]
+# Why an address has no segment, in the order in which it is tested.
+MATCH_FAILURES = ("unknown_street", "unreadable_number", "out_of_range")
 MATCHED_TICKET_SCHEMA = (
     "summons_number bigint, issue_year int, borocode bigint, street string, house_no bigint, physicalid bigint"
 )
@@ -55,6 +60,32 @@ class SegmentMatcher:
         return self.matched(self.weighted(tickets, "issue_year", *keep))
 
 
+class ExplainingMatcher:
+    """A `SegmentMatcher` together with the list of streets, which tells why an address has no segment."""
+
+    def __init__(self, segments: DataFrame):
+        self.matcher, self._streets = concurrently(
+            segments.sparkSession,
+            lambda: SegmentMatcher(segments),
+            lambda: lookup_side(known_streets(segments).withColumn("known", F.lit(True))),
+        )
+
+    def explain(self, addresses: DataFrame) -> DataFrame:
+        """Every row once, with its ``physicalid`` or else the first ``failure`` that applies."""
+        failure = (
+            F.when(F.isnull("known"), "unknown_street")
+            .when(F.isnull("house_no"), "unreadable_number")
+            .when(F.isnull("physicalid"), "out_of_range")
+        )
+        located = self.matcher.locate(addresses).join(self._streets, STREET_KEY, "left")
+        return located.select(*addresses.columns, "physicalid", failure.alias("failure"))
+
+
+def matchers(*street_maps: DataFrame) -> list[SegmentMatcher]:
+    """A matcher for each of several sets of clean segments, built side by side."""
+    return concurrently(street_maps[0].sparkSession, *(partial(SegmentMatcher, segments) for segments in street_maps))
+
+
 def with_side(addresses: DataFrame) -> DataFrame:
     """Add the ``side`` of the street that the house number is on."""
     return addresses.withColumn("side", street_side(F.col("house_no")))
@@ -62,28 +93,18 @@ def with_side(addresses: DataFrame) -> DataFrame:
 
 def known_streets(segments: DataFrame) -> DataFrame:
     """The distinct boroughs and names under which a ticket can find a segment."""
-    return by_name(matchable(segments)).select(STREET).distinct()
-
-
-def with_known_street(addresses: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add the flag ``known_street``."""
-    streets = lookup_side(known_streets(segments).withColumn("known_street", F.lit(True)))
-    return addresses.join(streets, STREET, "left").fillna({"known_street": False})
+    return by_name(matchable(segments)).select(STREET_KEY).distinct()
 
 
 def explain_unmatched(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """The rows without a segment, with the first ``reason`` that applies."""
-    reason = (
-        F.when(~F.col("known_street"), "unknown_street")
-        .when(F.isnull("house_no"), "unreadable_number")
-        .otherwise("out_of_range")
-    )
-    return with_known_street(SegmentMatcher(segments).unmatched(tickets), segments).withColumn("reason", reason)
+    """The rows without a segment, with the ``reason``."""
+    explained = ExplainingMatcher(segments).explain(tickets)
+    return explained.where("physicalid IS NULL").withColumnRenamed("failure", "reason")
 
 
 def contested_addresses(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """One row per candidate of each ticketed address that has several."""
-    matched_on = F.expr("CASE WHEN st_label = full_stree THEN 'both' WHEN street = st_label THEN 'label' ELSE 'full' END")
+    matched_on = F.expr("if(st_label = full_stree, 'both', if(street = st_label, 'label', 'full'))")
     ranges = address_ranges(segments).select(*STREET_SIDE, "low", "high", "physicalid", matched_on.alias("matched_on"))
     index = AllRangesIndex(ranges, STREET_SIDE)
     candidates = checkpoint(index.join(with_side(count_addresses(tickets)), place_of("house_no")))

@@ -13,6 +13,7 @@ from curbtally.operators.graph import connected_components, nearest_source
 from curbtally.operators.groups import Fold, least, summed, with_group_totals
 from curbtally.operators.materialize import checkpoint, lookup_side, measure
 from curbtally.operators.yearly import with_trend, year_columns
+from curbtally.plans.matching import SegmentMatcher
 from curbtally.plans.report import yearly_counts
 from curbtally.plans.segments import by_name, segment_dimension
 from curbtally.plans.shapes import by_junction, read_mapped_segments, segment_ends, with_ticket_totals
@@ -48,7 +49,7 @@ def touching_groups(mapped: DataFrame, **totals: Fold) -> DataFrame:
 
 def corridors(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each rising segment with the id, size, tickets and trend of the run of rising segments that it lies in."""
-    rising = with_trend(yearly_counts(tickets, mapped)).where("ols_coef > 0")
+    rising = with_trend(yearly_counts(tickets, SegmentMatcher(mapped))).where("ols_coef > 0")
     sums = {f"corridor_{name}": summed(name) for name in year_columns()}
     return touching_groups(
         checkpoint(rising.join(mapped.select("physicalid", "the_geom"), "physicalid")),
@@ -81,7 +82,8 @@ def nearest_hotspots(tickets: DataFrame, mapped: DataFrame, factor: int = 4, max
     reached = by_junction(counted).join(lookup_side(junctions), "junction")
     routes = reached.groupBy("physicalid").agg(F.min("route").alias("route"))
     route = F.when(is_hotspot, F.expr("struct(0 AS hops, physicalid AS hotspot_id)")).otherwise(F.col("route"))
-    return counted.join(routes, "physicalid", "left").withColumn("route", route).select("physicalid", "tickets", "route.*")
+    routed = counted.join(routes, "physicalid", "left").withColumn("route", route)
+    return routed.select("physicalid", "tickets", "route.*")
 
 
 def street_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

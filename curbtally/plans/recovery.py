@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import BOROUGHS
+from curbtally.functions.addresses import all_boroughs
 from curbtally.functions.names import tidy_name
 from curbtally.operators.groups import greatest, least, with_running
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side
 from curbtally.operators.similarity import edit_distance_join
-from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, explain_unmatched, known_streets, with_side
+from curbtally.operators.yearly import count_by_year, on_spine, with_trend
+from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, known_streets, matchers, with_side
+from curbtally.plans.report import SEGMENT_YEAR
 from curbtally.plans.segments import by_name, by_side, matchable, read_segments, segment_dimension
 from curbtally.plans.tickets import (
     ADDRESS,
     CLEAN_TICKET,
     STREET,
-    count_addresses,
+    STREET_KEY,
     issued_in,
     read_clean_tickets,
     with_address,
@@ -34,23 +36,24 @@ def with_tidy_names(segments: DataFrame) -> DataFrame:
 
 def suggest_streets(tickets: DataFrame, segments: DataFrame, max_distance: int = MAX_SPELLING_DISTANCE) -> DataFrame:
     """Each unknown street with its ``tickets`` and the closest known name of its borough, if one is close enough."""
+    written = tickets.where("street != ''").groupBy(STREET_KEY).agg(F.count("*").alias("tickets"))
     known = checkpoint(known_streets(segments).where("street != ''"))
-    written = tickets.where("street != ''").groupBy(STREET).agg(F.count("*").alias("tickets"))
-    unknown = checkpoint(written.join(known, STREET, "anti"))
+    unknown = checkpoint(written.join(known, STREET_KEY, "anti"))
     names = known.withColumnRenamed("street", "suggestion")
     closest = (
         edit_distance_join(unknown, "street", names, "suggestion", ["borocode"], max_distance)
-        .groupBy(STREET)
-        .agg(F.min(F.struct("distance", "suggestion")).alias("closest"))
+        .groupBy(STREET_KEY)
+        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
-    return unknown.join(closest, STREET, "left").select(*STREET, "tickets", "closest.suggestion", "closest.distance")
+    return unknown.join(closest, STREET_KEY, "left").select(*STREET, "tickets", "best.suggestion", "best.distance")
 
 
 def match_tidied(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """The unmatched tickets that match once names are tidied, with ``tidy_street`` and ``physicalid``."""
-    left_over = SegmentMatcher(segments).unmatched(tickets).withColumnRenamed("street", "written_street")
+    exact, lenient = matchers(segments, with_tidy_names(segments))
+    left_over = exact.unmatched(tickets).withColumnRenamed("street", "written_street")
     tidied = evaluate_once(left_over, street=tidy_name("written_street")).where("street != ''")
-    found = SegmentMatcher(with_tidy_names(segments)).matched(tidied)
+    found = lenient.matched(tidied)
     return found.withColumnRenamed("street", "tidy_street").withColumnRenamed("written_street", "street")
 
 
@@ -59,8 +62,10 @@ def match_nearest(tickets: DataFrame, segments: DataFrame) -> DataFrame:
 
     Addresses and range bounds are sorted together, so that an address only has to look at the bound on either side.
     """
-    outside = explain_unmatched(count_addresses(tickets.where("house_no > 0")), segments)
-    addresses = with_side(outside.where("reason = 'out_of_range'")).select(*STREET_SIDE, "house_no", "tickets")
+    matcher = SegmentMatcher(segments)
+    outside = matcher.unmatched(matcher.weighted(tickets.where("house_no > 0")))
+    addresses = outside.groupBy(ADDRESS).agg(F.sum("tickets").alias("tickets"))
+    on_known_streets = with_side(addresses.join(lookup_side(known_streets(segments)), STREET_KEY, "semi"))
     bounds = (
         by_side(by_name(matchable(segments)))
         .where("range_low <= range_high AND range_high > 0")
@@ -69,7 +74,7 @@ def match_nearest(tickets: DataFrame, segments: DataFrame) -> DataFrame:
         .agg(F.struct("house_no", F.min("physicalid").alias("physicalid")).alias("bound"))
     )
     neighbours = with_running(
-        addresses.unionByName(bounds, allowMissingColumns=True),
+        checkpoint(on_known_streets.unionByName(bounds, allowMissingColumns=True)),
         STREET_SIDE,
         ["house_no"],
         before={"below": greatest("bound")},
@@ -91,10 +96,9 @@ def infer_borough(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     address = ["street", "house_no"]
     dated = with_address(issued_in(tickets))
     homeless = checkpoint(dated.where("borocode IS NULL").select("summons_number", "issue_year", *address))
-    every_borough = F.explode(F.lit(list(BOROUGHS)).cast("array<bigint>"))
     fits = (
         SegmentMatcher(segments)
-        .matched(homeless.select(address).distinct().withColumn("borocode", every_borough))
+        .matched(homeless.select(address).distinct().withColumn("borocode", F.explode(all_boroughs())))
         .groupBy(address)
         .agg(
             F.count("*").cast("int").alias("boroughs"),
@@ -108,6 +112,33 @@ def infer_borough(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def recovered_report(tickets: DataFrame, segments: DataFrame) -> DataFrame:
+    """The report of the raw tickets with a second chance for the unmatched, and each segment's ``recovered`` tickets.
+
+    A ticket that fails the exact match is tried with tidied names, in every borough if its county is unknown, and
+    counts if that finds it in exactly one.
+    """
+    exact, lenient = matchers(segments, with_tidy_names(segments))
+    located = exact.locate(exact.weighted(with_address(issued_in(tickets)), "issue_year"))
+    # One pass over the tickets: the matched ones shrink to their counts, and only the others keep their address.
+    open_address = [F.when(F.isnull("physicalid"), F.col(name)).alias(f"written_{name}") for name in ADDRESS]
+    counts = checkpoint(located.groupBy(*SEGMENT_YEAR, *open_address).agg(F.sum("tickets").alias("tickets")))
+
+    left_over = counts.where("physicalid IS NULL").drop("physicalid")
+    tidied = evaluate_once(left_over, street=tidy_name("written_street"), house_no=F.col("written_house_no"))
+    boroughs = F.when(F.isnull("written_borocode"), all_boroughs()).otherwise(F.array("written_borocode"))
+    recovered = (
+        lenient.matched(tidied.where("street != ''").withColumn("borocode", F.explode(boroughs)))
+        .groupBy(left_over.columns)
+        .agg(F.count("*").alias("boroughs"), F.min("physicalid").alias("physicalid"))
+        .where("boroughs = 1")
+        .selectExpr(*SEGMENT_YEAR, "tickets", "tickets AS recovered")
+    )
+    tally = counts.where("physicalid IS NOT NULL").unionByName(recovered, allowMissingColumns=True)
+    yearly = count_by_year(tally, ["physicalid"], recovered=F.sum("recovered")).drop("tickets")
+    return with_trend(on_spine(segments.select("physicalid"), yearly, ["physicalid"]))
+
+
 def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown street names on tickets, with their ticket counts and the closest known name in the borough."""
     return suggest_streets(read_clean_tickets(spark, data_dir), segment_dimension(spark, data_dir))
@@ -127,3 +158,8 @@ def nearest_range_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets with an unknown county, recovered where their address exists in only one borough."""
     return infer_borough(read_table(spark, data_dir, "parking_tickets"), segment_dimension(spark, data_dir))
+
+
+def recovered_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report including the tickets that tidied names and an inferred borough recover."""
+    return recovered_report(read_table(spark, data_dir, "parking_tickets"), read_segments(spark, data_dir))

@@ -42,14 +42,14 @@ def report_schema(years: range = REPORT_YEARS) -> str:
     return ", ".join(["physicalid bigint", *(f"{name} bigint" for name in year_columns(years)), "ols_coef double"])
 
 
-def yearly_counts(tickets: DataFrame, segments: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
+def yearly_counts(tickets: DataFrame, matcher: SegmentMatcher, years: range = REPORT_YEARS) -> DataFrame:
     """The count columns and the total ``tickets`` of every segment that has any."""
-    return count_by_year(SegmentMatcher(segments).tally(tickets), ["physicalid"], years)
+    return count_by_year(matcher.tally(tickets), ["physicalid"], years)
 
 
 def segments_with_counts(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Every segment with its own columns and its `yearly_counts`."""
-    return on_spine(segments, yearly_counts(tickets, segments), ["physicalid"])
+    return on_spine(segments, yearly_counts(tickets, SegmentMatcher(segments)), ["physicalid"])
 
 
 def long_counts(tally: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def balanced_report(counts: DataFrame, segments: DataFrame, years: range = REPOR
 
 def trend_report(tickets: DataFrame, segments: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """One row for every segment, also those without tickets: its count in each year and ``ols_coef``."""
-    return balanced_report(yearly_counts(tickets, segments, years), segments, years)
+    return balanced_report(yearly_counts(tickets, SegmentMatcher(segments), years), segments, years)
 
 
 def tagged_report(placed: DataFrame, years: range = REPORT_YEARS) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtally.functions.addresses import house_number, range_bound
+from curbtally.functions.text import or_empty
 from curbtally.operators.groups import greatest, with_running
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex
 from curbtally.plans.matching import STREET_SIDE
 from curbtally.plans.segments import BOUNDS, address_ranges, by_side, convert_segments, number_at, segment_dimension
-from curbtally.plans.tickets import read_placed_tickets
+from curbtally.plans.tickets import STREET, read_placed_tickets
 from curbtally.sources.filesystem import scratch_folder
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
@@ -33,6 +35,17 @@ def unreadable_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def bound_profile(rows: DataFrame) -> DataFrame:
+    """Each written range bound with its ``bound_no``, the ``house_no`` that a ticket would mean by it, and its uses."""
+    written = rows.select(F.explode(F.array([or_empty(f"{bound}_hn") for bound in BOUNDS])).alias("bound"))
+    text = F.col("bound")
+    return (
+        written.groupBy(text)
+        .agg(F.count("*").alias("uses"))
+        .select(text, range_bound(text).alias("bound_no"), house_number(text).alias("house_no"), "uses")
+    )
+
+
 def disagreeing_copies(rows: DataFrame) -> DataFrame:
     """The ids whose readable rows hold several versions, and in what those differ."""
     values = {
@@ -105,7 +118,8 @@ def uncovered_ranges(segments: DataFrame) -> DataFrame:
         with_running(starts, STREET_SIDE, ["low"], before={"covered_to": greatest("high")})
         .where("low > covered_to + 1")
         .select(
-            *STREET_SIDE,
+            *STREET,
+            "side",
             number_at(F.col("covered_to") + 1).alias("first_no"),
             number_at(F.col("low") - 1).alias("last_no"),
         )
@@ -135,6 +149,11 @@ def segment_row_rejects(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("physicalid", "bad_field", "bad_value", "segment_lost")
 
 
+def range_bound_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each written range bound is read, beside how the same text would be read on a ticket."""
+    return bound_profile(read_table(spark, data_dir, "street_segments"))
+
+
 def segment_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment ids whose repeated rows disagree, so that keeping one row per id loses information."""
     return disagreeing_copies(read_table(spark, data_dir, "street_segments"))

@@ -50,6 +50,11 @@ def one_row_per_segment(converted: DataFrame) -> DataFrame:
     )
 
 
+def readable_versions(converted: DataFrame) -> DataFrame:
+    """All distinct readable rows, so several for a segment whose copies disagree."""
+    return converted.where("bad_field IS NULL").select("physicalid", "segment.*").distinct()
+
+
 def clean_segments(rows: DataFrame, read_bound: BoundRule = range_bound) -> DataFrame:
     """One row per segment id, with numeric ranges and lower-cased names."""
     return one_row_per_segment(convert_segments(rows, read_bound)).drop("copies")

@@ -1,16 +1,16 @@
-"""How much the report owes to two of its reading rules."""
+"""How much the report owes to its reading rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import ticket_style_range_bound
+from curbtally.functions.addresses import strict_house_number, ticket_style_range_bound
 from curbtally.functions.text import or_empty
 from curbtally.functions.trend import slope
 from curbtally.operators.yearly import REPORT_YEARS, count_by_year, with_trend
-from curbtally.plans.matching import SegmentMatcher, read_matcher
-from curbtally.plans.segments import clean_segments
+from curbtally.plans.matching import SegmentMatcher, matchers, read_matcher
+from curbtally.plans.segments import clean_segments, convert_segments, readable_versions
 from curbtally.plans.tickets import read_clean_tickets
 from curbtally.sources.tables import read_table
 
@@ -38,6 +38,22 @@ def moved_tickets(tickets: DataFrame, old: SegmentMatcher, new: SegmentMatcher,
     return both.where("old_physicalid IS DISTINCT FROM new_physicalid")
 
 
+def strict_rule_changes(tickets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per segment, the clean tickets that it would lose and gain under the strict rules, given the raw segment rows.
+
+    Those rules refuse house numbers that are more than digits and hyphens, and let every row of a segment match.
+    """
+    usual, strict = matchers(clean_segments(rows), readable_versions(convert_segments(rows)))
+    flagged = tickets.withColumn("refused", F.isnull(strict_house_number(F.col("house_number"))))
+    both = strict.locate(usual.locate(usual.weighted(flagged, "refused"), "old"), "new")
+    moved = both.withColumn("new", F.expr("if(refused, NULL, new)")).where("old IS DISTINCT FROM new")
+    loss = "if(refused, 'lost_by_number', 'lost_to_rival')"
+    entries = moved.selectExpr("tickets", f"stack(2, old, {loss}, new, 'gained') AS (physicalid, change)")
+    changes = ("lost_by_number", "lost_to_rival", "gained")
+    sums = (F.expr(f"sum(if(change = '{change}', tickets, 0)) AS {change}") for change in changes)
+    return entries.where("physicalid IS NOT NULL").groupBy("physicalid").agg(*sums)
+
+
 def blank_house_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each segment's count and trend comes from tickets without a house number, which match as 0."""
     return blank_number_share(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))
@@ -46,7 +62,12 @@ def blank_house_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def hyphen_bound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that would change segment if hyphenated range bounds were read like ticket house numbers."""
     rows = read_table(spark, data_dir, "street_segments")
-    old, new = SegmentMatcher(clean_segments(rows)), SegmentMatcher(clean_segments(rows, ticket_style_range_bound))
+    old, new = matchers(clean_segments(rows), clean_segments(rows, ticket_style_range_bound))
     ids = ["old_physicalid", "new_physicalid"]
     moved = moved_tickets(read_clean_tickets(spark, data_dir), old, new).fillna(NO_SEGMENT, subset=ids)
     return moved.groupBy(ids).agg(F.sum("tickets").alias("tickets"))
+
+
+def strict_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets that each segment loses and gains under the strict rules, to reconcile the two reports."""
+    return strict_rule_changes(read_clean_tickets(spark, data_dir), read_table(spark, data_dir, "street_segments"))

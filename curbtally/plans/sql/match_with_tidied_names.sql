@@ -1,29 +1,6 @@
-WITH tidied AS (
-    SELECT name, coalesce(array_to_string([
-        CASE
-            WHEN word = 'street' THEN 'st'
-            WHEN word IN ('avenue', 'av') THEN 'ave'
-            WHEN word = 'road' THEN 'rd'
-            WHEN word IN ('boulevard', 'bl') THEN 'blvd'
-            WHEN word IN ('lane', 'la') THEN 'ln'
-            WHEN word = 'place' THEN 'pl'
-            WHEN word = 'court' THEN 'ct'
-            WHEN word = 'drive' THEN 'dr'
-            ELSE regexp_replace(word, '\A([0-9]+)(st|nd|rd|th)\z', '\1')
-        END
-        FOR word IN regexp_extract_all(name, '[^.$white_space]+')
-    ], ' '), '') AS tidy
-    FROM (SELECT street AS name FROM unmatched_tickets UNION SELECT street FROM segment_names)
-),
-tidy_segments AS (
-    SELECT s.* REPLACE (a.tidy AS st_label, b.tidy AS full_stree)
-    FROM segment_dimension s
-    JOIN tidied a ON a.name = s.st_label
-    JOIN tidied b ON b.name = s.full_stree
-)
 SELECT summons_number, issue_year, borocode, name AS street, house_no, tidy AS tidy_street, physicalid
 FROM (
     SELECT *, (SELECT min(s.physicalid) FROM tidy_segments s WHERE $segment_fits_ticket) AS physicalid
-    FROM (SELECT * REPLACE (tidy AS street) FROM unmatched_tickets u JOIN tidied ON name = u.street) t
+    FROM (SELECT * REPLACE (tidy AS street) FROM unmatched_tickets u JOIN tidied_names ON name = u.street) t
 )
 WHERE tidy != '' AND physicalid IS NOT NULL

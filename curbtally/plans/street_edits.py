@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.functions.dates import parse_date
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex
 from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, known_streets, with_side
@@ -22,7 +23,7 @@ from curbtally.plans.segments import (
     segment_dimension,
 )
 from curbtally.plans.sensitivity import moved_tickets
-from curbtally.plans.tickets import ADDRESS, STREET, count_addresses, read_clean_tickets
+from curbtally.plans.tickets import ADDRESS, STREET_KEY, count_addresses, read_clean_tickets
 from curbtally.sources.filesystem import scratch_folder
 from curbtally.sources.merged_table import MergedTable
 from curbtally.sources.sinks import replace_table
@@ -33,8 +34,8 @@ _USABLE = "change_type = 'delete' OR bad_field IS NULL"
 
 def usable_edits(updates: DataFrame) -> DataFrame:
     """The removals and the readable upserts, with converted values and the flag ``removed``."""
-    usable = convert_segments(updates).where(_USABLE)
-    return usable.selectExpr("physicalid", "effective_on", "update_id", "change_type = 'delete' AS removed", "segment.*")
+    usable = convert_segments(updates).where(_USABLE).withColumn("removed", F.col("change_type") == "delete")
+    return usable.select("physicalid", "effective_on", "update_id", "removed", "segment.*")
 
 
 def unusable_edits(updates: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def dated_versions(segments: DataFrame, edits: DataFrame) -> DataFrame:
 def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
     """The ``tickets`` per segment and year when each is matched against the `dated_versions` of its issue date."""
     ranges = address_ranges(versions).select(*STREET_SIDE, "low", "high", "valid_from", "valid_to", "physicalid")
-    index = AllRangesIndex(ranges, STREET_SIDE, least="physicalid")
+    never_edited = F.isnull("valid_from") & F.isnull("valid_to")
+    index = AllRangesIndex(ranges, STREET_SIDE, least="physicalid", unconditional=never_edited)
     days = count_addresses(tickets.withColumn("day", parse_date(F.col("issue_date"))), "day")
     winners = (
         index.join(with_side(days), place_of("house_no"))
@@ -123,15 +125,37 @@ def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 def count_changes(tickets: DataFrame, segments: DataFrame, matcher: SegmentMatcher, edits: DataFrame) -> DataFrame:
     """What `usable_edits` add to or take from each yearly count. Only tickets on edited streets are matched again."""
     edited_before = segments.join(edits.select("physicalid").distinct(), "physicalid", "semi")
-    streets = known_streets(edited_before.unionByName(edits.where("NOT removed").select(segments.columns)))
-    affected = tickets.join(lookup_side(streets), STREET, "semi")
-    moved = moved_tickets(affected, matcher, SegmentMatcher(apply_edits(segments, edits)), "issue_year")
+    edited = edited_before.unionByName(edits.where("NOT removed").select(segments.columns))
+    streets, new_matcher = concurrently(
+        tickets.sparkSession,
+        lambda: lookup_side(known_streets(edited)),
+        lambda: SegmentMatcher(apply_edits(segments, edits)),
+    )
+    moved = moved_tickets(tickets.join(streets, STREET_KEY, "semi"), matcher, new_matcher, "issue_year")
     entries = moved.selectExpr(
         "issue_year", "stack(2, old_physicalid, -tickets, new_physicalid, tickets) AS (physicalid, tickets)"
     )
     return long_counts(entries.where("physicalid IS NOT NULL")).where("tickets != 0")
 
 
+def restate_counts(counts: StoredCounts, tickets: DataFrame, segments: DataFrame, edits: DataFrame) -> DataFrame:
+    """Store the counts from before the edits, bring them up to date, and return those that changed."""
+    matcher = SegmentMatcher(segments)
+    _, changes = concurrently(
+        tickets.sparkSession,
+        lambda: counts.add("before-edits", matcher.tally(tickets)),
+        lambda: checkpoint(count_changes(tickets, segments, matcher, edits)),
+    )
+    counts.add("edits", changes)
+    return (
+        changes.withColumnRenamed("tickets", "change")
+        .join(counts.read(), SEGMENT_YEAR, "left")
+        .join(edits.selectExpr("physicalid", "true AS edited").distinct(), "physicalid", "left")
+        .fillna({"tickets": 0, "edited": False})
+        .selectExpr(*SEGMENT_YEAR, "tickets - change AS tickets_before", "tickets AS tickets_after", "edited")
+    )
+
+
 def _latest(changes: DataFrame, *also_per: str) -> DataFrame:
     """The change with the greatest date and id of each segment. An original row has neither, so any edit beats it."""
     ranked = [name for name in ("effective_on", "update_id", "removed", *SEGMENT_VALUES) if name not in also_per]
@@ -169,17 +193,8 @@ def match_as_of_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rematch_after_segment_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the yearly counts, restate them after the street edits, and list the counts that changed."""
-    tickets, edits = read_clean_tickets(spark, data_dir), checkpoint(read_usable_edits(spark, data_dir))
-    segments = read_segments(spark, data_dir)
-    matcher = SegmentMatcher(segments)
-    counts = StoredCounts(spark, output or scratch_folder(spark, "counts"))
-    counts.add("before-edits", matcher.tally(tickets))
-    changes = checkpoint(count_changes(tickets, segments, matcher, edits))
-    counts.add("edits", changes)
-    return (
-        changes.withColumnRenamed("tickets", "change")
-        .join(counts.read(), SEGMENT_YEAR, "left")
-        .join(edits.selectExpr("physicalid", "true AS edited").distinct(), "physicalid", "left")
-        .fillna({"tickets": 0, "edited": False})
-        .selectExpr(*SEGMENT_YEAR, "tickets - change AS tickets_before", "tickets AS tickets_after", "edited")
+    segments, edits = concurrently(
+        spark, lambda: read_segments(spark, data_dir), lambda: checkpoint(read_usable_edits(spark, data_dir))
     )
+    counts = StoredCounts(spark, output or scratch_folder(spark, "counts"))
+    return restate_counts(counts, read_clean_tickets(spark, data_dir), segments, edits)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import borough_code, house_number, street_side
-from curbtally.functions.dates import parse_date
+from curbtally.functions.dates import is_date, parse_date
 from curbtally.functions.text import or_empty
 from curbtally.operators.materialize import measure
-from curbtally.plans.tickets import issued_in
+from curbtally.operators.yearly import REPORT_YEARS
+from curbtally.plans.matching import MATCH_FAILURES, ExplainingMatcher
+from curbtally.plans.segments import read_segments
+from curbtally.plans.tickets import issued_in, read_clean_tickets
 from curbtally.sources.tables import read_table
 
 # Stands in the profiles for a value that cannot be read.
@@ -37,6 +40,38 @@ def house_number_profile(tickets: DataFrame) -> DataFrame:
     )
 
 
+def date_profile(tickets: DataFrame) -> DataFrame:
+    """The ``tickets`` per ``shape`` of the written issue date (digits as 9, letters as a) and ``verdict`` on it."""
+    text = F.col("issue_date")
+    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]", "a")
+    verdict = (
+        F.when(is_date(text, REPORT_YEARS), "accepted")
+        .when(is_date(text), "out_of_years")
+        .when(text.contains("/"), "bad_date")
+        .otherwise("no_slash")
+    )
+    return (
+        _spellings(tickets, "issue_date")
+        .withColumns({"shape": shape, "verdict": verdict})
+        .groupBy("shape", "verdict")
+        .agg(F.sum("tickets").alias("tickets"), F.count("*").alias("spellings"))
+    )
+
+
+def match_rates(tickets: DataFrame, segments: DataFrame, by: str) -> DataFrame:
+    """Per value of the text column ``by`` and year: how many clean tickets match, and why the others do not."""
+    explainer = ExplainingMatcher(segments)
+    outcomes = explainer.explain(explainer.matcher.weighted(tickets.fillna({by: ""}), by, "issue_year"))
+    fates = outcomes.groupBy(by, "issue_year", F.coalesce("failure", F.lit("matched")).alias("fate"))
+    counts = (F.expr(f"sum(if(fate = '{fate}', tickets, 0)) AS {fate}") for fate in ("matched", *MATCH_FAILURES))
+    return (
+        fates.agg(F.sum("tickets").alias("tickets"))
+        .groupBy(by, "issue_year")
+        .agg(F.sum("tickets").alias("tickets"), *counts)
+        .withColumn("match_rate", F.col("matched") / F.col("tickets"))
+    )
+
+
 def arrival_profile(tickets: DataFrame) -> DataFrame:
     """Per year of issue and month of arrival: the tickets, their greatest lag and the share that is in by then."""
     loaded_on = F.col("loaded_at").cast("date")
@@ -67,3 +102,13 @@ def house_number_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after issue tickets arrive, to judge when a year's counts are final."""
     return arrival_profile(read_table(spark, data_dir, "parking_tickets"))
+
+
+def issue_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms in which issue dates are written and what becomes of each, to see what the date rule drops."""
+    return date_profile(read_table(spark, data_dir, "parking_tickets"))
+
+
+def precinct_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each precinct's tickets that match, year by year; a change in it looks like a trend."""
+    return match_rates(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir), "violation_precinct")

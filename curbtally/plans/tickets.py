@@ -20,14 +20,16 @@ STREET = ["borocode", "street"]
 ADDRESS = [*STREET, "house_no"]
 CLEAN_TICKET = ["summons_number", "issue_year", *ADDRESS]
 
+# The street as a key of joins and windows. Spark sorts by a prefix of the first key, so the name goes first.
+STREET_KEY = ["street", "borocode"]
+
 HouseNumberRule = Callable[[Column], Column]
 
 
 def issued_in(tickets: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """Keep the tickets whose ``issue_date`` is a real date in the given years, and add ``issue_year``."""
     text = F.col("issue_date")
-    year = written_year(text)
-    return tickets.where(is_date(text) & year.isin(*years)).withColumn("issue_year", year)
+    return tickets.where(is_date(text, years)).withColumn("issue_year", written_year(text))
 
 
 def with_address(tickets: DataFrame, read_number: HouseNumberRule = house_number) -> DataFrame:

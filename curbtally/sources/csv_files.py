@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from curbtally.functions.csv_fields import field_count, field_value, is_broken, outline, outline_field, split_leniently
+from curbtally.functions.csv_fields import (
+    field_count,
+    field_value,
+    is_broken,
+    leading_fields,
+    outline,
+    outline_field,
+    split_leniently,
+)
 from curbtally.operators.materialize import evaluate_once, lookup_side, written_table
 
 
@@ -36,11 +44,8 @@ class PositionalLayout:
         with ``max_fields``, ``long``.
         """
         text, whole, head = F.col("line_text"), F.col("_outline"), F.col("_head")
-        # The head is the required fields alone. A line that lacks some of them keeps the added comma instead.
-        outlined = lines.withColumn("_outline", outline(text)).withColumn(
-            "_head", F.substring_index(F.concat(whole, F.lit(",")), ",", self.min_fields)
-        )
-        cut = outlined.withColumns(
+        outlined = lines.withColumn("_outline", outline(text))
+        cut = outlined.withColumn("_head", leading_fields(whole, self.min_fields)).withColumns(
             {f"_{name}": outline_field(head, self._from_nearer_end(place)) for name, place in self.positions.items()}
         )
         reason = (
@@ -69,18 +74,17 @@ class NamedLayout:
         Names are compared exactly, and of a repeated name the last counts. A value is null if the header is broken
         or lacks the name, or if the line is too short.
         """
-        text, whole = F.col("line_text"), F.col("_outline")
+        text, whole, names = F.col("line_text"), F.col("_outline"), list(self.header_names)
         records = lines.join(lookup_side(self._places(lines)), "file_name").where("line_text NOT IN ('', _header)")
         outlined = evaluate_once(records, _outline=outline(text)).where(~is_broken(whole))
-        places = {column: F.col(column) for column in self.header_names}
-        cut = outlined.withColumns(
-            {"_fields": field_count(text, whole), **{f"_{name}": outline_field(whole, at) for name, at in places.items()}}
-        )
-        values = (
-            F.when(place < F.col("_fields"), field_value(text, place, F.col(f"_{name}"))).alias(name)
-            for name, place in places.items()
-        )
-        return cut.select("file_name", "line_no", *values)
+        heads = outlined.withColumns({f"_to_{name}": leading_fields(whole, F.col(name) + 1) for name in names})
+        cut = heads.withColumns({f"_{name}": outline_field(F.col(f"_to_{name}"), -1) for name in names})
+
+        def value(name: str) -> Column:
+            is_present = F.octet_length(f"_to_{name}") <= F.octet_length(whole)
+            return F.when(is_present, field_value(text, F.col(name), F.col(f"_{name}"))).alias(name)
+
+        return evaluate_once(cut, _record=F.struct(*map(value, names))).select("file_name", "line_no", "_record.*")
 
     def _places(self, lines: DataFrame) -> DataFrame:
         """Each file's ``_header``, and the place in it of each of the layout's columns."""

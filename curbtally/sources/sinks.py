@@ -29,7 +29,8 @@ def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
         raise IsADirectoryError(path)
     draft = f"{path}.draft-{uuid.uuid4().hex}"
     try:
-        rows.orderBy(*order).coalesce(1).write.csv(draft)
+        # Sorting first would not do: coalesce() takes the sorted partitions in the order of where they lie.
+        rows.repartition(1).sortWithinPartitions(*order).write.csv(draft)
         (part,) = Location(spark, draft).names()
         Location(spark, f"{draft}/{part}").move_to(target, replace=True)
     finally:

@@ -33,7 +33,7 @@ class DistinctTicketCounts:
     """Counts tickets per segment and year, ignoring those that are delivered again, however much later.
 
     The tickets seen so far are Spark's streaming state, spread by all their fields, so no segment or street is hot.
-    It is the state of an aggregation and not of ``dropDuplicates``, which would send all copies of a ticket to one task.
+    It belongs to an aggregation, because ``dropDuplicates`` would send all copies of a ticket to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, matcher: SegmentMatcher):
@@ -52,7 +52,9 @@ class DistinctTicketCounts:
         return self._counts.read()
 
     def _add(self, delivery: str, tickets: DataFrame) -> bool:
-        return self._counts.add(delivery, self._matcher.tally(tickets))
+        # Unmatched tickets count 0. A filter would let Spark skip the batch, and its state, if no segment can match.
+        located = self._matcher.locate(self._matcher.weighted(tickets, "issue_year"))
+        return self._counts.add(delivery, located.withColumn("tickets", F.expr("if(physicalid IS NULL, 0, tickets)")))
 
 
 class WeeklyMatchRate:

@@ -20,6 +20,7 @@ HUGE_HOUSES = [LARGEST, str(2**63 - 2), str(2**63), str(2**40 + 1)]
 ODD_DATES = [None, "", "2016-02-03", "2/29/2016", "2/29/2017", "13/1/2016", "1/1/0000", "12/31/2014", "1/1/2016 "]
 COUNTIES = ["NY"] * 9 + ["MAN", "BX", "BX", "BX", "R", "ny", "NY ", "", None]
 BOROUGH_TEXTS = ["1"] * 12 + ["2", "2", "2", " 2", "02", "0", "-7", "X", "", None]
+ARRIVALS = [datetime(2017, 1, 1), datetime(2018, 12, 31, 23, 59, 59, 999999), datetime(2019, 1, 1)]
 BAD_LINES = ["", "a,b", '"never closed,1', 'x,"closed"late,y', '"', '""', 'a"b,"c""d",', 'tail",,"again']
 
 
@@ -43,7 +44,8 @@ def _mostly(rng, usual, odd, share=0.25):
 
 
 def _issue_date(rng):
-    return _mostly(rng, f"{rng.choice([1, 1, 1, 6, 12])}/{rng.choice([1, 15])}/{rng.randint(2015, 2019)}", ODD_DATES, 0.15)
+    usual = f"{rng.choice([1, 1, 1, 6, 12])}/{rng.choice([1, 15])}/{rng.randint(2015, 2019)}"
+    return _mostly(rng, usual, ODD_DATES, 0.15)
 
 
 def _ticket(rng):
@@ -58,7 +60,7 @@ def _ticket(rng):
         "house_number": _mostly(rng, str(rng.randint(1, 900)), ODD_HOUSES + HUGE_HOUSES + [""] * 6, 0.4),
         "street_name": _mostly(rng, rng.choice(NAMES), NEAR_NAMES),
         "intersecting_street": rng.choice(NAMES),
-        "loaded_at": rng.choice([datetime(2017, 1, 1), datetime(2018, 12, 31, 23, 59, 59, 999999), datetime(2019, 1, 1)]),
+        "loaded_at": rng.choice(ARRIVALS),
     }
 
 

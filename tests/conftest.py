@@ -9,7 +9,16 @@ import pytest
 from curbtally.operators.graph import ROWS_PER_TASK_SETTING
 from curbtally.session import get_session
 from tests.awkward_city import write_awkward_city
-from tests.support import settings
+from tests.support import settings, write_tables
+
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # Tests run many tiny jobs, so compiling quickly and only once matters more than compiling well.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
 
 # Makes small inputs take the paths of large ones: no broadcasts, several partitions, several graph passes.
 AS_IF_LARGE = {
@@ -21,10 +30,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "3", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"},
-    )
+    session = get_session("local[4]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,3 +55,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_city(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,6 @@
 """Placing camera tickets on a small street plan whose right answers are plain to see."""
 
-from curbtally.plans.corners import free_text_location_match, match_camera_locations
+from curbtally.plans.cameras import free_text_location_match, match_camera_locations
 from curbtally.plans.shapes import mapped_segments
 from tests.support import linestring, rows_of, run_sql, segment, table, ticket
 
@@ -33,18 +33,38 @@ CASES = [
 ]
 
 
+def camera_ticket(number, text, county="NY"):
+    fields = {"intersecting_street": text[20:] or None, "violation_county": county}
+    return ticket(None, text[:20], summons_number=number, violation_precinct="0", issuer_code="0", **fields)
+
+
+def place(spark, tickets, plan):
+    mapped = mapped_segments(table(spark, "street_segments", plan))
+    placed = match_camera_locations(table(spark, "parking_tickets", tickets), mapped)
+    return rows_of(placed, "summons_number", "borocode", "physicalid", "placed_by")
+
+
 def test_locations_are_placed_by_corner_and_direction(spark, at_either_size):
-    camera = {"violation_precinct": "0", "issuer_code": "0"}
-    rows = [
-        ticket(None, text[:20], summons_number=n, intersecting_street=text[20:] or None, violation_county=county, **camera)
-        for n, (text, county, *_) in enumerate(CASES)
-    ]
+    rows = [camera_ticket(n, text, county) for n, (text, county, *_) in enumerate(CASES)]
     by_officer = ticket(None, "MILL LN @ POND LN", violation_precinct="0", issuer_code="77")
-    placed = match_camera_locations(
-        table(spark, "parking_tickets", [*rows, rows[0], by_officer]), mapped_segments(table(spark, "street_segments", PLAN))
-    )
     expected = [(n, *case[2:]) for n, case in enumerate(CASES)]
-    assert rows_of(placed, "summons_number", "borocode", "physicalid", "placed_by") == [expected[0], *expected]
+    assert place(spark, [*rows, rows[0], by_officer], PLAN) == [expected[0], *expected]
+
+
+def test_officers_tickets_decide_between_blocks_and_fill_gaps_in_the_map(spark):
+    plan = [PLAN[0], PLAN[1] | {"l_low_hn": "101", "l_high_hn": "199"}, *PLAN[2:]]
+    by_officers = [
+        ticket("101", "LARKSPUR ST", intersecting_street="5TH AVE"),
+        ticket("3", "LARKSPUR ST", intersecting_street="FAR RD"),
+        ticket("3", "LARKSPUR ST", intersecting_street="QUAY RD"),
+    ]
+    texts = ["NB LARKSPUR ST @ 5 AV", "LARKSPUR ST 40FT S/O 5 AV", "LARKSPUR ST @ FAR RD", "LARKSPUR ST @ QUAY RD"]
+    assert place(spark, [*by_officers, *(camera_ticket(n, text) for n, text in enumerate(texts))], plan) == [
+        (0, 1, 2, "corner"),
+        (1, 1, 1, "corner"),
+        (2, 1, 1, "officer_tickets"),
+        (3, 1, 2, "near_corner"),
+    ]
 
 
 def test_most_sample_cameras_are_placed_in_the_borough_of_their_unlisted_county(spark, sample_dir):

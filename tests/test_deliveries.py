@@ -33,16 +33,27 @@ def segments(spark):
     return clean_segments(table(spark, "street_segments", [segment(1), segment(2, name="OAK ST")]))
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    stored = MergedTable(spark, str(tmp_path), SCHEMA, bucket=F.col("key") % 2)
+def test_a_delivery_is_merged_once_and_replaced_rows_are_cleared_away(spark, tmp_path):
+    stored = MergedTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(stored.read()) == []
     stored.merge("first", frame(spark, SCHEMA, [(0, 1), (1, 1)]), add_up)
-    even = list(tmp_path.glob("data/*/bucket=0/*.parquet"))
     for delivery in ("second", "third", "third"):
         stored.merge(delivery, frame(spark, SCHEMA, [(1, 1)]), add_up)
     assert rows_of(stored.read()) == [(0, 1), (1, 3)]
-    assert list(tmp_path.glob("data/*/bucket=0/*.parquet")) == even
-    assert len(list(tmp_path.glob("data/*/bucket=1"))) == 2
+    assert len(list(tmp_path.glob("data/*"))) == 2
+
+
+def test_appending_rewrites_nothing_and_a_later_run_removes_nothing(spark, tmp_path):
+    stored = MergedTable(spark, str(tmp_path), SCHEMA)
+    stored.append("first", lambda _: frame(spark, SCHEMA, [(0, 1)]))
+    first_files = data_files(tmp_path)
+    for delivery in ("second", "third", "third"):
+        stored.append(delivery, lambda rows: rows.selectExpr("max(key) + 1 AS key", "count(*) AS n"))
+    assert rows_of(stored.read()) == [(0, 1), (1, 1), (2, 2)]
+    later_run = MergedTable(spark, str(tmp_path), SCHEMA)
+    for delivery in ("fourth", "fifth"):
+        later_run.merge(delivery, frame(spark, SCHEMA, []), add_up)
+    assert first_files and first_files.items() <= data_files(tmp_path).items()
 
 
 def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, tmp_path):
@@ -73,6 +84,15 @@ def test_the_report_resumes_after_a_stop_between_writing_and_committing(spark, s
     assert rows_of(resumed.read()) == [(1, 3, 1, 0, 0, 0, -2.0, 2017), (2, 0, 0, 0, 0, 0, 0.0, None)]
 
 
+def test_catching_up_skips_the_deliveries_that_were_merged_before(spark, segments, tmp_path):
+    first, late = ticket(year=2015), ticket(year=2015, loaded_at=datetime(2018, 1, 1))
+    report = IncrementalReport(str(tmp_path), segments)
+    report.merge(2015, table(spark, "parking_tickets", [first]))
+    for _ in range(2):
+        report.catch_up(table(spark, "parking_tickets", [first, late, ticket(year=2016)]), F.year("loaded_at"))
+    assert rows_of(report.read())[0] == (1, 2, 1, 0, 0, 0, -1.0, 2018)
+
+
 @pytest.mark.parametrize("order", [(2016, 2017, 2016), (2017, 2016)])
 def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path, order):
     corrected = datetime(2017, 3, 1, 9)
@@ -82,7 +102,8 @@ def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path, order):
     }
     for year in order:
         CurrentTickets(spark, str(tmp_path)).merge(year, table(spark, "parking_tickets", deliveries[year]))
-    assert rows_of(CurrentTickets(spark, str(tmp_path)).read(), "summons_number", "house_number", "loaded_on", "copies") == [
+    current = CurrentTickets(spark, str(tmp_path)).read()
+    assert rows_of(current, "summons_number", "house_number", "loaded_on", "copies") == [
         (1, None, date(2017, 3, 1), 3),
         (2**40, "5", date(2016, 7, 1), 1),
     ]
@@ -102,7 +123,8 @@ def test_rebuilding_a_year_leaves_other_years_files_alone(spark, segments, tmp_p
 
 def test_a_late_older_edit_does_not_revive_a_removed_segment(spark, segments, tmp_path):
     first = table(spark, "segment_updates", [update(1, 2018, "delete", physicalid=1), update(2, 2018, **segment(3))])
-    second = table(spark, "segment_updates", [update(3, 2016, **segment(1)), update(4, 2019, **segment(2, borocode="X"))])
+    unreadable = update(4, 2019, **segment(2, borocode="X"))
+    second = table(spark, "segment_updates", [update(3, 2016, **segment(1)), unreadable])
     assert StreetMap(str(tmp_path), segments).apply("first", first)
     restarted = StreetMap(str(tmp_path), segments)
     assert [restarted.apply("second", second), restarted.apply("first", first)] == [True, False]

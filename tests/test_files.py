@@ -121,8 +121,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_columns_are_found_by_each_files_own_header(spark):
     files = {"twice": ["B,A,B", "1,2,3", "4,", "B,A,B", "", '"x'], "lacks": ['"A",b', "5,6"], "broken": ['"A,B', "7,8"]}
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]
-    parsed = NamedLayout({"a": "A", "b": "B"}).parse(frame(spark, "file_name string, line_no bigint, line_text string", lines))
-    assert rows_of(parsed) == [
+    numbered = frame(spark, "file_name string, line_no bigint, line_text string", lines)
+    assert rows_of(NamedLayout({"a": "A", "b": "B"}).parse(numbered)) == [
         ("broken", 1, None, None),
         ("lacks", 1, "5", None),
         ("twice", 1, "2", "3"),

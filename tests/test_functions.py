@@ -52,7 +52,7 @@ KNOWN_VALUES = {
     geometry.is_linestring: {
         "LINESTRING (0 0, -1.5 2)": True,
         "LINESTRING (" + ", ".join(["1.0 2.0"] * 20_000) + ")": True,
-        **dict.fromkeys(["LINESTRING (0 0)", "LINESTRING (0 0,1 1)", "LINESTRING (0 0, 1. 1)", "LINESTRING EMPTY"], False),
+        **{f"LINESTRING {points}": False for points in ["(0 0)", "(0 0,1 1)", "(0 0, 1. 1)", "EMPTY"]},
     },
 }
 
@@ -78,25 +78,48 @@ def test_dates_follow_the_calendar(spark):
     assert readings(spark, lambda column: dates.parse_date(column).cast("string"), expected) == expected
 
 
-@pytest.mark.parametrize("wanted", [None, 2])
-def test_every_short_line_splits_as_pythons_strict_reader_does(spark, wanted):
+@pytest.mark.parametrize("years", [range(2015, 2020), range(2017, 2018)])
+def test_dates_can_be_held_to_some_years(spark, years):
+    expected = {"2/29/2017": False, "2/29/": False, "1/1/20170": False, "1/1/12017": False}
+    expected |= {f"12/31/{year}": year in years for year in range(2013, 2022)}
+    expected |= {f"02/29/{year}": year in years for year in (2012, 2016, 2020)}
+    assert readings(spark, lambda column: dates.is_date(column, years), expected) == expected
+
+
+def field_count_unless_broken(line):
+    outline = csv_fields.outline(line)
+    return F.when(~csv_fields.is_broken(outline), csv_fields.field_count(line, outline))
+
+
+SHORT_LINES = [
+    *("".join(line) for length in range(8) for line in itertools.product('a,"', repeat=length)),
+    *['\\",b', ' "a",b ', '😀",b', '"a\u2028b",c'],
+]
+
+
+def test_every_short_line_splits_as_pythons_strict_reader_does(spark):
     def fields(line):
         try:
-            return next(csv.reader([line], strict=True))[:wanted]
+            return next(csv.reader([line], strict=True))
         except csv.Error:
             return None
 
-    def split(column):
-        return F.slice(F.transform(csv_fields.split_fields(column, wanted), csv_fields.unquote), 1, wanted or 99)
+    def split(line):
+        outline = csv_fields.outline(line)
+        values = [csv_fields.field_value(line, place, csv_fields.outline_field(outline, place)) for place in range(8)]
+        return F.slice(F.array(values), 1, field_count_unless_broken(line))
+
+    assert readings(spark, split, SHORT_LINES) == {line: fields(line) for line in SHORT_LINES}
+
 
-    lines = ["".join(line) for length in range(8) for line in itertools.product('a,"', repeat=length)]
-    lines += ['\\",b', ' "a",b ', '😀",b', '"a b",c']
-    assert readings(spark, split, lines) == {line: fields(line) for line in lines}
+def test_every_short_line_splits_as_pythons_lenient_reader_does(spark):
+    expected = {line: next(csv.reader([line])) for line in SHORT_LINES if line}
+    assert readings(spark, csv_fields.split_leniently, expected) == expected
 
 
 def test_very_long_lines_do_not_overflow_the_pattern_matcher(spark):
     lines = {'"' + 'x""' * 100_000 + '"': 1, '"a",' * 50_000: 50_001, '"' + "y" * 300_000: None}
-    assert readings(spark, lambda column: F.array_size(csv_fields.split_fields(column)), lines) == lines
+    assert readings(spark, field_count_unless_broken, lines) == lines
 
 
 def test_slopes_leave_out_empty_periods(spark):

@@ -27,7 +27,8 @@ def test_the_forecast_beats_the_mean_without_seeing_the_last_year(spark, sample_
 
 def test_clusters_explain_most_of_the_variety(spark, sample_dir):
     clusters = rows_of(segment_trend_clusters(spark, sample_dir))
-    counts = {row[:2]: row[2] for row in rows_of(read_placed_tickets(spark, sample_dir).groupBy("physicalid", "issue_year").count())}
+    yearly = read_placed_tickets(spark, sample_dir).groupBy("physicalid", "issue_year").count()
+    counts = {row[:2]: row[2] for row in rows_of(yearly)}
     profiles = np.array([[counts.get((row[0], year), 0) / row[1] for year in range(2015, 2020)] for row in clusters])
     names, labels = np.unique([row[2] for row in clusters], return_inverse=True)
     means = np.array([profiles[labels == label].mean(axis=0) for label in range(len(names))])
@@ -87,10 +88,10 @@ def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir)
 
 
 def test_the_linker_keeps_every_awkward_ticket_once(spark, awkward_dir):
-    known = set(rows_of(known_streets(segment_dimension(spark, awkward_dir))))
+    known = set(rows_of(known_streets(segment_dimension(spark, awkward_dir)), "borocode", "street"))
     tickets = clean_tickets(read_table(spark, awkward_dir, "parking_tickets")).collect()
     by_officers = (row for row in tickets if {row.violation_precinct, row.issuer_code} - {None, ""} != {"0"})
-    unknown = [(row.borocode, row.street) for row in by_officers if row.street and (row.borocode, row.street) not in known]
+    unknown = [street for row in by_officers if row.street and (street := (row.borocode, row.street)) not in known]
     links = rows_of(street_name_linker(spark, awkward_dir), "borocode", "street", "linked_street")
     assert [row[:2] for row in links] == sorted(unknown)
     assert {(borocode, linked) for borocode, _, linked in links if linked} <= known

@@ -1,16 +1,19 @@
 """The generic operators against brute force."""
 
 import csv
+import itertools
 import random
+import threading
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.graph import connected_components, nearest_source
 from curbtally.operators.groups import greatest, least, summed, with_group_totals, with_row_numbers, with_running
 from curbtally.operators.materialize import BROADCAST_LIMIT_SETTING, lookup_side
-from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
+from curbtally.operators.ranges import SLOT_WIDTHS, SLOTS_PER_CELL, AllRangesIndex, LeastRangeIndex
 from curbtally.operators.records import multiline_records
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.file_audit import ticket_multiline_records
@@ -24,22 +27,23 @@ def rng():
 
 @pytest.fixture
 def ranges_and_points(spark, rng):
-    """Ranges of every width whose ends lie around the borders of cells and levels, and points around those ends."""
+    """Ranges of every width whose ends lie around the borders of cells and slots, and points around those ends."""
     top = 2**62 - 1
+    units = [*SLOT_WIDTHS, *(SLOTS_PER_CELL * width for width in SLOT_WIDTHS), *(2**n for n in range(0, 63, 6))]
 
     def position():
-        return min(max(rng.randint(0, 3) * 2 ** rng.choice(range(0, 63, 3)) + rng.randint(-2, 2), 0), top)
+        return min(max(rng.randint(0, 3) * rng.choice(units) + rng.randint(-2, 2), 0), top)
 
     ranges = [(rng.choice("abcdefgh"), position(), position(), value) for value in rng.sample(range(999), 90)]
-    ranges += [("whole", 0, top, 1000), ("aligned", 4096, 8191, 1001)]
-    points = {
-        (key, end + step) for key, *ends, _ in ranges for end in ends for step in (-4097, -64, -1, 0, 1, 63, 4096)
-    }
+    ranges += [("whole", 0, top, 1000), ("aligned", 1000, 1999, 1001)]
+    steps = (-1001, -50, -1, 0, 1, 49, 1000)
+    points = {(key, end + step) for key, *ends, _ in ranges for end in ends for step in steps}
     points = [(key, at) for key, at in points if 0 <= at <= top] + [("a", None), (None, 1), ("unknown", 1)]
     holders = {
-        (key, at): [value for other, low, high, value in ranges if other == key and at is not None and low <= at <= high]
+        (key, at): [value for other, low, high, value in ranges if other == key and at in range(low, high + 1)]
         for key, at in points
-    }
+        if at is not None
+    } | {("a", None): []}
     schema = "key string, low bigint, high bigint, value bigint"
     return frame(spark, schema, ranges), frame(spark, "key string, at bigint", points), holders
 
@@ -57,6 +61,22 @@ def test_join_finds_every_range_once(ranges_and_points, at_either_size):
     assert rows_of(found) == sorted((*point, value) for point, values in holders.items() for value in values)
 
 
+def test_ranges_that_cannot_win_stay_out_of_the_join(spark):
+    rows = [("a", 0, 9, 1, 7), ("a", 5, 20, 2, None), *(("a", 3, 30, value, value % 2) for value in range(3, 200))]
+    ranges = frame(spark, "key string, low bigint, high bigint, value bigint, condition bigint", rows)
+    index = AllRangesIndex(ranges, ["key"], least="value", unconditional=F.isnull("condition"))
+    found = index.join(frame(spark, "key string, at bigint", [("a", 6), ("a", 15), ("a", 25)]), F.col("at"))
+    assert rows_of(found, "at", "value") == [(6, 1), (6, 2), (15, 2), (25, 3), (25, 4)]
+
+
+def test_steps_run_side_by_side_and_hand_on_their_errors(spark):
+    both_started = threading.Barrier(2, timeout=60)
+    assert sorted(concurrently(spark, both_started.wait, both_started.wait)) == [0, 1]
+    assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 @pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("10000", "SortMergeJoin")])
 def test_only_what_was_measured_to_be_small_is_broadcast(spark, limit, join):
     wide_rows = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 2000))
@@ -101,7 +121,8 @@ def test_components_of_long_chains_hubs_and_loners(spark, rng, at_either_size):
 
 
 def test_nearest_source_prefers_fewer_hops_then_the_least_label(spark):
-    edges = frame(spark, "a bigint, b bigint", [(1, 2), (3, 2), (3, 4), (4, 5), (5, 6), (6, 7), (7, 8), (2, 2), (1, 2)])
+    pairs = [(1, 2), (3, 2), (3, 4), (4, 5), (5, 6), (6, 7), (7, 8), (2, 2), (1, 2)]
+    edges = frame(spark, "a bigint, b bigint", pairs)
     sources = frame(spark, "node bigint, source bigint", [(1, 30), (5, 20), (5, 25), (9, 1)])
     assert rows_of(nearest_source(edges, sources, 2)) == [
         (1, 0, 30),
@@ -124,7 +145,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("limit", [1, 2])
+@pytest.mark.parametrize("limit", [1, 2, 3])
 def test_edit_distance_join_misses_no_pair(spark, rng, limit):
     def edited(word):
         for _ in range(rng.randint(0, 3)):
@@ -132,8 +153,11 @@ def test_edit_distance_join_misses_no_pair(spark, rng, limit):
             word = word[:at] + rng.choice(["", *"aé😀 "]) + word[at + rng.randint(0, 1) :]
         return word
 
-    known = {"".join(rng.choices("abé😀 ", k=n)) for n in [0, 1, 2, 3, 5, 9, 38, 39, 40, 41, 42, 43, 150] * 2}
-    written = {edited(word) for word in sorted(known) * 9}
+    lengths = [0, 1, 2, 3, 4, 5, 6, 9, 38, 39, 40, 41, 42, 43, 150]
+    known = {"".join(rng.choices("abé😀 ", k=n)) for n in lengths * 2}
+    crowd = {"".join(rng.choices("abcdé😀", k=4)) + "wick rd" for _ in range(90)}
+    written = {edited(word) for word in sorted(known) * 9 + sorted(crowd) * 2}
+    known |= crowd
     left = frame(spark, "key bigint, a string", [(1, word) for word in written])
     right = frame(spark, "key bigint, b string", [(1, word) for word in known] + [(2, word) for word in written])
     assert rows_of(edit_distance_join(left, "a", right, "b", ["key"], limit)) == sorted(
@@ -144,6 +168,15 @@ def test_edit_distance_join_misses_no_pair(spark, rng, limit):
     )
 
 
+def test_edit_distance_join_on_every_short_text(spark, rng):
+    written = ["".join(letters) for length in range(7) for letters in itertools.product("abc", repeat=length)]
+    known = rng.sample(written, 40)
+    left, right = frame(spark, "a string", list(zip(written))), frame(spark, "b string", list(zip(known)))
+    assert rows_of(edit_distance_join(left, "a", right, "b", [], 2)) == sorted(
+        (a, b, distance) for a in written for b in known if (distance := edit_distance(a, b)) <= 2
+    )
+
+
 def records_read_in_order(lines, positions):
     files = defaultdict(list)
     for name, number, text in sorted(lines):

@@ -17,3 +17,12 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(("name", "query"), catalog.queries().items(), ids=catalog.queries())
+def test_on_empty_tables(spark, empty_dir, name, query):
+    result = query(spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, empty_dir, STATEMENTS[name])
+    else:
+        assert len(result.collect()) == (25 if name == "sampled_borough_preview" else 0)

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,15 +58,19 @@ def run_with_stops(spark, folder, make_job, name, batches):
     ],
 )
 def test_ticket_streams_count_every_row_once(spark, matcher, tmp_path, job, expected):
-    found = run_with_stops(spark, tmp_path, lambda folder: job(spark, folder, matcher), "parking_tickets", TICKET_BATCHES)
-    assert found == expected
+    make_job = partial(job, spark, matcher=matcher)
+    assert run_with_stops(spark, tmp_path, make_job, "parking_tickets", TICKET_BATCHES) == expected
 
 
 def test_an_alert_is_raised_once_in_the_batch_that_causes_it(spark, tmp_path):
     def tagged(physicalid, month, count):
         return [{"physicalid": physicalid, "issue_date": f"{month}/2/2015"}] * count
 
-    batches = [tagged(1, 1, 12) + tagged(2, 1, 9) + tagged(0, 1, 20), tagged(1, 1, 10) + tagged(2, 2, 9), tagged(2, 1, 1)]
+    batches = [
+        tagged(1, 1, 12) + tagged(2, 1, 9) + tagged(0, 1, 20),
+        tagged(1, 1, 10) + tagged(2, 2, 9),
+        tagged(2, 1, 1),
+    ]
     alerts = run_with_stops(spark, tmp_path, lambda folder: HotspotAlerts(spark, folder), "tagged_tickets", batches)
     assert alerts == [(1, date(2015, 1, 1), 12), (2, date(2015, 1, 1), 10)]
 
