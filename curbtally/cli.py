@@ -54,6 +54,7 @@ _ARGUMENTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="curbtally", description="Parking-ticket analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -69,6 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command("tagged-report", _tagged_report, "tickets output --field-count --first-year --last-year")
     command("stage", _stage, "data_dir --segments --tickets --loaded-at")
     command("list", _list, "")
+    command("describe", _describe, "name")
     command("query", _query, "name data_dir --output")
     command("merge", _merge, "data_dir folder delivery number --output")
     command("backfill", _backfill, "data_dir folder year")
@@ -134,12 +136,21 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _query(args: argparse.Namespace) -> None:
-    """Run a query over the staged tables."""
+def _named_query(args: argparse.Namespace) -> catalog.Query:
     query = catalog.queries().get(args.name)
     if query is None:
         raise SystemExit(f"There is no query {args.name!r}; 'list' shows them all.")
-    _hand_over(query(get_session(), args.data_dir), args)
+    return query
+
+
+def _describe(args: argparse.Namespace) -> None:
+    """Tell what a query returns."""
+    print(inspect.getdoc(_named_query(args)))
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a query over the staged tables."""
+    _hand_over(_named_query(args)(get_session(), args.data_dir), args)
 
 
 def _merge(args: argparse.Namespace) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY_OF_ANY_YEAR = (
-    r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1[0-9]|2[0-8])"
+    r"(?:0?+[1-9]|1[0-2])/(?:1[0-9]|2[0-8]|0?+[1-9])"
     r"|(?:0?[13-9]|1[0-2])/(?:29|30)"
     r"|(?:0?[13578]|1[02])/31"
 )

@@ -62,7 +62,8 @@ class BoroughModel:
                 f"ln((in_{code} / {prior}D + 1) / ({everywhere} + 1)) AS _lift_{clue}_{code}"
                 for code, prior in self._priors.items()
             )
-            evidence = self._counts.where(f"clue = {clue} AND value != ''").selectExpr(f"value AS _value_{clue}", *lifts)
+            counts = self._counts.where(f"clue = {clue} AND value != ''")
+            evidence = counts.selectExpr(f"value AS _value_{clue}", *lifts)
             scored = scored.join(join_side(evidence, size), value == F.col(f"_value_{clue}"), "left")
             for code, terms in scores.items():
                 terms.append(f"coalesce(_lift_{clue}_{code}, 0)")
@@ -93,5 +94,8 @@ def _clues() -> list[Column]:
 
 
 def borough_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted borough for every ticket, so that tickets with an unknown county need not be dropped."""
+    """A borough for every ticket, predicted from precinct, officer and street where the county is of no use.
+
+    ``row_use`` tells whether the ticket was learned from, held out or unlabelled. The held-out accuracy is logged.
+    """
     return classify_boroughs(read_table(spark, data_dir, "parking_tickets")).predictions

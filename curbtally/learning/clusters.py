@@ -37,5 +37,8 @@ def cluster_profiles(counts: DataFrame, clusters: int = 6, min_tickets: int = 20
 
 
 def segment_trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments grouped into shapes such as rising, falling or peaked, which one slope cannot tell apart."""
+    """The tagged segments with twenty or more tickets, sorted into at most six typical courses over the years.
+
+    ``distance`` tells how far a segment's yearly shares are from the mean of its cluster.
+    """
     return cluster_profiles(count_by_year(read_placed_tickets(spark, data_dir), ["physicalid"]))

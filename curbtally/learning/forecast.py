@@ -84,5 +84,8 @@ def _fit(segments: DataFrame, year: int) -> list[float]:
 
 
 def segment_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's 2019 count as predicted from earlier years, beside its true counts of 2018 and 2019."""
+    """Each tagged segment's 2019 count as predicted from the years before, beside its true counts.
+
+    The error of the forecast and that of the four-year mean are logged.
+    """
     return forecast_last_year(read_placed_tickets(spark, data_dir)).predictions

@@ -221,5 +221,8 @@ def _best_candidates(examples: DataFrame, likelihood: Column) -> DataFrame:
 
 
 def street_name_linker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets with an unknown street linked to a known one by spelling, precinct, cross street and house number."""
+    """Every officer's ticket with an unknown street, with the known street that a learned model takes it to mean.
+
+    See `link_streets` for the columns.
+    """
     return link_streets(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir)).links

@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbtally.operators.materialize import checkpoint, join_side, lookup_side, measure, row_bytes
+from curbtally.operators.materialize import checkpoint, lookup_side, measure
 
 ROWS_PER_TASK_SETTING = "spark.curbtally.componentRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+_HOPS_PER_CHECKPOINT = 10
+
 
 def connected_components(memberships: DataFrame, item: str, keys: Sequence[str]) -> DataFrame:
     """Label the items that are connected through chains of shared keys.
@@ -50,21 +52,29 @@ def nearest_source(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataF
     ``edges`` has the undirected pairs ``a`` and ``b``; ``sources`` has ``node`` and its label ``source``. Returns
     each ``node`` within ``max_hops`` with its least ``hops`` and the least ``source`` at that distance.
     """
-    both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b))) AS (node, neighbour)")
-    links = checkpoint(edges.where("a != b").select(both_ways))
-    layers: list[DataFrame] = []
-    offers = sources.select("node", F.lit(0).alias("hops"), "source")
-    for hops in range(max_hops + 1):
-        # A neighbour of the last layer that was reached before lies in that layer or the one before it.
-        best = reduce(DataFrame.unionByName, layers[-2:], offers).groupBy("node")
-        fresh = best.agg(F.min("hops").alias("hops"), F.min("source").alias("source")).where(F.col("hops") == hops)
-        layer, metrics = measure(fresh, size=F.sum(row_bytes(fresh.schema)))
-        layers.append(layer)
-        if not metrics["size"]:
-            break
-        reached = links.join(join_side(layer, metrics["size"]), "node")
-        offers = reached.selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
-    return reduce(DataFrame.unionByName, layers)
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (origin, neighbour)")
+    links = lookup_side(both_ways.distinct())
+    reached = sources.groupBy("node").agg(F.lit(0).alias("hops"), F.min("source").alias("source"))
+    for done in range(max_hops):
+        if done and done % _HOPS_PER_CHECKPOINT == 0:
+            reached = checkpoint(reached)
+        reached = _one_hop_further(reached, links, done)
+    return reached
+
+
+def _one_hop_further(reached: DataFrame, links: DataFrame, done: int) -> DataFrame:
+    """Add the neighbours of the nodes reached last.
+
+    ``reached`` is read only once, so hops chain into one plan in which the links are shuffled or broadcast once.
+    """
+    source = f"coalesce(min(source) FILTER (WHERE hops <= {done}), min(source)) AS source"
+    return (
+        reached.join(links, F.expr(f"node = origin AND hops = {done}"), "left")
+        .selectExpr("stack(2, node, hops, neighbour, hops + 1) AS (node, hops)", "source")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min("hops").alias("hops"), F.expr(source))
+    )
 
 
 def _merge_within_slices(rows: DataFrame, tasks: int, seed: int) -> DataFrame:

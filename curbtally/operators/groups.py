@@ -24,14 +24,17 @@ class Fold(NamedTuple):
 
 
 def summed(value: Column | str) -> Fold:
+    """The sum, as a `Fold`."""
     return Fold(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value)
 
 
 def least(value: Column | str) -> Fold:
+    """The minimum, as a `Fold`."""
     return Fold(F.min, F.least, value)
 
 
 def greatest(value: Column | str) -> Fold:
+    """The maximum, as a `Fold`."""
     return Fold(F.max, F.greatest, value)
 
 

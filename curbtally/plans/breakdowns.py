@@ -65,29 +65,42 @@ def trends_by_violation(tickets: DataFrame, matcher: SegmentMatcher) -> DataFram
 
 
 def read_counted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged segment with its yearly counts of the staged tickets."""
     return segments_with_counts(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def top_segments_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most ticketed segments of each borough and year."""
+    """A league table per borough and year: the ten segments with the most tickets.
+
+    Ties go to the smaller id, and ``share`` is of all matched tickets of that borough and year.
+    """
     return most_ticketed(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def steepest_segment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty fastest rising and twenty fastest falling segments of each borough."""
+    """Where ticketing changes the most: per borough, twenty segments going up and twenty going down.
+
+    Ties go to the smaller id, and flat segments are left out.
+    """
     return steepest(read_counted_segments(spark, data_dir))
 
 
 def street_borough_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly counts and trend rolled up to whole streets, boroughs and the city."""
+    """The report for larger areas: every street, every borough and the city.
+
+    Each slope is fitted to the area's summed counts. The city has the ``borocode`` 0.
+    """
     return roll_up(checkpoint(read_counted_segments(spark, data_dir)))
 
 
 def segment_side_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report per block face: yearly counts and trend for the odd and the even side of every segment."""
+    """The report with two rows per segment, ``L`` for its odd house numbers and ``R`` for its even ones."""
     return trends_by_side(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def segment_violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's yearly counts and trend by kind of offence."""
+    """The report split by violation code, to see which offences drive a segment's trend.
+
+    One row per segment and code that occur together, with the code's ``share`` of the segment.
+    """
     return trends_by_violation(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))

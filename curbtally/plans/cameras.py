@@ -48,14 +48,14 @@ def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: flo
     within ``near_feet``, ``officer_tickets`` if only those vouch for it, and null if the ticket stays unplaced.
     """
     from_camera = is_camera(F.col("violation_precinct"), F.col("issuer_code"))
-    (sightings, sites), (tidy_map, known), witnessed = concurrently(
+    (sightings, sites), (exits, known), witnessed = concurrently(
         tickets.sparkSession,
         lambda: _sightings_and_sites(tickets.where(from_camera)),
-        lambda: _tidy_map_and_names(mapped),
+        lambda: _exits_and_names(mapped),
         lambda: _blocks_that_officers_mean(clean_tickets(tickets.where(~from_camera)), SegmentMatcher(mapped)),
     )
     readings = checkpoint(_corner_readings(sites, known))
-    on_map = _blocks_near_corners(readings.select(CORNER_KEY).distinct(), tidy_map, near_feet)
+    on_map = _blocks_near_corners(readings.select(CORNER_KEY).distinct(), exits, near_feet)
     offers = readings.join(on_map.join(witnessed, [*CORNER_KEY, "physicalid"], "full"), CORNER_KEY)
     placed = sites.join(offers.groupBy(_SITE).agg(_best_offer().alias("best")), _SITE, "left").selectExpr(
         *_SITE,
@@ -86,11 +86,19 @@ def _sightings_and_sites(cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sightings, checkpoint(_with_tidy_corner(sites))
 
 
-def _tidy_map_and_names(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The segments under each of their tidy names, and the distinct names of each borough."""
+def _exits_and_names(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The block by which each tidy street leaves each junction in each direction, and the names of each borough.
+
+    Directions are eighths of the compass. As with addresses, the smallest id wins where several blocks fit.
+    """
     named = by_name(with_tidy_names(matchable(mapped))).where("street != ''")
-    tidy_map = checkpoint(named.select(*STREET_KEY, "physicalid", "the_geom"))
-    return tidy_map, checkpoint(tidy_map.select(STREET_KEY).distinct())
+    bearing = F.expr("floor(degrees(atan2(far_end.y - junction.y, far_end.x - junction.x)) / 45)")
+    exits = checkpoint(
+        evaluate_once(by_junction(named), bearing=bearing)
+        .groupBy(*STREET_KEY, "junction", "bearing")
+        .agg(F.min("physicalid").alias("physicalid"), F.min_by("far_end", "physicalid").alias("far_end"))
+    )
+    return exits, checkpoint(named.select(STREET_KEY).distinct())
 
 
 def _blocks_that_officers_mean(tickets: DataFrame, matcher: SegmentMatcher) -> DataFrame:
@@ -135,12 +143,12 @@ def _meanings(written: DataFrame, known: DataFrame) -> DataFrame:
     return names.selectExpr("street AS written", "street", "0 AS edits").unionByName(closest).join(known, "street")
 
 
-def _blocks_near_corners(corners: DataFrame, tidy_map: DataFrame, near_feet: float) -> DataFrame:
+def _blocks_near_corners(corners: DataFrame, exits: DataFrame, near_feet: float) -> DataFrame:
     """The ends of each corner's street that lie within ``near_feet`` of an end of its cross street, by ``gap_ft``."""
     # Every end is filed under four adjoining squares of a grid; two ends that are near always share one.
     column, row = (f"floor(junction.{axis} / {near_feet}D) + 0D" for axis in "xy")
     squares = ", ".join(f"struct({column} + {right} AS x, {row} + {up} AS y)" for right in (0, 1) for up in (0, 1))
-    filed = by_junction(tidy_map).withColumn("spot", F.expr(f"explode(array({squares}))"))
+    filed = exits.withColumn("spot", F.expr(f"explode(array({squares}))"))
     cross_ends = as_cross_street(filed.selectExpr(*STREET_KEY, "spot", "junction AS cross_junction").distinct())
     return (
         spots_to_try(corners, checkpoint(filed.select(*STREET_KEY, "spot").distinct()))
@@ -182,5 +190,8 @@ def _alignment(direction: Column) -> Column:
 
 
 def free_text_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment for camera tickets, whose location is free text spread over the two street fields."""
+    """Every camera ticket with its location taken apart and, where it can be found, its segment.
+
+    See `match_camera_locations` for how the block is chosen.
+    """
     return match_camera_locations(read_table(spark, data_dir, "parking_tickets"), read_mapped_segments(spark, data_dir))

@@ -26,21 +26,25 @@ def match_corners(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
     """
     at_corners = tickets.where((or_empty("house_number") == "") & (F.col("intersecting_street") != ""))
     named = at_corners.withColumn("cross_street", street_key("intersecting_street"))
-    ends = by_name(by_junction(matchable(mapped))).selectExpr(*STREET_KEY, "junction AS spot", "physicalid")
-    # The least and greatest id tell whether a street has any other segment at a junction than a given one.
-    id_span = [F.min("physicalid").alias("least"), F.max("physicalid").alias("greatest")]
+    # Segments with the same names and line are candidates together or not at all; the least id stands for them.
+    bundles = matchable(mapped).groupBy("st_label", "full_stree", "borocode", "the_geom")
+    bundles = bundles.agg(F.min("physicalid").alias("bundle"), F.count("*").alias("segments"))
+    ends = by_name(by_junction(bundles)).selectExpr(*STREET_KEY, "junction AS spot", "bundle", "segments")
+    lone_segment = F.expr("if(min(bundle) = max(bundle) AND max(segments) = 1, min(bundle), NULL) AS lone_segment")
     corners, stops = concurrently(
         tickets.sparkSession,
         lambda: checkpoint(named.groupBy(CORNER_KEY).agg(F.count("*").alias("tickets"))),
-        lambda: checkpoint(ends.groupBy(*STREET_KEY, "spot").agg(*id_span)),
+        lambda: checkpoint(ends.groupBy(*STREET_KEY, "spot").agg(lone_segment)),
     )
     found = (
         spots_to_try(corners, stops)
         .join(as_cross_street(stops).hint("merge"), [*CROSS_STREET_KEY, "spot"])
         .join(ends.hint("merge"), [*STREET_KEY, "spot"])
-        .where("physicalid != least OR physicalid != greatest")
+        .where("bundle IS DISTINCT FROM lone_segment")
+        .select(*CORNER_KEY, "bundle", "segments")
+        .distinct()
         .groupBy(CORNER_KEY)
-        .agg(F.count_distinct("physicalid").alias("candidates"), F.min("physicalid").alias("physicalid"))
+        .agg(F.sum("segments").alias("candidates"), F.min("bundle").alias("physicalid"))
     )
     answered = corners.join(found, CORNER_KEY, "left").fillna({"candidates": 0})
     return answered.select(*CORNER, "tickets", "candidates", "physicalid")
@@ -67,5 +71,8 @@ def as_cross_street(rows: DataFrame) -> DataFrame:
 
 
 def corner_ticket_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment at the corner for tickets that give a cross street instead of a house number."""
+    """The corners named by tickets without a house number, each with a segment that ends there.
+
+    One row per borough, street and cross street. The segment is null if the two do not meet on the map.
+    """
     return match_corners(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,6 +133,7 @@ class MatchedTickets:
             replace_table(nothing, f"{self._path}/issue_year={year}")
 
     def read(self) -> DataFrame:
+        """The stored matches of all years."""
         return self._spark.read.schema(MATCHED_TICKET_SCHEMA).parquet(self._path).select(*CLEAN_TICKET, "physicalid")
 
     def _match(self, tickets: DataFrame) -> DataFrame:
@@ -153,14 +154,21 @@ def split_deliveries(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored report after merging each year's delivery of tickets into it, one at a time."""
+    """The report as a stored table to which each year's arrivals are added in turn.
+
+    A rerun on the same ``output`` adds only the deliveries that it lacks. ``last_delivery`` is the latest one that gave
+    the segment a ticket.
+    """
     report = IncrementalReport(output or scratch_folder(spark, "report"), read_segments(spark, data_dir))
     report.catch_up(read_table(spark, data_dir, "parking_tickets"), F.year("loaded_at"))
     return report.read()
 
 
 def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One current row per summons, after each year's delivery has brought its copies and corrections."""
+    """The latest word on every summons, kept as a stored table into which each year's arrivals are upserted.
+
+    The row loaded last wins, and ``copies`` counts all rows seen for the summons.
+    """
     current = CurrentTickets(spark, output or scratch_folder(spark, "current-tickets"))
     tickets = read_table(spark, data_dir, "parking_tickets").select(*CurrentTickets.COLUMNS)
     for year, delivery in split_deliveries(tickets.withColumn("delivery", F.year("loaded_at"))):
@@ -169,7 +177,10 @@ def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str |
 
 
 def matched_year_backfill(spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2018) -> DataFrame:
-    """The matched tickets as stored at the end of ``year``, with that year alone rebuilt after its late arrivals."""
+    """Store the matches as they stood at the end of ``year``, then redo that year with its late arrivals.
+
+    The files of all other years stay as they are.
+    """
     tickets = read_table(spark, data_dir, "parking_tickets")
     stored = MatchedTickets(spark, output or scratch_folder(spark, "matched"), read_matcher(spark, data_dir))
     stored.load(tickets.where(F.col("loaded_at") < F.lit(date(year + 1, 1, 1))))

@@ -79,20 +79,26 @@ def sampled_totals(tickets: DataFrame, matcher: SegmentMatcher, one_in: int = 10
 
 
 def approx_segment_plates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different vehicles are behind each segment's tickets."""
+    """Whether a segment's tickets go to many vehicles or to the same few: its distinct plates, from a sketch."""
     return distinct_plates(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))
 
 
 def approx_segment_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of tickets per segment in each year, to set hotspot thresholds."""
+    """What counts as many tickets: five percentiles of the tagged segments' counts in each year, from a sketch."""
     return count_quantiles(read_placed_tickets(spark, data_dir))
 
 
 def approx_busiest_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streets that hold a large share of all tickets, with estimated counts."""
+    """The heavy hitters among the streets of the clean tickets, from a sketch.
+
+    Every street with 0.2% of the ``total`` is there and none with less than 0.1%.
+    """
     return busiest_streets(read_clean_tickets(spark, data_dir))
 
 
 def sampled_borough_preview(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A preview of the matched totals per borough and year from a tenth of the tickets, before a full run."""
+    """A quick look before a full run: matched tickets per borough and year, scaled up from a one-in-ten sample.
+
+    The same ``seed`` on the same files draws the same sample.
+    """
     return sampled_totals(read_table(spark, data_dir, "parking_tickets"), read_matcher(spark, data_dir), seed=seed)

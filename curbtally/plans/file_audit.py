@@ -64,7 +64,10 @@ def field_count_profile(lines: DataFrame) -> DataFrame:
 
 
 def ticket_file_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every ticket file: how many survive each stage of the main job."""
+    """Where the lines of each ticket file get lost on their way into the report.
+
+    One row per file; each column counts the lines that are left after one more test.
+    """
     judged, segments = concurrently(
         spark,
         lambda: read_judged_ticket_lines(spark, data_dir),
@@ -74,15 +77,24 @@ def ticket_file_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field counts per ticket file, to spot layout changes and damaged deliveries."""
+    """How many fields the lines of each ticket file have, which gives away a changed or damaged export.
+
+    One row per file and field count, where -1 stands for broken quoting.
+    """
     return field_count_profile(read_table(spark, data_dir, "ticket_lines"))
 
 
 def ticket_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket files read by column name, so that files with reordered, added or missing columns land in one table."""
+    """The raw fields of all ticket files, each file read by its own header whatever the order of its columns.
+
+    A value is null where the header lacks the column or the line is too short for it.
+    """
     return NAMED_TICKET_LAYOUT.parse(read_table(spark, data_dir, "ticket_lines"))
 
 
 def ticket_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticket records whose quoted fields run over line ends, put together again."""
+    """The records that a quoted line end has torn apart, put together again.
+
+    One row per record of two or more lines, with its first and last line and its raw address fields.
+    """
     return multiline_records(read_table(spark, data_dir, "ticket_lines"), TICKET_LAYOUT.positions)

@@ -131,35 +131,50 @@ def _store(
 
 
 def read_judged_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ticket lines, each with its values or the reason to drop it."""
     lines = read_table(spark, data_dir, "ticket_lines")
     return judge_ticket_lines(lines, header_of_table(lines))
 
 
 def read_segments_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per segment of the staged segment lines, without storing anything."""
     lines = read_table(spark, data_dir, "segment_lines")
     return one_row_per_segment(accepted(judge_segment_lines(lines, header_of_table(lines))))
 
 
 def ticket_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse, validate and clean the raw ticket lines once and store them by year."""
+    """Turn the raw ticket lines into a table of clean tickets, so that later jobs need not parse them again.
+
+    Returns one row per accepted line. ``output`` gets a folder per year of issue and the quarantined lines; a rerun
+    replaces both.
+    """
     lines = read_table(spark, data_dir, "ticket_lines")
     return ingest_tickets(lines, header_of_table(lines), output or scratch_folder(spark, "tickets")).accepted
 
 
 def segment_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse and validate the raw segment lines and store one clean row per segment."""
+    """Turn the raw segment lines into a stored street map.
+
+    One row per segment, with the number of accepted ``copies``. ``output`` also gets the quarantined lines.
+    """
     lines = read_table(spark, data_dir, "segment_lines")
     return ingest_segments(lines, header_of_table(lines), output or scratch_folder(spark, "segments")).accepted
 
 
 def ticket_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine every raw ticket line that the ingest drops, with the reason and the untouched text."""
+    """The ticket lines that an ingest drops, stored as they came so that they can be repaired.
+
+    Each has the first of the `TICKET_REASONS` that applies to it.
+    """
     rejects = read_judged_ticket_lines(spark, data_dir).where("reason IS NOT NULL")
     folder = output or scratch_folder(spark, "ticket-rejects")
     return replace_table(rejects.select("file_name", "line_no", "reason", "line_text"), folder)
 
 
 def segment_lookup_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and store the address lookup from the raw segment lines: every segment under both its names."""
+    """A stored street index for other tools: each segment of the raw lines under each of its distinct names.
+
+    ``candidates`` is the number of segments under the same name and borough. The sizes are logged.
+    """
     stored, _ = build_lookup(read_segments_from_lines(spark, data_dir), output or scratch_folder(spark, "lookup"))
     return stored

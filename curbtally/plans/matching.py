@@ -115,20 +115,30 @@ def contested_addresses(tickets: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def read_matcher(spark: SparkSession, data_dir: str) -> SegmentMatcher:
+    """A matcher over the staged segments."""
     return SegmentMatcher(segment_dimension(spark, data_dir))
 
 
 def ticket_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket with the street segment whose odd or even address range holds its house number."""
+    """Every clean ticket that has a segment, with the id of that segment.
+
+    Repeated tickets keep a row each, and overlapping ranges never multiply a ticket.
+    """
     return read_matcher(spark, data_dir).matched(read_clean_tickets(spark, data_dir).select(CLEAN_TICKET))
 
 
 def unmatched_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean tickets that fit no segment: ``unknown_street``, ``unreadable_number`` or ``out_of_range``."""
+    """Every clean ticket that the report does not count, and why.
+
+    The ``reason`` is ``unknown_street``, else ``unreadable_number``, else ``out_of_range``.
+    """
     segments = read_segments(spark, data_dir)
     return explain_unmatched(read_clean_tickets(spark, data_dir), segments).select(*CLEAN_TICKET, "reason")
 
 
 def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fitting segment of the ticketed addresses that fit several, to show where the choice of winner matters."""
+    """The ticketed addresses that several segments claim, where the smallest id wins only by convention.
+
+    One row per address and claimant, with the name it was ``matched_on`` and whether it was ``chosen``.
+    """
     return contested_addresses(read_clean_tickets(spark, data_dir), segment_dimension(spark, data_dir))

@@ -87,12 +87,18 @@ def nearest_hotspots(tickets: DataFrame, mapped: DataFrame, factor: int = 4, max
 
 
 def street_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All names that denote one street, grouped by following chains of segments that carry two names."""
+    """Which names are the same street, because segments carry them together, directly or in a chain.
+
+    One row per borough and name, with the least name of its group and the group's sizes.
+    """
     return alias_groups(segment_dimension(spark, data_dir))
 
 
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street map split into connected networks, to find islands and segments that connect to nothing."""
+    """Which segments can be reached from one another; a small component hints at a hole in the map.
+
+    One row per segment, with the least id and the size of its component.
+    """
     networks = touching_groups(
         read_mapped_segments(spark, data_dir), component_id=least("physicalid"), component_size=summed(F.lit(1))
     )
@@ -100,10 +106,16 @@ def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rising_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjoining segments with rising ticket counts merged into corridors, each with its own trend."""
+    """The stretches of touching segments on which ticketing goes up, each with the trend of the whole stretch.
+
+    One row per rising segment.
+    """
     return corridors(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))
 
 
 def hops_from_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's nearest hotspot within ten blocks along the streets, to study how ticketing spreads."""
+    """How many blocks lie between each segment and the closest one with over four times the mean tickets.
+
+    ``hops`` and ``hotspot_id`` are null beyond ten blocks; ties go to the smaller id.
+    """
     return nearest_hotspots(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))

@@ -140,26 +140,41 @@ def recovered_report(tickets: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown street names on tickets, with their ticket counts and the closest known name in the borough."""
+    """A spelling correction for each street name that tickets use and the map does not know.
+
+    The ``suggestion`` is the borough's name that is the fewest edits away, at most two; otherwise it is null.
+    """
     return suggest_streets(read_clean_tickets(spark, data_dir), segment_dimension(spark, data_dir))
 
 
 def match_with_tidied_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched tickets recovered by tidying spaces, ordinals and street suffixes on both sides."""
+    """The unmatched tickets that find a segment once ``5th  Street.`` and ``5 st`` count as the same name.
+
+    One row per such ticket, with its ``tidy_street`` and the segment.
+    """
     found = match_tidied(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
     return found.select(*CLEAN_TICKET, "tidy_street", "physicalid")
 
 
 def nearest_range_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest segment for addresses that fall outside all ranges of a known street."""
+    """The closest block for each address whose street is known but whose number no range holds.
+
+    ``distance`` counts house numbers. It and the segment are null if that side of the street has no range.
+    """
     return match_nearest(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def borough_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets with an unknown county, recovered where their address exists in only one borough."""
+    """The tickets that lack a known county, each tried in all five boroughs.
+
+    ``boroughs`` counts those in which the address exists. If it is one, the ticket gets that borough and a segment.
+    """
     return infer_borough(read_table(spark, data_dir, "parking_tickets"), segment_dimension(spark, data_dir))
 
 
 def recovered_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report including the tickets that tidied names and an inferred borough recover."""
+    """The report including the tickets that tidied names and an inferred borough recover.
+
+    One row per segment. ``recovered`` is the part of its tickets that the exact report lacks.
+    """
     return recovered_report(read_table(spark, data_dir, "parking_tickets"), read_segments(spark, data_dir))

@@ -35,10 +35,12 @@ class StoredCounts:
         return self._table.merge(delivery, changes, lambda rows: long_counts(rows).where("tickets != 0"))
 
     def read(self) -> DataFrame:
+        """The counts as of the last complete delivery."""
         return self._table.read()
 
 
 def report_schema(years: range = REPORT_YEARS) -> str:
+    """The columns of a report, for reading one that was written without a header."""
     return ", ".join(["physicalid bigint", *(f"{name} bigint" for name in year_columns(years)), "ols_coef double"])
 
 
@@ -97,21 +99,35 @@ def export_long_counts(counts: DataFrame, output: str) -> DataFrame:
 
 
 def segment_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly ticket counts and their trend for every known street segment."""
+    """Yearly ticket counts and their trend, for the whole street map.
+
+    One row per segment, with zeros where it has no tickets. ``ols_coef`` is the change in tickets per year, fitted over
+    the years that have any: counts of 0, 1, 2, 0, 0 give 1. Fails if the counts do not add up to the matches.
+    """
     return trend_report(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
 def segment_year_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Matched tickets per segment and year in long form, exported in order."""
+    """The report's counts in long form, for tools that want one row per segment and year.
+
+    Years without tickets have no row. The rows are numbered by segment and year and written to ``output`` as CSV in
+    that order.
+    """
     counts = long_counts(read_matcher(spark, data_dir).tally(read_clean_tickets(spark, data_dir)))
     return export_long_counts(counts, output or scratch_folder(spark, "year-counts"))
 
 
 def tagged_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly counts and trend for tickets that already carry a segment id."""
+    """The report for the feed whose devices record the segment, so that no address has to be matched.
+
+    One row per positive segment id in the feed, whether or not the street map knows it.
+    """
     return tagged_report(read_placed_tickets(spark, data_dir))
 
 
 def segment_sparse_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tagged segment's yearly counts as one compact series that holds only the years with tickets."""
+    """The tagged counts as two short arrays per segment, a compact form for charts and exports.
+
+    ``issue_years`` holds the years with tickets in ascending order and ``counts`` their counts.
+    """
     return sparse_series(read_placed_tickets(spark, data_dir))

@@ -143,7 +143,10 @@ def _numbered_ranges(segments: DataFrame) -> DataFrame:
 
 
 def segment_row_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the segment rows whose id, range bound or borough cannot be read, naming the field at fault."""
+    """The segment rows that cannot be read, with the first field at fault.
+
+    The whole rows are stored in ``output``. ``segment_lost`` tells that no other row saves the id.
+    """
     rejects = unreadable_rows(read_table(spark, data_dir, "street_segments"))
     stored = replace_table(rejects, output or scratch_folder(spark, "segment-rejects"))
     return stored.select("physicalid", "bad_field", "bad_value", "segment_lost")
@@ -155,25 +158,40 @@ def range_bound_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment ids whose repeated rows disagree, so that keeping one row per id loses information."""
+    """The segments whose copies contradict each other, so that it matters which one is kept.
+
+    Flags tell whether ranges, names or the borough differ.
+    """
     return disagreeing_copies(read_table(spark, data_dir, "street_segments"))
 
 
 def segment_range_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sides whose address range is inverted, numbered for the other side, or missing one end."""
+    """The sides of segments whose range cannot be right as written.
+
+    Flags tell whether it runs backwards, has numbers of the opposite side, or has only one bound.
+    """
     return faulty_ranges(segment_dimension(spark, data_dir))
 
 
 def segment_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of segments on one street that claim the same house numbers."""
+    """Where two segments of a street compete for house numbers.
+
+    One row per pair and side, with the first and last number that both hold.
+    """
     return overlapping_ranges(segment_dimension(spark, data_dir))
 
 
 def street_range_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of house numbers inside a street that no segment covers."""
+    """The holes in each street's numbering, into which tickets fall unmatched.
+
+    One row per name, side and longest run of numbers that lies between two ranges.
+    """
     return uncovered_ranges(segment_dimension(spark, data_dir))
 
 
 def tagged_segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tagged tickets against the segment list: segments without tickets, and ticketed ids that no segment has."""
+    """How well the tagged feed and the street map agree on which segments exist.
+
+    One row per id that either has, as ``ticketed``, ``no_tickets`` or ``unlisted``.
+    """
     return tag_coverage(read_placed_tickets(spark, data_dir), segment_dimension(spark, data_dir))

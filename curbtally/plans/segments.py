@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,24 @@ BoundRule = Callable[[Column], Column]
 
 def convert_segments(rows: DataFrame, read_bound: BoundRule = range_bound) -> DataFrame:
     """Add the struct ``segment`` of a raw row's converted values, and ``bad_field`` if one cannot be read."""
-    segment = F.struct(
-        *(read_bound(F.col(f"{bound}_hn")).alias(bound) for bound in BOUNDS),
-        street_key("st_label").alias("st_label"),
-        integer(F.col("borocode")).alias("borocode"),
-        street_key("full_stree").alias("full_stree"),
-    )
     required = {
         "physicalid": "physicalid",
         **{f"{bound}_hn": f"segment.{bound}" for bound in BOUNDS},
         "borocode": "segment.borocode",
     }
     cases = " ".join(f"WHEN {value} IS NULL THEN '{name}'" for name, value in required.items())
-    return evaluate_once(rows, segment=segment).withColumn("bad_field", F.expr(f"CASE {cases} END"))
+    return evaluate_once(rows, segment=_segment_values(read_bound)).withColumn("bad_field", F.expr(f"CASE {cases} END"))
+
+
+@cache
+def _segment_values(read_bound: BoundRule) -> Column:
+    """Built once, since that takes hundreds of calls into the JVM and some jobs convert every delivery."""
+    return F.struct(
+        *(read_bound(F.col(f"{bound}_hn")).alias(bound) for bound in BOUNDS),
+        street_key("st_label").alias("st_label"),
+        integer(F.col("borocode")).alias("borocode"),
+        street_key("full_stree").alias("full_stree"),
+    )
 
 
 def one_row_per_segment(converted: DataFrame) -> DataFrame:
@@ -104,5 +110,9 @@ def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street segments, cleaned: numeric address ranges, lower-cased names and one row per segment id."""
+    """The street map that matching starts from: one row per segment, with numbers for its range bounds.
+
+    Rows with an unreadable id, bound or borough are left out. Of the rows that share an id the least is kept, so the
+    result does not depend on their order.
+    """
     return clean_segments(read_table(spark, data_dir, "street_segments"))

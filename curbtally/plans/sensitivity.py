@@ -55,12 +55,18 @@ def strict_rule_changes(tickets: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def blank_house_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each segment's count and trend comes from tickets without a house number, which match as 0."""
+    """How far tickets without a house number, which count as number 0, bend each segment's trend.
+
+    One row per segment that gets any, with its slope with and without them.
+    """
     return blank_number_share(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))
 
 
 def hyphen_bound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets that would change segment if hyphenated range bounds were read like ticket house numbers."""
+    """What would move if the range bound ``64-05`` meant 6405, as it does on a ticket, and not 645.
+
+    One row per old and new segment with the tickets that move between them; -1 stands for no segment.
+    """
     rows = read_table(spark, data_dir, "street_segments")
     old, new = matchers(clean_segments(rows), clean_segments(rows, ticket_style_range_bound))
     ids = ["old_physicalid", "new_physicalid"]

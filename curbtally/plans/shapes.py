@@ -81,11 +81,15 @@ def geocode(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
 
 
 def read_mapped_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `mapped_segments` of the staged table, computed once for a job that uses them several times."""
     return checkpoint(mapped_segments(read_table(spark, data_dir, "street_segments")))
 
 
 def segment_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's geometry as end points and length, the base of all map and network jobs."""
+    """Where each segment starts and ends, and how long it is in feet.
+
+    One row per segment with a readable line; of several lines the least text is taken.
+    """
     return with_legs(mapped_segments(read_table(spark, data_dir, "street_segments"))).selectExpr(
         "physicalid",
         "legs[0].start.x AS start_x",
@@ -98,10 +102,16 @@ def segment_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_ticket_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long and short segments made comparable: tickets per hundred feet, also relative to the borough."""
+    """Tickets per hundred feet of each segment, so that a long block does not look busier than a short one.
+
+    ``borough_ratio`` divides that by the figure of the whole borough.
+    """
     return ticket_density(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))
 
 
 def address_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map coordinates for each ticketed address, from its place in the segment's house-number range."""
+    """A point on the map for every matched address with a house number, ready for plotting.
+
+    The point lies as far along the segment's line as the number lies along its range.
+    """
     return geocode(read_clean_tickets(spark, data_dir), read_mapped_segments(spark, data_dir))

@@ -168,13 +168,17 @@ def _existing(latest: DataFrame) -> DataFrame:
 
 
 def read_usable_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `usable_edits` of the staged feed."""
     return usable_edits(read_table(spark, data_dir, "segment_updates"))
 
 
 def segment_updates_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """The stored segments after the feed of inserts, updates and removals, also when edits come late or twice."""
+    """Today's street map, kept as a stored table to which the edits are applied in several ``deliveries``.
+
+    The edit with the latest effective date decides, whenever it arrives. Unreadable edits are quarantined.
+    """
     street_map = StreetMap(output or scratch_folder(spark, "street-map"), segment_dimension(spark, data_dir))
     for name, delivery in split_feed(read_table(spark, data_dir, "segment_updates"), deliveries):
         street_map.apply(name, delivery)
@@ -182,17 +186,24 @@ def segment_updates_upsert(
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments and their edits as dated versions, so that the street map of any day can be looked up."""
+    """Every state that each segment has been in, with the days on which it held.
+
+    ``valid_to`` is exclusive, a null end is open, and a removal leaves a gap.
+    """
     return dated_versions(segment_dimension(spark, data_dir), read_usable_edits(spark, data_dir))
 
 
 def match_as_of_issue_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets per segment and year, by the names and ranges that held on the day each ticket was written."""
+    """Tickets per segment and year when each ticket is matched against the street map of its own day."""
     return count_as_of(read_clean_tickets(spark, data_dir), segment_history(spark, data_dir))
 
 
 def rematch_after_segment_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the yearly counts, restate them after the street edits, and list the counts that changed."""
+    """The yearly counts that differ between the original street map and the edited one.
+
+    The counts in ``output`` are brought up to date. ``edited`` is false for a segment that only wins or loses tickets
+    because of another's edit.
+    """
     segments, edits = concurrently(
         spark, lambda: read_segments(spark, data_dir), lambda: checkpoint(read_usable_edits(spark, data_dir))
     )

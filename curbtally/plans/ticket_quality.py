@@ -90,17 +90,26 @@ def _spellings(tickets: DataFrame, column: str) -> DataFrame:
 
 
 def county_spelling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county spelling with its borough code and ticket count, to see what the code list misses."""
+    """How often each spelling of a county occurs, to find those worth adding to the code list.
+
+    All tickets count, whatever their date. An unknown spelling has the ``borocode`` -1.
+    """
     return county_profile(read_table(spark, data_dir, "parking_tickets"))
 
 
 def house_number_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each written house number is read, which side of the street it picks, and how often it occurs."""
+    """What each house number on a ticket is taken to mean, and how many tickets carry it.
+
+    All tickets count. An unreadable one has the ``house_no`` -1 and no ``side``.
+    """
     return house_number_profile(read_table(spark, data_dir, "parking_tickets"))
 
 
 def late_ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after issue tickets arrive, to judge when a year's counts are final."""
+    """How each year's tickets trickle in, which tells when its counts have settled.
+
+    One row per year of issue and month of arrival, with the share of the year that is in by then.
+    """
     return arrival_profile(read_table(spark, data_dir, "parking_tickets"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,17 @@ def issued_in(tickets: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
 
 def with_address(tickets: DataFrame, read_number: HouseNumberRule = house_number) -> DataFrame:
     """Add ``borocode`` (null for an unknown county), ``street`` and ``house_no`` (null if unreadable)."""
-    return evaluate_once(
-        tickets,
-        borocode=borough_code(F.col("violation_county")),
-        street=street_key("street_name"),
-        house_no=read_number(F.col("house_number")),
-    )
+    return evaluate_once(tickets, **_address_columns(read_number))
+
+
+@cache
+def _address_columns(read_number: HouseNumberRule) -> dict[str, Column]:
+    """Built once, since that takes hundreds of calls into the JVM and some jobs clean every batch."""
+    return {
+        "borocode": borough_code(F.col("violation_county")),
+        "street": street_key("street_name"),
+        "house_no": read_number(F.col("house_number")),
+    }
 
 
 def clean_tickets(tickets: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
@@ -58,13 +64,19 @@ def count_addresses(tickets: DataFrame, *also_by: str) -> DataFrame:
 
 
 def read_clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `clean_tickets` of the staged table."""
     return clean_tickets(read_table(spark, data_dir, "parking_tickets"))
 
 
 def read_placed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `placed_tickets` of the staged tagged feed."""
     return placed_tickets(read_table(spark, data_dir, "tagged_tickets"))
 
 
 def ticket_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets ready for matching: issue year, borough code, lower-cased street and numeric house number."""
+    """The tickets that matching starts from, reduced to year and address.
+
+    Keeps every row, repeats too, with a real date in the report years and a known county. ``house_no`` is 0 if the
+    ticket has none and null if it cannot be read.
+    """
     return read_clean_tickets(spark, data_dir).select(CLEAN_TICKET)

@@ -97,20 +97,29 @@ def trend_fit(placed: DataFrame) -> DataFrame:
 
 
 def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend at monthly resolution, with each segment's busiest month."""
+    """Each tagged segment's slope per month, over its months with tickets, and the month in which it peaked."""
     return monthly_trend(read_placed_tickets(spark, data_dir))
 
 
 def segment_month_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months in which a segment got far more tickets than in the year before; such bursts distort its trend."""
+    """The bursts that can pass for a trend: months with ten or more tickets and over three times the usual.
+
+    The ``baseline`` is the tagged segment's mean over the twelve months before.
+    """
     return month_spikes(read_placed_tickets(spark, data_dir))
 
 
 def segment_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's change from year to year and its city-wide rank in every year."""
+    """Each tagged segment's five years side by side: the change on the year before and the rank in the city.
+
+    Equal counts share a rank, and ``growth`` is null after a year without tickets.
+    """
     return year_over_year(read_placed_tickets(spark, data_dir))
 
 
 def segment_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each segment's trend can be trusted: fit, standard error, and the slope with empty years as zero."""
+    """Whether each tagged segment's slope means anything: its R squared and its standard error.
+
+    ``zero_filled_slope`` is what the slope would be if years without tickets counted as 0.
+    """
     return trend_fit(read_placed_tickets(spark, data_dir))

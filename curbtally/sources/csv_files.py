@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote as decode_uri
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,23 +43,33 @@ class PositionalLayout:
         The reasons are ``header`` (equal to the given header, wherever it stands), ``broken``, ``short`` and,
         with ``max_fields``, ``long``.
         """
-        text, whole, head = F.col("line_text"), F.col("_outline"), F.col("_head")
+        text = F.col("line_text")
         outlined = lines.withColumn("_outline", outline(text))
-        cut = outlined.withColumn("_head", leading_fields(whole, self.min_fields)).withColumns(
-            {f"_{name}": outline_field(head, self._from_nearer_end(place)) for name, place in self.positions.items()}
-        )
-        reason = (
-            F.when(text == F.lit(header), "header")
-            .when(is_broken(whole), "broken")
-            .when((text == "") | (F.octet_length(head) > F.octet_length(whole)), "short")
+        cut = outlined.withColumn("_head", leading_fields(F.col("_outline"), self.min_fields)).withColumns(self._cuts)
+        reason = F.when(text == F.lit(header), "header").otherwise(self._fault)
+        return evaluate_once(cut, _record=self._record, reason=reason).select(*lines.columns, "_record.*", "reason")
+
+    @cached_property
+    def _cuts(self) -> dict[str, Column]:
+        """Each field as it stands in the ``_head``, the outline of the required fields, counted from its nearer end."""
+        return {
+            f"_{name}": outline_field(F.col("_head"), min(place, place - self.min_fields, key=abs))
+            for name, place in self.positions.items()
+        }
+
+    @cached_property
+    def _record(self) -> Column:
+        values = (field_value(F.col("line_text"), place, F.col(f"_{name}")) for name, place in self.positions.items())
+        return F.struct(*values).cast(self.schema)
+
+    @cached_property
+    def _fault(self) -> Column:
+        text, whole = F.col("line_text"), F.col("_outline")
+        return (
+            F.when(is_broken(whole), "broken")
+            .when((text == "") | (F.octet_length("_head") > F.octet_length(whole)), "short")
             .when(field_count(text, whole) > F.lit(self.max_fields), "long")
         )
-        values = (field_value(text, place, F.col(f"_{name}")) for name, place in self.positions.items())
-        parsed = evaluate_once(cut, _record=F.struct(*values).cast(self.schema), reason=reason)
-        return parsed.select(*lines.columns, "_record.*", "reason")
-
-    def _from_nearer_end(self, place: int) -> int:
-        return min(place, place - self.min_fields, key=abs)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ class Location:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is a folder in which every name, hidden or not, fits the glob pattern."""
+        fitting = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        listing = partial(self._files.listStatus, self._path)
+        return self.is_folder() and len(listing(fitting)) == len(listing())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

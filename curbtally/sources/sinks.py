@@ -1,20 +1,24 @@
-"""Writing results."""
+"""Writing results. A folder is only ever replaced if it holds nothing but an earlier result."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from curbtally.sources.filesystem import Location
 
+# The names that Spark's writers leave in a folder: data files, partition folders and hidden bookkeeping.
+_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def write_csv_folder(rows: DataFrame, path: str, order: Sequence[str], *, replace: bool) -> None:
     """Write headerless CSV files that, taken by name, hold the rows in ``order``.
 
     Without ``replace``, an existing folder is an error and stays as it is.
     """
+    _protect_other_files(rows.sparkSession, path)
     rows.orderBy(*order).write.csv(path, mode="overwrite" if replace else "errorifexists")
 
 
@@ -39,5 +43,13 @@ def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as a Parquet table in place of an earlier one, and return the stored table."""
+    _protect_other_files(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _protect_other_files(spark: SparkSession, path: str) -> None:
+    """Spark empties a folder before it overwrites it, so a mistyped path must not get that far."""
+    target = Location(spark, path)
+    if target.exists() and not target.holds_only(_WRITTEN_BY_SPARK):
+        raise FileExistsError(f"{path} holds files that are not an earlier result.")

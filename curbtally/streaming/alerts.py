@@ -29,10 +29,10 @@ class HotspotAlerts:
         self._threshold = threshold
 
     def start(self, tagged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of tagged tickets; see `runner.start` for ``every``."""
         hot = monthly_counts(placed_tickets(tagged)).where(F.col("tickets") >= self._threshold)
-        candidates = hot.select(
-            "physicalid", month_start(F.col("month_no")).alias("issue_month"), F.col("tickets").alias("tickets_at_alert")
-        )
+        dated = hot.withColumn("issue_month", month_start(F.col("month_no")))
+        candidates = dated.selectExpr("physicalid", "issue_month", "tickets AS tickets_at_alert")
         return start(candidates.writeStream.outputMode("update").foreachBatch(self._append_new), self._folder, every)
 
     def read(self) -> DataFrame:

@@ -26,6 +26,7 @@ class FolderReport:
         self._counts = StoredCounts(self._spark, f"{folder}/table")
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start or resume watching ``inbox``; see `runner.start` for ``every``."""
         lines = watch_lines(self._spark, inbox, files_per_batch)
         return start(deliver_batches(lines, self._add), self._folder, every)
 

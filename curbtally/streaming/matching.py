@@ -22,10 +22,12 @@ class MatchedTicketFeed:
         self._matcher = matcher
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
         matched = self._matcher.matched(clean_tickets(tickets).select(CLEAN_TICKET))
         return start(matched.writeStream.format("parquet").option("path", f"{self._folder}/table"), self._folder, every)
 
     def read(self) -> DataFrame:
+        """The matched tickets of all complete batches."""
         return self._spark.read.schema(MATCHED_TICKET_SCHEMA).parquet(f"{self._folder}/table")
 
 
@@ -42,6 +44,7 @@ class DistinctTicketCounts:
         self._counts = StoredCounts(spark, f"{folder}/table")
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
         # On a stream the current time is that of the batch, and a batch that is repeated after a stop keeps it.
         stamped = clean_tickets(tickets).where("house_no IS NOT NULL").withColumn("batch", F.current_timestamp())
         seen = stamped.groupBy(CLEAN_TICKET).agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
@@ -49,6 +52,7 @@ class DistinctTicketCounts:
         return start(deliver_batches(fresh, self._add).outputMode("update"), self._folder, every)
 
     def read(self) -> DataFrame:
+        """The distinct ``tickets`` per segment and year as of the last complete batch."""
         return self._counts.read()
 
     def _add(self, delivery: str, tickets: DataFrame) -> bool:
@@ -69,11 +73,13 @@ class WeeklyMatchRate:
         self._table = MergedTable(spark, f"{folder}/table", schema)
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
         monday = F.trunc(F.col("loaded_at").cast("date"), "week")
         arrivals = clean_tickets(tickets).select(*ADDRESS, monday.alias("week_start"))
         return start(deliver_batches(arrivals, self._add), self._folder, every)
 
     def read(self) -> DataFrame:
+        """The figures as of the last complete batch. Weeks start on Monday."""
         return self._table.read()
 
     def _add(self, delivery: str, arrivals: DataFrame) -> bool:

@@ -51,7 +51,8 @@ TICKET_LINES = [
 
 @pytest.fixture
 def inputs(spark, tmp_path):
-    return write_lines(tmp_path / "segments.csv", SEGMENT_LINES), write_lines(tmp_path / "in/a.csv", TICKET_LINES, "\r\n")
+    segments = write_lines(tmp_path / "segments.csv", SEGMENT_LINES)
+    return segments, write_lines(tmp_path / "in/a.csv", TICKET_LINES, "\r\n")
 
 
 def written_lines(folder):
@@ -71,6 +72,14 @@ def test_report_replaces_a_half_written_one_and_accounts_for_every_line(spark, i
     assert rows_of(quarantine, "line_text") == sorted((line,) for line in [TICKET_HEADER, *TICKET_LINES[6:]])
 
 
+@pytest.mark.parametrize("output", ["in", "in/a.csv"])
+def test_report_refuses_to_replace_anything_but_a_report(inputs, tmp_path, output):
+    before = (tmp_path / "in/a.csv").read_bytes()
+    with pytest.raises(FileExistsError):
+        main(["report", *inputs, str(tmp_path / output)])
+    assert (tmp_path / "in/a.csv").read_bytes() == before
+
+
 def test_publishing_reads_each_mention_and_never_overwrites(inputs, tmp_path):
     segments, tickets = inputs
     expected = ["2,0,2,0,0,0,0.0", f"10,2,0,0,4,0,{2 / 3}"]

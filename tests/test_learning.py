@@ -66,7 +66,10 @@ def test_held_out_labels_do_not_reach_the_borough_model(spark, as_if_large):
 
 def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir):
     twins = [segment(9_000_001, name="ZEBRAWOOD ST"), segment(9_000_002, ("501", "599"), name="ZEBRAWOOD PL")]
-    usual = [ticket("2", "ZEBRAWOOD ST", violation_precinct="901"), ticket("2", "ZEBRAWOOD PL", violation_precinct="902")]
+    usual = [
+        ticket("2", "ZEBRAWOOD ST", violation_precinct="901"),
+        ticket("2", "ZEBRAWOOD PL", violation_precinct="902"),
+    ]
     asked = [
         ticket("3", "ZEBRAWOOD", summons_number=-5),
         ticket("503", "ZEBRAWOOD", summons_number=-4),
@@ -74,7 +77,8 @@ def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir)
         ticket("777", "Zebrawood Street", summons_number=-2),
         ticket("3", "NOWHERE AT ALL", summons_number=-1),
     ]
-    tickets = read_table(spark, sample_dir, "parking_tickets").union(table(spark, "parking_tickets", usual * 30 + asked))
+    added = table(spark, "parking_tickets", usual * 30 + asked)
+    tickets = read_table(spark, sample_dir, "parking_tickets").union(added)
     segments = read_table(spark, sample_dir, "street_segments").union(table(spark, "street_segments", twins))
     linking = link_streets(clean_tickets(tickets), clean_segments(segments))
     assert linking.accuracy > 0.9
