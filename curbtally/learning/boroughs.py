@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import BOROUGHS, borough_code
 from curbtally.functions.names import street_key
-from curbtally.operators.materialize import join_side, measure, observe, row_bytes, written_table
+from curbtally.operators.lookups import HotKeys, Lookup
+from curbtally.operators.materialize import measure, observe, row_bytes, written_table
 from curbtally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -53,18 +54,18 @@ class BoroughModel:
 
     def predict(self, tickets: DataFrame) -> DataFrame:
         """Add the most likely borough as ``predicted``. Missing and unseen values carry no evidence."""
-        scored = tickets
+        scored = valued = tickets.withColumns({f"_value_{clue}": value for clue, value in enumerate(_clues())})
         scores = {code: [f"{math.log(prior)}D"] for code, prior in self._priors.items()}
         everywhere = " + ".join(f"in_{code}" for code in BOROUGHS)
-        for clue, (value, size) in enumerate(zip(_clues(), self._sizes)):
+        for clue, size in enumerate(self._sizes):
             # How much likelier the value makes each borough, with one imagined ticket that follows the priors.
             lifts = (
                 f"ln((in_{code} / {prior}D + 1) / ({everywhere} + 1)) AS _lift_{clue}_{code}"
                 for code, prior in self._priors.items()
             )
-            counts = self._counts.where(f"clue = {clue} AND value != ''")
-            evidence = counts.selectExpr(f"value AS _value_{clue}", *lifts)
-            scored = scored.join(join_side(evidence, size), value == F.col(f"_value_{clue}"), "left")
+            key = f"_value_{clue}"
+            evidence = self._counts.where(f"clue = {clue} AND value != ''").selectExpr(f"value AS {key}", *lifts)
+            scored = Lookup(evidence, size).join(scored, [key], "left", HotKeys(valued, [key]))
             for code, terms in scores.items():
                 terms.append(f"coalesce(_lift_{clue}_{code}, 0)")
         ranked = ", ".join(f"struct({' + '.join(terms)} AS score, {code}L AS code)" for code, terms in scores.items())

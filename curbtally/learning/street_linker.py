@@ -20,6 +20,7 @@ from curbtally.functions.locations import is_camera
 from curbtally.functions.names import digits_of, street_key, tidy_name, without_last_word
 from curbtally.functions.text import or_empty
 from curbtally.operators.concurrency import concurrently
+from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side, measure, written_table
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.matching import SegmentMatcher, known_streets
@@ -86,7 +87,7 @@ def link_streets(tickets: DataFrame, segments: DataFrame, min_confidence: float
     log.info("Street linker accuracy on held-out streets: %s", scores["accuracy"])
 
     links = choices.where(F.isnull("truth") & (F.col("confidence") >= min_confidence)).join(names, STREET_KEY)
-    linked = unsure.withColumnRenamed("street", "as_written").join(lookup_side(links.drop("truth")), _MENTION, "left")
+    linked = lookup_join(unsure.withColumnRenamed("street", "as_written"), links.drop("truth"), _MENTION, "left")
     located = matcher.locate(linked).withColumn("street", F.col("as_written"))
     return Linking(located.select(*CLEAN_TICKET, "linked_street", "confidence", "physicalid"), scores["accuracy"])
 
@@ -109,7 +110,7 @@ def _with_tidy_cross_street(rows: DataFrame) -> DataFrame:
 def _unknown_and_drawn(tickets: DataFrame, spellings: DataFrame, usage: DataFrame) -> DataFrame:
     """All tickets with an unknown street, and some of each known street to learn from, which have its ``truth``."""
     totals = usage.groupBy(STREET_KEY).agg(F.sum("count").alias("total"))
-    sized = tickets.join(lookup_side(spellings.join(totals, STREET_KEY)), STREET_KEY, "left")
+    sized = lookup_join(tickets, spellings.join(totals, STREET_KEY), STREET_KEY, "left")
     lots = sized.withColumn("lot", F.xxhash64("summons_number", *_CONTEXT))
     kept = lots.where(f"truth IS NULL OR pmod(lot, total) < {_LESSONS_PER_STREET}").drop("total")
     return _with_tidy_cross_street(kept).withColumn("written", F.coalesce("truth", tidy_name("street")))

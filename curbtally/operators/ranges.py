@@ -19,7 +19,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbtally.operators.materialize import fits_broadcast, join_side, measure, row_bytes
+from curbtally.operators.lookups import HotKeys, Lookup
+from curbtally.operators.materialize import fits_broadcast, measure, row_bytes
 
 SLOTS_PER_CELL = 50
 # Positions per slot. Each is a whole number of cells of the width before it.
@@ -33,9 +34,8 @@ class _RangeIndex:
     def __init__(self, cells: DataFrame, keys: Sequence[str]):
         size = row_bytes(cells.schema)
         per_width = {str(width): F.sum(F.when(F.expr(f"_width = {width}"), size)) for width in SLOT_WIDTHS}
-        stored, sizes = measure(cells, **per_width)
-        self._keys = list(keys)
-        self._cells = stored.withColumnsRenamed({key: f"_key_{key}" for key in keys})
+        self._cells, sizes = measure(cells, **per_width)
+        self._cell_key = [*keys, "_width", "_cell"]
         self._sizes = {int(width): size for width, size in sizes.items() if size} or {SLOT_WIDTHS[0]: 0}
 
     @property
@@ -43,16 +43,12 @@ class _RangeIndex:
         """Whether points are looked up where they are, without a shuffle."""
         return fits_broadcast(self._cells.sparkSession, sum(self._sizes.values()))
 
-    def _probe(self, points: DataFrame, cells: DataFrame, width: str, how: str) -> DataFrame:
-        slot = f"(_position div {width})"
-        conditions = [
-            *(f"`{key}` = `_key_{key}`" for key in self._keys),
-            f"_width = {width}",
-            f"_cell = {slot} div {SLOTS_PER_CELL}",
-            f"bit_get(_slots, int({slot} % {SLOTS_PER_CELL})) = 1",
-        ]
-        joined = points.join(cells, F.expr(" AND ".join(conditions)), how)
-        return joined.drop("_width", "_cell", "_slots", *(f"_key_{key}" for key in self._keys))
+    def _at_every_width(self, points: DataFrame) -> DataFrame:
+        return _at_width(points, f"explode(array({', '.join(f'{width}L' for width in self._sizes)}))")
+
+    def _probe(self, probes: DataFrame, cells: Lookup, how: str, hot: HotKeys | None) -> DataFrame:
+        holds = F.expr(f"bit_get(_slots, int(_position div _width % {SLOTS_PER_CELL})) = 1")
+        return cells.join(probes, self._cell_key, how, hot, holds).drop("_width", "_cell", "_slots")
 
 
 class LeastRangeIndex(_RangeIndex):
@@ -67,12 +63,16 @@ class LeastRangeIndex(_RangeIndex):
         cells = _cells(ranges.select(*keys, "low", "high", F.col(value).alias("_value")))
         super().__init__(_without_losers(cells, keys, "_value", unconditional=F.lit(True)), keys)
 
-    def lookup(self, points: DataFrame, position: Column, output: str) -> DataFrame:
-        """Every point once, with its least value in the new column ``output``; null if no range holds it."""
+    def lookup(self, points: DataFrame, position: Column, output: str, *, added_up: bool = False) -> DataFrame:
+        """Every point once, with its least value in the new column ``output``; null if no range holds it.
+
+        If equal points were ``added_up`` before, a large index need not search them for hot cells.
+        """
         found = points.withColumn("_position", position)
+        hot = None if added_up or self.is_broadcast else HotKeys(self._at_every_width(found), self._cell_key)
         for width, size in self._sizes.items():
             cells = self._cells.where(f"_width = {width}").withColumnRenamed("_value", f"_value_{width}")
-            found = self._probe(found, join_side(cells, size), str(width), "left")
+            found = self._probe(_at_width(found, f"{width}L"), Lookup(cells, size), "left", hot)
         values = [f"_value_{width}" for width in self._sizes]
         least = F.least(*values) if len(values) > 1 else F.col(values[0])
         return found.withColumn(output, least).drop("_position", *values)
@@ -94,11 +94,15 @@ class AllRangesIndex(_RangeIndex):
         super().__init__(_without_losers(cells, keys, least, F.lit(unconditional)) if least else cells, keys)
 
     def join(self, points: DataFrame, position: Column) -> DataFrame:
-        """One row per point and range that holds it."""
-        widths = F.explode(F.lit(list(self._sizes)).cast("array<bigint>"))
-        probes = points.select("*", position.alias("_position"), widths.alias("_probed"))
-        cells = join_side(self._cells, sum(self._sizes.values()))
-        return self._probe(probes, cells, "_probed", "inner").drop("_position", "_probed")
+        """One row per point and range that holds it. Equal points should be added up first."""
+        probes = self._at_every_width(points.withColumn("_position", position))
+        return self._probe(probes, Lookup(self._cells, sum(self._sizes.values())), "inner", hot=None).drop("_position")
+
+
+def _at_width(points: DataFrame, width: str) -> DataFrame:
+    """Add the ``_width`` that an SQL expression gives, and the ``_cell`` that holds the point at that width."""
+    cell = f"_position div _width div {SLOTS_PER_CELL}"
+    return points.selectExpr("*", f"{width} AS _width").selectExpr("*", f"{cell} AS _cell")
 
 
 def _cells(ranges: DataFrame) -> DataFrame:

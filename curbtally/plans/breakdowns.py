@@ -39,13 +39,15 @@ def steepest(counted_segments: DataFrame, limit: int = 20) -> DataFrame:
 
 def roll_up(counted_segments: DataFrame) -> DataFrame:
     """Summed counts and their trend at each ``grain``: street, borough and city."""
-    sums = [F.count("*").alias("segment_count"), *year_sums()]
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'street' WHEN 1 THEN 'borough' ELSE 'city' END AS grain")
-    areas = counted_segments.rollup("borocode", "full_stree").agg(grain, *sums)
-    # A rollup of no rows has no grand total, but an empty city still gets its row.
-    if counted_segments.isEmpty():
-        areas = counted_segments.agg(F.lit("city").alias("grain"), *sums).unionByName(areas, allowMissingColumns=True)
-    named = areas.fillna(0).fillna({"full_stree": ""})
+    # A rollup of no rows has no grand total. One row of nulls makes sure that even an empty city gets its row.
+    blank = counted_segments.sparkSession.range(1, numPartitions=1)
+    areas = (
+        counted_segments.unionByName(blank, allowMissingColumns=True)
+        .rollup("borocode", "full_stree")
+        .agg(grain, F.count("physicalid").alias("segment_count"), *year_sums())
+    )
+    named = areas.where("segment_count > 0 OR grain = 'city'").fillna(0).fillna({"full_stree": ""})
     return with_trend(named.select("grain", "borocode", "full_stree", "segment_count", *year_columns()))
 
 
@@ -90,7 +92,7 @@ def street_borough_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
     Each slope is fitted to the area's summed counts. The city has the ``borocode`` 0.
     """
-    return roll_up(checkpoint(read_counted_segments(spark, data_dir)))
+    return roll_up(read_counted_segments(spark, data_dir))
 
 
 def segment_side_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from curbtally.functions.geometry import distance
 from curbtally.functions.locations import is_camera, location_parts, whole_location
 from curbtally.functions.names import digits_of, street_key, tidy_name, without_last_word
 from curbtally.operators.concurrency import concurrently
+from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side, written_table
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.plans.corners import CORNER, CORNER_KEY, CROSS_STREET_KEY, as_cross_street, spots_to_try
@@ -68,7 +69,7 @@ def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: flo
         "best.physicalid",
         "best.placed_by",
     )
-    located = sightings.join(lookup_side(placed), _SITE)
+    located = lookup_join(sightings, placed, _SITE)
     return located.select("summons_number", "issue_year", *placed.drop("stated_borough").columns)
 
 

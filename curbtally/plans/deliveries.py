@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import lookup_side, observe
 from curbtally.operators.yearly import tickets_per_year, with_trend, year_columns, year_sums
 from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher, read_matcher
@@ -41,9 +42,7 @@ class IncrementalReport:
 
         All pending deliveries are counted in one pass, so the tickets are read once however many there are.
         """
-        numbered = tickets.withColumn("delivery", delivery)
-        pending = numbered.where(~F.col("delivery").cast("string").isin(self._table.deliveries()))
-        tally = self._matcher.tally(clean_tickets(pending), "delivery")
+        tally = self._matcher.tally(clean_tickets(_pending(tickets, delivery, self._table)), "delivery")
         counts = tally.groupBy("delivery", *SEGMENT_YEAR).agg(F.sum("tickets").alias("tickets"))
         for number, part in split_deliveries(counts):
             self._add(number, part)
@@ -80,8 +79,32 @@ class CurrentTickets:
 
     def merge(self, delivery: int | str, tickets: DataFrame) -> bool:
         """Insert new summonses and update known ones, in any order of deliveries; False if merged before."""
-        name = str(delivery)
-        return self._table.append(name, lambda stored: self._upserts(name, tickets.select(*self.COLUMNS), stored))
+
+        def upserts(stored: DataFrame) -> DataFrame:
+            # Summons numbers mostly rise, so few of a delivery's are low enough to be stored already.
+            highest = stored.agg(F.max("summons_number")).scalar()
+            suspects = tickets.select("summons_number").where(F.col("summons_number") <= highest).distinct()
+            return self._upserts(str(delivery), tickets, lookup_side(suspects), stored)
+
+        return self._table.append(str(delivery), upserts)
+
+    def catch_up(self, tickets: DataFrame, delivery: Column) -> None:
+        """Merge the tickets one ``delivery`` at a time, skipping those merged before, while no one else writes.
+
+        The summonses that come in several deliveries, or are stored already, are found once for all of them.
+        """
+        pending = _pending(tickets, delivery, self._table).select(*self.COLUMNS, "delivery")
+        repeated = (
+            pending.unionByName(self._table.read().select("summons_number"), allowMissingColumns=True)
+            .groupBy("summons_number")
+            .agg(F.expr("min(delivery) < max(delivery) OR count(delivery) BETWEEN 1 AND count(*) - 1 AS is_repeated"))
+            .where("is_repeated")
+        )
+        suspects, parts = concurrently(
+            tickets.sparkSession, lambda: lookup_side(repeated), lambda: split_deliveries(pending)
+        )
+        for number, part in parts:
+            self._table.append(str(number), partial(self._upserts, str(number), part, suspects))
 
     def read(self) -> DataFrame:
         """The current tickets, with the day each was loaded and the number of ``copies`` seen."""
@@ -90,12 +113,10 @@ class CurrentTickets:
         current = stored.join(lookup_side(outdated), outdated.columns, "anti")
         return current.selectExpr("summons_number", *RAW_FIELDS, "date(loaded_at) AS loaded_on", "copies")
 
-    @staticmethod
-    def _upserts(delivery: str, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        # Summons numbers mostly rise, so few of a delivery's are low enough to be stored already.
-        highest = stored.agg(F.max("summons_number")).scalar()
-        suspects = arrived.select("summons_number").where(F.col("summons_number") <= highest).distinct()
-        known = stored.join(lookup_side(suspects), "summons_number", "semi")
+    @classmethod
+    def _upserts(cls, delivery: str, tickets: DataFrame, suspects: DataFrame, stored: DataFrame) -> DataFrame:
+        """The new current rows of a delivery's summonses, of which only the ``suspects`` can be stored already."""
+        known, arrived = stored.join(suspects, "summons_number", "semi"), tickets.select(*cls.COLUMNS)
         age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
         # Only stored rows have copies, and of those of one summons the current one has the most.
         return (
@@ -103,9 +124,12 @@ class CurrentTickets:
             .groupBy("summons_number")
             .agg(
                 F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).alias("winner"),
-                (F.zeroifnull(F.max("copies")) + F.count_if(F.isnull("copies"))).alias("copies"),
+                F.zeroifnull(F.max("copies")).alias("old_copies"),
+                F.count_if(F.isnull("copies")).alias("new_copies"),
                 F.max_by("delivery", "copies").alias("replaces"),
             )
+            .where("new_copies > 0")
+            .withColumn("copies", F.col("old_copies") + F.col("new_copies"))
             .select("summons_number", "winner.*", "copies", F.lit(delivery).alias("delivery"), "replaces")
         )
 
@@ -140,7 +164,7 @@ class MatchedTickets:
         return self._matcher.matched(tickets.select(CLEAN_TICKET))
 
 
-def split_deliveries(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def split_deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     """The rows by the number in their column ``delivery``, in ascending order.
 
     They are written to one folder per delivery first. That reads them once, where a filter would for each delivery.
@@ -149,8 +173,13 @@ def split_deliveries(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     folder = f"{scratch_folder(spark, 'deliveries')}/rows"
     rows.write.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES).parquet(folder, partitionBy="delivery")
     reader = spark.read.schema(rows.drop("delivery").schema)
-    for number in sorted(int(name.removeprefix("delivery=")) for name in Location(spark, folder).names()):
-        yield number, reader.parquet(f"{folder}/delivery={number}")
+    numbers = sorted(int(name.removeprefix("delivery=")) for name in Location(spark, folder).names())
+    return [(number, reader.parquet(f"{folder}/delivery={number}")) for number in numbers]
+
+
+def _pending(tickets: DataFrame, delivery: Column, table: MergedTable) -> DataFrame:
+    """The tickets, with their ``delivery``, of the deliveries that the table has not had yet."""
+    return tickets.withColumn("delivery", delivery).where(~F.col("delivery").cast("string").isin(table.deliveries()))
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -170,9 +199,7 @@ def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str |
     The row loaded last wins, and ``copies`` counts all rows seen for the summons.
     """
     current = CurrentTickets(spark, output or scratch_folder(spark, "current-tickets"))
-    tickets = read_table(spark, data_dir, "parking_tickets").select(*CurrentTickets.COLUMNS)
-    for year, delivery in split_deliveries(tickets.withColumn("delivery", F.year("loaded_at"))):
-        current.merge(year, delivery)
+    current.catch_up(read_table(spark, data_dir, "parking_tickets"), F.year("loaded_at"))
     return current.read()
 
 

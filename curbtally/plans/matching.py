@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import street_side
 from curbtally.operators.concurrency import concurrently
+from curbtally.operators.lookups import HotKeys, Lookup
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
 from curbtally.plans.segments import address_ranges, by_name, matchable, place_of, read_segments, segment_dimension
@@ -35,7 +36,8 @@ class SegmentMatcher:
 
     def locate(self, addresses: DataFrame, output: str = "physicalid") -> DataFrame:
         """Every row once, with the id of its segment in the new column ``output``, or null."""
-        return self._index.lookup(with_side(addresses), place_of("house_no"), output).drop("side")
+        sided = with_side(addresses)
+        return self._index.lookup(sided, place_of("house_no"), output, added_up=_is_weighted(addresses)).drop("side")
 
     def matched(self, addresses: DataFrame) -> DataFrame:
         """The rows that have a segment, with its ``physicalid``."""
@@ -67,18 +69,25 @@ class ExplainingMatcher:
         self.matcher, self._streets = concurrently(
             segments.sparkSession,
             lambda: SegmentMatcher(segments),
-            lambda: lookup_side(known_streets(segments).withColumn("known", F.lit(True))),
+            lambda: Lookup.of(known_streets(segments).withColumn("known", F.lit(True))),
         )
 
     def explain(self, addresses: DataFrame) -> DataFrame:
         """Every row once, with its ``physicalid`` or else the first ``failure`` that applies."""
+        return self._with_failure(self.matcher.locate(addresses), addresses)
+
+    def failures(self, addresses: DataFrame) -> DataFrame:
+        """As `explain`, but only the rows without a segment."""
+        return self._with_failure(self.matcher.locate(addresses).where("physicalid IS NULL"), addresses)
+
+    def _with_failure(self, located: DataFrame, addresses: DataFrame) -> DataFrame:
         failure = (
             F.when(F.isnull("known"), "unknown_street")
             .when(F.isnull("house_no"), "unreadable_number")
             .when(F.isnull("physicalid"), "out_of_range")
         )
-        located = self.matcher.locate(addresses).join(self._streets, STREET_KEY, "left")
-        return located.select(*addresses.columns, "physicalid", failure.alias("failure"))
+        hot = None if _is_weighted(addresses) else HotKeys(addresses, STREET_KEY)
+        return self._streets.join(located, STREET_KEY, "left", hot).withColumn("failure", failure).drop("known")
 
 
 def matchers(*street_maps: DataFrame) -> list[SegmentMatcher]:
@@ -96,12 +105,6 @@ def known_streets(segments: DataFrame) -> DataFrame:
     return by_name(matchable(segments)).select(STREET_KEY).distinct()
 
 
-def explain_unmatched(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """The rows without a segment, with the ``reason``."""
-    explained = ExplainingMatcher(segments).explain(tickets)
-    return explained.where("physicalid IS NULL").withColumnRenamed("failure", "reason")
-
-
 def contested_addresses(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """One row per candidate of each ticketed address that has several."""
     matched_on = F.expr("if(st_label = full_stree, 'both', if(street = st_label, 'label', 'full'))")
@@ -114,6 +117,10 @@ def contested_addresses(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _is_weighted(addresses: DataFrame) -> bool:
+    return "tickets" in addresses.columns
+
+
 def read_matcher(spark: SparkSession, data_dir: str) -> SegmentMatcher:
     """A matcher over the staged segments."""
     return SegmentMatcher(segment_dimension(spark, data_dir))
@@ -132,8 +139,8 @@ def unmatched_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ``reason`` is ``unknown_street``, else ``unreadable_number``, else ``out_of_range``.
     """
-    segments = read_segments(spark, data_dir)
-    return explain_unmatched(read_clean_tickets(spark, data_dir), segments).select(*CLEAN_TICKET, "reason")
+    failures = ExplainingMatcher(read_segments(spark, data_dir)).failures(read_clean_tickets(spark, data_dir))
+    return failures.selectExpr(*CLEAN_TICKET, "failure AS reason")
 
 
 def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import all_boroughs
+from curbtally.functions.addresses import all_boroughs, borough_code
 from curbtally.functions.names import tidy_name
+from curbtally.operators.concurrency import concurrently
 from curbtally.operators.groups import greatest, least, with_running
+from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.operators.yearly import count_by_year, on_spine, with_trend
@@ -36,9 +38,12 @@ def with_tidy_names(segments: DataFrame) -> DataFrame:
 
 def suggest_streets(tickets: DataFrame, segments: DataFrame, max_distance: int = MAX_SPELLING_DISTANCE) -> DataFrame:
     """Each unknown street with its ``tickets`` and the closest known name of its borough, if one is close enough."""
-    written = tickets.where("street != ''").groupBy(STREET_KEY).agg(F.count("*").alias("tickets"))
-    known = checkpoint(known_streets(segments).where("street != ''"))
-    unknown = checkpoint(written.join(known, STREET_KEY, "anti"))
+    known, written = concurrently(
+        tickets.sparkSession,
+        lambda: checkpoint(known_streets(segments).where("street != ''")),
+        lambda: checkpoint(tickets.where("street != ''").groupBy(STREET_KEY).agg(F.count("*").alias("tickets"))),
+    )
+    unknown = written.join(known, STREET_KEY, "anti")
     names = known.withColumnRenamed("street", "suggestion")
     closest = (
         edit_distance_join(unknown, "street", names, "suggestion", ["borocode"], max_distance)
@@ -94,11 +99,14 @@ def infer_borough(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     ``borocode`` and ``physicalid`` are filled where that is exactly one.
     """
     address = ["street", "house_no"]
-    dated = with_address(issued_in(tickets))
-    homeless = checkpoint(dated.where("borocode IS NULL").select("summons_number", "issue_year", *address))
+    without_county = with_address(issued_in(tickets.where(F.isnull(borough_code(F.col("violation_county"))))))
+    matcher, homeless = concurrently(
+        tickets.sparkSession,
+        lambda: SegmentMatcher(segments),
+        lambda: checkpoint(without_county.select("summons_number", "issue_year", *address)),
+    )
     fits = (
-        SegmentMatcher(segments)
-        .matched(homeless.select(address).distinct().withColumn("borocode", F.explode(all_boroughs())))
+        matcher.matched(homeless.select(address).distinct().withColumn("borocode", F.explode(all_boroughs())))
         .groupBy(address)
         .agg(
             F.count("*").cast("int").alias("boroughs"),
@@ -106,7 +114,7 @@ def infer_borough(tickets: DataFrame, segments: DataFrame) -> DataFrame:
         )
     )
     return (
-        homeless.join(lookup_side(fits), address, "left")
+        lookup_join(homeless, fits, address, "left")
         .fillna({"boroughs": 0})
         .select(*homeless.columns, "boroughs", "borocode", "physicalid")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from curbtally.functions.addresses import house_number, range_bound
 from curbtally.functions.text import or_empty
 from curbtally.operators.groups import greatest, with_running
-from curbtally.operators.materialize import checkpoint, lookup_side
+from curbtally.operators.lookups import lookup_join
+from curbtally.operators.materialize import checkpoint
 from curbtally.operators.ranges import AllRangesIndex
 from curbtally.plans.matching import STREET_SIDE
 from curbtally.plans.segments import BOUNDS, address_ranges, by_side, convert_segments, number_at, segment_dimension
@@ -28,11 +29,9 @@ def unreadable_rows(rows: DataFrame) -> DataFrame:
     )
     text_fields = [*(f"{bound}_hn" for bound in BOUNDS), "borocode"]
     bad_value = F.coalesce(*(F.when(F.col("bad_field") == name, F.col(name)) for name in text_fields))
-    return (
-        converted.where("bad_field IS NOT NULL")
-        .join(lookup_side(rescued), "physicalid", "left")
-        .select(*rows.columns, "bad_field", bad_value.alias("bad_value"), F.isnull("rescued").alias("segment_lost"))
-    )
+    rejects = lookup_join(converted.where("bad_field IS NOT NULL"), rescued, ["physicalid"], "left")
+    lost = F.isnull("rescued")
+    return rejects.select(*rows.columns, "bad_field", bad_value.alias("bad_value"), lost.alias("segment_lost"))
 
 
 def bound_profile(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.dates import parse_date
 from curbtally.operators.concurrency import concurrently
-from curbtally.operators.materialize import checkpoint, lookup_side
+from curbtally.operators.lookups import HotKeys, Lookup
+from curbtally.operators.materialize import checkpoint
 from curbtally.operators.ranges import AllRangesIndex
 from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, known_streets, with_side
 from curbtally.plans.report import SEGMENT_YEAR, StoredCounts, long_counts
@@ -128,10 +129,11 @@ def count_changes(tickets: DataFrame, segments: DataFrame, matcher: SegmentMatch
     edited = edited_before.unionByName(edits.where("NOT removed").select(segments.columns))
     streets, new_matcher = concurrently(
         tickets.sparkSession,
-        lambda: lookup_side(known_streets(edited)),
+        lambda: Lookup.of(known_streets(edited)),
         lambda: SegmentMatcher(apply_edits(segments, edits)),
     )
-    moved = moved_tickets(tickets.join(streets, STREET_KEY, "semi"), matcher, new_matcher, "issue_year")
+    affected = streets.join(tickets, STREET_KEY, "semi", HotKeys(tickets, STREET_KEY))
+    moved = moved_tickets(affected, matcher, new_matcher, "issue_year")
     entries = moved.selectExpr(
         "issue_year", "stack(2, old_physicalid, -tickets, new_physicalid, tickets) AS (physicalid, tickets)"
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.dates import written_month
 from curbtally.functions.trend import active_periods, fit_quality, grouped_slope, slope
-from curbtally.operators.materialize import checkpoint, lookup_side
+from curbtally.operators.lookups import lookup_join
+from curbtally.operators.materialize import checkpoint
 from curbtally.operators.yearly import REPORT_YEARS, count_by_year, year_columns
 from curbtally.plans.tickets import read_placed_tickets
 
@@ -72,7 +73,7 @@ def year_over_year(placed: DataFrame) -> DataFrame:
     ahead = Window.partitionBy("issue_year").orderBy(F.desc("tickets")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.zeroifnull(F.sum("count").over(ahead)) + 1
     ranks = yearly.groupBy(score).count().select(*score, rank.alias("city_rank"))
-    return yearly.join(lookup_side(ranks), score).selectExpr(
+    return lookup_join(yearly, ranks, score).selectExpr(
         "physicalid",
         *score,
         "tickets - previous AS difference",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 import uuid
 from functools import partial
@@ -20,6 +21,12 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(self._settings)
 
+    def __truediv__(self, name: str) -> Location:
+        """The file or folder of that name inside this folder."""
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -84,6 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="curbtally-")
+        Location(spark, folder).create_until_exit()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

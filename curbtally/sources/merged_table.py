@@ -35,6 +35,8 @@ class MergedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
+        root = Location(spark, path)
+        self._data, self._commits = root / "data", root / "commits"
         self._written: set[str] = set()
 
     def deliveries(self) -> list[str]:
@@ -61,7 +63,7 @@ class MergedTable:
     def unused_folders(self) -> list[str]:
         """Data folders from which the current table reads nothing."""
         used = self._latest_commit().folders
-        return [f"{self._path}/data/{name}" for name in self._at("data").names() if name not in used]
+        return [f"{self._path}/data/{name}" for name in self._data.names() if name not in used]
 
     def _commit(self, delivery: str, make_rows: Callable[[DataFrame], DataFrame], *, keep_stored: bool) -> bool:
         current = self._latest_commit()
@@ -74,7 +76,7 @@ class MergedTable:
 
         replaced = self._written.difference(current.folders)
         for name in replaced:
-            self._at(f"data/{name}").remove()
+            (self._data / name).remove()
         self._written = (self._written - replaced) | {folder}
         return True
 
@@ -82,13 +84,10 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{name}" for name in folders))
 
     def _publish(self, commit: _Commit) -> None:
-        draft = self._at(f"commits/_{uuid.uuid4().hex}")
+        draft = self._commits / f"_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._at(f"commits/{len(commit.deliveries):010d}.json"))
+        draft.move_to(self._commits / f"{len(commit.deliveries):010d}.json")
 
     def _latest_commit(self) -> _Commit:
-        names = self._at("commits").names()
-        return _Commit(**json.loads(self._at(f"commits/{names[-1]}").read_text())) if names else _Commit()
-
-    def _at(self, relative_path: str) -> Location:
-        return Location(self._spark, f"{self._path}/{relative_path}")
+        names = self._commits.names()
+        return _Commit(**json.loads((self._commits / names[-1]).read_text())) if names else _Commit()

@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from curbtally.operators.graph import ROWS_PER_TASK_SETTING
 from curbtally.session import get_session
 from tests.awkward_city import write_awkward_city
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
@@ -20,13 +19,6 @@ TEST_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
-# Makes small inputs take the paths of large ones: no broadcasts, several partitions, several graph passes.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    ROWS_PER_TASK_SETTING: "60",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -109,6 +109,16 @@ def test_corrections_win_in_any_order_of_deliveries(spark, tmp_path, order):
     ]
 
 
+def test_catching_up_corrects_tickets_that_an_earlier_run_stored(spark, tmp_path):
+    first = [ticket("1"), ticket("5", summons_number=2)]
+    later = [ticket("7", year=2019), ticket("8", year=2017, summons_number=3), ticket("9", year=2018, summons_number=3)]
+    for rows in (first, first + later, first + later):
+        current = CurrentTickets(spark, str(tmp_path))
+        current.catch_up(table(spark, "parking_tickets", rows), F.year("loaded_at"))
+    expected = [(1, "7", 2), (2, "5", 1), (3, "9", 2)]
+    assert rows_of(current.read(), "summons_number", "house_number", "copies") == expected
+
+
 def test_rebuilding_a_year_leaves_other_years_files_alone(spark, segments, tmp_path):
     stored = MatchedTickets(spark, str(tmp_path), SegmentMatcher(segments))
     stored.load(table(spark, "parking_tickets", [ticket(year=2017), ticket(year=2018)]))

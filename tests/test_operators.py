@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbtally.operators.concurrency import concurrently
 from curbtally.operators.graph import connected_components, nearest_source
 from curbtally.operators.groups import greatest, least, summed, with_group_totals, with_row_numbers, with_running
+from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import BROADCAST_LIMIT_SETTING, lookup_side
 from curbtally.operators.ranges import SLOT_WIDTHS, SLOTS_PER_CELL, AllRangesIndex, LeastRangeIndex
 from curbtally.operators.records import multiline_records
@@ -84,6 +85,17 @@ def test_only_what_was_measured_to_be_small_is_broadcast(spark, limit, join):
         assert join in final_plan(spark.range(99).join(lookup_side(wide_rows), "id", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_lookup_in_a_large_table_splits_hot_and_null_keys(spark, as_if_large, how):
+    rows = spark.range(30_000, numPartitions=24).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = spark.range(5, 20_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        joined = lookup_join(rows, table, ["key"], how)
+        busiest_task = max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert busiest_task < 6_000
+
+
 def test_group_operators_with_a_hot_key(spark, rng, at_either_size):
     rows = [(rng.choice("ahhhhhhhz"), at, rng.randint(0, 999)) for at in range(200)] + [("lone", 0, 5)]
     data = frame(spark, "key string, at bigint, value bigint", rows)

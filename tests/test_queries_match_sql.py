@@ -1,28 +1,37 @@
-"""Every query whose result plain SQL can state returns that result."""
+"""Every query whose result plain SQL can state returns that result.
+
+That is checked on the sample tables, on empty tables, and on awkward rows with the plans for large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from curbtally import catalog, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 STATEMENTS = plain_sql.statements()
-QUERIES = {name: query for name, query in catalog.queries().items() if name in STATEMENTS}
+QUERIES = catalog.queries()
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The finished comparison of every selected query. Small jobs leave most cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize(("name", "query"), catalog.queries().items(), ids=catalog.queries())
-def test_on_empty_tables(spark, empty_dir, name, query):
-    result = query(spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
-    else:
-        assert len(result.collect()) == (25 if name == "sampled_borough_preview" else 0)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == (25 if name == "sampled_borough_preview" else 0)

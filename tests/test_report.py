@@ -111,5 +111,20 @@ def test_a_hot_address_is_split_when_the_street_map_is_large(spark, as_if_large)
     }
     matcher = SegmentMatcher(segments_of(spark, segment(1)))
     with settings(spark, small_partitions):
-        assert "skew=true" in final_plan(matcher.matched(tickets).agg(F.max("summons_number")))
+        # Weighted rows are not salted, so it falls to adaptive execution to split them.
+        weighted = tickets.withColumn("tickets", F.lit(1))
+        assert "skew=true" in final_plan(matcher.matched(weighted).agg(F.max("summons_number")))
+    per_task = [count for _, count in matcher.matched(tickets).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.8 * sum(per_task)
     assert matcher.weighted(tickets).where("house_no = 3").count() == 1
+
+
+def test_exact_copies_of_a_ticket_are_spread_over_tasks_when_the_street_map_is_large(spark, as_if_large):
+    tickets = spark.range(60_000, numPartitions=24).selectExpr(
+        "1L AS borocode", "if(id % 2 = 0, 'elm st', string(id)) AS street", "3L AS house_no"
+    )
+    matcher = SegmentMatcher(segments_of(spark, segment(2), segment(1, ("1", "99999"))))
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        per_task = matcher.locate(tickets).groupBy(F.spark_partition_id()).agg(F.sum("physicalid")).collect()
+    copies = [count or 0 for _, count in per_task]
+    assert sum(copies) == 30_000 and max(copies) <= 15_000
