@@ -156,7 +156,7 @@ def _candidates(mentions: DataFrame, names: DataFrame) -> DataFrame:
 
 def _evidence(usage: DataFrame, spellings: DataFrame) -> dict[str, DataFrame]:
     """For each kind of `_EVIDENCE`, the counts of the tickets with a known street, ready to be joined."""
-    known = usage.join(lookup_side(spellings), STREET_KEY).withColumn("street", F.col("truth"))
+    known = lookup_join(usage, spellings, STREET_KEY).withColumn("street", F.col("truth"))
     seen = checkpoint(_with_tidy_cross_street(known))
     return {
         name: lookup_side(seen.groupBy(*STREET_KEY, *context).agg(F.sum("count").alias(name)))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from curbtally.operators.materialize import fits_broadcast, join_side, measure, row_bytes, shuffle_partitions
 
 _SAMPLED_SHARE = 0.01
+# Pieces of hot keys land on tasks at random, so they only even out if a task takes several.
+_PIECES_PER_TASK = 8
 
 
 class HotKeys:
-    """The keys that have more of the ``rows`` than one task should take. They are only looked for when needed.
+    """The keys that have so many of the ``rows`` that they are cut into pieces. They are looked for when needed.
 
     They come from a sample, which decides how the work is spread and has no bearing on any result.
     """
@@ -41,15 +43,15 @@ class HotKeys:
         return self._with_salts(table).select(*table.columns, F.expr("explode(sequence(0, _salts - 1)) AS _salt"))
 
     def _with_salts(self, frame: DataFrame) -> DataFrame:
-        # Each hot key has more than a task's share, so there are fewer of them than tasks.
+        # Each hot key fills more than one piece, so the number of tasks bounds what is broadcast.
         return frame.join(F.broadcast(self._hot), self._keys, "left").fillna({"_salts": 1})
 
     @cached_property
     def _hot(self) -> DataFrame:
         sample = self._rows.select(self._keys).sample(_SAMPLED_SHARE, seed=0)
         counts, sampled = measure(sample.groupBy(self._keys).agg(F.count("*").alias("_rows")), rows=F.sum("_rows"))
-        per_task = (sampled["rows"] or 0) // shuffle_partitions(counts.sparkSession) + 1
-        salts = F.ceil(F.col("_rows") / per_task).cast("int")
+        pieces = _PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)
+        salts = F.ceil(F.col("_rows") / ((sampled["rows"] or 0) // pieces + 1)).cast("int")
         return counts.select(*self._keys, salts.alias("_salts")).where("_salts > 1")
 
 

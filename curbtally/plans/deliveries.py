@@ -20,9 +20,6 @@ from curbtally.sources.merged_table import MergedTable
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
 
-# Small row groups let many tasks share a delivery that was written by few, as rows in order of arrival are.
-_DELIVERY_ROW_GROUP_BYTES = 2 * 1024 * 1024
-
 
 class IncrementalReport:
     """The stored report. It starts with zeros for all segments, and each delivery is read once and added to it."""
@@ -68,8 +65,6 @@ class CurrentTickets:
     whose row it ``replaces``, which readers then skip.
     """
 
-    COLUMNS = ("summons_number", *RAW_FIELDS, "loaded_at")
-
     def __init__(self, spark: SparkSession, path: str):
         fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
         schema = (
@@ -84,7 +79,7 @@ class CurrentTickets:
             # Summons numbers mostly rise, so few of a delivery's are low enough to be stored already.
             highest = stored.agg(F.max("summons_number")).scalar()
             suspects = tickets.select("summons_number").where(F.col("summons_number") <= highest).distinct()
-            return self._upserts(str(delivery), tickets, lookup_side(suspects), stored)
+            return self._upserts(str(delivery), self._winners(tickets), lookup_side(suspects), stored)
 
         return self._table.append(str(delivery), upserts)
 
@@ -93,7 +88,7 @@ class CurrentTickets:
 
         The summonses that come in several deliveries, or are stored already, are found once for all of them.
         """
-        pending = _pending(tickets, delivery, self._table).select(*self.COLUMNS, "delivery")
+        pending = _pending(tickets, delivery, self._table)
         repeated = (
             pending.unionByName(self._table.read().select("summons_number"), allowMissingColumns=True)
             .groupBy("summons_number")
@@ -101,7 +96,9 @@ class CurrentTickets:
             .where("is_repeated")
         )
         suspects, parts = concurrently(
-            tickets.sparkSession, lambda: lookup_side(repeated), lambda: split_deliveries(pending)
+            tickets.sparkSession,
+            lambda: lookup_side(repeated),
+            lambda: split_deliveries(self._winners(pending, "delivery")),
         )
         for number, part in parts:
             self._table.append(str(number), partial(self._upserts, str(number), part, suspects))
@@ -114,24 +111,35 @@ class CurrentTickets:
         return current.selectExpr("summons_number", *RAW_FIELDS, "date(loaded_at) AS loaded_on", "copies")
 
     @classmethod
-    def _upserts(cls, delivery: str, tickets: DataFrame, suspects: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new current rows of a delivery's summonses, of which only the ``suspects`` can be stored already."""
-        known, arrived = stored.join(suspects, "summons_number", "semi"), tickets.select(*cls.COLUMNS)
-        age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
-        # Only stored rows have copies, and of those of one summons the current one has the most.
-        return (
-            known.unionByName(arrived, allowMissingColumns=True)
+    def _upserts(cls, delivery: str, arrived: DataFrame, suspects: DataFrame, stored: DataFrame) -> DataFrame:
+        """The new current rows for the `_winners` of a delivery. Only the ``suspects`` can be stored already."""
+        inserted = arrived.join(suspects, "summons_number", "anti")
+        # Only stored rows have a delivery, and of those of one summons the current one has the most copies.
+        updated = (
+            stored.unionByName(arrived, allowMissingColumns=True)
+            .join(suspects, "summons_number", "semi")
             .groupBy("summons_number")
             .agg(
-                F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).alias("winner"),
-                F.zeroifnull(F.max("copies")).alias("old_copies"),
-                F.count_if(F.isnull("copies")).alias("new_copies"),
-                F.max_by("delivery", "copies").alias("replaces"),
+                cls._winner(),
+                F.expr("max(copies) FILTER (WHERE delivery IS NULL) AS added"),
+                F.expr("max(struct(copies, delivery)) FILTER (WHERE delivery IS NOT NULL) AS old"),
             )
-            .where("new_copies > 0")
-            .withColumn("copies", F.col("old_copies") + F.col("new_copies"))
-            .select("summons_number", "winner.*", "copies", F.lit(delivery).alias("delivery"), "replaces")
+            .where("added > 0")
+            .withColumn("copies", F.zeroifnull("old.copies") + F.col("added"))
+            .selectExpr("summons_number", "winner.*", "copies", "old.delivery AS replaces")
         )
+        return inserted.unionByName(updated, allowMissingColumns=True).withColumn("delivery", F.lit(delivery))
+
+    @classmethod
+    def _winners(cls, tickets: DataFrame, *also_per: str) -> DataFrame:
+        """The winning row of each summons among raw tickets, and the number of its ``copies``."""
+        grouped = tickets.groupBy("summons_number", *also_per).agg(cls._winner(), F.count("*").alias("copies"))
+        return grouped.select("summons_number", *also_per, "winner.*", "copies")
+
+    @staticmethod
+    def _winner() -> Column:
+        age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
+        return F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).dropFields("age").alias("winner")
 
 
 class MatchedTickets:
@@ -171,7 +179,7 @@ def split_deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'deliveries')}/rows"
-    rows.write.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES).parquet(folder, partitionBy="delivery")
+    rows.write.parquet(folder, partitionBy="delivery")
     reader = spark.read.schema(rows.drop("delivery").schema)
     numbers = sorted(int(name.removeprefix("delivery=")) for name in Location(spark, folder).names())
     return [(number, reader.parquet(f"{folder}/delivery={number}")) for number in numbers]

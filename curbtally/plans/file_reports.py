@@ -24,7 +24,7 @@ from curbtally.plans.matching import SegmentMatcher
 from curbtally.plans.report import balanced_report, report_schema, tagged_report, trend_report, yearly_counts
 from curbtally.plans.segments import convert_segments, one_row_per_segment, readable_versions
 from curbtally.plans.tickets import HouseNumberRule, placed_tickets
-from curbtally.sources.csv_files import header_of_files, read_lines, read_numbered_lines
+from curbtally.sources.csv_files import first_lines_of_files, header_of_files, read_lines
 from curbtally.sources.filesystem import Location
 from curbtally.sources.layouts import NAMED_SEGMENT_LAYOUT, tagged_layout
 from curbtally.sources.sinks import write_csv_file, write_csv_folder
@@ -83,7 +83,8 @@ def write_strict_report(
     Segment columns are found by name, and every line of a segment can match, not just one per id. A ticket needs a
     house number made of digits and hyphens, so one without a number counts nowhere.
     """
-    rows = NAMED_SEGMENT_LAYOUT.parse(read_numbered_lines(spark, segment_path)).dropna()
+    lines, headers = read_lines(spark, segment_path), first_lines_of_files(spark, segment_path)
+    rows = NAMED_SEGMENT_LAYOUT.parse(lines, headers).dropna()
     converted = convert_segments(rows.withColumn("physicalid", integer(F.col("physicalid"))))
     versions = checkpoint(readable_versions(converted))
     tickets = _read_tickets(spark, ticket_pattern, years, strict_house_number)

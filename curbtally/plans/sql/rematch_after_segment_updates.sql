@@ -1,7 +1,8 @@
 WITH restated AS (
     SELECT physicalid, issue_year, count(*) AS tickets
     FROM (
-        SELECT issue_year, (SELECT min(s.physicalid) FROM segment_updates_upsert s WHERE $segment_fits_ticket) AS physicalid
+        SELECT issue_year,
+            (SELECT min(s.physicalid) FROM segment_updates_upsert s WHERE $segment_fits_ticket) AS physicalid
         FROM clean_tickets t
     )
     WHERE physicalid IS NOT NULL

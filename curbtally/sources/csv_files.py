@@ -78,14 +78,17 @@ class NamedLayout:
 
     header_names: Mapping[str, str]
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The layout's columns for every numbered line that is neither empty, broken nor its file's header.
+    def parse(self, lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+        """The layout's columns in place of the text of every line that is neither empty, broken nor its file's header.
+
+        Lines without numbers need the `first_lines_of_files` to go with them.
 
         Names are compared exactly, and of a repeated name the last counts. A value is null if the header is broken
         or lacks the name, or if the line is too short.
         """
         text, whole, names = F.col("line_text"), F.col("_outline"), list(self.header_names)
-        records = lines.join(lookup_side(self._places(lines)), "file_name").where("line_text NOT IN ('', _header)")
+        places = self._places(first_lines_of_table(lines) if first_lines is None else first_lines)
+        records = lines.join(lookup_side(places), "file_name").where("line_text NOT IN ('', _header)")
         outlined = evaluate_once(records, _outline=outline(text)).where(~is_broken(whole))
         heads = outlined.withColumns({f"_to_{name}": leading_fields(whole, F.col(name) + 1) for name in names})
         cut = heads.withColumns({f"_{name}": outline_field(F.col(f"_to_{name}"), -1) for name in names})
@@ -94,13 +97,11 @@ class NamedLayout:
             is_present = F.octet_length(f"_to_{name}") <= F.octet_length(whole)
             return F.when(is_present, field_value(text, F.col(name), F.col(f"_{name}"))).alias(name)
 
-        return evaluate_once(cut, _record=F.struct(*map(value, names))).select("file_name", "line_no", "_record.*")
+        parsed = evaluate_once(cut, _record=F.struct(*map(value, names)))
+        return parsed.select(*lines.columns, "_record.*").drop("line_text")
 
-    def _places(self, lines: DataFrame) -> DataFrame:
+    def _places(self, first_lines: DataFrame) -> DataFrame:
         """Each file's ``_header``, and the place in it of each of the layout's columns."""
-        # Finding the first lines by number spares sorting the text of all lines.
-        starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        first_lines = lines.join(lookup_side(starts), ["file_name", "line_no"], "semi").distinct()
         text = F.col("line_text")
         return evaluate_once(first_lines, names=F.when(~is_broken(outline(text)), split_leniently(text))).select(
             "file_name",
@@ -143,6 +144,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return placed.selectExpr("file_name", "place + shift AS line_no", "line_text")
 
 
+def first_lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and first ``line_text`` of each file that has any."""
+    starts = as_lines(spark.read.text(path).where("_metadata.file_block_start = 0"))
+    placed = starts.withColumn("place", F.monotonically_increasing_id())
+    return placed.groupBy("file_name").agg(F.min_by("line_text", "place").alias("line_text"))
+
+
+def first_lines_of_table(lines: DataFrame) -> DataFrame:
+    """The numbered line with the least ``line_no`` of each file."""
+    # Finding them by number spares sorting the text of all lines.
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lines.join(lookup_side(starts), ["file_name", "line_no"], "semi").distinct()
+
+
 def header_of_files(lines: DataFrame) -> str | None:
     """The first line of the first non-empty file, in the order of their paths, behind `read_lines`."""
     for path in sorted(map(decode_uri, lines.inputFiles())):

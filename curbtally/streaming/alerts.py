@@ -8,24 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbtally.plans.tickets import placed_tickets
 from curbtally.plans.time_series import month_start, monthly_counts
-from curbtally.sources.filesystem import Location
-from curbtally.sources.sinks import replace_table
-from curbtally.streaming.runner import start
+from curbtally.streaming.runner import BatchFolders, start
 
 
 class HotspotAlerts:
     """Raises one alert, in the batch that causes it, when a segment reaches ``threshold`` tickets in a month.
 
-    The counts are a streaming aggregation, which adds up a hot segment's rows before the shuffle. Each batch appends
-    its alerts as a folder of its own, so a batch that is repeated after a stop only writes that folder again.
+    The counts are a streaming aggregation, which adds up a hot segment's rows before the shuffle.
     """
 
-    _SCHEMA = "physicalid bigint, issue_month date, tickets_at_alert bigint, batch bigint"
+    _SCHEMA = "physicalid bigint, issue_month date, tickets_at_alert bigint"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 10):
-        self._spark = spark
         self._folder = folder
-        self._table = f"{folder}/table"
+        self._alerts = BatchFolders(spark, f"{folder}/table", self._SCHEMA)
         self._threshold = threshold
 
     def start(self, tagged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -37,12 +33,8 @@ class HotspotAlerts:
 
     def read(self) -> DataFrame:
         """All alerts, with the count at which each was raised."""
-        return self._alerts().drop("batch")
+        return self._alerts.read()
 
     def _append_new(self, candidates: DataFrame, batch: int) -> None:
-        earlier = self._alerts().where(F.col("batch") < batch)
-        replace_table(candidates.join(earlier, ["physicalid", "issue_month"], "anti"), f"{self._table}/batch={batch}")
-
-    def _alerts(self) -> DataFrame:
-        paths = [self._table] if Location(self._spark, self._table).exists() else []
-        return self._spark.read.schema(self._SCHEMA).parquet(*paths)
+        earlier = self._alerts.read(before_batch=batch)
+        self._alerts.append(candidates.join(earlier, ["physicalid", "issue_month"], "anti"), batch)

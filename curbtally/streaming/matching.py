@@ -10,25 +10,28 @@ from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher
 from curbtally.plans.report import StoredCounts
 from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, clean_tickets
 from curbtally.sources.merged_table import MergedTable
-from curbtally.streaming.runner import deliver_batches, start
+from curbtally.streaming.runner import BatchFolders, deliver_batches, start
 
 
 class MatchedTicketFeed:
-    """Appends every matched ticket to a table. The match is a join without state, and the file sink commits once."""
+    """Appends every matched ticket to a table, once. Each batch is matched by itself, so its hot addresses are seen."""
 
     def __init__(self, spark: SparkSession, folder: str, matcher: SegmentMatcher):
-        self._spark = spark
         self._folder = folder
         self._matcher = matcher
+        self._table = BatchFolders(spark, f"{folder}/table", MATCHED_TICKET_SCHEMA)
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
-        matched = self._matcher.matched(clean_tickets(tickets).select(CLEAN_TICKET))
-        return start(matched.writeStream.format("parquet").option("path", f"{self._folder}/table"), self._folder, every)
+        addresses = clean_tickets(tickets).select(CLEAN_TICKET)
+        return start(addresses.writeStream.foreachBatch(self._add), self._folder, every)
 
     def read(self) -> DataFrame:
-        """The matched tickets of all complete batches."""
-        return self._spark.read.schema(MATCHED_TICKET_SCHEMA).parquet(f"{self._folder}/table")
+        """The matched tickets of all batches so far."""
+        return self._table.read()
+
+    def _add(self, tickets: DataFrame, batch: int) -> None:
+        self._table.append(self._matcher.matched(tickets), batch)
 
 
 class DistinctTicketCounts:

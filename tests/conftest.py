@@ -22,7 +22,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", TEST_SETTINGS)
+    # Four threads, and a second attempt for a task that fails.
+    session = get_session("local[4,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

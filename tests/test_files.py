@@ -7,7 +7,13 @@ import pytest
 from curbtally.cli import main
 from curbtally.plans.ingest import build_lookup, ingest_tickets
 from curbtally.plans.segments import clean_segments
-from curbtally.sources.csv_files import NamedLayout, header_of_files, read_lines, read_numbered_lines
+from curbtally.sources.csv_files import (
+    NamedLayout,
+    first_lines_of_files,
+    header_of_files,
+    read_lines,
+    read_numbered_lines,
+)
 from tests.support import (
     SEGMENT_HEADER,
     TICKET_HEADER,
@@ -117,6 +123,7 @@ def test_the_header_is_the_first_line_of_the_first_file_that_has_one(spark, tmp_
     write_lines(tmp_path / "a.csv", ["other"] * 2000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert header_of_files(read_lines(spark, str(tmp_path))) == "first"
+        assert rows_of(first_lines_of_files(spark, str(tmp_path)), "line_text") == [("first",), ("other",)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -127,4 +127,4 @@ def test_exact_copies_of_a_ticket_are_spread_over_tasks_when_the_street_map_is_l
     with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         per_task = matcher.locate(tickets).groupBy(F.spark_partition_id()).agg(F.sum("physicalid")).collect()
     copies = [count or 0 for _, count in per_task]
-    assert sum(copies) == 30_000 and max(copies) <= 15_000
+    assert sum(copies) == 30_000 and max(copies) <= 10_000
