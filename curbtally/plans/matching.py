@@ -35,7 +35,10 @@ class SegmentMatcher:
         self._index = LeastRangeIndex(address_ranges(segments), STREET_SIDE, "physicalid")
 
     def locate(self, addresses: DataFrame, output: str = "physicalid") -> DataFrame:
-        """Every row once, with the id of its segment in the new column ``output``, or null."""
+        """Every row once, with the id of its segment in the new column ``output``, or null.
+
+        Rows with a column ``tickets`` are taken to be `weighted`, so they are not searched for hot addresses.
+        """
         sided = with_side(addresses)
         return self._index.lookup(sided, place_of("house_no"), output, added_up=_is_weighted(addresses)).drop("side")
 
