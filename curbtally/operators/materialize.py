@@ -52,10 +52,10 @@ def observe(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def written_table(frame: DataFrame) -> DataFrame:
+def written_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, for large results of which later steps read only some columns."""
     path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

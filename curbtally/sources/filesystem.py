@@ -54,10 +54,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create this file; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
