@@ -71,7 +71,7 @@ class Lookup:
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str, hot: HotKeys | None, condition: Column | None = None
     ) -> DataFrame:
-        """An ``inner``, ``left`` or ``semi`` join on equal ``keys`` and any further ``condition``.
+        """An ``inner``, ``left``, ``semi`` or ``anti`` join on equal ``keys`` and any further ``condition``.
 
         The table's other columns follow those of ``rows``. ``hot`` is None for rows that were already added up.
         """

@@ -13,6 +13,8 @@ from curbtally.sources.filesystem import scratch_folder, shared_folder
 BROADCAST_LIMIT_SETTING = "spark.curbtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+_BROADCASTS_PER_HEAP = 16
+
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns`` for new columns that are costly to compute.
@@ -65,10 +67,15 @@ def row_bytes(schema: StructType) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether so many bytes may be sent to every executor. A session that forbids broadcasts is obeyed."""
+    """Whether so many bytes may be sent to every executor. A session that forbids broadcasts is obeyed.
+
+    A broadcast is put together in the application's heap, where a job may hold several, so a small heap lowers the
+    default limit.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    affordable = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _BROADCASTS_PER_HEAP
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(min(DEFAULT_BROADCAST_LIMIT, affordable))))
 
 
 def join_side(frame: DataFrame, size: int) -> DataFrame:

@@ -27,6 +27,11 @@ class Location:
         child._path = self._path.suffix(f"/{name}")
         return child
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, as Spark reports the files that it reads."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
