@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbtally.llm.arrays import hash_strings, offsets_of
+from curbtally.llm.arrays import expand, hash_strings, mix, offsets_of, owners
 
 _SLOT_BITS = 22
+_SHINGLE_BASE = np.uint64(0x100000001B3)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -21,6 +22,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()]
 
 
+def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``width`` consecutive words of each row. A shorter row, even an empty one, has one shingle."""
+    lengths = np.maximum(np.diff(offsets), width)
+    starts = offsets_of(lengths)
+    padded = np.zeros(starts[-1] + width, np.uint64)
+    padded[np.arange(len(hashes)) + (starts - offsets)[owners(offsets)]] = hashes
+    windows = np.zeros(starts[-1], np.uint64)
+    for place in range(width):
+        windows *= _SHINGLE_BASE
+        windows += padded[place : place + starts[-1]]
+    row, step = expand(lengths - width + 1)
+    return mix(windows[starts[row] + step]), offsets_of(lengths - width + 1)
+
+
 class WordMemo:
     """Applies a function of words, which it asks only about the words that it does not remember.
 
