@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtally.llm.block_search import quantised, top_k
 from curbtally.llm.bpe import BytePairCodec
+from curbtally.llm.near_duplicates import NearDuplicates
 from curbtally.llm.orc_tokens import read_tokens, token_manifest, write_tokens
 from curbtally.llm.packing import pack_by_mixture
+from curbtally.llm.quality import QualityClassifier
+from curbtally.llm.secret_examples import bootstrap_findings
+from curbtally.llm.secret_scan import SecretScanner
 from curbtally.llm.tables import read_table
 from curbtally.llm.tokenizing import vocabulary_path
+from curbtally.llm.toxicity import ToxicityClassifier
+from curbtally.llm.training import in_fold
 from curbtally.sources.filesystem import scratch_folder
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 STORAGE_VOCABULARY = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+
+# What `nearest_embeddings` returns, in DuckDB SQL that is written for clarity and not for scale.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
 
 
 def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -44,3 +69,56 @@ def orc_token_store(
     output = output or f"{scratch_folder(spark, 'tokens')}/orc"
     write_tokens(read_table(spark, data_dir, "documents"), output, vocabulary_path(STORAGE_VOCABULARY, tokenizer_dir))
     return token_manifest(read_tokens(spark, output))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good. A third of the labels are held out, so the scores can be checked."""
+    return _scores(spark, data_dir, QualityClassifier, in_fold(1, 3), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. A quarter of the labels are held out, so the scores can be checked."""
+    return _scores(spark, data_dir, ToxicityClassifier, in_fold(2, 4), TOXICITY_THRESHOLD)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles, and a weighted similarity of 0.8 or more."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, by the inner product of vectors in 256ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 256).alias("vector"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: how many each rule finds, a digest of those, and all spans with learned ones."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = documents.select("doc_id", SecretScanner.fit(bootstrap_findings(documents)).spans().alias("spans"))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return scanned.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != "learned")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def _scores(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: type[QualityClassifier | ToxicityClassifier],
+    held_out: Column,
+    threshold: float,
+) -> DataFrame:
+    documents = read_table(spark, data_dir, "documents")
+    model = classifier.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
