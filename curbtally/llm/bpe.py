@@ -45,18 +45,23 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length, without special tokens. A null or empty text has none."""
         encoder = self._encoder
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids, offsets = encoder()(texts)
-            return to_lists(ids.view(np.int32), offsets)
-
-        return vectorised(encode_texts, "array<int>", readable(text))
+        return vectorised(lambda texts: _encode(encoder(), texts), "array<int>", readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. A null array gives no bytes; a null or unknown id gives U+FFFD."""
         tokens = self._tokens
         return vectorised(lambda lists: _decode(tokens(), lists), "binary", ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, which takes one Python worker, not two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode(encoder(), texts)
+            return pa.StructArray.from_arrays([ids, _decode(tokens(), ids)], ["ids", "decoded"])
+
+        return vectorised(there_and_back, "struct<ids: array<int>, decoded: binary>", readable(text))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token, which is also its id."""
@@ -141,6 +146,11 @@ def _text_encoder(ranks: Mapping[bytes, int], pattern: str) -> WordwiseEncoder:
     return WordwiseEncoder(lambda texts: list(map(encode, texts)))
 
 
+def _encode(encoder: WordwiseEncoder, texts: pa.Array) -> pa.Array:
+    ids, offsets = encoder(texts)
+    return to_lists(ids.view(np.int32), offsets)
+
+
 def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
     """The bytes of each id, and in the last place those of an unknown one."""
     tokens = ["�".encode()] * (max(ranks.values()) + 2)

@@ -53,12 +53,12 @@ def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(vocabulary_path(RANK_FILE, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
