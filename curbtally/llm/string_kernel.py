@@ -1,12 +1,14 @@
 """A gap-weighted subsequence kernel (Lodhi and others, 2002), its Nyström map, and a support vector machine on it.
 
-Two words are alike to the extent that they share subsequences of three letters, where every skipped letter costs a
+Two words are alike to the extent that they share subsequences of four letters, where every skipped letter costs a
 factor. So a word stays close to itself when letters are put in or left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,14 @@ import pyarrow as pa
 from curbtally.llm.arrays import expand, offsets_of, owners, run_starts
 from curbtally.llm.tasks import slices
 
-GAP_DECAY = 0.8
+LENGTH = 4
+GAP_DECAY = 0.9
 MOST_SKIPPED = 2
 # The normalised kernel is raised to two powers and added with these weights. The low power reaches disguised
 # spellings; the high one tells a word from harmless words that resemble it.
-POWERS = {2: 1.0, 12: 0.1}
+POWERS = {1: 1.0, 8: 0.3}
 
-_LETTER_BITS = 21
+_CODE_BASE = 0x110003
 _WORD_BYTES_AT_ONCE = 1 << 15
 
 
@@ -67,11 +70,13 @@ def subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     word_at = owners(offsets_of(np.fromiter(map(len, words), np.int64) + 2))
     found = []
     for skipped in range(MOST_SKIPPED + 1):
-        reach = 2 + skipped
+        reach = LENGTH - 1 + skipped
         first = np.flatnonzero(word_at[reach:] == word_at[:-reach])
-        ends = letters[first] << 2 * _LETTER_BITS | letters[first + reach]
-        weights = np.full(len(first), GAP_DECAY**skipped)
-        found += [(word_at[first], ends | letters[first + mid] << _LETTER_BITS, weights) for mid in range(1, reach)]
+        words_here, weights = word_at[first], np.full(len(first), GAP_DECAY**skipped)
+        spanned = [letters[first + step] for step in range(reach + 1)]
+        for inner in combinations(spanned[1:-1], LENGTH - 2):
+            code = reduce(lambda code, letter: code * _CODE_BASE + letter, (spanned[0], *inner, spanned[-1]))
+            found.append((words_here, code, weights))
     word, subsequence, weight = map(np.concatenate, zip(*found))
     numbered = pa.array(subsequence).dictionary_encode()
     order = np.argsort(word * len(numbered.dictionary) + numbered.indices.to_numpy(), kind="stable")

@@ -5,12 +5,14 @@ compares a sentence with a few landmark words, so a sentence's margin is a sum w
 distinct word is worked out only once.
 
 Labels belong to documents, and sentences take theirs from them. Every sentence of a clean document is clean, and
-those that look worst are trained on. In a toxic document, the sentences that the model so far suspects are toxic.
+those that look worst are trained on. In a toxic document, the sentences that the model so far suspects are toxic,
+and so are their copies with a disguised insult.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -70,7 +72,7 @@ class SentenceMachine:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores a text by how far its worst sentences reach beyond the clean side of the margin."""
+    """Scores a text by how far its three worst sentences reach across the margin from its clean side."""
 
     machine: SentenceMachine | None
     calibration: Calibration
@@ -116,28 +118,39 @@ class _Judge:
         self._terms = WordMemo(self._word_terms)
 
     def evidence(self, texts: pa.Array) -> pa.Array:
-        text, _, margins = self._worst(Sentences.of(texts))
-        return pa.array(np.log1p(np.bincount(text, np.maximum(0, margins + 1), len(texts))), pa.float64())
+        sentences = Sentences.of(texts)
+        text, _, margins = self._worst(sentences, self._terms(sentences.words).to_numpy())
+        return pa.array(np.log1p(np.bincount(text, np.clip(margins + 1, 0, 2), len(texts))), pa.float64())
 
     def labelled_sentences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The kernel row of each sentence to train on."""
+        """The kernel row of each sentence to train on. A toxic one comes twice, once with its worst word disguised."""
         sentences = Sentences.of(batch["text"])
-        text, sentence, margins = self._worst(sentences)
-        wanted = (batch["label"].to_numpy()[text] == 0) | (margins > _SUSPECT_MARGIN)
-        text, sentence = text[wanted], sentence[wanted]
-        row, step = arrays.expand(np.diff(sentences.first_words)[sentence])
-        words = _letters(sentences.words.take(sentences.first_words[sentence][row] + step))
-        sums = np.zeros((len(sentence), len(self._machine.coefficients)), np.float32)
-        for kernel in self._machine.landmarks.kernel_rows(words):
+        terms, labels = self._terms(sentences.words).to_numpy(), batch["label"].to_numpy()
+        examples, texts = [], []
+        for text, sentence, margin in zip(*self._worst(sentences, terms)):
+            place = slice(*sentences.first_words[sentence : sentence + 2])
+            words = sentences.words[place].to_pylist()
+            if not labels[text]:
+                examples.append(words)
+            elif margin > _SUSPECT_MARGIN:
+                examples += [words, _disguised(words, terms[place].argmax())]
+            texts += [text] * (len(examples) - len(texts))
+        sums = self._kernel_sums(pa.array(examples, pa.list_(pa.string())))
+        kernel = arrays.to_lists(sums.ravel(), np.arange(len(sums) + 1) * sums.shape[1])
+        return batch.select(["doc_id", "label"]).take(pa.array(texts, pa.int64())).append_column("kernel", kernel)
+
+    def _kernel_sums(self, sentences: pa.Array) -> np.ndarray:
+        sums = np.zeros((len(sentences), len(self._machine.coefficients)), np.float32)
+        row = sentences.value_parent_indices().to_numpy()
+        for kernel in self._machine.landmarks.kernel_rows(_letters(sentences.flatten())):
             firsts = arrays.run_starts(row[: len(kernel)])
             sums[row[firsts]] += np.add.reduceat(kernel, firsts)
             row = row[len(kernel) :]
-        kernel = arrays.to_lists(sums.ravel(), np.arange(len(sums) + 1) * sums.shape[1])
-        return batch.select(["doc_id", "label"]).take(text).append_column("kernel", kernel)
+        return sums
 
-    def _worst(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _worst(self, sentences: Sentences, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ``text, sentence, margin`` of the few sentences of each text that have the highest margins."""
-        margins = arrays.row_sums(self._terms(sentences.words).to_numpy(), sentences.first_words) + self._machine.bias
+        margins = arrays.row_sums(terms, sentences.first_words) + self._machine.bias
         text, place = arrays.expand(np.diff(sentences.first_sentences))
         worst = np.lexsort((-margins, text))[place < _WORST_SENTENCES]
         return text[worst], worst, margins[worst]
@@ -215,6 +228,13 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.filter(pc.not_equal(words, ""))
 
 
+def _disguised(words: list[str], place: int) -> list[str]:
+    """The sentence with a stray letter somewhere inside one word."""
+    word = words[place]
+    cut = 1 + zlib.crc32(" ".join(words).encode()) % max(1, len(word) - 1)
+    return [*words[:place], f"{word[:cut]}x{word[cut:]}", *words[place + 1 :]]
+
+
 def _letters(words: pa.Array) -> pa.Array:
     """Words without the characters that are no letters, so that ``i.d*i0ot!`` is ``idiot``."""
     mixed = pc.invert(pc.utf8_is_alpha(words))
