@@ -40,7 +40,7 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class CharNetwork:
-    """Embeds characters, convolves them, and weighs each filter's maximum and its mean over the candidate."""
+    """Convolves embedded characters; weighs each filter's peak around the candidate and its peak and mean within."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -49,10 +49,10 @@ class CharNetwork:
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 600, rate: float = 0.02) -> CharNetwork:
+    def fit(cls, findings: Sequence[Finding], labels: np.ndarray, steps: int = 800, rate: float = 0.02) -> CharNetwork:
         """Minimise the logistic loss by Adam. The same findings always give the same network."""
         draw = np.random.default_rng(0)
-        shapes = [(_TRAITS.shape[1], _DIMENSIONS), (_WIDTH * _DIMENSIONS, _FILTERS), _FILTERS, 2 * _FILTERS, 1]
+        shapes = [(_TRAITS.shape[1], _DIMENSIONS), (_WIDTH * _DIMENSIONS, _FILTERS), _FILTERS, 3 * _FILTERS, 1]
         weights = [draw.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
         network = cls(*weights)
@@ -78,11 +78,12 @@ class CharNetwork:
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean logistic loss for each field."""
-        patches, active, shares, pooled, logits = self._forward(codes)
+        patches, active, peaks, shares, pooled, logits = self._forward(codes)
         error = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
-        by_maximum, by_mean = np.hsplit(error[:, None] * self.output, 2)
+        *by_peaks, by_mean = np.hsplit(error[:, None] * self.output * (pooled > 0), 3)
         by_filter = shares[:, :, None] * by_mean[:, None, :]
-        by_filter[np.arange(len(codes))[:, None], active.argmax(1), np.arange(_FILTERS)] += by_maximum
+        for peak, by_peak in zip(peaks, by_peaks):
+            by_filter[np.arange(len(codes))[:, None], peak, np.arange(_FILTERS)] += by_peak
         by_filter = (by_filter * (active > 0)).reshape(-1, _FILTERS)
         by_patch = (by_filter @ self.filters.T).reshape(len(codes), _PLACES, _WIDTH, _DIMENSIONS)
         by_place = np.zeros((len(codes), _LENGTH, _DIMENSIONS), logits.dtype)
@@ -98,8 +99,9 @@ class CharNetwork:
         active = np.maximum(0, patches @ self.filters + self.filter_bias).reshape(len(codes), _PLACES, _FILTERS)
         inside = (spans[:, :, _WIDTH // 2] >= _CODES).astype(active.dtype)
         shares = inside / np.maximum(1, inside.sum(1, keepdims=True))
-        pooled = np.hstack([active.max(1), (shares[:, None, :] @ active)[:, 0]])
-        return patches, active, shares, pooled, pooled @ self.output + self.output_bias
+        parts = active * np.stack([1 - inside, inside])[..., None]
+        pooled = np.hstack([*parts.max(2), (shares[:, None, :] @ active)[:, 0]])
+        return patches, active, parts.argmax(2), shares, pooled, pooled @ self.output + self.output_bias
 
 
 def windows(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,10 @@ _SECRET_CUES = ("Bearer ", "key: ", "key=", "auth: ", "pwd=", 'credential = "',
 # Words before identifiers, and before random strings that are no secrets.
 _HARMLESS_CUES = ("name: ", "file=", "see ", 'class = "', "version ", "import ", "https:", "(")
 _CHECKSUM_CUES = ("commit ", "revision ", "checksum: ", "md5 ", "build ")
-_PLAIN_WORDS = "get set user data file config request handler value report index update server client image".split()
+_PLAIN_WORDS = (
+    "get set user data file config request handler value report index update server client image max size query job "
+    "view block type proxy entry buffer cache text window layout json zone factory limit array policy queue mock flag"
+).split()
 
 _NUMBER = re.compile("[0-9+/.-]+")
 _PROSE_SAMPLES, _PROSE_SAMPLE_LENGTH = 300, 200
@@ -77,11 +80,19 @@ def _make_up(draw: random.Random, words: Sequence[str], secret: bool) -> Finding
         cue, candidate = draw.choice(_CHECKSUM_CUES), "".join(draw.choices(_HEX, k=draw.randint(12, 23)))
     else:
         cue, candidate = draw.choice(["", draw.choice(_HARMLESS_CUES)]), _look_alike(draw, words)
-    before, after = (" ".join(draw.choices(words, k=draw.choice([0, 2, 6, 6]))) for _ in range(2))
+    before, after = _surroundings(draw, words), _surroundings(draw, words)
     closing = '"' if cue.endswith('"') else draw.choice(["", "", ".", ","])
     return Finding(f"{before} {cue}", candidate, f"{closing} {after}")
 
 
+def _surroundings(draw: random.Random, words: Sequence[str]) -> str:
+    """Prose or nothing, now and then with another candidate in it, which must have no bearing on this one."""
+    chosen = draw.choices(words, k=draw.choice([0, 2, 6, 6]))
+    if draw.random() < 0.4:
+        chosen.insert(draw.randint(0, len(chosen)), _key(draw) if draw.random() < 0.3 else _look_alike(draw, words))
+    return " ".join(chosen)
+
+
 def _key(draw: random.Random) -> str:
     alphabet, parts = draw.choice(_ALPHABETS), draw.choice([1, 1, 1, 1, 3])
     body = ".".join("".join(draw.choices(alphabet, k=draw.randint(16, 44))) for _ in range(parts))
@@ -97,11 +108,13 @@ def _look_alike(draw: random.Random, words: Sequence[str]) -> str:
             names[0] + "".join(map(str.title, names[1:])) + draw.choice(["", numbers[0]]),
             "".join(map(str.title, names)),
             "".join(names) + numbers[0],
-            draw.choice([str.lower, str.upper])(draw.choice("_-").join([*names, numbers[0]])),
+            draw.choice("_-").join([*names, numbers[0]]),
+            "_".join([*names, numbers[0]]).upper(),
             f"/{'/'.join(names)}{numbers[0]}.{draw.choice(['html', 'py', 'png', 'tar.gz'])}",
             f"//{names[0]}{numbers[0]}.{names[1]}.{draw.choice(['com', 'org', 'net'])}/{names[2]}/{numbers[1]}",
             f"{names[0].title()}-{names[1].title()}-{numbers[0]}.{numbers[1]}",
-            draw.choice([".", "-", "/", ""]).join(numbers * draw.randint(1, 2)),
+            draw.choice(".-/").join(numbers * draw.randint(1, 2)),
+            "".join(draw.choices(string.digits, k=draw.randint(12, 23))),
             f"20{draw.randint(10, 29)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}T{draw.randrange(24):02}",
             str(uuid.UUID(int=draw.getrandbits(128), version=4)),
         ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ ODD_TEXTS = [
     "<|endoftext|> is plain text, <|startoftext|> too",
     "same",
     "same",
-    "a" * 5000,
+    "z" * 5000,
     "!?" * 700,
 ]
 
@@ -68,3 +69,16 @@ def library_ids(vocabulary, texts):
     tokenizer = Tokenizer.from_file(vocabulary_path(vocabulary))
     tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+
+def brute_force_classes(sets, threshold):
+    """For each set, the first one that it is linked to by a chain of similarities."""
+    sets = [set(map(hash, members)) for members in sets]
+    classes = list(range(len(sets)))
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        if classes[a] != classes[b] and threshold <= len(first) / len(second) <= 1 / threshold:
+            shared = len(first & second)
+            if shared / (len(first) + len(second) - shared) >= threshold:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if label == high else label for label in classes]
+    return classes
