@@ -5,6 +5,7 @@ Only DataFrame operations are used. A set is an ``item`` (a bigint) with its dis
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from itertools import count
 
@@ -60,7 +61,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     """The ``pairs`` whose ``item`` and ``pivot`` have sets that are at least so similar."""
     pairs = checkpoint(pairs)
     needed = pairs.selectExpr("explode(array(item, pivot)) AS item").distinct()
-    elements = Lookup.of(lookup_join(sets, needed, ["item"], "semi"))
+    elements = _never_broadcast(lookup_join(sets, needed, ["item"], "semi"))
     of_pivots = Lookup(elements.table.toDF("pivot", "pivot_elements"), elements.size)
     both = elements.join(pairs, ["item"], "inner", HotKeys(pairs, ["item"]))
     both = of_pivots.join(both, ["pivot"], "inner", HotKeys(pairs, ["pivot"]))
@@ -102,9 +103,10 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     partition and, if it reaches that far, in the next.
     """
     postings = sets.select("item", F.size("elements").alias("size"), F.explode("elements").alias("element"))
-    shared = postings.groupBy("element").count().where("count > 1")
+    shared = _never_broadcast(postings.groupBy("element").count().where("count > 1"))
+    counted = shared.join(postings, ["element"], "inner", HotKeys(postings, ["element"]))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("shared")
-    ordered = lookup_join(postings, shared, ["element"]).groupBy("item", "size").agg(rarest_first)
+    ordered = counted.groupBy("item", "size").agg(rarest_first)
     entries = ordered.selectExpr("item", "size", "size(shared) AS overlap", "posexplode(shared) AS (skipped, element)")
 
     size, overlap = F.col("size"), F.col("overlap") - F.col("skipped")
@@ -143,6 +145,11 @@ def _open_entries(entries: DataFrame, pivots: int) -> DataFrame:
     )
 
 
+def _never_broadcast(table: DataFrame) -> Lookup:
+    """For tables that grow with the text of a corpus, and not just with its number of near copies."""
+    return Lookup(checkpoint(table), sys.maxsize)
+
+
 def _rename(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
     """Replace each ``old`` name in a column by its ``new`` one."""
     by_column = Lookup(names.table.toDF(column, "renamed"), names.size)
