@@ -50,8 +50,9 @@ def write_tokens(
 
     # Texts are smaller than their ids, so they are sorted first.
     order = ("doc_id", F.xxhash64("text"))
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
-    rows = texts.sortWithinPartitions(*order).select("doc_id", vectorised(encode, "array<int>", readable()).alias("ids"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = ordered.select("doc_id", vectorised(encode, "array<int>", readable()).alias("ids"))
     options = {
         "compression": "zstd",
         "orc.write.format": "0.12",

@@ -29,7 +29,8 @@ def labels(spark, values, ids=None):
 
 
 def insulting(seed, insults):
-    return " ".join(f"{prose(seed * 10 + n, 25)[:-1]} {insult} {prose(-seed - n, 2)}" for n, insult in enumerate(insults))
+    passages = (f"{prose(seed * 10 + n, 25)[:-1]} {insult} {prose(-seed - n, 2)}" for n, insult in enumerate(insults))
+    return " ".join(passages)
 
 
 def scores(spark, classifier, texts):
@@ -39,7 +40,8 @@ def scores(spark, classifier, texts):
 @pytest.fixture(scope="module")
 def quality(spark):
     junk = [[prose(n).upper().replace(" ", "!! "), "spam " * (n + 30)][n % 2] for n in range(60)]
-    return QualityClassifier.fit(documents(spark, junk + list(map(prose, range(60)))), labels(spark, [0] * 60 + [1] * 60))
+    good = list(map(prose, range(60)))
+    return QualityClassifier.fit(documents(spark, junk + good), labels(spark, [0] * 60 + [1] * 60))
 
 
 @pytest.fixture(scope="module")

@@ -48,7 +48,8 @@ def test_no_copy_and_no_secret_is_left(results):
 def test_the_windows_hold_every_token_that_is_left(results):
     texts = [text for (text,) in rows_of(results["secrets"], "text")]
     full, rest = divmod(sum(map(len, library_ids(queries.PACKING_VOCABULARY, texts))), 2048)
-    assert rows_of(results["packing"], "sequence_id", "n_tokens") == list(enumerate([2048] * full + [rest] * (rest > 0)))
+    sizes = [2048] * full + [rest] * (rest > 0)
+    assert rows_of(results["packing"], "sequence_id", "n_tokens") == list(enumerate(sizes))
 
 
 def test_an_empty_corpus_gives_no_windows(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     frame = documents(spark, texts, ids=[7, 3, 4, 4, 4, 8, 9, None, None, None])
     kept = NearDuplicates().keep_one(frame)
     assert kept.columns == frame.columns
-    assert set(rows_of(kept, "doc_id", "text")) == {(3, texts[1]), (4, second), (4, "alone"), (8, None), (None, "no id")}
+    expected = {(3, texts[1]), (4, second), (4, "alone"), (8, None), (None, "no id")}
+    assert set(rows_of(kept, "doc_id", "text")) == expected
     assert rows_of(kept, "label", "item") == [("extra", "extra")] * 5
 
 
@@ -60,8 +61,8 @@ def test_no_documents_give_no_classes(spark):
 def test_the_classes_of_the_sample_corpus(spark, sample_dir):
     texts = [text for _, text in rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")]
     expected = brute_force_classes(map(shingle_set, texts), 0.8)
-    sizes = Counter(expected)
-    assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == [(n, c, sizes[c]) for n, c in enumerate(expected)]
+    sizes, found = Counter(expected), queries.near_duplicate_classes(spark, sample_dir)
+    assert rows_of(found) == [(n, c, sizes[c]) for n, c in enumerate(expected)]
 
 
 def groups_of(spark, sets, threshold):
