@@ -49,5 +49,11 @@ def parse_date(text: Column) -> Column:
     return F.when(is_date(text), F.make_date(written_year(text), written_month(text), day))
 
 
+def hour_of_day(text: Column) -> Column:
+    """The hour, 0 to 23, of a time on the twelve-hour clock such as ``0752P``; null for any other text."""
+    hour = F.substring(text, 1, 2).try_cast("int") % 12 + F.when(text.endswith("P"), 12).otherwise(0)
+    return F.when(text.rlike(r"\A(?:0[1-9]|1[0-2])[0-5][0-9][AP]\z"), hour)
+
+
 def _one_of(years: Iterable[int]) -> str:
     return "|".join(f"{year:04}" for year in years) or "(?!)"

@@ -36,3 +36,8 @@ def location_parts(location: Column) -> dict[str, Column]:
         "heading": F.regexp_substr(parts["heading"], F.lit("[nsew]")),
         "offset_ft": parts["offset_ft"].try_cast("int"),
     }
+
+
+def may_be_cut_off(first_part: Column, second_part: Column) -> Column:
+    """Whether the text fills both fields, but for a trimmed space, so that its end may be missing."""
+    return F.least(F.length(or_empty(first_part)), F.length(or_empty(second_part))) >= FIELD_WIDTH - 1

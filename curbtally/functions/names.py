@@ -47,3 +47,12 @@ def without_last_word(name: Column | str) -> Column:
 def digits_of(name: Column | str) -> Column:
     """The digits in a name. ``15 st`` and ``16 st`` are one edit apart, but neither is a misspelling of the other."""
     return F.regexp_replace(name, "[^0-9]++", "")
+
+
+def could_go_on_to(start: Column, name: Column) -> Column:
+    """Whether a tidy name may be the whole of a tidied ``start``, even one cut within an ordinal or a long suffix."""
+    spellings = {long[:end]: short for short, (long, *_) in SUFFIX_SPELLINGS.items() for end in range(2, len(long))}
+    last_word = F.substring_index(start, " ", -1)
+    suffix = F.create_map(*(F.lit(text) for pair in spellings.items() for text in pair))[last_word]
+    completed = F.concat(without_last_word(start), F.lit(" "), suffix)
+    return name.startswith(F.regexp_replace(start, r"(?<=[0-9])[snrt]\z", " ")) | name.eqNullSafe(completed)

@@ -48,12 +48,33 @@ class HotKeys:
 
     @cached_property
     def _hot(self) -> DataFrame:
-        sample = self._rows.select(self._keys).sample(_SAMPLED_SHARE, seed=0)
-        counts, sampled = measure(sample.groupBy(self._keys).agg(F.count("*").alias("_rows")), rows=F.sum("_rows"))
+        counts, total = measure(self._work(), rows=F.sum("_rows"))
         pieces = _PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)
-        salts = F.ceil(F.col("_rows") / ((sampled["rows"] or 0) // pieces + 1)).cast("int")
+        salts = F.ceil(F.col("_rows") / ((total["rows"] or 0) // pieces + 1)).cast("int")
         return counts.select(*self._keys, salts.alias("_salts")).where("_salts > 1")
 
+    def _work(self) -> DataFrame:
+        sample = self._rows.select(self._keys).sample(_SAMPLED_SHARE, seed=0)
+        return sample.groupBy(self._keys).agg(F.count("*").alias("_rows"))
+
+
+class CostlyKeys(HotKeys):
+    """The keys at which distinct ``rows`` and a ``table`` make so many pairs that they are cut into pieces."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], table: DataFrame):
+        super().__init__(rows, keys)
+        self._table = table
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        salt = F.pmod(F.hash(*rows.columns), "_salts").alias("_salt")
+        # Left to itself, adaptive execution would put the pieces together again, since they are small until joined.
+        tasks = shuffle_partitions(rows.sparkSession)
+        return self._with_salts(rows).select(*rows.columns, salt).repartition(tasks, *self._keys, "_salt")
+
+    def _work(self) -> DataFrame:
+        sides = self._rows.selectExpr(*self._keys, "true AS _left").union(self._table.selectExpr(*self._keys, "false"))
+        return sides.groupBy(self._keys).agg(F.expr("count_if(_left) * greatest(1, count_if(NOT _left)) AS _rows"))
+
 
 @dataclass(frozen=True)
 class Lookup:

@@ -19,8 +19,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbtally.operators.lookups import HotKeys, Lookup
-from curbtally.operators.materialize import fits_broadcast, measure, row_bytes
+from curbtally.operators.lookups import CostlyKeys, HotKeys, Lookup
+from curbtally.operators.materialize import checkpoint, fits_broadcast, measure, row_bytes, spread
 
 SLOTS_PER_CELL = 50
 # Positions per slot. Each is a whole number of cells of the width before it.
@@ -94,9 +94,13 @@ class AllRangesIndex(_RangeIndex):
         super().__init__(_without_losers(cells, keys, least, F.lit(unconditional)) if least else cells, keys)
 
     def join(self, points: DataFrame, position: Column) -> DataFrame:
-        """One row per point and range that holds it. Equal points should be added up first."""
-        probes = self._at_every_width(points.withColumn("_position", position))
-        return self._probe(probes, Lookup(self._cells, sum(self._sizes.values())), "inner", hot=None).drop("_position")
+        """One row per point and range that holds it. Equal points should be added up first.
+
+        A few points may meet very many ranges, so they are dealt out to the tasks by the work that they cause.
+        """
+        points = checkpoint(spread(points)).withColumn("_position", position)
+        probes, cells = self._at_every_width(points), Lookup(self._cells, sum(self._sizes.values()))
+        return self._probe(probes, cells, "inner", CostlyKeys(probes, self._cell_key, self._cells)).drop("_position")
 
 
 def _at_width(points: DataFrame, width: str) -> DataFrame:

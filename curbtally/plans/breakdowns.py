@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbtally.functions.dates import hour_of_day, parse_date
 from curbtally.operators.groups import top_per_group
 from curbtally.operators.materialize import checkpoint
-from curbtally.operators.yearly import count_by_year, on_spine, with_trend, year_columns, year_sums
+from curbtally.operators.yearly import REPORT_YEARS, count_by_year, on_spine, with_trend, year_columns, year_sums
 from curbtally.plans.matching import SegmentMatcher, read_matcher, with_side
 from curbtally.plans.report import segments_with_counts
 from curbtally.plans.segments import by_side, read_segments
@@ -17,8 +21,7 @@ from curbtally.plans.tickets import read_clean_tickets
 def most_ticketed(tickets: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
     """The leading segments of each borough and year, with their ``share`` of all its matched tickets."""
     league = ["borocode", "issue_year"]
-    tally = SegmentMatcher(segments).tally(tickets)
-    counts = checkpoint(tally.groupBy(*league, "physicalid").agg(F.sum("tickets").alias("tickets")))
+    counts = checkpoint(SegmentMatcher(segments).tally(tickets, "borocode"))
     totals = counts.groupBy(league).agg(F.sum("tickets").alias("total"))
     # Boroughs and years are fixed lists, which bounds the totals and the leaders.
     leaders = top_per_group(counts, league, [F.desc("tickets"), "physicalid"], limit).join(F.broadcast(totals), league)
@@ -54,7 +57,8 @@ def roll_up(counted_segments: DataFrame) -> DataFrame:
 def trends_by_side(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """The report with one row for each side of each segment."""
     face = ["physicalid", "side"]
-    counts = count_by_year(with_side(SegmentMatcher(segments).tally(tickets)), face)
+    tally = SegmentMatcher(segments).tally(with_side(tickets).withColumnRenamed("side", "its_side"), "its_side")
+    counts = count_by_year(tally.withColumnRenamed("its_side", "side"), face)
     return with_trend(on_spine(by_side(segments).select(face), counts.drop("tickets"), face))
 
 
@@ -71,6 +75,19 @@ def read_counted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_with_counts(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
 
 
+def enforcement_hours(tickets: DataFrame, matcher: SegmentMatcher, years: range = REPORT_YEARS) -> DataFrame:
+    """Per segment, weekday and hour: the ``tickets``, the ``ticket_days`` and their share of all such weekdays."""
+    moment = {"day": parse_date(F.col("issue_date")), "hour_of_day": hour_of_day(F.col("violation_time"))}
+    hourly = matcher.count(tickets.withColumns(moment).fillna({"hour_of_day": -1}), *moment).dropna()
+    days = range(date(years[0], 1, 1).toordinal(), date(years[-1], 12, 31).toordinal() + 1)
+    weekdays = Counter(date.fromordinal(day).isoweekday() for day in days)
+    return (
+        hourly.groupBy("physicalid", (F.weekday("day") + 1).alias("weekday"), "hour_of_day")
+        .agg(F.sum("tickets").alias("tickets"), F.count("*").alias("ticket_days"))
+        .withColumn("day_share", F.col("ticket_days") / F.lit([weekdays[n] for n in range(8)])[F.col("weekday")])
+    )
+
+
 def top_segments_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """A league table per borough and year: the ten segments with the most tickets.
 
@@ -106,3 +123,11 @@ def segment_violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per segment and code that occur together, with the code's ``share`` of the segment.
     """
     return trends_by_violation(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))
+
+
+def segment_enforcement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's timetable of enforcement: how likely it is to see a ticket in each hour of each weekday.
+
+    ``weekday`` is 1 for Monday, and ``hour_of_day`` is -1 for tickets whose time cannot be read.
+    """
+    return enforcement_hours(read_clean_tickets(spark, data_dir), read_matcher(spark, data_dir))

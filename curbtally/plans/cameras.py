@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import borough_code
 from curbtally.functions.geometry import distance
-from curbtally.functions.locations import is_camera, location_parts, whole_location
-from curbtally.functions.names import digits_of, street_key, tidy_name, without_last_word
+from curbtally.functions.locations import is_camera, location_parts, may_be_cut_off, whole_location
+from curbtally.functions.names import could_go_on_to, digits_of, street_key, tidy_name, without_last_word
 from curbtally.operators.concurrency import concurrently
 from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side, written_table
@@ -34,7 +34,7 @@ _WEIGHT_OF_THE_MAP = 1.5
 # A block leads in a direction if it is off by less than 45 degrees.
 _LEADS_THERE = 0.707
 _UNKNOWN_BOROUGH = 0
-_SITE = ["location", "stated_borough"]
+_SITE = ["location", "stated_borough", "cut_off"]
 
 
 def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: float = NEAR_FEET) -> DataFrame:
@@ -43,7 +43,8 @@ def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: flo
     The location's two names are looked up among the tidied street names, allowing for a dropped suffix or a slip of
     the pen. The ticket goes to the block that lies in the direction of a stated offset, else to the one that officers
     mean by that corner, else to the one that the vehicle came from. Many cameras spell their county in unknown ways;
-    the corner then has to exist in just one borough.
+    the corner then has to exist in just one borough. If the text fills both fields, its last name may also be the
+    start of the one street near the first that starts so.
 
     ``placed_by`` is ``corner`` if the block shares an end point with the cross street, ``near_corner`` if it comes
     within ``near_feet``, ``officer_tickets`` if only those vouch for it, and null if the ticket stays unplaced.
@@ -55,8 +56,10 @@ def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: flo
         lambda: _exits_and_names(mapped),
         lambda: _blocks_that_officers_mean(clean_tickets(tickets.where(~from_camera)), SegmentMatcher(mapped)),
     )
-    readings = checkpoint(_corner_readings(sites, known))
-    on_map = _blocks_near_corners(readings.select(CORNER_KEY).distinct(), exits, near_feet)
+    filed = _on_grid(exits, near_feet)
+    stops = checkpoint(filed.select(*STREET_KEY, "spot").distinct())
+    readings = checkpoint(_corner_readings(sites, known, stops, witnessed))
+    on_map = _blocks_near_corners(readings.select(CORNER_KEY).distinct(), filed, stops, near_feet)
     offers = readings.join(on_map.join(witnessed, [*CORNER_KEY, "physicalid"], "full"), CORNER_KEY)
     placed = sites.join(offers.groupBy(_SITE).agg(_best_offer().alias("best")), _SITE, "left").selectExpr(
         *_SITE,
@@ -70,7 +73,7 @@ def match_camera_locations(tickets: DataFrame, mapped: DataFrame, near_feet: flo
         "best.placed_by",
     )
     located = lookup_join(sightings, placed, _SITE)
-    return located.select("summons_number", "issue_year", *placed.drop("stated_borough").columns)
+    return located.select("summons_number", "issue_year", *placed.drop("stated_borough", "cut_off").columns)
 
 
 def _sightings_and_sites(cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +84,7 @@ def _sightings_and_sites(cameras: DataFrame) -> tuple[DataFrame, DataFrame]:
             "issue_year",
             whole_location(F.col("street_name"), F.col("intersecting_street")).alias("location"),
             F.coalesce(borough_code(F.col("violation_county")), F.lit(_UNKNOWN_BOROUGH)).alias("stated_borough"),
+            may_be_cut_off(F.col("street_name"), F.col("intersecting_street")).alias("cut_off"),
         )
     )
     sites = sightings.select(_SITE).distinct().withColumns(location_parts(F.col("location")))
@@ -105,9 +109,8 @@ def _exits_and_names(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _blocks_that_officers_mean(tickets: DataFrame, matcher: SegmentMatcher) -> DataFrame:
     """Per corner and block, the ``witnesses``: tickets that name the corner and a house number on that block."""
     numbered = tickets.where("intersecting_street != '' AND house_no > 0")
-    tally = matcher.tally(numbered.withColumn("cross_street", street_key("intersecting_street")), "cross_street")
-    block = [*CORNER_KEY, "physicalid"]
-    as_written = tally.groupBy(block).agg(F.sum("tickets").alias("tickets"))
+    counts = matcher.count(numbered.withColumn("cross_street", street_key("intersecting_street")), *CORNER_KEY)
+    as_written, block = counts.where("physicalid IS NOT NULL"), [*CORNER_KEY, "physicalid"]
     return checkpoint(_with_tidy_corner(as_written).groupBy(block).agg(F.sum("tickets").alias("witnesses")))
 
 
@@ -115,17 +118,31 @@ def _with_tidy_corner(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: tidy_name(name) for name in ("street", "cross_street")})
 
 
-def _corner_readings(sites: DataFrame, known: DataFrame) -> DataFrame:
+def _corner_readings(sites: DataFrame, known: DataFrame, stops: DataFrame, witnessed: DataFrame) -> DataFrame:
     """Each site under every pair of known names of one borough that it may mean, with the ``edits`` that takes."""
     written = sites.selectExpr("explode(array(street, cross_street)) AS written").where("written != ''").distinct()
     meanings = lookup_side(_meanings(written, known))
     crossing = meanings.selectExpr("written AS written_cross", "borocode", "street AS cross_street", "edits AS more")
-    return (
-        sites.withColumnsRenamed({"street": "written", "cross_street": "written_cross"})
-        .join(meanings, "written")
-        .join(crossing, ["written_cross", "borocode"])
-        .withColumn("edits", F.col("edits") + F.col("more"))
+    begun = sites.withColumnsRenamed({"street": "written", "cross_street": "written_cross"}).join(meanings, "written")
+    completed = _completions(begun.where("cut_off AND written_cross != ''"), stops, witnessed)
+    readings = begun.join(crossing, ["written_cross", "borocode"]).unionByName(completed.withColumn("more", F.lit(1)))
+    return readings.withColumn("edits", F.col("edits") + F.col("more"))
+
+
+def _completions(cut: DataFrame, stops: DataFrame, witnessed: DataFrame) -> DataFrame:
+    """The sites whose ``written_cross`` is the start of just one ``cross_street`` among those that meet the street."""
+    asked = checkpoint(cut.select(*STREET_KEY, "written_cross").distinct())
+    nearby = stops.join(asked, STREET_KEY, "semi").join(as_cross_street(stops).hint("merge"), ["spot", "borocode"])
+    meetings = nearby.select(CORNER_KEY).union(witnessed.select(CORNER_KEY)).where("street != cross_street").distinct()
+    by_initial = meetings.selectExpr("*", "left(cross_street, 1) AS initial")
+    sole = (
+        asked.selectExpr("*", "left(written_cross, 1) AS initial")
+        .join(by_initial.hint("merge"), [*STREET_KEY, "initial"])
+        .where(could_go_on_to(F.col("written_cross"), F.col("cross_street")))
+        .groupBy(asked.columns)
+        .agg(F.expr("if(count(*) = 1, min(cross_street), NULL) AS cross_street"))
     )
+    return cut.join(lookup_side(sole.dropna()), asked.columns)
 
 
 def _meanings(written: DataFrame, known: DataFrame) -> DataFrame:
@@ -144,15 +161,18 @@ def _meanings(written: DataFrame, known: DataFrame) -> DataFrame:
     return names.selectExpr("street AS written", "street", "0 AS edits").unionByName(closest).join(known, "street")
 
 
-def _blocks_near_corners(corners: DataFrame, exits: DataFrame, near_feet: float) -> DataFrame:
-    """The ends of each corner's street that lie within ``near_feet`` of an end of its cross street, by ``gap_ft``."""
-    # Every end is filed under four adjoining squares of a grid; two ends that are near always share one.
+def _on_grid(exits: DataFrame, near_feet: float) -> DataFrame:
+    """Every end under the ``spot`` of four adjoining squares of a grid; two ends that are near always share one."""
     column, row = (f"floor(junction.{axis} / {near_feet}D) + 0D" for axis in "xy")
     squares = ", ".join(f"struct({column} + {right} AS x, {row} + {up} AS y)" for right in (0, 1) for up in (0, 1))
-    filed = exits.withColumn("spot", F.expr(f"explode(array({squares}))"))
+    return exits.withColumn("spot", F.expr(f"explode(array({squares}))"))
+
+
+def _blocks_near_corners(corners: DataFrame, filed: DataFrame, stops: DataFrame, near_feet: float) -> DataFrame:
+    """The ends of each corner's street that lie within ``near_feet`` of an end of its cross street, by ``gap_ft``."""
     cross_ends = as_cross_street(filed.selectExpr(*STREET_KEY, "spot", "junction AS cross_junction").distinct())
     return (
-        spots_to_try(corners, checkpoint(filed.select(*STREET_KEY, "spot").distinct()))
+        spots_to_try(corners, stops)
         .join(cross_ends.hint("merge"), [*CROSS_STREET_KEY, "spot"])
         .join(filed.hint("merge"), [*STREET_KEY, "spot"])
         .withColumn("gap_ft", distance(F.col("junction"), F.col("cross_junction")))

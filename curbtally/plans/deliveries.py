@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from collections.abc import Iterable
+from datetime import MAXYEAR, date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.operators.concurrency import concurrently
 from curbtally.operators.materialize import lookup_side, observe
 from curbtally.operators.yearly import tickets_per_year, with_trend, year_columns, year_sums
 from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher, read_matcher
-from curbtally.plans.report import SEGMENT_YEAR, report_schema
+from curbtally.plans.report import report_schema
 from curbtally.plans.segments import read_segments
 from curbtally.plans.tickets import CLEAN_TICKET, RAW_FIELDS, clean_tickets
 from curbtally.sources.filesystem import Location, scratch_folder
@@ -34,14 +33,13 @@ class IncrementalReport:
         """Add raw tickets to the counts of their own years and refresh the slopes; False if merged before."""
         return self._add(delivery, self._matcher.tally(clean_tickets(tickets)))
 
-    def catch_up(self, tickets: DataFrame, delivery: Column) -> None:
-        """Merge the raw tickets one ``delivery`` at a time, in ascending order, skipping those merged before.
+    def catch_up(self, tickets: DataFrame) -> None:
+        """Merge the raw tickets one year of arrival at a time, in ascending order, skipping those merged before.
 
-        All pending deliveries are counted in one pass, so the tickets are read once however many there are.
+        All pending deliveries are counted in one pass, so they are read once however many there are.
         """
-        tally = self._matcher.tally(clean_tickets(_pending(tickets, delivery, self._table)), "delivery")
-        counts = tally.groupBy("delivery", *SEGMENT_YEAR).agg(F.sum("tickets").alias("tickets"))
-        for number, part in split_deliveries(counts):
+        pending = pending_deliveries(tickets, self._table.deliveries())
+        for number, part in split_deliveries(self._matcher.tally(clean_tickets(pending), "delivery")):
             self._add(number, part)
 
     def read(self) -> DataFrame:
@@ -60,87 +58,49 @@ class IncrementalReport:
 class CurrentTickets:
     """One current row per summons: the one loaded last, and of those the least by its fields.
 
-    The table is as large as all tickets together, and late corrections are scattered all over it, so it is never
-    rewritten. A delivery writes the rows of its own summonses only. The row of a known summons names the delivery
-    whose row it ``replaces``, which readers then skip.
+    The table is as large as all tickets together, and late corrections are scattered all over it, so a delivery
+    neither reads nor rewrites it. It adds the `winners` among its own rows, and those of the same summons are settled
+    when folders are compacted or read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
-        schema = (
-            f"summons_number bigint, {fields}, loaded_at timestamp_ntz, copies bigint, delivery string, replaces string"
-        )
+        schema = f"summons_number bigint, {fields}, loaded_at timestamp_ntz, copies bigint"
         self._table = MergedTable(spark, path, schema)
 
+    def deliveries(self) -> list[str]:
+        """The names of the merged deliveries, oldest first."""
+        return self._table.deliveries()
+
     def merge(self, delivery: int | str, tickets: DataFrame) -> bool:
         """Insert new summonses and update known ones, in any order of deliveries; False if merged before."""
+        return self.add_winners(delivery, winners(tickets.withColumn("copies", F.lit(1))))
 
-        def upserts(stored: DataFrame) -> DataFrame:
-            # Summons numbers mostly rise, so few of a delivery's are low enough to be stored already.
-            highest = stored.agg(F.max("summons_number")).scalar()
-            suspects = tickets.select("summons_number").where(F.col("summons_number") <= highest).distinct()
-            return self._upserts(str(delivery), self._winners(tickets), lookup_side(suspects), stored)
+    def add_winners(self, delivery: int | str, arrived: DataFrame) -> bool:
+        """As `merge`, for tickets that are `winners` already."""
+        return self._table.append(str(delivery), lambda _: arrived, winners)
 
-        return self._table.append(str(delivery), upserts)
+    def catch_up(self, tickets: DataFrame) -> None:
+        """Merge the tickets one year of arrival at a time, skipping those merged before."""
+        for number, part in self.pending_winners(tickets):
+            self.add_winners(number, part)
 
-    def catch_up(self, tickets: DataFrame, delivery: Column) -> None:
-        """Merge the tickets one ``delivery`` at a time, skipping those merged before, while no one else writes.
+    def pending_winners(self, tickets: DataFrame) -> list[tuple[int, DataFrame]]:
+        """The `winners` of each year of arrival that is not merged yet, found in one pass."""
+        pending = pending_deliveries(tickets, self.deliveries())
+        return split_deliveries(winners(pending.withColumn("copies", F.lit(1)), "delivery"))
 
-        The summonses that come in several deliveries, or are stored already, are found once for all of them.
-        """
-        pending = _pending(tickets, delivery, self._table)
-        repeated = (
-            pending.unionByName(self._table.read().select("summons_number"), allowMissingColumns=True)
-            .groupBy("summons_number")
-            .agg(F.expr("min(delivery) < max(delivery) OR count(delivery) BETWEEN 1 AND count(*) - 1 AS is_repeated"))
-            .where("is_repeated")
-        )
-        suspects, parts = concurrently(
-            tickets.sparkSession,
-            lambda: lookup_side(repeated),
-            lambda: split_deliveries(self._winners(pending, "delivery")),
-        )
-        for number, part in parts:
-            self._table.append(str(number), partial(self._upserts, str(number), part, suspects))
+    def stored_winners(self, tickets: DataFrame) -> DataFrame:
+        """The current rows of these tickets' summonses. Files outside the range of their numbers are skipped."""
+        low, high = tickets.agg(F.min("summons_number"), F.max("summons_number")).first()
+        in_range = self._table.read().where(F.col("summons_number").between(low, high))
+        return winners(in_range.join(lookup_side(tickets.select("summons_number")), "summons_number", "semi"))
 
     def read(self) -> DataFrame:
         """The current tickets, with the day each was loaded and the number of ``copies`` seen."""
-        stored = self._table.read()
-        outdated = stored.where("replaces IS NOT NULL").selectExpr("summons_number", "replaces AS delivery")
-        current = stored.join(lookup_side(outdated), outdated.columns, "anti")
+        current = winners(self._table.read())
         return current.selectExpr("summons_number", *RAW_FIELDS, "date(loaded_at) AS loaded_on", "copies")
 
-    @classmethod
-    def _upserts(cls, delivery: str, arrived: DataFrame, suspects: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new current rows for the `_winners` of a delivery. Only the ``suspects`` can be stored already."""
-        inserted = arrived.join(suspects, "summons_number", "anti")
-        # Only stored rows have a delivery, and of those of one summons the current one has the most copies.
-        updated = (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .join(suspects, "summons_number", "semi")
-            .groupBy("summons_number")
-            .agg(
-                cls._winner(),
-                F.expr("max(copies) FILTER (WHERE delivery IS NULL) AS added"),
-                F.expr("max(struct(copies, delivery)) FILTER (WHERE delivery IS NOT NULL) AS old"),
-            )
-            .where("added > 0")
-            .withColumn("copies", F.zeroifnull("old.copies") + F.col("added"))
-            .selectExpr("summons_number", "winner.*", "copies", "old.delivery AS replaces")
-        )
-        return inserted.unionByName(updated, allowMissingColumns=True).withColumn("delivery", F.lit(delivery))
-
-    @classmethod
-    def _winners(cls, tickets: DataFrame, *also_per: str) -> DataFrame:
-        """The winning row of each summons among raw tickets, and the number of its ``copies``."""
-        grouped = tickets.groupBy("summons_number", *also_per).agg(cls._winner(), F.count("*").alias("copies"))
-        return grouped.select("summons_number", *also_per, "winner.*", "copies")
-
-    @staticmethod
-    def _winner() -> Column:
-        age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
-        return F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).dropFields("age").alias("winner")
-
 
 class MatchedTickets:
     """The matched tickets, stored with one folder per ``issue_year``."""
@@ -150,6 +110,10 @@ class MatchedTickets:
         self._path = path
         self._matcher = matcher
 
+    def exists(self) -> bool:
+        """Whether any year is stored."""
+        return any(name.startswith("issue_year=") for name in Location(self._spark, self._path).names())
+
     def load(self, tickets: DataFrame) -> None:
         """Replace the whole table by the matches of the raw tickets."""
         replace_table(self._match(clean_tickets(tickets)), self._path, ["issue_year"])
@@ -172,6 +136,14 @@ class MatchedTickets:
         return self._matcher.matched(tickets.select(CLEAN_TICKET))
 
 
+def winners(tickets: DataFrame, *also_per: str) -> DataFrame:
+    """The winning row of each summons, with the sum of the ``copies`` of all its rows."""
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
+    winner = F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).dropFields("age").alias("winner")
+    grouped = tickets.groupBy("summons_number", *also_per).agg(winner, F.sum("copies").alias("copies"))
+    return grouped.select("summons_number", *also_per, "winner.*", "copies")
+
+
 def split_deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     """The rows by the number in their column ``delivery``, in ascending order.
 
@@ -185,9 +157,17 @@ def split_deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     return [(number, reader.parquet(f"{folder}/delivery={number}")) for number in numbers]
 
 
-def _pending(tickets: DataFrame, delivery: Column, table: MergedTable) -> DataFrame:
-    """The tickets, with their ``delivery``, of the deliveries that the table has not had yet."""
-    return tickets.withColumn("delivery", delivery).where(~F.col("delivery").cast("string").isin(table.deliveries()))
+def pending_deliveries(tickets: DataFrame, merged: Iterable[str]) -> DataFrame:
+    """The tickets whose ``delivery``, the year in which they arrived, is not among those ``merged``.
+
+    Years are ruled out as plain ranges of ``loaded_at``. Those reach the scan, so the folders of earlier deliveries
+    in a staged table are not read.
+    """
+    arrival = F.col("loaded_at")
+    for year in (int(name) for name in merged if name.isdigit() and int(name) <= MAXYEAR):
+        start, end = (F.expr(f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)") for number in (year, year + 1))
+        tickets = tickets.where((arrival < start) | (arrival >= end))
+    return tickets.withColumn("delivery", F.year(arrival))
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -197,7 +177,7 @@ def report_incremental_merge(spark: SparkSession, data_dir: str, output: str | N
     the segment a ticket.
     """
     report = IncrementalReport(output or scratch_folder(spark, "report"), read_segments(spark, data_dir))
-    report.catch_up(read_table(spark, data_dir, "parking_tickets"), F.year("loaded_at"))
+    report.catch_up(read_table(spark, data_dir, "parking_tickets"))
     return report.read()
 
 
@@ -207,17 +187,24 @@ def ticket_corrections_upsert(spark: SparkSession, data_dir: str, output: str |
     The row loaded last wins, and ``copies`` counts all rows seen for the summons.
     """
     current = CurrentTickets(spark, output or scratch_folder(spark, "current-tickets"))
-    current.catch_up(read_table(spark, data_dir, "parking_tickets"), F.year("loaded_at"))
+    current.catch_up(read_table(spark, data_dir, "parking_tickets"))
     return current.read()
 
 
-def matched_year_backfill(spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2018) -> DataFrame:
-    """Store the matches as they stood at the end of ``year``, then redo that year with its late arrivals.
+def matched_year_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = 2018,
+    loaded_before: date = date(2019, 1, 1),
+) -> DataFrame:
+    """Redo one ``year`` of the stored matches with its late arrivals. The files of all other years stay as they are.
 
-    The files of all other years stay as they are.
+    If ``output`` holds no table yet, it first gets the matches of the tickets ``loaded_before`` that day.
     """
     tickets = read_table(spark, data_dir, "parking_tickets")
     stored = MatchedTickets(spark, output or scratch_folder(spark, "matched"), read_matcher(spark, data_dir))
-    stored.load(tickets.where(F.col("loaded_at") < F.lit(date(year + 1, 1, 1))))
+    if not stored.exists():
+        stored.load(tickets.where(F.col("loaded_at") < F.lit(loaded_before)))
     stored.rebuild_year(year, tickets)
     return stored.read()

@@ -68,7 +68,7 @@ def busiest_streets(tickets: DataFrame) -> DataFrame:
 def sampled_totals(tickets: DataFrame, matcher: SegmentMatcher, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Matched tickets per borough and year in a random sample of the raw tickets, and their ``estimate`` for all."""
     cell = ["borocode", "issue_year"]
-    tally = matcher.tally(clean_tickets(tickets.sample(1 / one_in, seed)))
+    tally = matcher.tally(clean_tickets(tickets.sample(1 / one_in, seed)), "borocode")
     grid = (
         tickets.sparkSession.range(1, numPartitions=1)
         .select(F.explode(all_boroughs()).alias("borocode"))

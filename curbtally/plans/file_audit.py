@@ -13,6 +13,7 @@ from curbtally.operators.materialize import checkpoint
 from curbtally.operators.records import multiline_records
 from curbtally.plans.ingest import read_judged_ticket_lines, read_segments_from_lines
 from curbtally.plans.matching import ExplainingMatcher
+from curbtally.plans.tickets import ADDRESS
 from curbtally.sources.layouts import NAMED_TICKET_LAYOUT, STANDARD_FIELD_COUNT, TICKET_LAYOUT
 from curbtally.sources.tables import read_table
 
@@ -32,16 +33,14 @@ _STAGES = {
 
 def line_funnel(judged: DataFrame, segments: DataFrame) -> DataFrame:
     """Per file, how many of the judged lines are left after each stage, counted in one pass."""
-    explainer = ExplainingMatcher(segments)
-    outcomes = explainer.explain(explainer.matcher.weighted(judged, "file_name", "reason"))
-    fates = outcomes.groupBy("file_name", F.coalesce("reason", "failure").alias("fate"))
-    lost_by_then = accumulate(_STAGES.values())
+    # Without an address, the rejected lines of a file add up to one row per reason before any join.
+    lines = judged.withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in ADDRESS})
+    counts = ExplainingMatcher(segments).count(lines, "file_name", "reason")
     survivors = (
-        F.sum(F.when(F.col("fate").isin(lost), 0).otherwise(F.col("lines"))).alias(stage)
-        for stage, lost in zip(_STAGES, lost_by_then)
+        F.sum(F.when(F.coalesce("reason", "failure").isin(lost), 0).otherwise(F.col("tickets"))).alias(stage)
+        for stage, lost in zip(_STAGES, accumulate(_STAGES.values()))
     )
-    counts = fates.agg(F.sum("tickets").alias("lines"))
-    return counts.groupBy("file_name").agg(F.sum("lines").alias("all_lines"), *survivors)
+    return counts.groupBy("file_name").agg(F.sum("tickets").alias("all_lines"), *survivors)
 
 
 def field_count_profile(lines: DataFrame) -> DataFrame:

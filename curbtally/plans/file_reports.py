@@ -19,14 +19,15 @@ from curbtally.plans.ingest import (
     ingest_tickets,
     judge_segment_lines,
     judge_ticket_lines,
+    strict_versions,
 )
 from curbtally.plans.matching import SegmentMatcher
-from curbtally.plans.report import balanced_report, report_schema, tagged_report, trend_report, yearly_counts
-from curbtally.plans.segments import convert_segments, one_row_per_segment, readable_versions
+from curbtally.plans.report import balanced_report, report_schema, tagged_report, trend_report
+from curbtally.plans.segments import one_row_per_segment
 from curbtally.plans.tickets import HouseNumberRule, placed_tickets
 from curbtally.sources.csv_files import first_lines_of_files, header_of_files, read_lines
 from curbtally.sources.filesystem import Location
-from curbtally.sources.layouts import NAMED_SEGMENT_LAYOUT, tagged_layout
+from curbtally.sources.layouts import tagged_layout
 from curbtally.sources.sinks import write_csv_file, write_csv_folder
 
 
@@ -54,7 +55,7 @@ def write_report(
         return ingest_tickets(ticket_lines, header_of_files(ticket_lines), f"{folder}/tickets", years)
 
     (segments, matcher), tickets = concurrently(spark, index_segments, store_tickets)
-    report = balanced_report(yearly_counts(tickets.accepted, matcher, years), segments.accepted, years)
+    report = balanced_report(matcher.yearly_counts(tickets.accepted, years), segments.accepted, years)
     write_csv_folder(report, output, ["physicalid"], replace=True)
     return {"segments": segments.line_counts, "tickets": tickets.line_counts}
 
@@ -83,12 +84,9 @@ def write_strict_report(
     Segment columns are found by name, and every line of a segment can match, not just one per id. A ticket needs a
     house number made of digits and hyphens, so one without a number counts nowhere.
     """
-    lines, headers = read_lines(spark, segment_path), first_lines_of_files(spark, segment_path)
-    rows = NAMED_SEGMENT_LAYOUT.parse(lines, headers).dropna()
-    converted = convert_segments(rows.withColumn("physicalid", integer(F.col("physicalid"))))
-    versions = checkpoint(readable_versions(converted))
+    versions = checkpoint(strict_versions(read_lines(spark, segment_path), first_lines_of_files(spark, segment_path)))
     tickets = _read_tickets(spark, ticket_pattern, years, strict_house_number)
-    counts = yearly_counts(tickets, SegmentMatcher(versions), years)
+    counts = SegmentMatcher(versions).yearly_counts(tickets, years)
     report = balanced_report(counts, versions.select("physicalid").distinct(), years)
     write_csv_file(report, output_file, ["physicalid"])
 

@@ -19,11 +19,11 @@ from curbtally.functions.text import integer, is_digits
 from curbtally.operators.groups import least, summed, with_group_totals
 from curbtally.operators.materialize import checkpoint, evaluate_once, observe
 from curbtally.operators.yearly import REPORT_YEARS
-from curbtally.plans.segments import BOUNDS, by_name, convert_segments, one_row_per_segment
+from curbtally.plans.segments import BOUNDS, by_name, convert_segments, one_row_per_segment, readable_versions
 from curbtally.plans.tickets import ADDRESS, STREET, HouseNumberRule, with_address
 from curbtally.sources.csv_files import header_of_table
 from curbtally.sources.filesystem import scratch_folder
-from curbtally.sources.layouts import SEGMENT_LAYOUT, TICKET_LAYOUT
+from curbtally.sources.layouts import NAMED_SEGMENT_LAYOUT, SEGMENT_LAYOUT, TICKET_LAYOUT
 from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import read_table
 
@@ -76,6 +76,12 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL").drop("reason", "line_text")
 
 
+def strict_versions(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+    """All distinct readable segments of lines whose columns are found by name; see `NamedLayout.parse`."""
+    rows = NAMED_SEGMENT_LAYOUT.parse(lines, first_lines).dropna()
+    return readable_versions(convert_segments(rows.withColumn("physicalid", integer(F.col("physicalid")))))
+
+
 def ingest_tickets(lines: DataFrame, header: str | None, folder: str, years: range = REPORT_YEARS) -> Ingested:
     """Store the clean tickets, one folder per ``issue_year``, and the dropped lines, in place of an earlier run."""
     year_folder = F.expr("if(reason IS NULL, issue_year, NULL)")

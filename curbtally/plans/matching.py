@@ -17,6 +17,7 @@ from curbtally.operators.concurrency import concurrently
 from curbtally.operators.lookups import HotKeys, Lookup
 from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
+from curbtally.operators.yearly import REPORT_YEARS, count_by_year
 from curbtally.plans.segments import address_ranges, by_name, matchable, place_of, read_segments, segment_dimension
 from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, STREET_KEY, count_addresses, read_clean_tickets
 
@@ -34,62 +35,72 @@ class SegmentMatcher:
     def __init__(self, segments: DataFrame):
         self._index = LeastRangeIndex(address_ranges(segments), STREET_SIDE, "physicalid")
 
-    def locate(self, addresses: DataFrame, output: str = "physicalid") -> DataFrame:
+    def locate(self, addresses: DataFrame, output: str = "physicalid", *, added_up: bool = False) -> DataFrame:
         """Every row once, with the id of its segment in the new column ``output``, or null.
 
-        Rows with a column ``tickets`` are taken to be `weighted`, so they are not searched for hot addresses.
+        If equal rows were ``added_up`` before, they are not searched for hot addresses.
         """
-        sided = with_side(addresses)
-        return self._index.lookup(sided, place_of("house_no"), output, added_up=_is_weighted(addresses)).drop("side")
+        return self._index.lookup(with_side(addresses), place_of("house_no"), output, added_up=added_up).drop("side")
 
-    def matched(self, addresses: DataFrame) -> DataFrame:
+    def matched(self, addresses: DataFrame, *, added_up: bool = False) -> DataFrame:
         """The rows that have a segment, with its ``physicalid``."""
-        return self.locate(addresses).where("physicalid IS NOT NULL")
+        return self.locate(addresses, added_up=added_up).where("physicalid IS NOT NULL")
 
-    def unmatched(self, addresses: DataFrame) -> DataFrame:
+    def unmatched(self, addresses: DataFrame, *, added_up: bool = False) -> DataFrame:
         """The rows that have no segment."""
-        return self.locate(addresses).where("physicalid IS NULL").drop("physicalid")
+        return self.locate(addresses, added_up=added_up).where("physicalid IS NULL").drop("physicalid")
 
-    def weighted(self, tickets: DataFrame, *keep: str) -> DataFrame:
-        """Addresses, the columns to ``keep`` and a weight ``tickets``, for callers that only need counts.
+    def count(self, tickets: DataFrame, *by: str) -> DataFrame:
+        """The number of ``tickets`` per ``physicalid``, which is null for the unmatched, and values of ``by``."""
+        return self._weighted(tickets, *by).groupBy("physicalid", *by).agg(F.sum("tickets").alias("tickets"))
+
+    def tally(self, tickets: DataFrame, *by: str) -> DataFrame:
+        """The number of matched ``tickets`` per ``physicalid``, ``issue_year`` and values of ``by``."""
+        return self.count(tickets, "issue_year", *by).where("physicalid IS NOT NULL")
+
+    def yearly_counts(self, tickets: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
+        """The count columns and the total ``tickets`` of every segment that has any."""
+        matched = self._weighted(tickets, "issue_year").where("physicalid IS NOT NULL")
+        return count_by_year(matched, ["physicalid"], years)
+
+    def _weighted(self, tickets: DataFrame, *keep: str) -> DataFrame:
+        """Located addresses with the columns to ``keep`` and a weight ``tickets``, which only make sense summed.
 
         If the lookup has to shuffle, equal rows are added up first, which also dissolves hot addresses. If it
         does not, that would be the only shuffle of the tickets, so each row just gets the weight 1.
         """
+        more = [name for name in keep if name not in ADDRESS]
         if self._index.is_broadcast:
-            return tickets.select(*ADDRESS, *keep, F.lit(1).cast("bigint").alias("tickets"))
-        return count_addresses(tickets, *keep)
-
-    def tally(self, tickets: DataFrame, *keep: str) -> DataFrame:
-        """The `weighted` tickets that have a segment, with ``issue_year`` and ``physicalid``."""
-        return self.matched(self.weighted(tickets, "issue_year", *keep))
+            return self.locate(tickets.select(*ADDRESS, *more, F.lit(1).cast("bigint").alias("tickets")))
+        return self.locate(count_addresses(tickets, *more), added_up=True)
 
 
 class ExplainingMatcher:
     """A `SegmentMatcher` together with the list of streets, which tells why an address has no segment."""
 
     def __init__(self, segments: DataFrame):
-        self.matcher, self._streets = concurrently(
+        self._matcher, self._streets = concurrently(
             segments.sparkSession,
             lambda: SegmentMatcher(segments),
             lambda: Lookup.of(known_streets(segments).withColumn("known", F.lit(True))),
         )
 
-    def explain(self, addresses: DataFrame) -> DataFrame:
-        """Every row once, with its ``physicalid`` or else the first ``failure`` that applies."""
-        return self._with_failure(self.matcher.locate(addresses), addresses)
+    def count(self, tickets: DataFrame, *by: str) -> DataFrame:
+        """The number of ``tickets`` per values of ``by`` and first ``failure``, which is null for the matched."""
+        outcomes = self._with_failure(self._matcher._weighted(tickets, *by), hot=None)
+        return outcomes.groupBy(*by, "failure").agg(F.sum("tickets").alias("tickets"))
 
     def failures(self, addresses: DataFrame) -> DataFrame:
-        """As `explain`, but only the rows without a segment."""
-        return self._with_failure(self.matcher.locate(addresses).where("physicalid IS NULL"), addresses)
+        """The rows without a segment, each with the first ``failure`` that applies."""
+        unmatched = self._matcher.locate(addresses).where("physicalid IS NULL")
+        return self._with_failure(unmatched, HotKeys(addresses, STREET_KEY))
 
-    def _with_failure(self, located: DataFrame, addresses: DataFrame) -> DataFrame:
+    def _with_failure(self, located: DataFrame, hot: HotKeys | None) -> DataFrame:
         failure = (
             F.when(F.isnull("known"), "unknown_street")
             .when(F.isnull("house_no"), "unreadable_number")
             .when(F.isnull("physicalid"), "out_of_range")
         )
-        hot = None if _is_weighted(addresses) else HotKeys(addresses, STREET_KEY)
         return self._streets.join(located, STREET_KEY, "left", hot).withColumn("failure", failure).drop("known")
 
 
@@ -120,10 +131,6 @@ def contested_addresses(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _is_weighted(addresses: DataFrame) -> bool:
-    return "tickets" in addresses.columns
-
-
 def read_matcher(spark: SparkSession, data_dir: str) -> SegmentMatcher:
     """A matcher over the staged segments."""
     return SegmentMatcher(segment_dimension(spark, data_dir))

@@ -14,7 +14,6 @@ from curbtally.operators.groups import Fold, least, summed, with_group_totals
 from curbtally.operators.materialize import checkpoint, lookup_side, measure
 from curbtally.operators.yearly import with_trend, year_columns
 from curbtally.plans.matching import SegmentMatcher
-from curbtally.plans.report import yearly_counts
 from curbtally.plans.segments import by_name, segment_dimension
 from curbtally.plans.shapes import by_junction, read_mapped_segments, segment_ends, with_ticket_totals
 from curbtally.plans.tickets import STREET, read_clean_tickets
@@ -49,7 +48,7 @@ def touching_groups(mapped: DataFrame, **totals: Fold) -> DataFrame:
 
 def corridors(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each rising segment with the id, size, tickets and trend of the run of rising segments that it lies in."""
-    rising = with_trend(yearly_counts(tickets, SegmentMatcher(mapped))).where("ols_coef > 0")
+    rising = with_trend(SegmentMatcher(mapped).yearly_counts(tickets)).where("ols_coef > 0")
     sums = {f"corridor_{name}": summed(name) for name in year_columns()}
     return touching_groups(
         checkpoint(rising.join(mapped.select("physicalid", "the_geom"), "physicalid")),

@@ -21,6 +21,7 @@ from curbtally.plans.tickets import (
     CLEAN_TICKET,
     STREET,
     STREET_KEY,
+    count_addresses,
     issued_in,
     read_clean_tickets,
     with_address,
@@ -67,9 +68,7 @@ def match_nearest(tickets: DataFrame, segments: DataFrame) -> DataFrame:
 
     Addresses and range bounds are sorted together, so that an address only has to look at the bound on either side.
     """
-    matcher = SegmentMatcher(segments)
-    outside = matcher.unmatched(matcher.weighted(tickets.where("house_no > 0")))
-    addresses = outside.groupBy(ADDRESS).agg(F.sum("tickets").alias("tickets"))
+    addresses = SegmentMatcher(segments).unmatched(count_addresses(tickets.where("house_no > 0")), added_up=True)
     on_known_streets = with_side(addresses.join(lookup_side(known_streets(segments)), STREET_KEY, "semi"))
     bounds = (
         by_side(by_name(matchable(segments)))
@@ -123,23 +122,29 @@ def infer_borough(tickets: DataFrame, segments: DataFrame) -> DataFrame:
 def recovered_report(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """The report of the raw tickets with a second chance for the unmatched, and each segment's ``recovered`` tickets.
 
-    A ticket that fails the exact match is tried with tidied names, in every borough if its county is unknown, and
-    counts if that finds it in exactly one.
+    An unmatched ticket is tried in every borough if its county is unknown, first with its name as written and then,
+    if that finds nothing, with tidied names. It counts if it is found in exactly one.
     """
     exact, lenient = matchers(segments, with_tidy_names(segments))
-    located = exact.locate(exact.weighted(with_address(issued_in(tickets)), "issue_year"))
+    located = exact.locate(count_addresses(with_address(issued_in(tickets)), "issue_year"), added_up=True)
     # One pass over the tickets: the matched ones shrink to their counts, and only the others keep their address.
     open_address = [F.when(F.isnull("physicalid"), F.col(name)).alias(f"written_{name}") for name in ADDRESS]
     counts = checkpoint(located.groupBy(*SEGMENT_YEAR, *open_address).agg(F.sum("tickets").alias("tickets")))
 
     left_over = counts.where("physicalid IS NULL").drop("physicalid")
-    tidied = evaluate_once(left_over, street=tidy_name("written_street"), house_no=F.col("written_house_no"))
     boroughs = F.when(F.isnull("written_borocode"), all_boroughs()).otherwise(F.array("written_borocode"))
+    attempts = (
+        evaluate_once(left_over, tidy=tidy_name("written_street"))
+        .selectExpr("*", "written_street AS street", "written_house_no AS house_no")
+        .withColumn("borocode", F.explode(boroughs))
+    )
+    as_written = exact.locate(attempts, "exact", added_up=True).withColumn("street", F.expr("nullif(tidy, '')"))
+    only_fit = "CASE count(exact) WHEN 1 THEN min(exact) WHEN 0 THEN if(count(tidied) = 1, min(tidied), NULL) END"
     recovered = (
-        lenient.matched(tidied.where("street != ''").withColumn("borocode", F.explode(boroughs)))
+        lenient.locate(as_written, "tidied", added_up=True)
         .groupBy(left_over.columns)
-        .agg(F.count("*").alias("boroughs"), F.min("physicalid").alias("physicalid"))
-        .where("boroughs = 1")
+        .agg(F.expr(only_fit).alias("physicalid"))
+        .where("physicalid IS NOT NULL")
         .selectExpr(*SEGMENT_YEAR, "tickets", "tickets AS recovered")
     )
     tally = counts.where("physicalid IS NOT NULL").unionByName(recovered, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from curbtally.plans.matching import SegmentMatcher, read_matcher
 from curbtally.plans.segments import read_segments
 from curbtally.plans.tickets import read_clean_tickets, read_placed_tickets
 from curbtally.sources.filesystem import scratch_folder
-from curbtally.sources.merged_table import MergedTable
+from curbtally.sources.merged_table import Delivery, SummedTable
 from curbtally.sources.sinks import write_csv_folder
 
 SEGMENT_YEAR = ["physicalid", "issue_year"]
@@ -27,12 +27,16 @@ class StoredCounts:
     """The stored ``tickets`` per segment and year, without the counts that are 0."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, "physicalid bigint, issue_year int, tickets bigint")
+        schema = "physicalid bigint, issue_year int, tickets bigint"
+        self._table = SummedTable(spark, path, schema, lambda rows: long_counts(rows).where("tickets != 0"))
 
-    def add(self, delivery: str, tally: DataFrame) -> bool:
+    def add(self, delivery: Delivery, tally: DataFrame) -> bool:
         """Add counts, which may be negative; False if the delivery was added before."""
-        changes = tally.select(*SEGMENT_YEAR, "tickets")
-        return self._table.merge(delivery, changes, lambda rows: long_counts(rows).where("tickets != 0"))
+        return self._table.add(delivery, tally)
+
+    def replace(self, tally: DataFrame, delivery: Delivery = None) -> bool:
+        """Store these counts in place of all others; False if that was done for this delivery before."""
+        return self._table.parts.rewrite(delivery, lambda _: long_counts(tally).where("tickets != 0"))
 
     def read(self) -> DataFrame:
         """The counts as of the last complete delivery."""
@@ -44,14 +48,9 @@ def report_schema(years: range = REPORT_YEARS) -> str:
     return ", ".join(["physicalid bigint", *(f"{name} bigint" for name in year_columns(years)), "ols_coef double"])
 
 
-def yearly_counts(tickets: DataFrame, matcher: SegmentMatcher, years: range = REPORT_YEARS) -> DataFrame:
-    """The count columns and the total ``tickets`` of every segment that has any."""
-    return count_by_year(matcher.tally(tickets), ["physicalid"], years)
-
-
 def segments_with_counts(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Every segment with its own columns and its `yearly_counts`."""
-    return on_spine(segments, yearly_counts(tickets, SegmentMatcher(segments)), ["physicalid"])
+    return on_spine(segments, SegmentMatcher(segments).yearly_counts(tickets), ["physicalid"])
 
 
 def long_counts(tally: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def long_counts(tally: DataFrame) -> DataFrame:
 
 
 def balanced_report(counts: DataFrame, segments: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
-    """Turn `yearly_counts` into one row per segment, and fail unless those rows account for every counted ticket."""
+    """Turn yearly counts into one row per segment, and fail unless those rows account for every counted ticket."""
     columns = year_columns(years)
     joined = segments.selectExpr("physicalid", "true AS listed").join(counts, "physicalid", "full").fillna(0)
     stored, sums = measure(
@@ -73,7 +72,7 @@ def balanced_report(counts: DataFrame, segments: DataFrame, years: range = REPOR
 
 def trend_report(tickets: DataFrame, segments: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """One row for every segment, also those without tickets: its count in each year and ``ols_coef``."""
-    return balanced_report(yearly_counts(tickets, SegmentMatcher(segments), years), segments, years)
+    return balanced_report(SegmentMatcher(segments).yearly_counts(tickets, years), segments, years)
 
 
 def tagged_report(placed: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
@@ -94,7 +93,7 @@ def sparse_series(placed: DataFrame) -> DataFrame:
 def export_long_counts(counts: DataFrame, output: str) -> DataFrame:
     """Number `long_counts` by segment and year, write them as CSV in that order and return the written rows."""
     numbered = with_row_numbers(counts, SEGMENT_YEAR, "row_no")
-    write_csv_folder(numbered, output, ["row_no"], replace=True)
+    write_csv_folder(numbered, output, replace=True)
     return counts.sparkSession.read.csv(output, schema=numbered.schema)
 
 
@@ -113,7 +112,7 @@ def segment_year_counts(spark: SparkSession, data_dir: str, output: str | None =
     Years without tickets have no row. The rows are numbered by segment and year and written to ``output`` as CSV in
     that order.
     """
-    counts = long_counts(read_matcher(spark, data_dir).tally(read_clean_tickets(spark, data_dir)))
+    counts = read_matcher(spark, data_dir).tally(read_clean_tickets(spark, data_dir))
     return export_long_counts(counts, output or scratch_folder(spark, "year-counts"))
 
 

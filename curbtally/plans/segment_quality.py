@@ -91,14 +91,16 @@ def overlapping_ranges(segments: DataFrame) -> DataFrame:
     """Pairs of segments with common numbers on one side of a street, and the first and last such number.
 
     Two ranges overlap exactly if one holds the start of the other. Looking up the starts does work in proportion to
-    the overlaps, not to the pairs of segments on a street.
+    the overlaps, not to the pairs of segments on a street. A pair is kept once: under the least name that the two
+    share and, if they start together, in the order of their ids.
     """
     ranges = checkpoint(_numbered_ranges(segments))
-    holders = ranges.selectExpr(*STREET_SIDE, "low", "high", "physicalid AS other_id", "high AS other_high")
+    others = ("physicalid AS other_id", *(f"{name} AS other_{name}" for name in ("low", "high", "names")))
+    holders = ranges.selectExpr(*STREET_SIDE, "low", "high", *others)
     return (
         AllRangesIndex(holders, STREET_SIDE)
         .join(ranges, F.col("low"))
-        .where("physicalid != other_id")
+        .where("(low > other_low OR physicalid > other_id) AND street = array_min(array_intersect(names, other_names))")
         .select(
             F.least("physicalid", "other_id").alias("physicalid_a"),
             F.greatest("physicalid", "other_id").alias("physicalid_b"),
@@ -106,7 +108,6 @@ def overlapping_ranges(segments: DataFrame) -> DataFrame:
             number_at(F.col("low")).alias("first_no"),
             number_at(F.least("high", "other_high")).alias("last_no"),
         )
-        .distinct()
     )
 
 
@@ -138,7 +139,8 @@ def tag_coverage(placed: DataFrame, segments: DataFrame) -> DataFrame:
 def _numbered_ranges(segments: DataFrame) -> DataFrame:
     """The non-empty `address_ranges` without the number 0, which only stands for a missing number."""
     low = F.expr("greatest(low, if(side = 'R', 1, 0)) AS low")
-    return address_ranges(segments).select(*STREET_SIDE, low, "high", "physicalid").where("low <= high")
+    names = F.array("st_label", "full_stree").alias("names")
+    return address_ranges(segments).select(*STREET_SIDE, low, "high", "physicalid", names).where("low <= high")
 
 
 def segment_row_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.functions.addresses import strict_house_number, ticket_style_range_bound
+from curbtally.functions.addresses import house_number, strict_house_number, ticket_style_range_bound
 from curbtally.functions.text import or_empty
 from curbtally.functions.trend import slope
 from curbtally.operators.yearly import REPORT_YEARS, count_by_year, with_trend
+from curbtally.plans.ingest import accepted, judge_segment_lines, judge_ticket_lines, strict_versions
 from curbtally.plans.matching import SegmentMatcher, matchers, read_matcher
-from curbtally.plans.segments import clean_segments, convert_segments, readable_versions
-from curbtally.plans.tickets import read_clean_tickets
+from curbtally.plans.segments import clean_segments, one_row_per_segment
+from curbtally.plans.tickets import count_addresses, read_clean_tickets
+from curbtally.sources.csv_files import header_of_table
 from curbtally.sources.tables import read_table
 
 # Stands for the segment of a ticket that has none.
@@ -33,27 +35,38 @@ def blank_number_share(tickets: DataFrame, matcher: SegmentMatcher) -> DataFrame
 
 
 def moved_tickets(tickets: DataFrame, old: SegmentMatcher, new: SegmentMatcher, *keep: str) -> DataFrame:
-    """The weighted tickets whose ``old_physicalid`` and ``new_physicalid`` differ; either may be null."""
-    both = new.locate(old.locate(old.weighted(tickets, *keep), "old_physicalid"), "new_physicalid")
-    return both.where("old_physicalid IS DISTINCT FROM new_physicalid")
+    """The ``tickets`` per address whose ``old_physicalid`` and ``new_physicalid`` differ; either may be null."""
+    both = _locate_twice(count_addresses(tickets, *keep), old, new).where("old IS DISTINCT FROM new")
+    return both.withColumnsRenamed({"old": "old_physicalid", "new": "new_physicalid"})
 
 
-def strict_rule_changes(tickets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per segment, the clean tickets that it would lose and gain under the strict rules, given the raw segment rows.
+def strict_rule_changes(ticket_lines: DataFrame, segment_lines: DataFrame) -> DataFrame:
+    """Per segment, the tickets of the main report that the strict report lacks, and those that it has besides.
 
-    Those rules refuse house numbers that are more than digits and hyphens, and let every row of a segment match.
+    The strict rules refuse house numbers that are more than digits and hyphens (``lost_by_number``). They also read
+    segment columns by name and let every line of a segment match, which moves tickets (``lost_by_map``, ``gained``).
     """
-    usual, strict = matchers(clean_segments(rows), readable_versions(convert_segments(rows)))
-    flagged = tickets.withColumn("refused", F.isnull(strict_house_number(F.col("house_number"))))
-    both = strict.locate(usual.locate(usual.weighted(flagged, "refused"), "old"), "new")
+    segment_rows = accepted(judge_segment_lines(segment_lines, header_of_table(segment_lines)))
+    usual, strict = matchers(one_row_per_segment(segment_rows), strict_versions(segment_lines))
+    tickets = accepted(judge_ticket_lines(ticket_lines, header_of_table(ticket_lines), read_number=_read_both_ways))
+    flagged = tickets.withColumns({"house_no": F.col("house_no.usual"), "refused": F.isnull("house_no.strict")})
+    both = _locate_twice(count_addresses(flagged, "refused"), usual, strict)
     moved = both.withColumn("new", F.expr("if(refused, NULL, new)")).where("old IS DISTINCT FROM new")
-    loss = "if(refused, 'lost_by_number', 'lost_to_rival')"
+    loss = "if(refused, 'lost_by_number', 'lost_by_map')"
     entries = moved.selectExpr("tickets", f"stack(2, old, {loss}, new, 'gained') AS (physicalid, change)")
-    changes = ("lost_by_number", "lost_to_rival", "gained")
+    changes = ("lost_by_number", "lost_by_map", "gained")
     sums = (F.expr(f"sum(if(change = '{change}', tickets, 0)) AS {change}") for change in changes)
     return entries.where("physicalid IS NOT NULL").groupBy("physicalid").agg(*sums)
 
 
+def _read_both_ways(text: Column) -> Column:
+    return F.struct(house_number(text).alias("usual"), strict_house_number(text).alias("strict"))
+
+
+def _locate_twice(counts: DataFrame, old: SegmentMatcher, new: SegmentMatcher) -> DataFrame:
+    return new.locate(old.locate(counts, "old", added_up=True), "new", added_up=True)
+
+
 def blank_house_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far tickets without a house number, which count as number 0, bend each segment's trend.
 
@@ -75,5 +88,8 @@ def hyphen_bound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets that each segment loses and gains under the strict rules, to reconcile the two reports."""
-    return strict_rule_changes(read_clean_tickets(spark, data_dir), read_table(spark, data_dir, "street_segments"))
+    """The tickets that each segment loses and gains under the strict rules, to reconcile the two reports.
+
+    Like them it reads the raw lines. A segment's main count, less its losses plus its gains, is its strict one.
+    """
+    return strict_rule_changes(*(read_table(spark, data_dir, name) for name in ("ticket_lines", "segment_lines")))

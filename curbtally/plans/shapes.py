@@ -50,9 +50,7 @@ def by_junction(mapped: DataFrame) -> DataFrame:
 
 def with_ticket_totals(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Every segment with its matched ``tickets`` of all years."""
-    matcher = SegmentMatcher(segments)
-    totals = matcher.matched(matcher.weighted(tickets)).groupBy("physicalid").agg(F.sum("tickets").alias("tickets"))
-    return on_spine(segments, totals, ["physicalid"])
+    return on_spine(segments, SegmentMatcher(segments).count(tickets), ["physicalid"])
 
 
 def ticket_density(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def ticket_density(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
 
 def geocode(tickets: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each numbered, matched address at the share of its segment's length that its number has of the range."""
-    addresses = SegmentMatcher(mapped).matched(count_addresses(tickets.where("house_no > 0")))
+    addresses = SegmentMatcher(mapped).matched(count_addresses(tickets.where("house_no > 0")), added_up=True)
     lines = with_legs(mapped).select("physicalid", *BOUNDS, "legs", "length_ft")
     low, high = (F.expr(f"if(house_no % 2 = 1, l_{end}, r_{end})") for end in ("low", "high"))
     share = F.coalesce(F.try_divide(F.col("house_no") - low, high - low), F.lit(0.5))

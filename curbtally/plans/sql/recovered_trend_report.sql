@@ -3,9 +3,7 @@ WITH left_over AS (
     FROM (
         SELECT issue_year, [borocode] AS boroughs, street, house_no FROM unmatched_tickets
         UNION ALL
-        SELECT issue_year, range(1, 6), street, house_no
-        FROM converted_tickets
-        WHERE issue_year BETWEEN 2015 AND 2019 AND borocode IS NULL
+        SELECT issue_year, range(1, 6), street, house_no FROM borough_from_address WHERE boroughs = 0
     )
 ),
 attempts AS (
@@ -16,6 +14,8 @@ attempts AS (
 counted AS (
     SELECT physicalid, issue_year, 0 AS recovered FROM ticket_segment_match
     UNION ALL
+    SELECT physicalid, issue_year, 1 FROM borough_from_address WHERE boroughs = 1
+    UNION ALL
     SELECT min(s.physicalid), issue_year, 1
     FROM attempts t
     JOIN tidy_segments s ON $segment_fits_ticket

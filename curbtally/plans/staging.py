@@ -1,4 +1,8 @@
-"""Turning raw CSV exports into the staged tables that the queries read."""
+"""Turning raw CSV exports into the staged tables that the queries read.
+
+Every file gets a folder of its own in each table, named after its path. Staging it again replaces those folders, so
+a run that is repeated, or that was stopped between two tables, can simply be started again.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.functions.text import integer
+from curbtally.operators.lookups import lookup_join
 from curbtally.sources.csv_files import NamedLayout, read_numbered_lines
+from curbtally.sources.filesystem import Location
 from curbtally.sources.layouts import SEGMENT_HEADER_NAMES, TICKET_HEADER_NAMES
 from curbtally.sources.tables import table_path
 
@@ -16,23 +22,39 @@ from curbtally.sources.tables import table_path
 def stage_tickets(spark: SparkSession, pattern: str, data_dir: str, loaded_at: datetime) -> None:
     """Add a delivery of ticket files to ``ticket_lines`` and, split by column name, to ``parking_tickets``.
 
-    A line that is broken or has no readable summons number is only in the former.
+    A line that is broken or has no readable summons number is only in the former. A file that was staged before
+    keeps its first time of arrival. That time is part of its folder's name, which lets incremental jobs skip it.
     """
-    lines = read_numbered_lines(spark, pattern)
+    lines, path = _read_lines(spark, pattern), table_path(data_dir, "parking_tickets")
+    tickets = _columns(lines, TICKET_HEADER_NAMES).withColumn("summons_number", integer(F.col("summons_number")))
     arrival = F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
-    converted = {"summons_number": integer(F.col("summons_number")), "loaded_at": arrival}
-    tickets = _columns(lines, TICKET_HEADER_NAMES).withColumns(converted).where("summons_number IS NOT NULL")
-    lines.write.parquet(table_path(data_dir, "ticket_lines"), mode="append")
-    tickets.write.parquet(table_path(data_dir, "parking_tickets"), mode="append")
+    if Location(spark, path).names():
+        staged = spark.read.schema("summons_number bigint, file string, loaded_at timestamp_ntz").parquet(path)
+        tickets = lookup_join(tickets, staged.groupBy("file").agg(F.min("loaded_at").alias("first")), ["file"], "left")
+        arrival = F.coalesce("first", arrival)
+    tickets = tickets.where("summons_number IS NOT NULL").withColumn("loaded_at", arrival).drop("first")
+    _replace_folders(lines, table_path(data_dir, "ticket_lines"))
+    _replace_folders(tickets, path, "loaded_at")
 
 
 def stage_segments(spark: SparkSession, pattern: str, data_dir: str) -> None:
     """Add segment files to ``segment_lines`` and, split by column name, to ``street_segments``."""
-    lines = read_numbered_lines(spark, pattern)
+    lines = _read_lines(spark, pattern)
     segments = _columns(lines, SEGMENT_HEADER_NAMES).withColumn("physicalid", integer(F.col("physicalid")))
-    lines.write.parquet(table_path(data_dir, "segment_lines"), mode="append")
-    segments.write.parquet(table_path(data_dir, "street_segments"), mode="append")
+    _replace_folders(lines, table_path(data_dir, "segment_lines"))
+    _replace_folders(segments, table_path(data_dir, "street_segments"))
+
+
+def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    return read_numbered_lines(spark, pattern).withColumn("file", F.concat(F.lit("x"), F.sha1("file_name")))
 
 
 def _columns(lines: DataFrame, header_names: dict[str, str]) -> DataFrame:
-    return NamedLayout(header_names).parse(lines).select(*header_names)
+    return NamedLayout(header_names).parse(lines).select(*header_names, "file")
+
+
+def _replace_folders(rows: DataFrame, path: str, *also_by: str) -> None:
+    # Spark would overlook data files that lie beside such folders.
+    if not all(name.startswith("file=") for name in Location(rows.sparkSession, path).names()):
+        raise FileExistsError(f"{path} was not written by staging, so nothing can be staged into it.")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", ["file", *also_by])

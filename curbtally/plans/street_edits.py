@@ -11,7 +11,7 @@ from curbtally.functions.dates import parse_date
 from curbtally.operators.concurrency import concurrently
 from curbtally.operators.lookups import HotKeys, Lookup
 from curbtally.operators.materialize import checkpoint
-from curbtally.operators.ranges import AllRangesIndex
+from curbtally.operators.ranges import AllRangesIndex, LeastRangeIndex
 from curbtally.plans.matching import STREET_SIDE, SegmentMatcher, known_streets, with_side
 from curbtally.plans.report import SEGMENT_YEAR, StoredCounts, long_counts
 from curbtally.plans.segments import (
@@ -27,7 +27,6 @@ from curbtally.plans.sensitivity import moved_tickets
 from curbtally.plans.tickets import ADDRESS, STREET_KEY, count_addresses, read_clean_tickets
 from curbtally.sources.filesystem import scratch_folder
 from curbtally.sources.merged_table import MergedTable
-from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import SCHEMAS, read_table
 
 _USABLE = "change_type = 'delete' OR bad_field IS NULL"
@@ -56,17 +55,16 @@ class StreetMap:
     """
 
     def __init__(self, path: str, initial_segments: DataFrame):
-        self._spark = initial_segments.sparkSession
-        self._quarantine = f"{path}/quarantine"
+        spark, rejected = initial_segments.sparkSession, "bad_field string, delivery string"
+        self._quarantine = MergedTable(spark, f"{path}/quarantine", f"{SCHEMAS['segment_updates']}, {rejected}")
         schema = f"{SEGMENT_SCHEMA}, effective_on date, update_id bigint, removed boolean"
-        self._table = MergedTable(self._spark, f"{path}/segments", schema)
+        self._table = MergedTable(spark, f"{path}/segments", schema)
         self._table.merge("initial", initial_segments, lambda rows: rows)
 
     def apply(self, delivery: str, updates: DataFrame) -> bool:
         """Apply raw updates and quarantine the unusable ones; False if the delivery was applied before."""
-        if delivery in self._table.deliveries():
-            return False
-        replace_table(unusable_edits(updates), f"{self._quarantine}/delivery={delivery}")
+        unusable = unusable_edits(updates).distinct().withColumn("delivery", F.lit(delivery))
+        self._quarantine.append(delivery, lambda stored: unusable.join(stored, "update_id", "anti"), lambda rows: rows)
         return self._table.merge(delivery, usable_edits(updates), _latest)
 
     def read(self) -> DataFrame:
@@ -74,20 +72,23 @@ class StreetMap:
         return _existing(self._table.read())
 
     def quarantined(self) -> DataFrame:
-        """The unusable updates of all deliveries so far."""
-        schema = f"{SCHEMAS['segment_updates']}, bad_field string, delivery string"
-        return self._spark.read.schema(schema).parquet(self._quarantine)
+        """Each unusable update once, with the first ``delivery`` that had it."""
+        return self._quarantine.read()
 
 
 def split_feed(updates: DataFrame, deliveries: int) -> Iterator[tuple[str, DataFrame]]:
-    """The feed as consecutive ranges of ``update_id``, each named after its range."""
+    """The feed as consecutive ranges of ``update_id``.
+
+    Each is named after its content, so a range that has gained a late update since an earlier run is a new delivery.
+    """
     first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
     if first is None:
         return
-    width = (last - first) // deliveries + 1
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        yield f"{start}-to-{end}", updates.where(F.col("update_id").between(start, end))
+    part = F.expr(f"(update_id::decimal(20) - {first}) DIV {(last - first) // deliveries + 1}")
+    digest = F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(updates.columns)))))
+    ranges = updates.distinct().groupBy(part).agg(F.min("update_id"), F.max("update_id"), digest)
+    for _, start, end, content in sorted(ranges.collect()):
+        yield f"{start}-to-{end}-{content}", updates.where(F.col("update_id").between(start, end))
 
 
 def dated_versions(segments: DataFrame, edits: DataFrame) -> DataFrame:
@@ -109,18 +110,28 @@ def dated_versions(segments: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
-    """The ``tickets`` per segment and year when each is matched against the `dated_versions` of its issue date."""
+    """The ``tickets`` per segment and year when each is matched against the `dated_versions` of its issue date.
+
+    Each distinct address first meets the versions that hold its number. Their spans of days are ranges in turn, so a
+    second index settles which segment wins on which day, and no day is ever multiplied by the versions.
+    """
     ranges = address_ranges(versions).select(*STREET_SIDE, "low", "high", "valid_from", "valid_to", "physicalid")
     never_edited = F.isnull("valid_from") & F.isnull("valid_to")
-    index = AllRangesIndex(ranges, STREET_SIDE, least="physicalid", unconditional=never_edited)
-    days = count_addresses(tickets.withColumn("day", parse_date(F.col("issue_date"))), "day")
-    winners = (
-        index.join(with_side(days), place_of("house_no"))
-        .where("(valid_from IS NULL OR valid_from <= day) AND (valid_to IS NULL OR day < valid_to)")
-        .groupBy(*ADDRESS, "day", "tickets")
-        .agg(F.min("physicalid").alias("physicalid"))
+    by_number, days = concurrently(
+        tickets.sparkSession,
+        lambda: AllRangesIndex(ranges, STREET_SIDE, least="physicalid", unconditional=never_edited),
+        lambda: checkpoint(count_addresses(tickets.withColumn("day", parse_date(F.col("issue_date"))), "day")),
+    )
+    addresses = days.groupBy(ADDRESS).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    spans = by_number.join(with_side(addresses), place_of("house_no")).selectExpr(
+        *ADDRESS,
+        "physicalid",
+        "bigint(unix_date(greatest(valid_from, first_day))) AS low",
+        "bigint(unix_date(least(valid_to - 1, last_day))) AS high",
     )
-    return long_counts(winners.withColumn("issue_year", F.year("day")))
+    by_day = LeastRangeIndex(spans, ADDRESS, "physicalid")
+    winners = by_day.lookup(days, F.unix_date("day").cast("bigint"), "physicalid", added_up=True)
+    return long_counts(winners.where("physicalid IS NOT NULL").withColumn("issue_year", F.year("day")))
 
 
 def count_changes(tickets: DataFrame, segments: DataFrame, matcher: SegmentMatcher, edits: DataFrame) -> DataFrame:
@@ -141,20 +152,25 @@ def count_changes(tickets: DataFrame, segments: DataFrame, matcher: SegmentMatch
 
 
 def restate_counts(counts: StoredCounts, tickets: DataFrame, segments: DataFrame, edits: DataFrame) -> DataFrame:
-    """Store the counts from before the edits, bring them up to date, and return those that changed."""
+    """Store the counts from before the edits, replace them by those after, and return the counts that differ.
+
+    Both figures come from the tickets and not from the store, so a later run with more edits gives the same result
+    and the same store as a first one.
+    """
     matcher = SegmentMatcher(segments)
-    _, changes = concurrently(
+    before, changes = concurrently(
         tickets.sparkSession,
-        lambda: counts.add("before-edits", matcher.tally(tickets)),
+        lambda: checkpoint(matcher.tally(tickets)),
         lambda: checkpoint(count_changes(tickets, segments, matcher, edits)),
     )
-    counts.add("edits", changes)
+    counts.replace(before, "before-edits")
+    counts.replace(before.unionByName(changes))
     return (
         changes.withColumnRenamed("tickets", "change")
-        .join(counts.read(), SEGMENT_YEAR, "left")
+        .join(before, SEGMENT_YEAR, "left")
         .join(edits.selectExpr("physicalid", "true AS edited").distinct(), "physicalid", "left")
         .fillna({"tickets": 0, "edited": False})
-        .selectExpr(*SEGMENT_YEAR, "tickets - change AS tickets_before", "tickets AS tickets_after", "edited")
+        .selectExpr(*SEGMENT_YEAR, "tickets AS tickets_before", "tickets + change AS tickets_after", "edited")
     )
 
 

@@ -60,13 +60,10 @@ def date_profile(tickets: DataFrame) -> DataFrame:
 
 def match_rates(tickets: DataFrame, segments: DataFrame, by: str) -> DataFrame:
     """Per value of the text column ``by`` and year: how many clean tickets match, and why the others do not."""
-    explainer = ExplainingMatcher(segments)
-    outcomes = explainer.explain(explainer.matcher.weighted(tickets.fillna({by: ""}), by, "issue_year"))
-    fates = outcomes.groupBy(by, "issue_year", F.coalesce("failure", F.lit("matched")).alias("fate"))
-    counts = (F.expr(f"sum(if(fate = '{fate}', tickets, 0)) AS {fate}") for fate in ("matched", *MATCH_FAILURES))
+    fates = ExplainingMatcher(segments).count(tickets.fillna({by: ""}), by, "issue_year").fillna({"failure": "matched"})
+    counts = (F.expr(f"sum(if(failure = '{fate}', tickets, 0)) AS {fate}") for fate in ("matched", *MATCH_FAILURES))
     return (
-        fates.agg(F.sum("tickets").alias("tickets"))
-        .groupBy(by, "issue_year")
+        fates.groupBy(by, "issue_year")
         .agg(F.sum("tickets").alias("tickets"), *counts)
         .withColumn("match_rate", F.col("matched") / F.col("tickets"))
     )

@@ -22,6 +22,7 @@ from curbtally.functions.csv_fields import (
     outline_field,
     split_leniently,
 )
+from curbtally.operators.lookups import lookup_join
 from curbtally.operators.materialize import evaluate_once, lookup_side, written_table
 
 
@@ -88,7 +89,7 @@ class NamedLayout:
         """
         text, whole, names = F.col("line_text"), F.col("_outline"), list(self.header_names)
         places = self._places(first_lines_of_table(lines) if first_lines is None else first_lines)
-        records = lines.join(lookup_side(places), "file_name").where("line_text NOT IN ('', _header)")
+        records = lookup_join(lines, places, ["file_name"]).where("line_text NOT IN ('', _header)")
         outlined = evaluate_once(records, _outline=outline(text)).where(~is_broken(whole))
         heads = outlined.withColumns({f"_to_{name}": leading_fields(whole, F.col(name) + 1) for name in names})
         cut = heads.withColumns({f"_{name}": outline_field(F.col(f"_to_{name}"), -1) for name in names})

@@ -4,20 +4,37 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbtally.sources.filesystem import Location
 
+# A name; the number of a stream's batch, which stands for all before it too; or None for what is safe to repeat.
+Delivery = str | int | None
+Transform = Callable[[DataFrame], DataFrame]
+
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """The deliveries merged so far, and the folders that hold the table after them."""
+    """The deliveries so far, and the folders that hold the table after them, each with how often it was compacted."""
 
+    number: int = 0
     deliveries: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    folders: dict[str, int] = field(default_factory=dict)
+
+    def has(self, delivery: Delivery) -> bool:
+        return delivery <= self.last_batch if isinstance(delivery, int) else delivery in self.deliveries
+
+    def followed_by(self, delivery: Delivery, folders: dict[str, int]) -> _Commit:
+        following = replace(self, number=self.number + 1, folders=folders)
+        if isinstance(delivery, int):
+            return replace(following, last_batch=delivery)
+        return following if delivery is None else replace(following, deliveries=[*self.deliveries, delivery])
 
 
 class MergedTable:
@@ -27,67 +44,121 @@ class MergedTable:
     table as it was, and a delivery that is offered again is ignored. Of two writers at once, the slower one fails.
     Like Spark's streaming checkpoints, this needs a file system that renames a file in one step.
 
-    Folders that this object wrote are removed one delivery after they were replaced, which gives readers time to
-    finish. Those from earlier runs are left alone; `unused_folders` lists them for whoever manages retention.
+    Folders and commit files that this object wrote are removed one delivery after they were replaced, which gives
+    readers time to finish. Those from earlier runs are left alone; `unused_folders` lists them for whoever manages
+    retention.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        root = Location(spark, path)
-        self._data, self._commits = root / "data", root / "commits"
+        self._root = Location(spark, path)
         self._written: set[str] = set()
 
     def deliveries(self) -> list[str]:
-        """The names of the merged deliveries, oldest first."""
+        """The named deliveries so far, oldest first."""
         return self._latest_commit().deliveries
 
     def read(self) -> DataFrame:
         """The table as of the last complete delivery."""
         return self._read(self._latest_commit().folders)
 
-    def merge(self, delivery: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
+    def merge(self, delivery: Delivery, changes: DataFrame, combine: Transform) -> bool:
         """Replace the stored rows by ``combine`` of their union with ``changes``; False if merged before.
 
         Columns that only one of the two has are null in the other's rows.
         """
-        return self._commit(
-            delivery, lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)), keep_stored=False
-        )
+        return self.rewrite(delivery, lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)))
 
-    def append(self, delivery: str, new_rows: Callable[[DataFrame], DataFrame]) -> bool:
-        """Add the rows that ``new_rows`` makes in view of the stored ones, which stay; False if added before."""
-        return self._commit(delivery, new_rows, keep_stored=True)
+    def rewrite(self, delivery: Delivery, new_rows: Transform) -> bool:
+        """Replace the stored rows by what ``new_rows`` makes of them; False if that delivery was made before."""
+        current = self._latest_commit()
+        if current.has(delivery):
+            return False
+        tier = max(current.folders.values(), default=0)
+        self._commit(current, delivery, new_rows(self._read(current.folders)), tier, kept={})
+        return True
 
-    def unused_folders(self) -> list[str]:
-        """Data folders from which the current table reads nothing."""
-        used = self._latest_commit().folders
-        return [f"{self._path}/data/{name}" for name in self._data.names() if name not in used]
+    def append(self, delivery: Delivery, new_rows: Transform, compact: Transform | None = None) -> bool:
+        """Add the rows that ``new_rows`` makes in view of the stored ones, which stay; False if added before.
 
-    def _commit(self, delivery: str, make_rows: Callable[[DataFrame], DataFrame], *, keep_stored: bool) -> bool:
+        With ``compact``, a full tier of folders is replaced by one folder of the next tier that holds ``compact`` of
+        their rows. The folders, and the times that a row is rewritten, then grow with the logarithm of the deliveries.
+        """
         current = self._latest_commit()
-        if delivery in current.deliveries:
+        if current.has(delivery):
             return False
-        stored = self._read(current.folders)
-        folder = f"{len(current.deliveries) + 1:010d}-{uuid.uuid4().hex}"
-        make_rows(stored).to(stored.schema).write.parquet(f"{self._path}/data/{folder}")
-        self._publish(_Commit([*current.deliveries, delivery], [*current.folders, folder] if keep_stored else [folder]))
+        rows, tier = new_rows(self._read(current.folders)), 0
+        while compact and list(current.folders.values()).count(tier) >= FOLDERS_PER_TIER - 1:
+            tier += 1
+        kept = {folder: its_tier for folder, its_tier in current.folders.items() if its_tier >= tier}
+        if tier:
+            rows = compact(self._read(current.folders.keys() - kept).unionByName(rows, allowMissingColumns=True))
+        self._commit(current, delivery, rows, tier, kept)
+        return True
+
+    def unused_folders(self) -> list[str]:
+        """Data folders from which the current table reads nothing."""
+        folders = {f"data/{name}" for name in (self._root / "data").names()}
+        return [f"{self._path}/{folder}" for folder in sorted(folders - self._latest_commit().folders.keys())]
+
+    def _commit(self, current: _Commit, delivery: Delivery, rows: DataFrame, tier: int, kept: dict[str, int]) -> None:
+        folder = f"data/{current.number + 1:010d}-{uuid.uuid4().hex}"
+        rows.to(self._read([]).schema).write.parquet(f"{self._path}/{folder}")
+        self._publish(current.followed_by(delivery, kept | {folder: tier}))
 
-        replaced = self._written.difference(current.folders)
+        replaced = self._written - {*current.folders, _commit_file(current.number)}
         for name in replaced:
-            (self._data / name).remove()
-        self._written = (self._written - replaced) | {folder}
-        return True
+            (self._root / name).remove()
+        self._written = (self._written - replaced) | {folder, _commit_file(current.number + 1)}
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{name}" for name in folders))
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
     def _publish(self, commit: _Commit) -> None:
-        draft = self._commits / f"_{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commits / f"{len(commit.deliveries):010d}.json")
+        if self._latest_number() >= commit.number:
+            raise FileExistsError(f"Commit {commit.number} of {self._path} already exists: another writer was faster.")
+        self._put(_commit_file(commit.number), json.dumps(asdict(commit)), replace=False)
+        self._put("commits/_latest", str(commit.number), replace=True)
+
+    def _put(self, name: str, text: str, *, replace: bool) -> None:
+        draft = self._root / f"commits/_{uuid.uuid4().hex}"
+        draft.write_text(text)
+        draft.move_to(self._root / name, replace=replace)
+
+    def _latest_number(self) -> int:
+        """A hint spares listing the commits. After a stop it may lag behind, or be missing."""
+        hint = self._root / "commits/_latest"
+        names = [hint.read_text()] if hint.exists() else (self._root / "commits").names()
+        number = int(names[-1].removesuffix(".json")) if names else 0
+        while (self._root / _commit_file(number + 1)).exists():
+            number += 1
+        return number
 
     def _latest_commit(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text())) if names else _Commit()
+        number = self._latest_number()
+        return _Commit(**json.loads((self._root / _commit_file(number)).read_text())) if number else _Commit()
+
+
+class SummedTable:
+    """A `MergedTable` of partial results, for a ``combine`` that may be applied to any part of the rows first.
+
+    A delivery appends its own result and reads nothing that is stored, so its cost does not grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transform):
+        self.parts = MergedTable(spark, path, schema)
+        self._combine = combine
+
+    def add(self, delivery: Delivery, rows: DataFrame) -> bool:
+        """Store the `combine` of the rows; False if the delivery was added before."""
+        return self.parts.append(delivery, lambda _: self._combine(rows), self._combine)
+
+    def read(self) -> DataFrame:
+        """The combined result as of the last complete delivery."""
+        return self._combine(self.parts.read())
+
+
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"

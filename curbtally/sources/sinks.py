@@ -13,13 +13,13 @@ from curbtally.sources.filesystem import Location
 _WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
-def write_csv_folder(rows: DataFrame, path: str, order: Sequence[str], *, replace: bool) -> None:
-    """Write headerless CSV files that, taken by name, hold the rows in ``order``.
+def write_csv_folder(rows: DataFrame, path: str, order: Sequence[str] = (), *, replace: bool) -> None:
+    """Write headerless CSV files that, taken by name, hold the rows in ``order``, or else in the one they have.
 
     Without ``replace``, an existing folder is an error and stays as it is.
     """
     _protect_other_files(rows.sparkSession, path)
-    rows.orderBy(*order).write.csv(path, mode="overwrite" if replace else "errorifexists")
+    (rows.orderBy(*order) if order else rows).write.csv(path, mode="overwrite" if replace else "errorifexists")
 
 
 def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:

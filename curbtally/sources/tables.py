@@ -32,5 +32,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one staged table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one staged table with its declared schema. The folders that staging makes per file are no column of it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).drop("file")

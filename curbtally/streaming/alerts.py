@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbtally.operators.materialize import measure
 from curbtally.plans.tickets import placed_tickets
 from curbtally.plans.time_series import month_start, monthly_counts
-from curbtally.streaming.runner import BatchFolders, start
+from curbtally.sources.merged_table import MergedTable
+from curbtally.streaming.runner import start
+
+_KEY = ["issue_month", "physicalid"]
 
 
 class HotspotAlerts:
     """Raises one alert, in the batch that causes it, when a segment reaches ``threshold`` tickets in a month.
 
-    The counts are a streaming aggregation, which adds up a hot segment's rows before the shuffle.
+    The counts are a streaming aggregation, which adds up a hot segment's rows before the shuffle. Stored alerts are
+    compacted in order of their month, and a batch looks only at those of its own months.
     """
 
     _SCHEMA = "physicalid bigint, issue_month date, tickets_at_alert bigint"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 10):
         self._folder = folder
-        self._alerts = BatchFolders(spark, f"{folder}/table", self._SCHEMA)
+        self._alerts = MergedTable(spark, f"{folder}/table", self._SCHEMA)
         self._threshold = threshold
 
     def start(self, tagged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,5 +41,10 @@ class HotspotAlerts:
         return self._alerts.read()
 
     def _append_new(self, candidates: DataFrame, batch: int) -> None:
-        earlier = self._alerts.read(before_batch=batch)
-        self._alerts.append(candidates.join(earlier, ["physicalid", "issue_month"], "anti"), batch)
+        # The report years bound the months.
+        hot, seen = measure(candidates, months=F.collect_set("issue_month"))
+
+        def unseen(stored: DataFrame) -> DataFrame:
+            return hot.join(stored.where(F.col("issue_month").isin(seen["months"])), _KEY, "anti")
+
+        self._alerts.append(batch, unseen, compact=lambda alerts: alerts.orderBy(_KEY))

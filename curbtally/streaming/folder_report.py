@@ -41,6 +41,6 @@ class FolderReport:
         lines = self._spark.read.schema(schema).parquet(f"{self._folder}/ingest")
         return lines.where("outcome = 'quarantined'").drop("outcome", "issue_year")
 
-    def _add(self, delivery: str, lines: DataFrame) -> bool:
-        ingested = ingest_tickets(lines, None, f"{self._folder}/ingest/delivery={delivery}")
-        return self._counts.add(delivery, self._matcher.tally(ingested.accepted))
+    def _add(self, batch: int, lines: DataFrame) -> bool:
+        ingested = ingest_tickets(lines, None, f"{self._folder}/ingest/delivery=batch-{batch}")
+        return self._counts.add(batch, self._matcher.tally(ingested.accepted))

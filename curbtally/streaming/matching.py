@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curbtally.plans.matching import MATCHED_TICKET_SCHEMA, SegmentMatcher
 from curbtally.plans.report import StoredCounts
 from curbtally.plans.tickets import ADDRESS, CLEAN_TICKET, clean_tickets
-from curbtally.sources.merged_table import MergedTable
-from curbtally.streaming.runner import BatchFolders, deliver_batches, start
+from curbtally.sources.merged_table import MergedTable, SummedTable
+from curbtally.streaming.runner import deliver_batches, start
 
 
 class MatchedTicketFeed:
@@ -19,19 +19,19 @@ class MatchedTicketFeed:
     def __init__(self, spark: SparkSession, folder: str, matcher: SegmentMatcher):
         self._folder = folder
         self._matcher = matcher
-        self._table = BatchFolders(spark, f"{folder}/table", MATCHED_TICKET_SCHEMA)
+        self._table = MergedTable(spark, f"{folder}/table", MATCHED_TICKET_SCHEMA)
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
         addresses = clean_tickets(tickets).select(CLEAN_TICKET)
-        return start(addresses.writeStream.foreachBatch(self._add), self._folder, every)
+        return start(deliver_batches(addresses, self._add), self._folder, every)
 
     def read(self) -> DataFrame:
         """The matched tickets of all batches so far."""
         return self._table.read()
 
-    def _add(self, tickets: DataFrame, batch: int) -> None:
-        self._table.append(self._matcher.matched(tickets), batch)
+    def _add(self, batch: int, tickets: DataFrame) -> bool:
+        return self._table.append(batch, lambda _: self._matcher.matched(tickets), compact=lambda rows: rows)
 
 
 class DistinctTicketCounts:
@@ -58,10 +58,10 @@ class DistinctTicketCounts:
         """The distinct ``tickets`` per segment and year as of the last complete batch."""
         return self._counts.read()
 
-    def _add(self, delivery: str, tickets: DataFrame) -> bool:
+    def _add(self, batch: int, tickets: DataFrame) -> bool:
         # Unmatched tickets count 0. A filter would let Spark skip the batch, and its state, if no segment can match.
-        located = self._matcher.locate(self._matcher.weighted(tickets, "issue_year"))
-        return self._counts.add(delivery, located.withColumn("tickets", F.expr("if(physicalid IS NULL, 0, tickets)")))
+        located = self._matcher.count(tickets, "issue_year")
+        return self._counts.add(batch, located.withColumn("tickets", F.expr("if(physicalid IS NULL, 0, tickets)")))
 
 
 class WeeklyMatchRate:
@@ -72,8 +72,8 @@ class WeeklyMatchRate:
     def __init__(self, spark: SparkSession, folder: str, matcher: SegmentMatcher):
         self._folder = folder
         self._matcher = matcher
-        schema = "week_start date, borocode bigint, tickets bigint, matched bigint, match_rate double"
-        self._table = MergedTable(spark, f"{folder}/table", schema)
+        schema = "week_start date, borocode bigint, tickets bigint, matched bigint"
+        self._table = SummedTable(spark, f"{folder}/table", schema, self._add_up)
 
     def start(self, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw tickets; see `runner.start` for ``every``."""
@@ -83,13 +83,12 @@ class WeeklyMatchRate:
 
     def read(self) -> DataFrame:
         """The figures as of the last complete batch. Weeks start on Monday."""
-        return self._table.read()
+        return self._table.read().withColumn("match_rate", F.col("matched") / F.col("tickets"))
 
-    def _add(self, delivery: str, arrivals: DataFrame) -> bool:
-        located = self._matcher.locate(self._matcher.weighted(arrivals, "week_start"))
+    def _add(self, batch: int, arrivals: DataFrame) -> bool:
+        located = self._matcher.count(arrivals, *self._KEY)
         outcomes = located.selectExpr(*self._KEY, "tickets", "if(physicalid IS NULL, 0, tickets) AS matched")
-        return self._table.merge(delivery, outcomes, self._add_up)
+        return self._table.add(batch, outcomes)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*self._KEY).agg(F.sum("tickets").alias("tickets"), F.sum("matched").alias("matched"))
-        return sums.withColumn("match_rate", F.col("matched") / F.col("tickets"))
+        return rows.groupBy(*self._KEY).agg(F.sum("tickets").alias("tickets"), F.sum("matched").alias("matched"))

@@ -1,38 +1,16 @@
-"""Opening file streams, starting jobs on them and storing their batches."""
+"""Opening file streams, starting jobs on them and handing on their batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from curbtally.sources.csv_files import as_lines
-from curbtally.sources.filesystem import Location
-from curbtally.sources.sinks import replace_table
 from curbtally.sources.tables import SCHEMAS
 
 
-class BatchFolders:
-    """A Parquet table to which each batch adds a folder. A batch that is repeated only rewrites its own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
-        self._schema = f"{schema}, batch bigint"
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch."""
-        replace_table(rows, f"{self._path}/batch={batch}")
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        paths = [self._path] if Location(self._spark, self._path).exists() else []
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("batch")
-
-
 def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear under ``path``, as a stream with the declared schema of the named table."""
     return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
@@ -49,14 +27,14 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return paced.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def deliver_batches(rows: DataFrame, deliver: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
-    """Hand every batch to ``deliver`` under a name that stays the same when Spark repeats it after a stop.
+def deliver_batches(rows: DataFrame, deliver: Callable[[int, DataFrame], bool]) -> DataStreamWriter:
+    """Hand every batch to ``deliver`` with its number, which stays the same when Spark repeats it after a stop.
 
-    ``deliver`` returns False if it knows the name and has left the batch unread.
+    ``deliver`` returns False if it knows the number and has left the batch unread.
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        if not deliver(f"batch-{number}", batch):
+        if not deliver(number, batch):
             # Stateful steps before the sink save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
 

@@ -115,6 +115,10 @@ def rows_of(result, *columns):
     return _in_order((result.select(*columns) if columns else result).collect())
 
 
+def rows_per_task(result):
+    return [count for _, count in result.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
 def assert_matches_sql(result, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
     assert result.columns == columns

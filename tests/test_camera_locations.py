@@ -67,6 +67,21 @@ def test_officers_tickets_decide_between_blocks_and_fill_gaps_in_the_map(spark):
     ]
 
 
+def test_a_cut_off_name_is_completed_by_the_one_street_that_fits(spark):
+    plan = [
+        segment(1, name="OLD LARKSPUR WAY", the_geom=linestring((0, 0), (0, 1000))),
+        segment(2, name="OLD LARKSPUR WAY", the_geom=linestring((0, 1000), (0, 2000))),
+        segment(3, name="WINTERBOURNE TERRACE", the_geom=linestring((0, 1000), (900, 1000))),
+        segment(4, name="WINTERBOURNE PLAZA", the_geom=linestring((9000, 0), (9900, 0))),
+        segment(5, name="ASH BLVD", the_geom=linestring((0, 0), (900, 0))),
+        segment(6, name="SUMMERFIELD NORTH RD", the_geom=linestring((0, 2000), (900, 2000))),
+        segment(7, name="SUMMERFIELD SOUTH RD", the_geom=linestring((0, 0), (-900, 0))),
+    ]
+    names = ["WINTERBOURNE TERRACE", "ASH  BOULEVARD", "SUMMERFIELD NORTH RD", "WINTER"]
+    tickets = [camera_ticket(n, f"N/B OLD LARKSPUR WAY 40FT N/O {name}"[:40]) for n, name in enumerate(names)]
+    assert [row[2] for row in place(spark, tickets, plan)] == [2, 1, None, None]
+
+
 def test_most_sample_cameras_are_placed_in_the_borough_of_their_unlisted_county(spark, sample_dir):
     boroughs = {"MN": 1, "N Y": 1, "BRX": 2, "B X": 2, "BK": 3, "KNGS": 3, "QN": 4, "QNS": 4, "RICH": 5, "ST": 5}
     counties = dict(run_sql(sample_dir, "SELECT summons_number, violation_county FROM parking_tickets")[1])

@@ -1,13 +1,18 @@
 """One made-up block that the map lists under thousands of ids."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from curbtally.operators.materialize import BROADCAST_LIMIT_SETTING
+from curbtally.operators.ranges import AllRangesIndex
 from curbtally.plans.corners import match_corners
 from curbtally.plans.matching import SegmentMatcher
+from curbtally.plans.segment_quality import overlapping_ranges
 from curbtally.plans.shapes import mapped_segments
 from curbtally.plans.tickets import clean_tickets
-from tests.support import linestring, rows_of, segment, settings, table, ticket
+from tests.support import final_plan, frame, linestring, rows_of, rows_per_task, segment, settings, table, ticket
 
 COPIES = 3000
 
@@ -22,8 +27,12 @@ def mapped(spark):
 def test_the_index_does_not_grow_with_overlapping_segments(spark, mapped):
     tickets = clean_tickets(table(spark, "parking_tickets", [ticket(), ticket()]))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
-        # Tickets keep a weight of 1 only if the index is small enough to be broadcast.
-        assert rows_of(SegmentMatcher(mapped).tally(tickets), "physicalid", "tickets") == [(10, 1), (10, 1)]
+        assert "BroadcastHashJoin" in final_plan(SegmentMatcher(mapped).matched(tickets))
+
+
+def test_a_tally_has_one_row_per_segment_and_year_whatever_the_size_of_the_index(spark, mapped, at_either_size):
+    tickets = clean_tickets(table(spark, "parking_tickets", [ticket(), ticket(), ticket("5"), ticket("999")]))
+    assert rows_of(SegmentMatcher(mapped).tally(tickets)) == [(10, 2016, 3)]
 
 
 def test_every_copy_is_one_candidate_at_its_corner(spark, mapped):
@@ -36,3 +45,17 @@ def test_every_copy_is_one_candidate_at_its_corner(spark, mapped):
         ("oak st", "elm st", 1, 1),
         ("oak st", "oak st", 0, None),
     ]
+
+
+def test_the_pairs_of_a_crowded_block_are_made_once_and_by_many_tasks(spark, mapped, at_either_size):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        sizes = rows_per_task(overlapping_ranges(mapped.where("physicalid < 2010")))
+    assert sum(sizes) == 2 * math.comb(2000, 2) and max(sizes) < 0.2 * sum(sizes)
+
+
+def test_the_points_of_one_wide_range_are_joined_by_many_tasks(spark, at_either_size):
+    wide = frame(spark, "key string, low bigint, high bigint", [("a", 0, 49_999)])
+    points = spark.range(50_000, numPartitions=1).selectExpr("'a' AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": True}):
+        sizes = rows_per_task(AllRangesIndex(wide, ["key"]).join(points, F.col("id")))
+    assert sum(sizes) == 50_000 and max(sizes) < 0.2 * sum(sizes)

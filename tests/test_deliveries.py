@@ -5,12 +5,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from curbtally.plans.deliveries import CurrentTickets, IncrementalReport, MatchedTickets
+from curbtally.plans.corrections import CorrectedReport
+from curbtally.plans.deliveries import CurrentTickets, IncrementalReport, MatchedTickets, matched_year_backfill
 from curbtally.plans.matching import SegmentMatcher
 from curbtally.plans.report import StoredCounts
 from curbtally.plans.segments import clean_segments
-from curbtally.plans.street_edits import StreetMap, rematch_after_segment_updates
-from curbtally.sources.merged_table import MergedTable
+from curbtally.plans.street_edits import StreetMap, rematch_after_segment_updates, segment_updates_upsert
+from curbtally.sources.merged_table import FOLDERS_PER_TIER, MergedTable, SummedTable
 from tests.support import frame, rows_of, segment, table, ticket, write_tables
 
 SCHEMA = "key bigint, n bigint"
@@ -89,7 +90,7 @@ def test_catching_up_skips_the_deliveries_that_were_merged_before(spark, segment
     report = IncrementalReport(str(tmp_path), segments)
     report.merge(2015, table(spark, "parking_tickets", [first]))
     for _ in range(2):
-        report.catch_up(table(spark, "parking_tickets", [first, late, ticket(year=2016)]), F.year("loaded_at"))
+        report.catch_up(table(spark, "parking_tickets", [first, late, ticket(year=2016)]))
     assert rows_of(report.read())[0] == (1, 2, 1, 0, 0, 0, -1.0, 2018)
 
 
@@ -114,7 +115,7 @@ def test_catching_up_corrects_tickets_that_an_earlier_run_stored(spark, tmp_path
     later = [ticket("7", year=2019), ticket("8", year=2017, summons_number=3), ticket("9", year=2018, summons_number=3)]
     for rows in (first, first + later, first + later):
         current = CurrentTickets(spark, str(tmp_path))
-        current.catch_up(table(spark, "parking_tickets", rows), F.year("loaded_at"))
+        current.catch_up(table(spark, "parking_tickets", rows))
     expected = [(1, "7", 2), (2, "5", 1), (3, "9", 2)]
     assert rows_of(current.read(), "summons_number", "house_number", "copies") == expected
 
@@ -153,3 +154,59 @@ def test_restated_counts_are_stored_without_zeros(spark, tmp_path):
         changes = rematch_after_segment_updates(spark, data_dir, f"{tmp_path}/counts")
         assert rows_of(changes) == [(1, 2016, 2, 0, True), (5, 2016, 0, 2, False)]
     assert rows_of(StoredCounts(spark, f"{tmp_path}/counts").read()) == [(2, 2016, 1), (5, 2016, 2)]
+
+
+def test_restating_after_more_edits_equals_a_first_run(spark, tmp_path):
+    city = {"parking_tickets": [ticket(), ticket()], "street_segments": [segment(1), segment(5), segment(7)]}
+    removals = [update(1, 2019, "delete", physicalid=1), update(2, 2019, "delete", physicalid=5)]
+    for feed, winner in ((removals[:1], 5), (removals, 7), (removals[:1], 5)):
+        data_dir = write_tables(tmp_path, **city, segment_updates=feed)
+        changes = rematch_after_segment_updates(spark, data_dir, f"{tmp_path}/counts")
+        assert rows_of(changes) == [(1, 2016, 2, 0, True), (winner, 2016, 0, 2, False)]
+        assert rows_of(StoredCounts(spark, f"{tmp_path}/counts").read()) == [(winner, 2016, 2)]
+
+
+def test_a_feed_may_gain_late_and_new_updates_between_runs(spark, segments, tmp_path):
+    unreadable = update(4, 2016, **segment(2, borocode="X"))
+    first = [update(1, 2016, **segment(3)), unreadable, unreadable, update(9, 2016, **segment(4))]
+    late, new = update(5, 2017, "delete", physicalid=1), update(21, 2017, **segment(6))
+    for feed, left in ((first, [1, 3, 4]), ([*first, late], [3, 4]), ([*first, late, new], [3, 4, 6])):
+        data_dir = write_tables(tmp_path, street_segments=[segment(1)], segment_updates=feed)
+        assert [row[0] for row in rows_of(segment_updates_upsert(spark, data_dir, f"{tmp_path}/map"))] == left
+    assert rows_of(StreetMap(f"{tmp_path}/map", segments).quarantined(), "update_id") == [(4,)]
+
+
+def test_a_second_backfill_of_another_year_keeps_the_first(spark, tmp_path):
+    on_time = [ticket(year=year) for year in range(2015, 2019)]
+    late = [row | {"loaded_at": datetime(2020, 1, 1)} for row in on_time]
+    data_dir = write_tables(tmp_path, parking_tickets=on_time + late, street_segments=[segment(1)])
+    output = tmp_path / "matched"
+    matched_year_backfill(spark, data_dir, str(output))
+    others = {path: stamp for path, stamp in data_files(output).items() if path.parent.name != "issue_year=2016"}
+    stored = matched_year_backfill(spark, data_dir, str(output), year=2016)
+    assert rows_of(stored.groupBy("issue_year").count()) == [(2015, 1), (2016, 2), (2017, 1), (2018, 2)]
+    assert len(others) == 3 and others.items() <= data_files(output).items()
+
+
+def test_many_batches_leave_few_folders_and_few_small_commit_files(spark, tmp_path):
+    stored, batches = SummedTable(spark, str(tmp_path), SCHEMA, add_up), 2 * FOLDERS_PER_TIER + 2
+    for batch in range(batches):
+        assert stored.add(batch, frame(spark, SCHEMA, [(batch % 2, 1)]))
+    assert not stored.add(3, frame(spark, SCHEMA, [(0, 1)]))
+    assert rows_of(stored.read()) == [(0, batches // 2), (1, batches // 2)]
+    assert len(list(tmp_path.glob("data/*"))) == 4
+    assert [path.stat().st_size < 400 for path in tmp_path.glob("commits/*.json")] == [True, True]
+
+
+def test_corrections_are_taken_back_once_even_after_a_stop(spark, segments, tmp_path, monkeypatch):
+    first = [ticket(summons_number=number) for number in (1, 2, 3)]
+    fixes = [first[0] | {"street_name": "OAK ST"}, first[1] | {"violation_county": "?"}, first[2]]
+    both = table(spark, "parking_tickets", [*first, *(fix | {"loaded_at": datetime(2018, 1, 1)} for fix in fixes)])
+    report = CorrectedReport(str(tmp_path), segments)
+    report.catch_up(table(spark, "parking_tickets", first))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(CurrentTickets, "add_winners", lambda *_: 1 / 0)
+        report.catch_up(both)
+    for _ in range(2):
+        report.catch_up(both)
+    assert rows_of(report.read(), "physicalid", "y2016", "withdrawn") == [(1, 1, 2), (2, 1, 0)]

@@ -1,10 +1,12 @@
 """The jobs that start from raw CSV files, run through the command line. The damaged lines are made up."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from curbtally.cli import main
+from curbtally.plans.deliveries import pending_deliveries
 from curbtally.plans.ingest import build_lookup, ingest_tickets
 from curbtally.plans.segments import clean_segments
 from curbtally.sources.csv_files import (
@@ -14,11 +16,14 @@ from curbtally.sources.csv_files import (
     read_lines,
     read_numbered_lines,
 )
+from curbtally.sources.tables import read_table
 from tests.support import (
     SEGMENT_HEADER,
     TICKET_HEADER,
+    final_plan,
     frame,
     rows_of,
+    rows_per_task,
     segment,
     segment_line,
     settings,
@@ -117,6 +122,31 @@ def test_staged_files_can_be_queried(spark, inputs, tmp_path):
     assert matches == [(1, 2, 2016), (1, 10, 2015), (1, 10, 2018), (1, 10, 2018)]
 
 
+def test_staging_again_adds_only_new_files_and_catching_up_reads_only_those(spark, tmp_path):
+    data_dir = str(tmp_path / "staged")
+    for year in (2019, 2020):
+        write_lines(tmp_path / f"raw/{year}.csv", [TICKET_HEADER, ticket_line(ticket(summons_number=year))])
+        main(["stage", data_dir, "--tickets", str(tmp_path / "raw"), "--loaded-at", f"{year}-03-04T05:06:07.25"])
+    tickets = read_table(spark, data_dir, "parking_tickets")
+    arrivals = [(year, datetime(year, 3, 4, 5, 6, 7, 250_000)) for year in (2019, 2020)]
+    assert rows_of(tickets, "summons_number", "loaded_at") == arrivals
+    assert rows_of(read_table(spark, data_dir, "ticket_lines"), "line_no") == [(1,), (1,), (2,), (2,)]
+    for path in tmp_path.glob("staged/parking_tickets.parquet/*/loaded_at=2019*/*.parquet"):
+        path.write_text("would fail if it were read")
+    pending = pending_deliveries(tickets, ["segments", "2019"])
+    assert rows_of(pending, "summons_number", "delivery") == [(2020, 2020)]
+    assert "PartitionFilters: [((loaded_at" in final_plan(pending)
+
+
+def test_one_large_file_is_parsed_by_many_tasks(spark, at_either_size):
+    lines = spark.range(60_000, numPartitions=24).selectExpr(
+        "'one' AS file_name", "id AS line_no", "if(id = 0, 'a,b', concat('x,', id)) AS line_text"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        sizes = rows_per_task(NamedLayout({"second": "b"}).parse(lines))
+    assert sum(sizes) == 59_999 and max(sizes) < 0.3 * sum(sizes)
+
+
 def test_the_header_is_the_first_line_of_the_first_file_that_has_one(spark, tmp_path):
     write_lines(tmp_path / "A.csv", [])
     write_lines(tmp_path / "B [1] 100%.csv", ["first", *["later"] * 500])

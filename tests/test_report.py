@@ -111,12 +111,11 @@ def test_a_hot_address_is_split_when_the_street_map_is_large(spark, as_if_large)
     }
     matcher = SegmentMatcher(segments_of(spark, segment(1)))
     with settings(spark, small_partitions):
-        # Weighted rows are not salted, so it falls to adaptive execution to split them.
-        weighted = tickets.withColumn("tickets", F.lit(1))
-        assert "skew=true" in final_plan(matcher.matched(weighted).agg(F.max("summons_number")))
+        # Rows that were added up are not salted, so it falls to adaptive execution to split them.
+        assert "skew=true" in final_plan(matcher.matched(tickets, added_up=True).agg(F.max("summons_number")))
     per_task = [count for _, count in matcher.matched(tickets).groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.8 * sum(per_task)
-    assert matcher.weighted(tickets).where("house_no = 3").count() == 1
+    assert matcher._weighted(tickets).where("house_no = 3").count() == 1
 
 
 def test_exact_copies_of_a_ticket_are_spread_over_tasks_when_the_street_map_is_large(spark, as_if_large):
