@@ -30,6 +30,8 @@ from curbtally.plans.tickets import CLEAN_TICKET, STREET_KEY, read_clean_tickets
 
 log = logging.getLogger(__name__)
 
+LESSONS_PER_STREET = 12
+
 # A mention is a tidy written name in its context. Tickets with equal mentions get the same link.
 _CONTEXT = ["precinct", "cross_street", "number"]
 _SPELLING = ["written", "borocode"]
@@ -37,24 +39,34 @@ _MENTION = [*_SPELLING, *_CONTEXT]
 # What other tickets say about a street: how many name it, with the part of the context that they must share.
 _EVIDENCE = {"overall": [], "in_precinct": ["precinct"], "at_cross_street": ["cross_street"]}
 _NO_NUMBER = 0
-_LESSONS_PER_STREET = 12
 _HOLD_OUT_EVERY = 5
 
 
 @dataclass(frozen=True)
 class Linking:
-    """The links, and the share of damaged names of held-out streets that were linked to the right street."""
+    """The links, and the share of damaged names of held-out streets that were linked to the right street.
+
+    A name that found no candidate at all counts as a miss.
+    """
 
     links: DataFrame
     accuracy: float | None
 
 
-def link_streets(tickets: DataFrame, segments: DataFrame, min_confidence: float = 0.5) -> Linking:
+def link_streets(
+    tickets: DataFrame,
+    segments: DataFrame,
+    min_confidence: float = 0.5,
+    lessons_per_street: int | None = LESSONS_PER_STREET,
+) -> Linking:
     """Give every clean ticket with an unknown street a ``linked_street``, a ``confidence`` and a ``physicalid``.
 
     A name that only needed tidying is linked with confidence 1. ``linked_street`` is null where no candidate reaches
     ``min_confidence``, and ``physicalid`` also where the linked street lacks the house number. Camera tickets are left
     out, because their street fields do not hold a name.
+
+    The model is fitted on about ``lessons_per_street`` tickets of each known street, or on all if that is None. Its
+    evidence always comes from all tickets.
     """
     by_officers = _in_context(tickets)
     spellings, usage, matcher = concurrently(
@@ -66,30 +78,36 @@ def link_streets(tickets: DataFrame, segments: DataFrame, min_confidence: float
     names = spellings.selectExpr("truth AS street", "borocode", "street AS spelling").groupBy(STREET_KEY)
     names = names.agg(F.max("spelling").alias("linked_street"))
 
-    rows = written_table(_unknown_and_drawn(by_officers, spellings, usage))
+    rows = written_table(_unknown_and_drawn(by_officers, spellings, usage, lessons_per_street))
     unsure = rows.where("truth IS NULL")
     lessons = _lessons(rows.where("truth IS NOT NULL"))
-    mentions = checkpoint(lessons.unionByName(unsure.select(lessons.columns)).distinct())
-    candidates, evidence = concurrently(
-        tickets.sparkSession, lambda: lookup_side(_candidates(mentions, names)), lambda: _evidence(usage, spellings)
+    held_out = F.pmod(F.xxhash64("borocode", "truth"), F.lit(_HOLD_OUT_EVERY)) == 0
+    mentions, tests = measure(
+        lessons.unionByName(unsure.select(lessons.columns)).distinct(), all=F.count_if(F.isnotnull("truth") & held_out)
+    )
+    written = mentions.select(_SPELLING).distinct()
+    close, begun, seen = concurrently(
+        tickets.sparkSession,
+        lambda: checkpoint(_close_names(written, names)),
+        lambda: checkpoint(_begun_names(written, names)),
+        lambda: checkpoint(_known_usage(usage, spellings)),
+    )
+    pairs = _with_evidence(_candidates(mentions, close, begun, seen), seen).where(
+        "by_spelling OR precinct != '' AND in_precinct > 0 OR cross_street != '' AND at_cross_street > 0"
     )
-    pairs = _with_evidence(mentions.join(candidates, _SPELLING), evidence)
     numbered = matcher.locate(pairs.withColumn("house_no", F.nullif(F.col("number"), F.lit(_NO_NUMBER))))
     examples = checkpoint(numbered.select(*_MENTION, "truth", "street", F.array(_features()).alias("features")))
 
-    held_out = F.pmod(F.xxhash64("borocode", "truth"), F.lit(_HOLD_OUT_EVERY)) == 0
     likelihood = _train(examples.where(F.isnotnull("truth") & ~held_out))
     is_right = (F.col("confidence") >= min_confidence) & (F.col("street") == F.col("truth"))
-    choices, scores = measure(
-        _best_candidates(examples, likelihood),
-        accuracy=F.avg(F.when(F.isnotnull("truth") & held_out, is_right.cast("int"))),
-    )
-    log.info("Street linker accuracy on held-out streets: %s", scores["accuracy"])
+    choices, passed = measure(_best_candidates(examples, likelihood), tests=F.count_if(held_out & is_right))
+    accuracy = (passed["tests"] or 0) / tests["all"] if tests["all"] else None
+    log.info("Street linker accuracy on held-out streets: %s", accuracy)
 
     links = choices.where(F.isnull("truth") & (F.col("confidence") >= min_confidence)).join(names, STREET_KEY)
     linked = lookup_join(unsure.withColumnRenamed("street", "as_written"), links.drop("truth"), _MENTION, "left")
     located = matcher.locate(linked).withColumn("street", F.col("as_written"))
-    return Linking(located.select(*CLEAN_TICKET, "linked_street", "confidence", "physicalid"), scores["accuracy"])
+    return Linking(located.select(*CLEAN_TICKET, "linked_street", "confidence", "physicalid"), accuracy)
 
 
 def _in_context(tickets: DataFrame) -> DataFrame:
@@ -107,12 +125,12 @@ def _with_tidy_cross_street(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cross_street", F.when(name == "", name).otherwise(tidy_name(name)))
 
 
-def _unknown_and_drawn(tickets: DataFrame, spellings: DataFrame, usage: DataFrame) -> DataFrame:
+def _unknown_and_drawn(tickets: DataFrame, spellings: DataFrame, usage: DataFrame, lessons: int | None) -> DataFrame:
     """All tickets with an unknown street, and some of each known street to learn from, which have its ``truth``."""
     totals = usage.groupBy(STREET_KEY).agg(F.sum("count").alias("total"))
     sized = lookup_join(tickets, spellings.join(totals, STREET_KEY), STREET_KEY, "left")
     lots = sized.withColumn("lot", F.xxhash64("summons_number", *_CONTEXT))
-    kept = lots.where(f"truth IS NULL OR pmod(lot, total) < {_LESSONS_PER_STREET}").drop("total")
+    kept = lots if lessons is None else lots.where(F.isnull("truth") | (F.pmod("lot", "total") < lessons))
     return _with_tidy_cross_street(kept).withColumn("written", F.coalesce("truth", tidy_name("street")))
 
 
@@ -130,7 +148,7 @@ def _lessons(drawn: DataFrame) -> DataFrame:
         F.expr(f"concat({head}, letter, substring(truth, at + 1))"),
         F.expr(f"concat({head}, letter, substring(truth, at))"),
         F.expr(f"concat({head}, reverse(substring(truth, at, 2)), substring(truth, at + 2))"),
-        F.expr("left(truth, int((length(truth) + at - 1) div 2))"),
+        F.expr("left(truth, at)"),
         without_last_word("truth"),
     ]
     damaged = F.elt(F.expr(f"int(pmod(xxhash64(lot, 3), {len(damages)})) + 1"), *damages)
@@ -138,37 +156,47 @@ def _lessons(drawn: DataFrame) -> DataFrame:
     return lessons.select(*_MENTION, "truth").where("written != truth")
 
 
-def _candidates(mentions: DataFrame, names: DataFrame) -> DataFrame:
-    """The known streets that a written name may mean: those a few edits away, and those that it is the start of.
-
-    A start counts if it is the name without its last word or at least half of the name.
-    """
-    written = mentions.select(_SPELLING).distinct()
+def _close_names(written: DataFrame, names: DataFrame) -> DataFrame:
+    """Each written name with the known streets that are a few edits away."""
     close = edit_distance_join(written, "written", names, "street", ["borocode"], MAX_SPELLING_DISTANCE)
-    lengths = F.array_append(
-        F.expr("sequence(int(length(street) div 2), length(street))"), F.length(without_last_word("street"))
-    )
-    starts = names.select(*STREET_KEY, F.explode(lengths).alias("length"))
-    longer = evaluate_once(starts, start=F.expr("xxhash64(rtrim(left(street, length)))")).hint("merge")
+    return close.select(*_SPELLING, "street")
+
+
+def _begun_names(written: DataFrame, names: DataFrame) -> DataFrame:
+    """Each written name, however short, with the known streets that start so: at most a row per street and letter."""
+    starts = names.selectExpr(*STREET_KEY, "explode(sequence(0, length(street))) AS length")
+    longer = evaluate_once(starts, start=F.expr("xxhash64(left(street, length))")).hint("merge")
     begun = written.withColumn("start", F.xxhash64("written")).join(longer, ["start", "borocode"])
-    return close.select(*_SPELLING, "street").unionByName(begun.select(*_SPELLING, "street")).distinct()
+    return begun.select(*_SPELLING, "street")
 
 
-def _evidence(usage: DataFrame, spellings: DataFrame) -> dict[str, DataFrame]:
-    """For each kind of `_EVIDENCE`, the counts of the tickets with a known street, ready to be joined."""
-    known = lookup_join(usage, spellings, STREET_KEY).withColumn("street", F.col("truth"))
-    seen = checkpoint(_with_tidy_cross_street(known))
-    return {
-        name: lookup_side(seen.groupBy(*STREET_KEY, *context).agg(F.sum("count").alias(name)))
-        for name, context in _EVIDENCE.items()
-    }
+def _known_usage(usage: DataFrame, spellings: DataFrame) -> DataFrame:
+    return _with_tidy_cross_street(lookup_join(usage, spellings, STREET_KEY).withColumn("street", F.col("truth")))
 
 
-def _with_evidence(pairs: DataFrame, evidence: dict[str, DataFrame]) -> DataFrame:
+def _candidates(mentions: DataFrame, close: DataFrame, begun: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each mention with the streets that it may mean, and whether it may do so ``by_spelling`` alone.
+
+    That is so for a close name, a name that only lacks its last word, and the only name that starts as written. Where
+    several start so, those count that tickets name in the same precinct or with the same cross street.
+    """
+    sole = begun.groupBy(_SPELLING).agg(F.expr("if(count(*) = 1, min(street), NULL) AS street")).dropna()
+    plain = close.union(sole).union(begun.where(without_last_word("street") == F.col("written")))
+    pairs = lookup_join(mentions, plain.distinct(), _SPELLING).withColumn("by_spelling", F.lit(True))
+    for context in ("precinct", "cross_street"):
+        sightings = seen.where(F.col(context) != "").select(*STREET_KEY, context).distinct()
+        vouched = lookup_join(mentions, lookup_join(sightings, begun, STREET_KEY), [*_SPELLING, context])
+        pairs = pairs.unionByName(vouched.withColumn("by_spelling", F.lit(False)))
+    return pairs.groupBy(*_MENTION, "truth", "street").agg(F.max("by_spelling").alias("by_spelling"))
+
+
+def _with_evidence(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add, for each kind of `_EVIDENCE`, the count of the tickets with a known street."""
     # A lesson's own ticket must not vouch for its answer, since a real misspelling has no such ticket.
     own = F.col("street").eqNullSafe(F.col("truth")).cast("int")
-    for name, counts in evidence.items():
-        pairs = pairs.join(counts, [*STREET_KEY, *_EVIDENCE[name]], "left").withColumn(name, F.zeroifnull(name) - own)
+    for name, context in _EVIDENCE.items():
+        counts = lookup_side(seen.groupBy(*STREET_KEY, *context).agg(F.sum("count").alias(name)))
+        pairs = pairs.join(counts, [*STREET_KEY, *context], "left").withColumn(name, F.zeroifnull(name) - own)
     return pairs
 
 
@@ -185,6 +213,8 @@ def _features() -> list[Column]:
         edits,
         edits / (F.length(street) + 1),
         is_start,
+        F.when(is_start, F.length(written) / (F.length(street) + 1)).otherwise(0),
+        F.col("by_spelling"),
         without_last_word(street) == written,
         letters(written) == letters(street),
         digits_of(written) == digits_of(street),
@@ -221,9 +251,12 @@ def _best_candidates(examples: DataFrame, likelihood: Column) -> DataFrame:
     )
 
 
-def street_name_linker(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_name_linker(
+    spark: SparkSession, data_dir: str, lessons_per_street: int | None = LESSONS_PER_STREET
+) -> DataFrame:
     """Every officer's ticket with an unknown street, with the known street that a learned model takes it to mean.
 
-    See `link_streets` for the columns.
+    See `link_streets` for the columns and for ``lessons_per_street``.
     """
-    return link_streets(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir)).links
+    tickets, segments = read_clean_tickets(spark, data_dir), read_segments(spark, data_dir)
+    return link_streets(tickets, segments, lessons_per_street=lessons_per_street).links

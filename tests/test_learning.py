@@ -71,6 +71,7 @@ def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir)
         ticket("2", "ZEBRAWOOD PL", violation_precinct="902"),
     ]
     asked = [
+        ticket("2", "ZEB", summons_number=-6, violation_precinct="901"),
         ticket("3", "ZEBRAWOOD", summons_number=-5),
         ticket("503", "ZEBRAWOOD", summons_number=-4),
         ticket("2", "ZEBRAWO", summons_number=-3, violation_precinct="902"),
@@ -83,6 +84,7 @@ def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir)
     linking = link_streets(clean_tickets(tickets), clean_segments(segments))
     assert linking.accuracy > 0.9
     assert rows_of(linking.links.where("summons_number < 0"), "summons_number", "linked_street", "physicalid") == [
+        (-6, "zebrawood st", 9_000_001),
         (-5, "zebrawood st", 9_000_001),
         (-4, "zebrawood pl", 9_000_002),
         (-3, "zebrawood pl", 9_000_002),
@@ -91,11 +93,12 @@ def test_the_linker_uses_context_where_spelling_cannot_decide(spark, sample_dir)
     ]
 
 
-def test_the_linker_keeps_every_awkward_ticket_once(spark, awkward_dir):
+def test_the_linker_can_train_on_all_tickets_and_keeps_every_awkward_one_once(spark, awkward_dir):
     known = set(rows_of(known_streets(segment_dimension(spark, awkward_dir)), "borocode", "street"))
     tickets = clean_tickets(read_table(spark, awkward_dir, "parking_tickets")).collect()
     by_officers = (row for row in tickets if {row.violation_precinct, row.issuer_code} - {None, ""} != {"0"})
     unknown = [street for row in by_officers if row.street and (street := (row.borocode, row.street)) not in known]
-    links = rows_of(street_name_linker(spark, awkward_dir), "borocode", "street", "linked_street")
+    result = street_name_linker(spark, awkward_dir, lessons_per_street=None)
+    links = rows_of(result, "borocode", "street", "linked_street")
     assert [row[:2] for row in links] == sorted(unknown)
     assert {(borocode, linked) for borocode, _, linked in links if linked} <= known
