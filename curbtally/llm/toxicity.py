@@ -115,17 +115,17 @@ class _Judge:
 
     def __init__(self, machine: SentenceMachine):
         self._machine = machine
-        self._terms = WordMemo(self._word_terms)
+        self._memo = WordMemo(self._word_terms)
 
     def evidence(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
-        text, _, margins = self._worst(sentences, self._terms(sentences.words).to_numpy())
+        text, _, margins = self._worst(sentences, self._terms(sentences.words))
         return pa.array(np.log1p(np.bincount(text, np.clip(margins + 1, 0, 2), len(texts))), pa.float64())
 
     def labelled_sentences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The kernel row of each sentence to train on. A toxic one comes twice, once with its worst word disguised."""
         sentences = Sentences.of(batch["text"])
-        terms, labels = self._terms(sentences.words).to_numpy(), batch["label"].to_numpy()
+        terms, labels = self._terms(sentences.words), batch["label"].to_numpy()
         examples, texts = [], []
         for text, sentence, margin in zip(*self._worst(sentences, terms)):
             place = slice(*sentences.first_words[sentence : sentence + 2])
@@ -155,11 +155,14 @@ class _Judge:
         worst = np.lexsort((-margins, text))[place < _WORST_SENTENCES]
         return text[worst], worst, margins[worst]
 
+    def _terms(self, words: pa.Array) -> np.ndarray:
+        return arrays.to_bytes(self._memo(words))[0].view(np.float32)
+
     def _word_terms(self, words: pa.Array) -> pa.Array:
         kernels = self._machine.landmarks.kernel_rows(_letters(words))
         # Unlike a matrix product, this rounds a word's term the same way whichever words it comes with.
-        terms = [np.einsum("wk,k->w", kernel, self._machine.coefficients) for kernel in kernels]
-        return pa.array(np.concatenate([np.empty(0), *terms]))
+        terms = np.concatenate([np.einsum("wk,k->w", kernel, self._machine.coefficients) for kernel in kernels])
+        return pa.array(terms).view(pa.binary(terms.itemsize))
 
 
 def _evidence(machine: SentenceMachine, text: Column) -> Column:

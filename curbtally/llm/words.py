@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbtally.llm.arrays import expand, hash_strings, mix, offsets_of, owners
+from curbtally.llm.arrays import expand, from_bytes, hash_strings, mix, offsets_of, owners, to_bytes
 
 _SLOT_BITS = 22
 _SHINGLE_BASE = np.uint64(0x100000001B3)
@@ -37,7 +38,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 
 class WordMemo:
-    """Applies a function of words, which it asks only about the words that it does not remember.
+    """Applies a function from words to bytes, which it asks only about the words that it does not remember.
 
     Words are compared in full, so results are exact. It starts afresh when it holds more than ``limit`` bytes.
     """
@@ -45,19 +46,41 @@ class WordMemo:
     def __init__(self, function: Callable[[pa.Array], pa.Array], limit: int = 48 << 20):
         self._function = function
         self._limit = limit
-        self._row_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = self._results = None
+        self._start_afresh()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if not self._words or self._words.nbytes + self._results.nbytes > self._limit:
-            self._words, self._results = words[:1], self._function(words[:1])
-            self._row_of_slot[:] = 0
+        if self._words.values.nbytes + self._results.values.nbytes > self._limit:
+            self._start_afresh()
         slots = (hash_strings(words) >> (64 - _SLOT_BITS)).view(np.int64)
         rows = self._row_of_slot[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        unknown = np.flatnonzero(pc.not_equal(self._words.values.take(rows), words))
         if len(unknown):
             new = words.take(unknown).dictionary_encode()
-            rows[unknown] = self._row_of_slot[slots[unknown]] = len(self._words) + new.indices.to_numpy()
-            self._results = pa.concat_arrays([self._results, self._function(new.dictionary)])
-            self._words = pa.concat_arrays([self._words, new.dictionary])
-        return self._results.take(rows)
+            rows[unknown] = self._row_of_slot[slots[unknown]] = self._learn(new.dictionary) + new.indices.to_numpy()
+        return self._results.values.take(rows)
+
+    def _start_afresh(self) -> None:
+        self._words, self._results = _Pile(), _Pile()
+        self._row_of_slot = np.full(1 << _SLOT_BITS, self._learn(pa.array([""])), np.int32)
+
+    def _learn(self, words: pa.Array) -> int:
+        """Returns the row of the first word."""
+        self._results.extend(self._function(words))
+        self._words.extend(words)
+        return len(self._words.values) - len(words)
+
+
+class _Pile:
+    """Binary ``values`` that grow in place. Concatenating would copy all of them each time and fragment the heap."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0])
+
+    @property
+    def values(self) -> pa.Array:
+        return from_bytes(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int32))
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = to_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data.extend(data.data)

@@ -64,7 +64,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 def test_a_full_memo_starts_afresh_and_stays_right():
     memo = WordMemo(lambda words: pa.array([word[::-1] for word in words.to_pylist()], pa.string()), limit=900)
     for words in [[], *(prose(seed % 3, 30).split() for seed in range(9)), []]:
-        assert memo(pa.array(words, pa.string())).to_pylist() == [word[::-1] for word in words]
+        assert memo(pa.array(words, pa.string())).to_pylist() == [word[::-1].encode() for word in words]
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark):
