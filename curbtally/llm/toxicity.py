@@ -34,7 +34,8 @@ from curbtally.operators.materialize import measure
 _LONGEST_SENTENCE = 32
 _SHORTEST_SPELLED_OUT = 4
 _WORST_SENTENCES = 3
-_SUSPECT_MARGIN = -0.25
+# Sentences add evidence between the outer two margins, and are trained on as toxic above the middle one.
+_HARMLESS_MARGIN, _SUSPECT_MARGIN, _CERTAIN_MARGIN = -0.5, -0.25, 3.5
 _STEM_LETTERS = 5
 _LEAST_ODDS_RATIO = 4
 _TRAINING_PASSES = 2
@@ -72,7 +73,7 @@ class SentenceMachine:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores a text by how far its three worst sentences reach across the margin from its clean side."""
+    """Scores a text by the margins of its three worst sentences, so that no length of clean text hides them."""
 
     machine: SentenceMachine | None
     calibration: Calibration
@@ -120,7 +121,8 @@ class _Judge:
     def evidence(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
         text, _, margins = self._worst(sentences, self._terms(sentences.words))
-        return pa.array(np.log1p(np.bincount(text, np.clip(margins + 1, 0, 2), len(texts))), pa.float64())
+        excess = np.clip(margins, _HARMLESS_MARGIN, _CERTAIN_MARGIN) - _HARMLESS_MARGIN
+        return pa.array(np.log1p(np.bincount(text, excess, len(texts))), pa.float64())
 
     def labelled_sentences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The kernel row of each sentence to train on. A toxic one comes twice, once with its worst word disguised."""
