@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtally.operators.lookups import HotKeys, Lookup, lookup_join
-from curbtally.operators.materialize import checkpoint, measure
+from curbtally.operators.materialize import checkpoint, observe, written_table
 
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
 _LOT_BITS = 40
+_ROWS_PER_TASK = 100_000
 # Keeps a bound that is met exactly from being missed through rounding.
 _ROUNDING = 1e-6
 
@@ -45,26 +46,31 @@ class Classes:
         between different names. Lots are drawn anew after two steps: that is enough to collapse a star of any size,
         and it shrinks a chain geometrically.
         """
-        known = self.known
+        links, rows = _stored(links.toDF("a", "b").distinct())
+        if not rows:
+            return self
+        members = links.selectExpr("explode(array(a, b)) AS old", "NULL AS new")
+        members = (members.union(self.known.table) if self.known else members).groupBy("old")
+        # Members travel with the links as rows that have a name ``a`` and no ``b``, so one pass renames both.
+        members = members.agg(F.coalesce(F.max("new"), "old").alias("a"))
+        graph, _ = _stored(members.unionByName(links, allowMissingColumns=True))
         for step in count():
-            links, left = measure(links.toDF("a", "b").where("a != b").distinct(), links=F.count("*"))
-            if not left["links"]:
-                return Classes(known)
-            neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
+            neighbours = graph.where("b IS NOT NULL").selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
             lowest = F.min_by("new", F.xxhash64("new", F.lit(step // 2))).alias("new")
             names = Lookup.of(neighbours.groupBy("old").agg(lowest))
-            links = _rename(_rename(links, "a", names), "b", names)
-            known = _compose(known, names) if known else names
+            renamed = _rename(_rename(graph, "a", names), "b", names).where("a IS DISTINCT FROM b")
+            graph, left = _stored(renamed, "b")
+            if not left:
+                return Classes(Lookup.of(graph.selectExpr("old", "a AS new")))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` whose ``item`` and ``pivot`` have sets that are at least so similar."""
-    pairs = checkpoint(pairs)
+    pairs, _ = _stored(pairs)
     needed = pairs.selectExpr("explode(array(item, pivot)) AS item").distinct()
     elements = _never_broadcast(lookup_join(sets, needed, ["item"], "semi"))
     of_pivots = Lookup(elements.table.toDF("pivot", "pivot_elements"), elements.size)
-    both = elements.join(pairs, ["item"], "inner", HotKeys(pairs, ["item"]))
-    both = of_pivots.join(both, ["pivot"], "inner", HotKeys(pairs, ["pivot"]))
+    both = of_pivots.join(elements.join(pairs, ["item"], "inner", None), ["pivot"], "inner", HotKeys(pairs, ["pivot"]))
     return both.where(jaccard("elements", "pivot_elements") >= threshold).select(pairs.columns)
 
 
@@ -76,10 +82,10 @@ def link_similar(sets: DataFrame, threshold: float, classes: Classes = Classes()
     class. A group of near copies is therefore done after a few comparisons per member. Each pass takes more
     pivots, so only members that keep passing all bounds and failing the comparison are compared with all others.
     """
-    entries, pivots = checkpoint(_prefix_index(sets, threshold)), _FIRST_PIVOTS
+    entries, pivots = _stored(_prefix_index(sets, threshold))[0], _FIRST_PIVOTS
     while True:
-        entries, left = measure(_open_entries(classes.label(entries), pivots), entries=F.count("*"))
-        if not left["entries"]:
+        entries, left = _stored(_open_entries(classes.label(entries), pivots))
+        if not left:
             return classes
         chosen = entries.where("is_pivot").selectExpr(
             "bucket", "item AS pivot", "label AS pivot_label", "size AS pivot_size", "reach AS pivot_reach"
@@ -145,6 +151,15 @@ def _open_entries(entries: DataFrame, pivots: int) -> DataFrame:
     )
 
 
+def _stored(frame: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:
+    """The rows as a written table, in no more tasks than they need, and the count of a column.
+
+    A checkpoint would hand on the size estimates of its joins, which multiply from pass to pass until planning stalls.
+    """
+    observed, counts = observe(frame, rows=F.count("*"), counted=F.count(counted))
+    return written_table(observed).coalesce(counts.get["rows"] // _ROWS_PER_TASK + 1), counts.get["counted"]
+
+
 def _never_broadcast(table: DataFrame) -> Lookup:
     """For tables that grow with the text of a corpus, and not just with its number of near copies."""
     return Lookup(checkpoint(table), sys.maxsize)
@@ -155,7 +170,3 @@ def _rename(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
     by_column = Lookup(names.table.toDF(column, "renamed"), names.size)
     joined = by_column.join(rows, [column], "left", HotKeys(rows, [column]))
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
-
-
-def _compose(first: Lookup, then: Lookup) -> Lookup:
-    return Lookup.of(_rename(first.table, "new", then).union(first.join(then.table, ["old"], "anti", None)))
