@@ -44,9 +44,9 @@ _PROSE_SAMPLES, _PROSE_SAMPLE_LENGTH = 300, 200
 def bootstrap_findings(documents: DataFrame, made_up: int = 6000) -> DataFrame:
     """The findings in ``text`` that rules can label, and ``made_up`` more, each with its ``origin``."""
     texts = documents.select(readable().alias("text"))
-    lot = F.xxhash64("text")
-    middle = F.substring("text", (F.length("text") / 2).cast("int"), _PROSE_SAMPLE_LENGTH)
-    prose = texts.select(lot.alias("lot"), middle.alias("middle")).orderBy("lot").limit(_PROSE_SAMPLES).collect()
+    middle = F.substring("text", (F.length("text") / 2).cast("int"), _PROSE_SAMPLE_LENGTH).alias("middle")
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(texts.count() + 1)) < _PROSE_SAMPLES)
+    prose = drawn.select(middle).distinct().orderBy(F.xxhash64("middle")).limit(_PROSE_SAMPLES).collect()
     words = [word for row in prose for word in row.middle.split() if word.strip(",.").isalpha()]
     draw = random.Random(0)
     rows = [(*_make_up(draw, words or _PLAIN_WORDS, bool(n % 2)), n % 2) for n in range(made_up)]
