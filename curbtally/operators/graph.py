@@ -17,6 +17,7 @@ ROWS_PER_TASK_SETTING = "spark.curbtally.componentRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
 _HOPS_PER_CHECKPOINT = 10
+_MOST_PASSES = 100
 
 
 def connected_components(memberships: DataFrame, item: str, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_components(memberships: DataFrame, item: str, keys: Sequence[str])
     rows_per_task = int(memberships.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     pending = memberships.select(*keys, F.col(item).alias("item"))
     parents: list[DataFrame] = []
-    while True:
+    for _ in range(_MOST_PASSES):
         pending, metrics = measure(pending, rows=F.count("*"))
         tasks = max(1, math.ceil(metrics["rows"] / rows_per_task))
         merged = checkpoint(_merge_within_slices(pending, tasks, seed=len(parents)))
@@ -41,6 +42,8 @@ def connected_components(memberships: DataFrame, item: str, keys: Sequence[str])
         pieces = checkpoint(_pieces_of_items(merged))
         parents.append(pieces.select("item", F.array_min("pieces").alias("piece")))
         pending = pieces.where(F.size("pieces") > 1).selectExpr("item AS shared", "explode(pieces) AS item")
+    else:
+        raise RuntimeError(f"Components do not settle. Raise {ROWS_PER_TASK_SETTING}.")
 
     labels = reduce(_hand_down, reversed(parents), merged.where("is_first").select("item", "piece"))
     return labels.toDF(item, "component")
