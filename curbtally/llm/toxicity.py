@@ -111,7 +111,7 @@ class ToxicityClassifier:
         return 1 / (1 + F.exp(-(self.calibration.slope * evidence + self.calibration.intercept)))
 
 
-class _Judge:
+class _Scorer:
     """A `SentenceMachine` at work in a task."""
 
     def __init__(self, machine: SentenceMachine):
@@ -168,14 +168,14 @@ class _Judge:
 
 
 def _evidence(machine: SentenceMachine, text: Column) -> Column:
-    judge = per_worker(_Judge, machine)
-    return vectorised(lambda texts: judge().evidence(texts), "double", text)
+    scorer = per_worker(_Scorer, machine)
+    return vectorised(lambda texts: scorer().evidence(texts), "double", text)
 
 
 def _retrain(machine: SentenceMachine, sample: DataFrame, cost: float) -> SentenceMachine:
-    judge = per_worker(_Judge, machine)
+    scorer = per_worker(_Scorer, machine)
     schema = "doc_id bigint, label int, kernel array<float>"
-    sentences = map_partitions(sample, lambda batches: map(judge().labelled_sentences, batches), schema)
+    sentences = map_partitions(sample, lambda batches: map(scorer().labelled_sentences, batches), schema)
     rows = sentences.toArrow().sort_by("doc_id")
     nystrom = machine.landmarks.nystrom_map()
     features = pc.list_flatten(rows["kernel"]).to_numpy().reshape(-1, len(nystrom)) @ nystrom
