@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from curbtally.sources.filesystem import Location, scratch_folder
 
 # Working arrays are some dozen times as large as the text that they come from.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -70,6 +71,9 @@ class _Recipe:
 
     @cached_property
     def product(self) -> Any:
+        # The worker may still hold the tool of an earlier job, whose caches refer back to it.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         return self._build(*self._arguments)
 
 
