@@ -42,7 +42,7 @@ _PROSE_SAMPLES, _PROSE_SAMPLE_LENGTH = 300, 200
 
 
 def bootstrap_findings(documents: DataFrame, made_up: int = 6000) -> DataFrame:
-    """The findings in ``text`` that rules can label, and ``made_up`` more, each with its ``origin``."""
+    """The findings in ``text`` that rules can label, and so many more that are marked as ``made_up``."""
     texts = documents.select(readable().alias("text"))
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _PROSE_SAMPLE_LENGTH).alias("middle")
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(texts.count() + 1)) < _PROSE_SAMPLES)
@@ -52,7 +52,7 @@ def bootstrap_findings(documents: DataFrame, made_up: int = 6000) -> DataFrame:
     rows = [(*_make_up(draw, words or _PLAIN_WORDS, bool(n % 2)), n % 2) for n in range(made_up)]
     invented = documents.sparkSession.createDataFrame(pa.Table.from_batches([_batch(rows)]))
     found = map_partitions(texts, _label_by_rule, SCHEMA)
-    return found.withColumn("origin", F.lit("corpus")).union(invented.withColumn("origin", F.lit("made up")))
+    return found.withColumn("made_up", F.lit(False)).union(invented.withColumn("made_up", F.lit(True)))
 
 
 def _label_by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,18 +36,19 @@ class SecretScanner:
     ) -> SecretScanner:
         """Learn from rows of ``before``, ``candidate``, ``after`` and ``label``, which is 1 for a secret and else 0.
 
-        At most ``most_per_label`` distinct findings of each label and, if there is such a column, of each ``origin``
-        are used, and none of more than ``longest`` characters. A quarter of them are held back to calibrate the
-        network and to set the threshold: even odds, or lower if that is needed to find the share ``recall`` of their
-        secrets. Rows without a candidate or a label are left out; unless both labels occur often enough to hold some
-        back, only the rules report.
+        At most ``most_per_label`` distinct findings of each label are used, as many again of those that an optional
+        column marks as ``made_up``, and none of more than ``longest`` characters. A quarter of them are held back to
+        calibrate the network and to set the threshold: even odds, or lower if that is needed to find the share
+        ``recall`` of their secrets. Rows without a candidate or a label are left out; unless both labels occur often
+        enough to hold some back, only the rules report.
         """
-        origin = F.col("origin") if "origin" in findings.columns else F.lit("")
+        made_up = F.col("made_up").try_cast("boolean") if "made_up" in findings.columns else F.lit(False)
         texts = (readable(name).alias(name) for name in Finding._fields)
-        usable = findings.select(*texts, "label", origin.alias("origin")).where("candidate != '' AND label IN (0, 1)")
+        usable = findings.select(*texts, "label", made_up.eqNullSafe(True).alias("made_up"))
+        usable = usable.where("candidate != '' AND label IN (0, 1)")
         usable = usable.where(F.length(F.concat(*Finding._fields)) <= longest)
-        sample = top_per_group(usable.distinct(), ["label", "origin"], [F.xxhash64(*Finding._fields)], most_per_label)
-        rows = sorted(sample.drop("origin").collect())
+        sample = top_per_group(usable.distinct(), ["label", "made_up"], [F.xxhash64(*Finding._fields)], most_per_label)
+        rows = sorted(sample.collect())
         examples, labels = _examples([row for row in rows if row.place % _HELD_BACK_EVERY])
         held_back, truth = _examples([row for row in rows if not row.place % _HELD_BACK_EVERY])
         if len(set(truth)) < 2:
