@@ -210,3 +210,12 @@ def test_corrections_are_taken_back_once_even_after_a_stop(spark, segments, tmp_
     for _ in range(2):
         report.catch_up(both)
     assert rows_of(report.read(), "physicalid", "y2016", "withdrawn") == [(1, 1, 2), (2, 1, 0)]
+
+
+def test_a_delivery_of_corrections_reads_nothing_that_is_stored(spark, tmp_path):
+    current = CurrentTickets(spark, str(tmp_path))
+    current.merge(2016, table(spark, "parking_tickets", [ticket()]))
+    for path in data_files(tmp_path):
+        path.write_text("would fail if it were read")
+    current.catch_up(table(spark, "parking_tickets", [ticket(), ticket("7", year=2017)]))
+    assert current.deliveries() == ["2016", "2017"]
