@@ -93,9 +93,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: how many each rule finds, a digest of those, and all spans with learned ones."""
+    """The secrets in each document: how many each rule finds, a digest of those, and all spans with learned ones.
+
+    A rule's span is its whole match, so that of an assignment also shows what the secret was assigned to.
+    """
     documents = read_table(spark, data_dir, "documents")
-    scanned = documents.select("doc_id", SecretScanner.fit(bootstrap_findings(documents)).spans().alias("spans"))
+    scanner = SecretScanner.fit(bootstrap_findings(documents))
+    scanned = documents.select("doc_id", scanner.spans(whole_matches=True).alias("spans"))
 
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

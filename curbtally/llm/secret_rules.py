@@ -43,10 +43,13 @@ def worth_scanning(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return zip(places.tolist(), texts.take(places).to_pylist())
 
 
-def rule_spans(text: str) -> list[Span]:
-    """The leftmost matches of each rule that are long enough, by their start and then in the order of the rules."""
+def rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches of each rule that are long enough, by their start and then in the order of the rules.
+
+    The span of an assignment is its value, or with ``whole_matches`` everything from its name on.
+    """
     spans = [
-        Span(kind, *match.span(pattern.groups))
+        Span(kind, *match.span(0 if whole_matches else pattern.groups))
         for kind, pattern, least in _RULES
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least

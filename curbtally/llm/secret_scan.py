@@ -59,14 +59,15 @@ class SecretScanner:
         needed = np.quantile(calibration(logits[truth == 1]), 1 - recall, method="lower")
         return cls(network, calibration, min(0.5, float(needed)))
 
-    def spans(self, text: Column | str = "text") -> Column:
+    def spans(self, text: Column | str = "text", *, whole_matches: bool = False) -> Column:
         """The ``kind``, ``start`` and ``end`` of each secret in a whole text, by their start. They may overlap.
 
-        Places are code points and the end is exclusive. The kinds are ``assign`` (the value of an assignment),
-        ``access``, ``hex`` and ``learned``, which is also their order on a tie. A null or empty text has no spans.
+        Places are code points and the end is exclusive. The kinds are ``assign``, ``access``, ``hex`` and
+        ``learned``, which is also their order on a tie. The span of an assignment is its value; with
+        ``whole_matches`` it starts at the name. A null or empty text has no spans.
         """
         returns = "array<struct<kind: string, start: bigint, end: bigint>>"
-        return vectorised(lambda texts: pa.array(self.scan(texts), _SPANS), returns, readable(text))
+        return vectorised(lambda texts: pa.array(self.scan(texts, whole_matches), _SPANS), returns, readable(text))
 
     def redact(self, text: Column | str = "text", placeholder: str = "[SECRET]") -> Column:
         """The text with one placeholder for each stretch of secrets. Other texts stay as they are, null too."""
@@ -78,12 +79,12 @@ class SecretScanner:
 
         return vectorised(redact_texts, "string", F.make_valid_utf8(text))
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         """The spans of each text of a slice. The network judges the candidates of all its texts together."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         candidates = []
         for place, text in worth_scanning(texts):
-            found[place] = rule_spans(text)
+            found[place] = rule_spans(text, whole_matches)
             candidates += [(place, span, span.finding(text)) for span in candidate_spans(text, found[place])]
         probabilities = self.calibration(self.network.logits([finding for _, _, finding in candidates]))
         for (place, span, _), probability in zip(candidates, probabilities):

@@ -28,9 +28,9 @@ HARMLESS = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, group):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assignment, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assignment, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -48,7 +48,14 @@ def scanner(spark):
 @settings(deadline=None, max_examples=500, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_rules_and_their_shortcut_equal_the_plain_patterns(text):
-    assert [span for _, kept in worth_scanning(pa.array([text])) for span in rule_spans(kept)] == plain_spans(text)
+    kept = "".join(text for _, text in worth_scanning(pa.array([text])))
+    assert rule_spans(kept) == plain_spans(text, group=2)
+    assert rule_spans(kept, whole_matches=True) == plain_spans(text, group=0)
+
+
+def test_a_whole_match_starts_at_the_name_but_only_its_value_must_be_long_enough(scanner):
+    texts = pa.array(["password = short", f"my Token: '{'ab12' * 6}'"])
+    assert scanner.scan(texts, whole_matches=True) == [[], [("assign", 3, 35), ("hex", 11, 35)]]
 
 
 def test_the_gradients_equal_finite_differences():
@@ -97,7 +104,7 @@ def test_without_findings_only_the_rules_report(spark):
 
 def test_the_findings_in_the_sample_corpus(spark, sample_dir):
     def expected(doc_id, text):
-        spans = plain_spans(text)
+        spans = plain_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = ([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
