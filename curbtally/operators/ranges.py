@@ -19,7 +19,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbtally.operators.lookups import CostlyKeys, HotKeys, Lookup
+from curbtally.operators.lookups import CostlyKeys, HotKeys, Lookup, lookup_join
 from curbtally.operators.materialize import checkpoint, fits_broadcast, measure, row_bytes, spread
 
 SLOTS_PER_CELL = 50
@@ -35,7 +35,7 @@ class _RangeIndex:
         size = row_bytes(cells.schema)
         per_width = {str(width): F.sum(F.when(F.expr(f"_width = {width}"), size)) for width in SLOT_WIDTHS}
         self._cells, sizes = measure(cells, **per_width)
-        self._cell_key = [*keys, "_width", "_cell"]
+        self._cell_key, self._point_key = [*keys, "_width", "_cell"], [*keys, "_position"]
         self._sizes = {int(width): size for width, size in sizes.items() if size} or {SLOT_WIDTHS[0]: 0}
 
     @property
@@ -66,16 +66,24 @@ class LeastRangeIndex(_RangeIndex):
     def lookup(self, points: DataFrame, position: Column, output: str, *, added_up: bool = False) -> DataFrame:
         """Every point once, with its least value in the new column ``output``; null if no range holds it.
 
-        If equal points were ``added_up`` before, a large index need not search them for hot cells.
+        If equal points were ``added_up`` before, a large index need not search them for hot cells. Other points are
+        shuffled at most once: if several widths are too large to broadcast, only the distinct points go through them.
         """
-        found = points.withColumn("_position", position)
-        hot = None if added_up or self.is_broadcast else HotKeys(self._at_every_width(found), self._cell_key)
+        points = points.withColumn("_position", position)
+        shuffles = sum(not fits_broadcast(points.sparkSession, size) for size in self._sizes.values())
+        if added_up or points.isStreaming or shuffles < 2:
+            return self._with_least(points, output, salted=not added_up).drop("_position")
+        resolved = self._with_least(checkpoint(points.select(self._point_key).distinct()), output, salted=True)
+        return lookup_join(points, resolved.where(F.isnotnull(output)), self._point_key, "left").drop("_position")
+
+    def _with_least(self, found: DataFrame, output: str, *, salted: bool) -> DataFrame:
+        hot = HotKeys(self._at_every_width(found), self._cell_key) if salted and not self.is_broadcast else None
         for width, size in self._sizes.items():
             cells = self._cells.where(f"_width = {width}").withColumnRenamed("_value", f"_value_{width}")
             found = self._probe(_at_width(found, f"{width}L"), Lookup(cells, size), "left", hot)
         values = [f"_value_{width}" for width in self._sizes]
         least = F.least(*values) if len(values) > 1 else F.col(values[0])
-        return found.withColumn(output, least).drop("_position", *values)
+        return found.withColumn(output, least).drop(*values)
 
 
 class AllRangesIndex(_RangeIndex):

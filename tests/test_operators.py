@@ -4,7 +4,7 @@ import csv
 import itertools
 import random
 import threading
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +56,15 @@ def test_lookup_finds_the_least_range(ranges_and_points, at_either_size):
     assert {(key, at): value for key, at, value in found} == {p: min(v, default=None) for p, v in holders.items()}
 
 
+def test_repeated_points_take_one_shuffled_join_however_many_widths_are_large(ranges_and_points, as_if_large):
+    ranges, points, holders = ranges_and_points
+    repeated = points.withColumn("copy", F.explode(F.lit([1, 2, 3])))
+    found = LeastRangeIndex(ranges, ["key"], "value").lookup(repeated, F.col("at"), "least")
+    expected = [(*point, copy, min(values, default=None)) for point, values in holders.items() for copy in (1, 2, 3)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert final_plan(found).count("SortMergeJoin") == 1
+
+
 def test_join_finds_every_range_once(ranges_and_points, at_either_size):
     ranges, points, holders = ranges_and_points
     found = AllRangesIndex(ranges, ["key"]).join(points, F.col("at"))
