@@ -9,7 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from curbtally.llm.arrays import from_bytes, offsets_of, to_bytes
 from curbtally.llm.tasks import per_worker, slices
@@ -23,6 +26,12 @@ ID_TYPE = np.dtype("<u4")
 _LIBRARY_BATCH_BYTES = 1 << 16
 _PROBE = "It's 12.5, isn't it?\nYes.\n\n  Two  gaps,\tA TAB; e.g. café (x), [y].\r\nEnd. "
 
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PLAIN_PROBES = [f"{gap}{chr(code)}{tail}" for code in range(256) for gap in ("", " ") for tail in ("", "ingÉtheß")]
+# Byte-level vocabularies spell a visible byte as itself, and the others as the code points from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_SYMBOLS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A file in the folder of vocabularies, which defaults to the one that ``TOKENIZER_DIR`` names."""
@@ -32,16 +41,50 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class PlainWordEncoder:
+    """Hands words of Latin letters straight to the model of a byte-level BPE tokenizer, many in one string.
+
+    Normalising and splitting a word cost more than merging it. A plain word is one piece: as it stands, or in lower
+    case and without its space if the model marks the ends of words.
+    """
+
+    def __init__(self, model: BPE):
+        self._bare = Tokenizer(model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._word_end = model.end_of_word_suffix or ""
+        vocabulary = self._bare.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token.removesuffix(self._word_end)) for token in vocabulary]
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> PlainWordEncoder | None:
+        """None for other kinds of model, and if a word could hold a token that was added to the model's own."""
+        only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        return cls(tokenizer.model) if isinstance(tokenizer.model, BPE) and only_special else None
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        data, offsets = to_bytes(pc.utf8_lower(pc.utf8_ltrim_whitespace(words)) if self._word_end else words)
+        spelled = np.insert(_BYTE_SYMBOLS[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        ids = np.array(self._bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, ID_TYPE)
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids])[:-1], offsets)
+        return from_bytes(ids.view(np.uint8), first_ids * ID_TYPE.itemsize)
+
+
 class WordwiseEncoder:
     """Speeds up a tokenizer by asking it about each distinct word only once.
 
     Texts are cut where white space begins and between a letter and a comma or full stop. The tokenizer must not
-    look across those places, which holds for the usual split patterns; `suits` tries it out.
+    look across those places, which holds for the usual split patterns; `suits` tries it out. A ``shortcut`` for
+    plain words is tried on every letter, and taken only if it gives the same ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self._encode = encode
-        self._memo = WordMemo(self._encode_each)
+    def __init__(
+        self, encode: Callable[[list[str]], Sequence[Sequence[int]]], shortcut: PlainWordEncoder | None = None
+    ):
+        self._encode, self._shortcut = encode, shortcut
+        probes = pa.array(_PLAIN_PROBES)
+        agrees = shortcut and self._encode_with_shortcut(probes).equals(self._encode_each(probes))
+        self._memo = WordMemo(self._encode_with_shortcut if agrees else self._encode_each)
         self._cut = self.suits()
 
     def suits(self) -> bool:
@@ -55,6 +98,12 @@ class WordwiseEncoder:
         data, offsets = to_bytes(self._memo(words))
         return data.view(ID_TYPE), offsets[first_words] // ID_TYPE.itemsize
 
+    def _encode_with_shortcut(self, words: pa.Array) -> pa.Array:
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        parts = map(self._shortcut, slices([words.filter(plain)], _LIBRARY_BATCH_BYTES))
+        encoded = pa.concat_arrays([self._encode_each(words.filter(~plain)), *parts])
+        return encoded.take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         rows = [ids for part in slices([words], _LIBRARY_BATCH_BYTES) for ids in self._encode(part.to_pylist())]
         ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
@@ -71,7 +120,7 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._encoder = WordwiseEncoder(self._encode)
+        self._encoder = WordwiseEncoder(self._encode, PlainWordEncoder.of(self._tokenizer))
         self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
