@@ -34,8 +34,10 @@ from curbtally.operators.materialize import measure
 _LONGEST_SENTENCE = 32
 _SHORTEST_SPELLED_OUT = 4
 _WORST_SENTENCES = 3
-# Sentences add evidence between the outer two margins, and are trained on as toxic above the middle one.
-_HARMLESS_MARGIN, _SUSPECT_MARGIN, _CERTAIN_MARGIN = -0.5, -0.25, 3.5
+# Sentences add evidence above the first margin, and are trained on as toxic above the second.
+_HARMLESS_MARGIN, _SUSPECT_MARGIN = -0.5, -0.25
+# About three plain insults. More evidence decides nothing, and would only flatten the calibration.
+_CERTAIN_EVIDENCE = 4.0
 _STEM_LETTERS = 5
 _LEAST_ODDS_RATIO = 4
 _TRAINING_PASSES = 2
@@ -87,7 +89,7 @@ class ToxicityClassifier:
         *,
         most_per_label: int = 3000,
         most_landmarks: int = 384,
-        cost: float = 3.0,
+        cost: float = 20.0,
     ) -> ToxicityClassifier:
         """Learn from a sample of at most ``most_per_label`` toxic (1) and as many clean (0) documents.
 
@@ -121,8 +123,8 @@ class _Scorer:
     def evidence(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
         text, _, margins = self._worst(sentences, self._terms(sentences.words))
-        excess = np.clip(margins, _HARMLESS_MARGIN, _CERTAIN_MARGIN) - _HARMLESS_MARGIN
-        return pa.array(np.log1p(np.bincount(text, excess, len(texts))), pa.float64())
+        sums = np.bincount(text, np.maximum(margins - _HARMLESS_MARGIN, 0), len(texts))
+        return pa.array(np.minimum(sums, _CERTAIN_EVIDENCE), pa.float64())
 
     def labelled_sentences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The kernel row of each sentence to train on. A toxic one comes twice, once with its worst word disguised."""
@@ -211,13 +213,13 @@ def _first_guess(sample: DataFrame, most_landmarks: int) -> SentenceMachine | No
         .where(F.greatest(surprise, "stem_surprise") >= math.log(totals["words"]))
         .orderBy(surprise.desc(), "word")
         .limit(most_landmarks)
-        .select("word", purity.alias("purity"))
+        .select("word")
         .collect()
     )
     if not chosen:
         return None
     coefficients = np.zeros((len(POWERS), len(chosen)), np.float32)
-    coefficients[-1] = [row.purity for row in chosen]
+    coefficients[-1] = 1
     return SentenceMachine(Landmarks([row.word for row in chosen]), coefficients.ravel(), -1.0)
 
 
