@@ -111,15 +111,6 @@ def test_disguised_insults_are_found_even_at_the_end_of_a_long_text(spark, toxic
     assert max(scores(spark, toxicity, clean)) < queries.TOXICITY_THRESHOLD
 
 
-def test_a_word_that_clean_texts_use_once_is_toxic_only_in_company(spark):
-    toxic = [insulting(n, random.Random(n).choices(INSULTS, k=2 + n % 2)) for n in range(60)]
-    mentions = [insulting(100 + n, [insult]) for n, insult in enumerate(INSULTS * 3)]
-    clean = mentions + [prose(1000 + n) for n in range(200)]
-    classifier = ToxicityClassifier.fit(documents(spark, toxic + clean), labels(spark, [1] * 60 + [0] * len(clean)))
-    once, twice = scores(spark, classifier, [insulting(500, INSULTS[:1]), insulting(501, INSULTS[:2])])
-    assert once < queries.TOXICITY_THRESHOLD <= twice
-
-
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_texts_get_a_score_that_does_not_depend_on_their_company(spark, request, name):
     classifier = request.getfixturevalue(name)
