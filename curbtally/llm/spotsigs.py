@@ -36,15 +36,17 @@ def spot_signatures(
     *,
     chain_length: int = 3,
     distance: int = 1,
-    least_spots: int = 5,
+    reach: int = 12,
     anchors: Collection[str] = ANCHORS,
     fillers: Collection[str] = FILLERS,
 ) -> Column:
     """The sorted set of a whole text's signatures, which is never empty. Case and punctuation do not count.
 
     A signature is the 64-bit hash of an anchor and the ``chain_length`` content words after it, each ``distance``
-    content words from the last; the end of the text may cut a chain short. In a text with fewer than ``least_spots``
-    signatures every word is an anchor. A text without words is its own one signature, and null is the empty text.
+    content words from the last; the end of the text may cut a chain short. A word with no anchor within ``reach``
+    words on either side starts a chain too, in which every word counts. So a short menu beside prose is ignored, a
+    long stretch without anchors is described, and an edit changes only the signatures near it. A text without words
+    is its own one signature, and null is the empty text.
     """
     common = sorted({*anchors, *fillers})
 
@@ -58,12 +60,21 @@ def spot_signatures(
             def spot(place: Column, common_before: Column) -> Column:
                 return F.when(words[place].isin(*anchors), chain(words[place], content, place - common_before))
 
-            return F.array_distinct(F.array_compact(F.transform(places, spot)))
+            return F.array_compact(F.transform(places, spot))
 
-        everywhere = F.array_distinct(F.transform(words, lambda word, place: chain(word, words, place + 1)))
-        fallback = F.when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(readable(text))))
+        def between(before: Column, after: Column) -> Column:
+            first, last = before + reach + 1, after - reach - 1
+            chains = F.transform(F.sequence(first, last), lambda place: chain(words[place], words, place + 1))
+            return F.when(first <= last, chains)
+
+        def out_of_reach(places: Column) -> Column:
+            gaps = F.concat(F.array(F.lit(-reach - 1)), places), F.concat(places, F.array(F.size(words) + reach))
+            return F.flatten(F.array_compact(F.zip_with(*gaps, between)))
+
+        anchor_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*anchors), place)))
         anchored = _once(F.filter(words, lambda word: ~word.isin(common)), spots)
-        return _once(anchored, lambda found: F.when(F.size(found) >= max(1, least_spots), found).otherwise(fallback))
+        found = F.array_union(anchored, _once(anchor_places, out_of_reach))
+        return F.when(F.size(words) > 0, found).otherwise(F.array(F.xxhash64(readable(text))))
 
     words = F.regexp_extract_all(F.lower(readable(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.sort_array(_once(words, of_words))

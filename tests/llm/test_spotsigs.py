@@ -20,7 +20,8 @@ def plain_signatures(text, chain_length=3, distance=1):
         return words[at], *following[distance - 1 :: distance][:chain_length]
 
     spots = {chain(at, common) for at, word in enumerate(words) if word in ANCHORS}
-    return spots if len(spots) >= 5 else {chain(at, ()) for at in range(len(words))} or {text or ""}
+    far = {chain(at, ()) for at in range(len(words)) if set(words[max(0, at - 12) : at + 13]).isdisjoint(ANCHORS)}
+    return spots | far or {text or ""}
 
 
 @pytest.mark.parametrize("options", [{}, {"chain_length": 2, "distance": 2}])
@@ -41,6 +42,15 @@ def test_menus_case_and_punctuation_leave_the_fingerprint_as_it_is(spark):
     assert not regex.search("Python|Arrow|Pandas", final_plan(result))
 
 
+def test_an_edit_keeps_a_text_close_however_few_anchors_it_has(spark):
+    clauses, listing = [f"the red{n} fox{n} ran{n}" for n in range(5)], [f"item{n}" for n in range(100)]
+    pairs = [(clauses[:4], clauses), (listing, listing[:80] + clauses), (listing + clauses, listing[::-1] + clauses)]
+    frame = spark.createDataFrame([(n, *map(" ".join, pair)) for n, pair in enumerate(pairs)], ["n", "a", "b"])
+    found = rows_of(frame, "n", likeness(spot_signatures("a"), spot_signatures("b")))
+    four_spots, anchor_free, only_the_end_shared = (value for _, value in found)
+    assert four_spots == 0.8 and anchor_free > 0.6 and only_the_end_shared < 0.1
+
+
 def test_lengths_alone_can_rule_a_pair_out(spark):
     short, long = F.lit([1, 2]), F.lit([1, 2, 3, 4])
     assert rows_of(spark.range(1), likeness(short, long, 0.5), likeness(short, long, 0.6)) == [(0.5, 0.0)]
