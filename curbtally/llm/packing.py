@@ -7,29 +7,33 @@ deficit. The stream of tokens that results is cut into windows, so only the last
 After ``k`` rounds a queue has handed over ``floor(k * quantum)`` tokens, or all that it had. A task can therefore
 take up the deficits of all queues at any round without waiting for the tasks before it, and the result is that of
 one scheduler that saw every document, however the input is partitioned.
+
+Tasks know only the queues of the largest sources. The other sources take their turns together, as one queue, whose
+order comes from a second deficit round-robin among them. That one is a distributed sort, so they may be any number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbtally.llm.arrays import expand, from_bytes, offsets_of, run_starts, to_bytes
+from curbtally.llm.arrays import expand, from_bytes, mix, offsets_of, run_starts, to_bytes
 from curbtally.llm.tables import readable
 from curbtally.llm.tasks import map_partitions
 from curbtally.llm.tokenizing import ID_TYPE, DocumentEncoder, document_encoder
 from curbtally.operators.materialize import written_table
 
-# Credits are fixed-point numbers, so that all tasks agree on them exactly.
-CREDIT_BITS = 16
+# Up to here, floating-point numbers tell one round from the next.
+_MOST_ROUNDS = 1 << 50
 
 _QUEUED = "doc_id bigint, source string, part int, place_in_part bigint, doc_tokens bigint, ids binary"
+_TURNS = "doc_id bigint, source string, doc_tokens bigint, start bigint, ids binary"
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -53,10 +57,11 @@ def pack_by_mixture(
     ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Every token lies in exactly one piece.
 
     ``mixture`` gives the target share of each window for the sources that it names. The others share one queue,
-    which gets what is left of 1. By default the ``most_queues`` largest sources get their share of the corpus, so
-    the mixture is the same from the first window to the last. A queue is credited at least one token per round, and
-    when it runs dry the others go on in their proportions. A round is one window unless ``round_tokens`` is given;
-    longer rounds give longer pieces, and the mixture then holds over a round.
+    which gets what is left of 1. By default every source gets its share of the corpus, so the mixture is the same
+    from the first window to the last; the ``most_queues`` largest are scheduled without a second sort. Credits of
+    less than a token add up over rounds, and when a queue runs dry the others go on in their proportions. A round is
+    one window unless ``round_tokens`` is given; longer rounds give longer pieces, and the mixture then holds over a
+    round.
 
     Each queue is served in the order of ``doc_id``, with nulls first and ties ordered by their text. A null or empty
     text is just ``end_id``, a long one spans windows, null is a source like any other, and repeated rows are packed
@@ -66,7 +71,18 @@ def pack_by_mixture(
         raise ValueError("The window and all shares of the mixture must be positive.")
     queued = written_table(_enqueue(documents, document_encoder(tokenizer_path, end_id)), compression="zstd")
     schedule = _plan(queued, mixture, round_tokens or window, most_queues)
-    return map_partitions(queued, lambda batches: (_cut(batch, schedule, window) for batch in batches), _PIECES)
+    if mixture is not None or not schedule.totals[-1]:
+        return _pieces(queued.withColumn("start", F.lit(0)), schedule.locate, schedule, window)
+
+    alone = _is_one_of(schedule.sources)
+    turns = written_table(_interleave(queued.where(~alone), schedule), compression="zstd")
+    part_starts = _part_starts(turns, F.octet_length("ids") / ID_TYPE.itemsize)
+
+    def in_last_queue(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(len(batch), len(schedule.sources)), _places(batch, part_starts)
+
+    own = _pieces(queued.where(alone).withColumn("start", F.lit(0)), schedule.locate, schedule, window)
+    return own.union(_pieces(turns, in_last_queue, schedule, window))
 
 
 def assemble_windows(pieces: DataFrame) -> DataFrame:
@@ -86,33 +102,51 @@ def assemble_windows(pieces: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Schedule:
+class _Queues:
+    """The tokens of each queue, its credit per round, and the deficit of less than a token that it starts with."""
+
+    totals: np.ndarray
+    quanta: np.ndarray
+    deficits: np.ndarray
+
+    def served(self, queues: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that queues have handed over before these rounds."""
+        return np.minimum(self.totals[queues], rounds * self.quanta[queues] + self.deficits[queues]).astype(np.int64)
+
+    def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The round in which these tokens are `served`. Rounding may put the quotient one round off."""
+        rounds = ((places + 1 - self.deficits[queues]) / self.quanta[queues]).astype(np.int64)
+        return rounds - (self.served(queues, rounds) > places) + (self.served(queues, rounds + 1) <= places)
+
+    def turns(self, queues: np.ndarray, heads: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``row, round, begin, end`` of each turn that hands over some of a row's tokens."""
+        first_rounds = self.round_of(queues, heads)
+        row, step = expand(np.minimum(sizes, self.round_of(queues, heads + sizes - 1) - first_rounds + 1))
+        begin = np.maximum(heads[row] + step, self.served(queues[row], first_rounds[row] + step))
+        rounds = self.round_of(queues[row], begin)
+        return row, rounds, begin, np.minimum((heads + sizes)[row], self.served(queues[row], rounds + 1))
+
+
+@dataclass(frozen=True)
+class _Schedule(_Queues):
     """Where each token of the corpus, sorted by source, stands in its queue and when it is served.
 
     The queues of single sources come first, in the order of the corpus; the last queue holds all other sources.
     """
 
     part_starts: np.ndarray
+    sources: list[str | None]
     source_starts: np.ndarray
-    totals: np.ndarray
-    quanta: np.ndarray
 
-    def queue_places(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The queue, and the place within it, of places in the sorted corpus."""
+    def locate(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The queue of each document, and its place within it."""
+        places = _places(batch, self.part_starts)
         passed = np.searchsorted(self.source_starts + self.totals[:-1], places, side="right")
         next_start = np.append(self.source_starts, self.part_starts[-1])[passed]
         alone = places >= next_start
         queues = np.where(alone, passed, len(self.source_starts))
         return queues, places - np.where(alone, next_start, offsets_of(self.totals)[passed])
 
-    def served(self, queues: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that queues have handed over before these rounds."""
-        whole, fraction = np.divmod(self.quanta[queues], 1 << CREDIT_BITS)
-        return np.minimum(self.totals[queues], rounds * whole + (rounds * fraction >> CREDIT_BITS))
-
-    def round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return (((places + 1) << CREDIT_BITS) - 1) // self.quanta[queues]
-
     def served_by_others(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """The tokens that all other queues have handed over when these queues take their turn in these rounds."""
         everyone = sum(self.served(other, rounds + (other < queues)) for other in range(len(self.totals)))
@@ -144,16 +178,11 @@ def _plan(
     queued: DataFrame, mixture: Mapping[str | None, float] | None, round_tokens: int, most_queues: int
 ) -> _Schedule:
     """Collects one number per partition and one row per queue."""
-    parts = dict(queued.groupBy("part").sum("doc_tokens").collect())
-    part_starts = offsets_of(np.array([parts.get(part, 0) for part in range(max(parts, default=0) + 1)]))
-    sources = queued.groupBy("source").agg(
-        F.sum("doc_tokens").alias("tokens"), F.min(F.struct("part", "place_in_part")).alias("head")
-    )
+    part_starts, sources = _part_starts(queued, F.col("doc_tokens")), _sources(queued)
     if mixture is None:
         sources = sources.orderBy(F.desc("tokens"), "source").limit(most_queues)
     else:
-        named = F.col("source").isin([source for source in mixture if source is not None])
-        sources = sources.where(named | F.isnull("source") & F.lit(None in mixture))
+        sources = sources.where(_is_one_of(mixture))
     own = sorted(sources.collect(), key=lambda row: row.head)
 
     totals = np.array([*(row.tokens for row in own), part_starts[-1] - sum(row.tokens for row in own)])
@@ -161,23 +190,82 @@ def _plan(
         shares = totals / max(1, totals.sum())
     else:
         shares = np.array([*(mixture[row.source] for row in own), max(0, 1 - sum(mixture.values()))]) * (totals > 0)
-    credits = np.maximum(1, round_tokens * shares / (shares.sum() or 1))
+    quanta = round_tokens * shares / (shares.sum() or 1)
+    # Sources for which the mixture leaves no share must still be packed.
+    quanta[-1] = quanta[-1] or 1
+    if np.any(totals > quanta * _MOST_ROUNDS):
+        raise ValueError("A share of the mixture is too small for its source ever to be packed.")
     source_starts = np.array([part_starts[row.head.part] + row.head.place_in_part for row in own], np.int64)
-    return _Schedule(part_starts, source_starts, totals, np.rint(credits * (1 << CREDIT_BITS)).astype(np.int64))
+    return _Schedule(totals, quanta, np.zeros(len(totals)), part_starts, [row.source for row in own], source_starts)
+
+
+def _sources(queued: DataFrame) -> DataFrame:
+    return queued.groupBy("source").agg(
+        F.sum("doc_tokens").alias("tokens"), F.min(F.struct("part", "place_in_part")).alias("head")
+    )
+
+
+def _is_one_of(sources: Collection[str | None]) -> Column:
+    named = F.col("source").isin([source for source in sources if source is not None])
+    return F.when(F.isnull("source"), None in sources).otherwise(named)
+
+
+def _part_starts(rows: DataFrame, tokens: Column) -> np.ndarray:
+    parts = dict(rows.groupBy("part").agg(F.sum(tokens.cast("bigint"))).collect())
+    return offsets_of(np.array([parts.get(part, 0) for part in range(max(parts, default=0) + 1)]))
+
+
+def _places(batch: pa.RecordBatch, part_starts: np.ndarray) -> np.ndarray:
+    return part_starts[batch["part"].to_numpy()] + batch["place_in_part"].to_numpy()
 
 
-def _cut(batch: pa.RecordBatch, schedule: _Schedule, window: int) -> pa.RecordBatch:
-    """Cut documents wherever another queue takes a turn or a window ends."""
-    sizes = batch["doc_tokens"].to_numpy()
-    in_corpus = schedule.part_starts[batch["part"].to_numpy()] + batch["place_in_part"].to_numpy()
-    queues, heads = schedule.queue_places(in_corpus)
-    first_rounds = schedule.round_of(queues, heads)
+def _interleave(pooled: DataFrame, schedule: _Schedule) -> DataFrame:
+    """Cut the documents of the last queue into the turns of their sources, and line those up round by round."""
 
-    document, step = expand(schedule.round_of(queues, heads + sizes - 1) - first_rounds + 1)
-    queue, rounds = queues[document], first_rounds[document] + step
-    begin = np.maximum(heads[document], schedule.served(queue, rounds))
-    end = np.minimum((heads + sizes)[document], schedule.served(queue, rounds + 1))
-    delay = schedule.served_by_others(queue, rounds)
+    def take_turns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        source_starts = _places(pa.RecordBatch.from_struct_array(batch["head"]), schedule.part_starts)
+        heads, totals = _places(batch, schedule.part_starts) - source_starts, batch["tokens"].to_numpy()
+        # With equal deficits, small sources of one size would all earn a token in the same round and crowd it.
+        deficits = (mix(source_starts) >> 32) / (1 << 32)
+        queues = _Queues(totals, schedule.quanta[-1] * totals / schedule.totals[-1], deficits)
+        document, rounds, begin, end = queues.turns(np.arange(len(batch)), heads, batch["doc_tokens"].to_numpy())
+        added = {
+            "start": begin - heads[document],
+            "ids": from_bytes(to_bytes(batch["ids"])[0], offsets_of(end - begin) * ID_TYPE.itemsize),
+            "round": rounds,
+            "place": source_starts[document] + begin,
+        }
+        return _of_documents(batch, document, added)
+
+    def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            places = before + to_bytes(batch["ids"])[1] // ID_TYPE.itemsize
+            yield batch.append_column("place_in_part", pa.array(places[:-1]))
+            before = places[-1]
+
+    sources = _sources(pooled).withColumnRenamed("source", "name")
+    sized = pooled.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    turns = map_partitions(sized, lambda batches: map(take_turns, batches), f"{_TURNS}, round bigint, place bigint")
+    ordered = turns.repartitionByRange("round", "place").sortWithinPartitions("round", "place").drop("round", "place")
+    numbered = ordered.withColumn("part", F.spark_partition_id())
+    return map_partitions(numbered, line_up, f"{_TURNS}, part int, place_in_part bigint")
+
+
+def _pieces(rows: DataFrame, locate: Callable[[pa.RecordBatch], tuple], schedule: _Schedule, window: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut(batch, *locate(batch), schedule, window) for batch in batches)
+
+    return map_partitions(rows, cut, _PIECES)
+
+
+def _cut(
+    batch: pa.RecordBatch, queues: np.ndarray, heads: np.ndarray, schedule: _Schedule, window: int
+) -> pa.RecordBatch:
+    """Cut documents, or their parts from ``start`` on, wherever another queue takes a turn or a window ends."""
+    ids, offsets = to_bytes(batch["ids"])
+    document, rounds, begin, end = schedule.turns(queues, heads, np.diff(offsets) // ID_TYPE.itemsize)
+    delay = schedule.served_by_others(queues[document], rounds)
 
     # Turns between which no other queue had anything to hand over make one stretch of the stream.
     first = run_starts(document, delay)
@@ -188,10 +276,14 @@ def _cut(batch: pa.RecordBatch, schedule: _Schedule, window: int) -> pa.RecordBa
     document, sequence = document[stretch], begin[stretch] // window + step
     begin, end = np.maximum(begin[stretch], sequence * window), np.minimum(end[stretch], (sequence + 1) * window)
     placed = {
-        "start": begin - delay[stretch] - heads[document],
+        "start": begin - delay[stretch] - (heads - batch["start"].to_numpy())[document],
         "length": end - begin,
         "sequence_id": sequence,
         "offset": begin % window,
-        "ids": from_bytes(to_bytes(batch["ids"])[0], offsets_of(end - begin) * ID_TYPE.itemsize),
+        "ids": from_bytes(ids, offsets_of(end - begin) * ID_TYPE.itemsize),
     }
-    return pa.record_batch({name: batch[name].take(document) for name in ("doc_id", "source", "doc_tokens")} | placed)
+    return _of_documents(batch, document, placed)
+
+
+def _of_documents(batch: pa.RecordBatch, document: np.ndarray, added: dict) -> pa.RecordBatch:
+    return pa.record_batch({name: batch[name].take(document) for name in ("doc_id", "source", "doc_tokens")} | added)

@@ -60,6 +60,21 @@ def test_by_default_every_window_mirrors_the_corpus(spark, as_if_large):
             assert windows[sequence][source] == pytest.approx(128 * tokens / corpus.total(), abs=4)
 
 
+@pytest.mark.parametrize(("sources", "window"), [(300, 600), (40, 8)])
+def test_many_sources_and_shares_below_a_token_keep_pace_with_the_corpus(spark, as_if_large, sources, window):
+    texts = [prose(0, 400), *(prose(n, 6 + n % 9) for n in range(1, sources))]
+    ids = library_ids(VOCABULARY, texts)
+    frame = documents(spark, texts, sources=[None if n == 9 else f"site{n}" for n in range(sources)])
+    found, position, total = [[] for _ in texts], 0, sum(map(len, ids))
+    for piece in sorted(pack(frame, window=window).collect(), key=lambda row: (row.sequence_id, row.offset)):
+        assert (piece.sequence_id, piece.offset, piece.start) == (*divmod(position, window), len(found[piece.doc_id]))
+        share = piece.doc_tokens / total
+        found[piece.doc_id] += unpacked(piece.ids)
+        position += piece.length
+        assert len(found[piece.doc_id]) == pytest.approx(share * position, abs=1 + share * (window + sources))
+    assert found == ids
+
+
 @pytest.mark.parametrize("options", [{}, {"most_queues": 1}, {"mixture": {None: 3, "absent": 1}, "round_tokens": 999}])
 def test_odd_rows_keep_all_their_tokens(spark, options):
     texts = [*ODD_TEXTS, prose(0, 9_000)]
