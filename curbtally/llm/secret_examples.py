@@ -29,6 +29,7 @@ _HEX = "0123456789abcdef"
 _ALPHABETS = (_HEX, _HEX.upper(), string.ascii_uppercase + "234567", _BASE_62, _BASE_62 + "+/", _BASE_62 + "-_")
 _PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk-", "sk_live_", "AIza", "ASIA", "hf_", "npm_", "eyJ", "SG.")
 _SECRET_CUES = ("Bearer ", "key: ", "key=", "auth: ", "pwd=", 'credential = "', "login with ", "--access-key ")
+_PASSWORD_CUES = ("password = ", "Password: ", "passwd=", "pwd=", "PWD: ", 'secret = "', "PASS=", "token: ", "Bearer ")
 # Words before identifiers, and before random strings that are no secrets.
 _HARMLESS_CUES = ("name: ", "file=", "see ", 'class = "', "version ", "import ", "https:", "(")
 _CHECKSUM_CUES = ("commit ", "revision ", "checksum: ", "md5 ", "build ")
@@ -38,6 +39,8 @@ _PLAIN_WORDS = (
 ).split()
 
 _NUMBER = re.compile("[0-9+/.-]+")
+_WORD = re.compile("[A-Z]?[a-z]{1,19}|[A-Z]{1,20}")
+_CUED = re.compile("[:=]|bearer", re.IGNORECASE)
 _PROSE_SAMPLES, _PROSE_SAMPLE_LENGTH = 300, 200
 
 
@@ -56,14 +59,15 @@ def bootstrap_findings(documents: DataFrame, made_up: int = 6000) -> DataFrame:
 
 
 def _label_by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a rule matches is a secret, numbers and the hosts of mail addresses are none, and the rest stays open."""
+    """What a rule matches is a secret, numbers, mail hosts and words without a cue are none, and the rest is open."""
     for batch in batches:
         rows = []
         for _, text in worth_scanning(batch["text"]):
             secrets = rule_spans(text)
             rows += [(*span.finding(text), 1) for span in secrets]
             for found in (span.finding(text) for span in candidate_spans(text, secrets)):
-                if _NUMBER.fullmatch(found.candidate) or found.before.endswith("@"):
+                is_word = _WORD.fullmatch(found.candidate) and not _CUED.search(found.before)
+                if is_word or _NUMBER.fullmatch(found.candidate) or found.before.endswith("@"):
                     rows.append((*found, 0))
         yield _batch(rows)
 
@@ -74,8 +78,17 @@ def _batch(rows: Sequence[tuple]) -> pa.RecordBatch:
 
 
 def _make_up(draw: random.Random, words: Sequence[str], secret: bool) -> Finding:
-    if secret:
+    if secret and draw.random() < 0.25:
+        cue, candidate = draw.choice(_PASSWORD_CUES), _password(draw, words)
+    elif secret:
         cue, candidate = draw.choice(["", draw.choice(_SECRET_CUES)]), _key(draw)
+    elif draw.random() < 0.2:
+        cue, candidate = "", _long_word(draw, words)
+    elif draw.random() < 0.15:
+        cue, candidate = draw.choice(_PASSWORD_CUES), draw.choice(draw.choice([words, _PLAIN_WORDS])).strip(",.")
+    elif draw.random() < 0.08:
+        user, host, domain = draw.choices(_PLAIN_WORDS, k=3)
+        cue, candidate = f"{user}{draw.randrange(100)}@", f"{host}{draw.randrange(10)}.{domain}.com"
     elif draw.random() < 0.1:
         cue, candidate = draw.choice(_CHECKSUM_CUES), "".join(draw.choices(_HEX, k=draw.randint(12, 23)))
     else:
@@ -94,11 +107,36 @@ def _surroundings(draw: random.Random, words: Sequence[str]) -> str:
 
 
 def _key(draw: random.Random) -> str:
-    alphabet, parts = draw.choice(_ALPHABETS), draw.choice([1, 1, 1, 1, 3])
+    alphabet = draw.choice([*_ALPHABETS, string.ascii_lowercase, string.ascii_uppercase])
+    parts = draw.choice([1, 1, 1, 1, 3])
     body = ".".join("".join(draw.choices(alphabet, k=draw.randint(16, 44))) for _ in range(parts))
     return draw.choice(["", draw.choice(_PREFIXES)]) + body + ("=" * draw.randint(0, 2) if "+" in alphabet else "")
 
 
+def _password(draw: random.Random, words: Sequence[str]) -> str:
+    word = "".join(draw.choices(draw.choice([words, _PLAIN_WORDS]), k=draw.randint(1, 2))).strip(",.")
+    number, mark = str(draw.randrange(10 ** draw.randint(1, 4))), draw.choice("!@#$%&*?")
+    return draw.choice(
+        [
+            word + number,
+            word.title().translate(str.maketrans("aoe", "@03")) + mark + number,
+            "".join(draw.choices(_BASE_62 + "!@#$%&*?", k=draw.randint(6, 16))),
+            "".join(draw.choices(string.ascii_lowercase, k=draw.randint(16, 32))),
+        ]
+    )
+
+
+def _long_word(draw: random.Random, words: Sequence[str]) -> str:
+    """A word or compound that is long enough to be a candidate, or a key held down."""
+    if draw.random() < 0.1:
+        word = draw.choice(string.ascii_lowercase) * draw.randint(12, 90)
+    else:
+        word, joint = max(draw.choices(words, k=30), key=len).strip(",."), draw.choice(["", "", "", *"-_/."])
+        while len(word) < 12 or draw.random() < 0.2:
+            word += joint + draw.choice(draw.choice([words, words, _PLAIN_WORDS])).strip(",.").lower()
+    return draw.choice([word, word, word.title(), word.upper()])
+
+
 def _look_alike(draw: random.Random, words: Sequence[str]) -> str:
     picked = draw.choices(draw.choice([words, _PLAIN_WORDS]), k=draw.randint(3, 5))
     names = [re.sub("[^a-z]", "", word.lower()) or draw.choice(_PLAIN_WORDS) for word in picked]

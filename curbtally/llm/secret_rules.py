@@ -20,9 +20,13 @@ _RULES = (
     ("hex", re.compile("([0-9a-f]{24,})"), 24),
 )
 _CANDIDATE = re.compile("[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-](?:==?(?![A-Za-z0-9\"']))?")
-_UNLIKE_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
+_CUE = r"""(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth(?:orization)?)["']?[ \t]*(?:=>|:=|[:=])"""
+_SCHEME = r"(?:bearer|basic)[ \t]+"
+# A value reaches to its closing quote, or else to the next white space, less a mark that ends the clause.
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*?)[.,;]?(?!\S))"""
+_CUED_VALUE = re.compile(rf"(?:{_CUE}[ \t]*(?:{_SCHEME})?|bearer[ \t]+){_VALUE}", re.ASCII | re.IGNORECASE)
 # Every match of a rule and every candidate contains this.
-_TELLTALE = f"{_UNLIKE_A_WORD.pattern}|[:=]|AKIA|[a-f]{{24}}"
+_TELLTALE = "[:=]|(?i:bearer)|[A-Za-z0-9+/_.-]{12}"
 
 
 class Span(NamedTuple):
@@ -58,9 +62,10 @@ def rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
 
 
 def candidate_spans(text: str, known: Sequence[Span]) -> list[Span]:
-    """The runs of 12 or more key characters that have a digit or an inner capital and are not wholly ``known``."""
+    """All runs of 12 or more key characters and all values after a credential cue, unless wholly ``known``."""
     open_places = bytearray(b"\1") * len(text)
     for span in known:
         open_places[span.start : span.end] = bytes(span.end - span.start)
-    runs = (match.span() for match in _CANDIDATE.finditer(text) if _UNLIKE_A_WORD.search(match[0]))
-    return [Span("learned", start, end) for start, end in runs if open_places.find(1, start, end) >= 0]
+    runs = {match.span() for match in _CANDIDATE.finditer(text)}
+    runs |= {match.span(match.lastindex) for match in _CUED_VALUE.finditer(text)}
+    return [Span("learned", start, end) for start, end in sorted(runs) if open_places.find(1, start, end) >= 0]

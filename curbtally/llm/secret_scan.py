@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +40,9 @@ class SecretScanner:
         At most ``most_per_label`` distinct findings of each label are used, as many again of those that an optional
         column marks as ``made_up``, and none of more than ``longest`` characters. A quarter of them are held back to
         calibrate the network and to set the threshold: even odds, or lower if that is needed to find the share
-        ``recall`` of their secrets. Rows without a candidate or a label are left out; unless both labels occur often
-        enough to hold some back, only the rules report.
+        ``recall`` of their secrets when their texts are scanned. A secret that no rule or candidate covers counts as
+        missed, and a warning says if that puts ``recall`` out of reach. Rows without a candidate or a label are left
+        out; unless both labels occur often enough to hold some back, only the rules report.
         """
         made_up = F.col("made_up").try_cast("boolean") if "made_up" in findings.columns else F.lit(False)
         texts = (readable(name).alias(name) for name in Finding._fields)
@@ -56,7 +58,12 @@ class SecretScanner:
         network = CharNetwork.fit(examples, labels)
         logits = network.logits(held_back)
         calibration = Calibration.fit(logits, truth)
-        needed = np.quantile(calibration(logits[truth == 1]), 1 - recall, method="lower")
+        secrets = (finding for finding, label in zip(held_back, truth) if label)
+        chances = np.array([_chance_in_scan(secret, network, calibration) for secret in secrets])
+        needed, covered = np.quantile(chances, 1 - recall, method="lower"), chances >= 0
+        if needed < 0:
+            warnings.warn(f"Rules and candidates cover only {covered.mean():.1%} of the secrets.", stacklevel=2)
+            needed = chances[covered].min(initial=1)
         return cls(network, calibration, min(0.5, float(needed)))
 
     def spans(self, text: Column | str = "text", *, whole_matches: bool = False) -> Column:
@@ -97,6 +104,17 @@ def _examples(rows: list[Row]) -> tuple[list[Finding], np.ndarray]:
     return [Finding(row.before, row.candidate, row.after) for row in rows], np.array([row.label for row in rows])
 
 
+def _chance_in_scan(secret: Finding, network: CharNetwork, calibration: Calibration) -> float:
+    """The highest threshold at which a scan of the secret's text hides all of it, or -1 if there is none."""
+    text, start = "".join(secret), len(secret.before)
+    ruled, chances = rule_spans(text), np.full(len(text), -1.0)
+    candidates = candidate_spans(text, ruled)
+    judged = zip(candidates, calibration(network.logits([span.finding(text) for span in candidates])))
+    for span, chance in (*judged, *((span, 1) for span in ruled)):
+        chances[span.start : span.end] = np.maximum(chances[span.start : span.end], chance)
+    return chances[start : start + len(secret.candidate)].min()
+
+
 def _replace(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
     for span in spans:

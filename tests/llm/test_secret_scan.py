@@ -78,6 +78,22 @@ def test_unseen_keys_are_found_and_look_alikes_are_left_alone(scanner):
     assert scanner.scan(pa.array([*HARMLESS, prose(99, 2000)])) == [[], [], []]
 
 
+def test_values_after_a_cue_and_keys_of_one_case_are_hidden_whole(spark, scanner):
+    # Made up for the test.
+    key = "".join(random.Random(0).choices(string.ascii_lowercase, k=32))
+    cases = [("password = ", "P@ssw0rd!2024"), ("pwd=", "hunter22"), ("passwd: ", "hunter22!x#9"), ("Bearer ", key)]
+    cases += [("use ", key), ("use ", key.upper())]
+    found = rows_of(documents(spark, [f"{cue}{value} now" for cue, value in cases]), "doc_id", scanner.redact())
+    assert [text for _, text in found] == [f"{cue}[SECRET] now" for cue, _ in cases]
+    assert scanner.scan(pa.array(["the internationalization of well-established RESPONSIBILITIES"])) == [[]]
+
+
+def test_secrets_that_never_become_candidates_count_against_the_recall(spark):
+    rows = [("see ", random_key(n, 8 if n % 3 else 32), "", n % 2) for n in range(200)]
+    with pytest.warns(UserWarning, match="cover only"):
+        SecretScanner.fit(spark.createDataFrame(rows, SCHEMA))
+
+
 def test_odd_texts_and_secrets_at_the_end_of_long_ones(spark, scanner):
     long, long_name = f"🙂 {prose(1, 30_000)} ", "get_user_" * 3000 + random_key(1, 60)
     texts = [f'{long}token = "{"ab12" * 8}" and AKIA{"Q7" * 8}', long_name, *ODD_TEXTS]
