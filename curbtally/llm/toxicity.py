@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. Its Nyström map
 compares a sentence with a few landmark words, so a sentence's margin is a sum with one term per word, and each
-distinct word is worked out only once.
+distinct word is worked out only once. Neighbouring fragments that together resemble a landmark count as one word.
 
 Labels belong to documents, and sentences take theirs from them. Every sentence of a clean document is clean, and
 those that look worst are trained on. In a toxic document, the sentences that the model so far suspects are toxic,
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbtally.llm import arrays
+from curbtally.llm.fragments import FragmentJoiner
 from curbtally.llm.string_kernel import POWERS, Landmarks, fit_svm
 from curbtally.llm.tables import readable
 from curbtally.llm.tasks import map_partitions, per_worker, vectorised
@@ -49,9 +50,12 @@ class Sentences(NamedTuple):
     first_sentences: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
+    def of(cls, texts: pa.Array, joiner: FragmentJoiner | None = None) -> Sentences:
         """``i d i o t`` is read as one word, a word said twice in a row counts once, and run-on sentences are split."""
-        words, text_starts = _join_spelled_out(*split_words(pc.utf8_lower(texts)))
+        words, text_starts = split_words(pc.utf8_lower(texts))
+        if joiner:
+            words, text_starts = joiner(words, _letters(words), text_starts)
+        words, text_starts = _join_spelled_out(words, text_starts)
         fresh = np.zeros(len(words), bool)
         fresh[arrays.run_starts(arrays.owners(text_starts), arrays.hash_strings(words))] = True
         words, text_starts = words.filter(fresh), arrays.offsets_of(fresh)[text_starts]
@@ -117,16 +121,17 @@ class _Scorer:
     def __init__(self, machine: SentenceMachine):
         self._machine = machine
         self._memo = WordMemo(self._word_terms)
+        self._joiner = FragmentJoiner(machine.landmarks, self._likeness)
 
     def evidence(self, texts: pa.Array) -> pa.Array:
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self._joiner)
         text, _, margins = self._worst(sentences, self._terms(sentences.words))
         excess = np.clip(margins, _HARMLESS_MARGIN, _CERTAIN_MARGIN) - _HARMLESS_MARGIN
         return pa.array(np.log1p(np.bincount(text, excess, len(texts))), pa.float64())
 
     def labelled_sentences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The kernel row of each sentence to train on. A toxic one comes twice, once with its worst word disguised."""
-        sentences = Sentences.of(batch["text"])
+        sentences = Sentences.of(batch["text"], self._joiner)
         terms, labels = self._terms(sentences.words), batch["label"].to_numpy()
         examples, texts = [], []
         for text, sentence, margin in zip(*self._worst(sentences, terms)):
@@ -158,13 +163,17 @@ class _Scorer:
         return text[worst], worst, margins[worst]
 
     def _terms(self, words: pa.Array) -> np.ndarray:
-        return arrays.to_bytes(self._memo(words))[0].view(np.float32)
+        return arrays.to_bytes(self._memo(words))[0].view(np.float32)[::2]
+
+    def _likeness(self, words: pa.Array) -> np.ndarray:
+        return arrays.to_bytes(self._memo(words))[0].view(np.float32)[1::2]
 
     def _word_terms(self, words: pa.Array) -> pa.Array:
+        """Each word's term, followed by its likeness to the closest landmark."""
         kernels = self._machine.landmarks.kernel_rows(_letters(words))
         # Unlike a matrix product, this rounds a word's term the same way whichever words it comes with.
-        terms = np.concatenate([np.einsum("wk,k->w", kernel, self._machine.coefficients) for kernel in kernels])
-        return pa.array(terms).view(pa.binary(terms.itemsize))
+        pairs = [(np.einsum("wk,k->w", kernel, self._machine.coefficients), kernel.max(1)) for kernel in kernels]
+        return pa.array(np.hstack(pairs).T.ravel().view(np.int64)).view(pa.binary(8))
 
 
 def _evidence(machine: SentenceMachine, text: Column) -> Column:

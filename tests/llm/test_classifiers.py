@@ -111,6 +111,14 @@ def test_disguised_insults_are_found_even_at_the_end_of_a_long_text(spark, toxic
     assert max(scores(spark, toxicity, clean)) < queries.TOXICITY_THRESHOLD
 
 
+def test_insults_that_are_broken_up_by_spaces_score_like_whole_ones(spark, toxicity):
+    # The broken spellings are made up for the test.
+    broken = ["id io t", "stu pid", "worth less", "i d i o t.", "p. a. t. h. e. t. i. c.", "pa - the - tic"]
+    whole = [insult.replace(" ", "") for insult in broken]
+    found = scores(spark, toxicity, [f"so you are a {insult}" for insult in broken + whole] + ["so id", "io t"])
+    assert found[:6] == found[6:12] and min(found[:6]) >= queries.TOXICITY_THRESHOLD > max(found[12:])
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_texts_get_a_score_that_does_not_depend_on_their_company(spark, request, name):
     classifier = request.getfixturevalue(name)
