@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import tempfile
 import uuid
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -70,6 +71,19 @@ class Location:
         finally:
             stream.close()
 
+    def concatenate(self, parts: Iterable[Location]) -> None:
+        """Create this file by streaming the parts into it, one after another; fails if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            for part in parts:
+                source = part._files.open(part._path)
+                try:
+                    source.transferTo(stream)
+                finally:
+                    source.close()
+        finally:
+            stream.close()
+
     def move_to(self, target: Location, *, replace: bool = False) -> None:
         """Rename this file in one step. Fails if the target exists, unless ``replace`` is set."""
         hadoop = self._jvm.org.apache.hadoop.fs

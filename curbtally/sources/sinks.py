@@ -25,7 +25,7 @@ def write_csv_folder(rows: DataFrame, path: str, order: Sequence[str] = (), *, r
 def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write the rows in ``order`` as one headerless CSV file, which takes the place of an earlier one when done.
 
-    One file means one writer, so this is for results of a size that someone wants to open as a file.
+    All tasks sort and write; only the bytes of their ordered parts are then copied into the one file.
     """
     spark = rows.sparkSession
     target = Location(spark, path)
@@ -33,10 +33,11 @@ def write_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:
         raise IsADirectoryError(path)
     draft = f"{path}.draft-{uuid.uuid4().hex}"
     try:
-        # Sorting first would not do: coalesce() takes the sorted partitions in the order of where they lie.
-        rows.repartition(1).sortWithinPartitions(*order).write.csv(draft)
-        (part,) = Location(spark, draft).names()
-        Location(spark, f"{draft}/{part}").move_to(target, replace=True)
+        rows.orderBy(*order).write.csv(draft)
+        folder = Location(spark, draft)
+        parts = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
+        (folder / "whole").concatenate(folder / part for part in parts)
+        (folder / "whole").move_to(target, replace=True)
     finally:
         Location(spark, draft).remove()
 
