@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.operators.materialize import checkpoint
+from curbtally.operators.materialize import checkpoint, lookup_side
 from curbtally.operators.yearly import tickets_per_year, with_trend, year_columns, year_sums
-from curbtally.plans.deliveries import CurrentTickets, winners
+from curbtally.plans.deliveries import CurrentTickets, replacements, split_deliveries
 from curbtally.plans.matching import SegmentMatcher
 from curbtally.plans.report import SEGMENT_YEAR, report_schema
 from curbtally.plans.segments import read_segments
-from curbtally.plans.tickets import clean_tickets
+from curbtally.plans.tickets import CLEAN_TICKET, RAW_FIELDS, clean_tickets
 from curbtally.sources.filesystem import scratch_folder
 from curbtally.sources.merged_table import MergedTable
 from curbtally.sources.tables import read_table
@@ -32,11 +34,25 @@ class CorrectedReport:
 
         A delivery changes the report first and the current rows second. If a run stopped between the two, the next
         one finishes that delivery before any other, and the report, which knows it, stays as it is.
+
+        What each delivery changes is worked out beforehand, so the stored tickets and the street map are searched
+        once however many deliveries there are.
         """
         in_report = self._report.deliveries()
-        pending = self._tickets.pending_winners(tickets)
-        for number, arrived in sorted(pending, key=lambda delivery: str(delivery[0]) not in in_report):
-            self._report.merge(str(number), self._changes(arrived), self._add_up)
+        pending = {}
+        for number, arrived in self._tickets.pending_winners(tickets):
+            if str(number) in in_report:
+                self._tickets.add_winners(number, arrived)
+            else:
+                pending[number] = arrived
+        if not pending:
+            return
+
+        numbered = (arrived.withColumn("delivery", F.lit(number)) for number, arrived in pending.items())
+        changes = self._changes(reduce(DataFrame.unionByName, numbered))
+        by_delivery = dict(split_deliveries(changes))
+        for number, arrived in pending.items():
+            self._report.merge(str(number), by_delivery.get(number, changes.drop("delivery").limit(0)), self._add_up)
             self._tickets.add_winners(number, arrived)
 
     def read(self) -> DataFrame:
@@ -44,13 +60,24 @@ class CorrectedReport:
         return self._report.read()
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
-        """For each summons of a delivery, -1 at its old place and +1 at its new one, or 0 if they are the same."""
-        before = checkpoint(self._tickets.stored_winners(arrived))
-        after = winners(before.unionByName(arrived))
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        placed = self._matcher.matched(clean_tickets(signed))
-        moves = placed.groupBy("summons_number", *SEGMENT_YEAR).agg(F.sum("sign").alias("tickets"))
-        return moves.select("physicalid", *tickets_per_year(), F.expr("if(tickets < 0, 1, 0) AS withdrawn"))
+        """Per ``delivery``, -1 at the old place of each summons and +1 at its new one, or 0 if they are the same."""
+        cleaned = clean_tickets(self._signed(arrived)).select(*CLEAN_TICKET, "delivery", "sign")
+        placed = self._matcher.matched(cleaned)
+        moves = placed.groupBy("delivery", "summons_number", *SEGMENT_YEAR).agg(F.sum("sign").alias("tickets"))
+        return moves.select("delivery", "physicalid", *tickets_per_year(), F.expr("if(tickets < 0, 1, 0) AS withdrawn"))
+
+    def _signed(self, arrived: DataFrame) -> DataFrame:
+        """The rows that each ``delivery`` makes current, with the ``sign`` +1, and those that it replaces, with -1.
+
+        A summons that is in a single delivery and not stored has nothing to take back. It goes on without its number,
+        so that all such tickets of a place add up to one row.
+        """
+        stored = checkpoint(self._tickets.stored_winners(arrived))
+        versions = arrived.unionByName(stored, allowMissingColumns=True)
+        recurring = lookup_side(versions.groupBy("summons_number").count().where("count > 1").drop("count"))
+        replaced = checkpoint(replacements(versions.join(recurring, "summons_number", "semi")))
+        single = arrived.join(recurring, "summons_number", "anti").selectExpr("delivery", "1 AS sign", *RAW_FIELDS)
+        return replaced.unionByName(single, allowMissingColumns=True)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import MAXYEAR, date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.materialize import lookup_side, observe
@@ -91,10 +91,17 @@ class CurrentTickets:
         return split_deliveries(winners(pending.withColumn("copies", F.lit(1)), "delivery"))
 
     def stored_winners(self, tickets: DataFrame) -> DataFrame:
-        """The current rows of these tickets' summonses. Files outside the range of their numbers are skipped."""
-        low, high = tickets.agg(F.min("summons_number"), F.max("summons_number")).first()
+        """The current rows of these tickets' summonses. Files outside the range of their numbers are skipped.
+
+        The known summonses are found by their numbers alone, so new ones cause no shuffle of whole stored rows.
+        """
+        if not self.deliveries():
+            return self._table.read()
+        numbers = tickets.select("summons_number")
+        low, high = numbers.agg(F.min("summons_number"), F.max("summons_number")).first()
         in_range = self._table.read().where(F.col("summons_number").between(low, high))
-        return winners(in_range.join(lookup_side(tickets.select("summons_number")), "summons_number", "semi"))
+        known = in_range.select("summons_number").join(lookup_side(numbers), "summons_number", "semi")
+        return winners(in_range.join(lookup_side(known), "summons_number", "semi"))
 
     def read(self) -> DataFrame:
         """The current tickets, with the day each was loaded and the number of ``copies`` seen."""
@@ -138,12 +145,32 @@ class MatchedTickets:
 
 def winners(tickets: DataFrame, *also_per: str) -> DataFrame:
     """The winning row of each summons, with the sum of the ``copies`` of all its rows."""
-    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
-    winner = F.min(F.struct(age, *RAW_FIELDS, "loaded_at")).dropFields("age").alias("winner")
+    winner = F.min(_ranked_row()).dropFields("age").alias("winner")
     grouped = tickets.groupBy("summons_number", *also_per).agg(winner, F.sum("copies").alias("copies"))
     return grouped.select("summons_number", *also_per, "winner.*", "copies")
 
 
+def replacements(versions: DataFrame) -> DataFrame:
+    """For each ``delivery`` of a summons, its current row just before with the ``sign`` -1, and just after with +1.
+
+    ``versions`` are the `winners` per delivery. One without a delivery is the row that was current before all of them.
+    """
+    in_turn = Window.partitionBy("summons_number").orderBy(F.asc_nulls_first("delivery"))
+    steps = (
+        versions.withColumn("after", F.min(_ranked_row()).over(in_turn).dropFields("age"))
+        .withColumn("before", F.lag("after").over(in_turn))
+        .where("delivery IS NOT NULL")
+        .selectExpr("summons_number", "delivery", "stack(2, -1, before, 1, after) AS (sign, ticket)")
+    )
+    return steps.where("ticket IS NOT NULL").select("summons_number", "delivery", "sign", "ticket.*")
+
+
+def _ranked_row() -> Column:
+    """A ticket's fields in such an order that the least of a summons wins."""
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at AS age")
+    return F.struct(age, *RAW_FIELDS, "loaded_at")
+
+
 def split_deliveries(rows: DataFrame) -> list[tuple[int, DataFrame]]:
     """The rows by the number in their column ``delivery``, in ascending order.
 

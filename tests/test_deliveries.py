@@ -219,3 +219,49 @@ def test_a_delivery_of_corrections_reads_nothing_that_is_stored(spark, tmp_path)
         path.write_text("would fail if it were read")
     current.catch_up(table(spark, "parking_tickets", [ticket(), ticket("7", year=2017)]))
     assert current.deliveries() == ["2016", "2017"]
+
+
+def delivered(year, summons_number, **fields):
+    return ticket(summons_number=summons_number, loaded_at=datetime(year, 8, 1), **fields)
+
+
+def test_restating_does_not_read_back_the_tickets_that_it_has_just_stored(spark, segments, tmp_path, monkeypatch):
+    add_winners = CurrentTickets.add_winners
+
+    def add_and_spoil(*arguments):
+        add_winners(*arguments)
+        # The damage is made up for the test.
+        for path in data_files(tmp_path / "tickets"):
+            path.write_text("would fail if it were read")
+
+    monkeypatch.setattr(CurrentTickets, "add_winners", add_and_spoil)
+    there_and_back = [delivered(2016, 1), delivered(2017, 1, street="OAK ST"), delivered(2018, 1)]
+    report = CorrectedReport(str(tmp_path), segments)
+    report.catch_up(table(spark, "parking_tickets", there_and_back))
+    assert rows_of(report.read(), "physicalid", "y2016", "withdrawn") == [(1, 1, 1), (2, 0, 1)]
+
+
+def test_restating_matches_once_and_follows_only_recurring_summonses(spark, segments, tmp_path, monkeypatch):
+    matched, followed = SegmentMatcher.matched, []
+
+    def note_and_match(matcher, addresses):
+        followed.append(rows_of(addresses.select("summons_number").dropna().distinct()))
+        return matched(matcher, addresses)
+
+    monkeypatch.setattr(SegmentMatcher, "matched", note_and_match)
+    rows = [*(delivered(2016 + number % 2, number) for number in range(10)), delivered(2017, 4, street="OAK ST")]
+    report = CorrectedReport(str(tmp_path), segments)
+    report.catch_up(table(spark, "parking_tickets", rows))
+    assert rows_of(report.read(), "physicalid", "y2016", "withdrawn") == [(1, 9, 1), (2, 1, 0)]
+    assert followed == [[(4,)]]
+
+
+def test_a_later_run_may_bring_older_newer_and_unmatched_deliveries(spark, segments, tmp_path, at_either_size):
+    first = [delivered(2017, number) for number in (1, 2, 3)]
+    older = [delivered(2016, number, street="OAK ST") for number in (1, 2, 4)]
+    newer = [delivered(2018, 2), delivered(2018, 3, issue_date="6/15/2017"), delivered(2018, 4, house="999")]
+    for rows in (first, [*first, *older, *newer, delivered(2019, 5, street="NOWHERE")]):
+        report = CorrectedReport(str(tmp_path), segments)
+        report.catch_up(table(spark, "parking_tickets", rows))
+    assert rows_of(report.read(), "physicalid", "y2016", "y2017", "withdrawn") == [(1, 2, 1, 1), (2, 0, 0, 1)]
+    assert CurrentTickets(spark, f"{tmp_path}/tickets").deliveries() == ["2017", "2016", "2018", "2019"]
