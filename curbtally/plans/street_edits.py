match_as_of_issue_date: settle most tickets in one lookup

Symptom: Matching tickets against the street map of their day shuffled 457 MB for 58 MB of input.
Evidence: Every ticketed address, edited or not, was regrouped and expanded into an index of days with 3.4 million rows; building and joining that index took 316 of the 457 MB.
Fix: Look up the version with the smallest id that ever held the address and count the ticket there if it is valid that day; only the remaining tickets go through the index of days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 815 s, shuffle 6.42 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 373 MB; at 6 GB of input CPU 4735 -> 2322 s, shuffle 42.25 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.13 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 740 MB; with hot keys, at 1 GB of input CPU 1140 -> 798 s, shuffle 5.77 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 377 MB.

@@ -112,16 +112,42 @@ def dated_versions(segments: DataFrame, edits: DataFrame) -> DataFrame:
 def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
     """The ``tickets`` per segment and year when each is matched against the `dated_versions` of its issue date.
 
-    Each distinct address first meets the versions that hold its number. Their spans of days are ranges in turn, so a
-    second index settles which segment wins on which day, and no day is ever multiplied by the versions.
+    Of all versions that ever held an address, the earliest with the smallest id is its favourite. Nothing beats it on
+    the days on which it is valid, so only the tickets of other days have to meet the address's whole history.
     """
-    ranges = address_ranges(versions).select(*STREET_SIDE, "low", "high", "valid_from", "valid_to", "physicalid")
+    version = ["physicalid", "valid_from", "valid_to"]
+    ranges = address_ranges(checkpoint(versions)).select(*STREET_SIDE, "low", "high", *version)
     never_edited = F.isnull("valid_from") & F.isnull("valid_to")
-    by_number, days = concurrently(
+    by_number, favourites = concurrently(
         tickets.sparkSession,
         lambda: AllRangesIndex(ranges, STREET_SIDE, least="physicalid", unconditional=never_edited),
-        lambda: checkpoint(count_addresses(tickets.withColumn("day", parse_date(F.col("issue_date"))), "day")),
+        lambda: LeastRangeIndex(ranges.withColumn("version", F.struct(version)), STREET_SIDE, "version"),
+    )
+    counts = checkpoint(_count_at_favourites(tickets, favourites))
+    settled = counts.where("physicalid IS NOT NULL")
+    others = _match_by_day(counts.where("physicalid IS NULL").drop("physicalid"), by_number)
+    return long_counts(settled.unionByName(others))
+
+
+def _count_at_favourites(tickets: DataFrame, favourites: LeastRangeIndex) -> DataFrame:
+    """The ``tickets`` per ``physicalid`` and year where their favourite is valid, and else per address and ``day``."""
+    dated = tickets.where("house_no IS NOT NULL").select(*ADDRESS, parse_date(F.col("issue_date")).alias("day"))
+    held = favourites.lookup(with_side(dated), place_of("house_no"), "favourite").where("favourite IS NOT NULL")
+    valid = F.expr("day BETWEEN coalesce(favourite.valid_from, day) AND coalesce(favourite.valid_to - 1, day)")
+    outcomes = held.select(
+        F.when(valid, F.col("favourite.physicalid")).alias("physicalid"),
+        F.year("day").alias("issue_year"),
+        *(F.when(~valid, F.col(name)).alias(name) for name in (*ADDRESS, "day")),
     )
+    return count_addresses(outcomes, "day", *SEGMENT_YEAR)
+
+
+def _match_by_day(days: DataFrame, by_number: AllRangesIndex) -> DataFrame:
+    """The distinct addresses and days that a version holds, with the ``physicalid`` that wins on that ``day``.
+
+    Each distinct address first meets the versions that hold its number. Their spans of days are ranges in turn, so a
+    second index settles which segment wins on which day, and no day is ever multiplied by the versions.
+    """
     addresses = days.groupBy(ADDRESS).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     spans = by_number.join(with_side(addresses), place_of("house_no")).selectExpr(
         *ADDRESS,
@@ -131,7 +157,7 @@ def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
     )
     by_day = LeastRangeIndex(spans, ADDRESS, "physicalid")
     winners = by_day.lookup(days, F.unix_date("day").cast("bigint"), "physicalid", added_up=True)
-    return long_counts(winners.where("physicalid IS NOT NULL").withColumn("issue_year", F.year("day")))
+    return winners.where("physicalid IS NOT NULL")
 
 
 def count_changes(tickets: DataFrame, segments: DataFrame, matcher: SegmentMatcher, edits: DataFrame) -> DataFrame:

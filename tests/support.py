@@ -6,6 +6,7 @@ import csv
 import io
 from contextlib import contextmanager
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -137,6 +138,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def checkpoints(spark):
+    """Yields a list that gets each DataFrame checkpointed meanwhile, paired with its stored rows."""
+    kind, made = type(spark.range(0)), []
+    store = kind.checkpoint
+
+    def recorded(rows):
+        stored = store(rows)
+        made.append((rows, stored))
+        return stored
+
+    with mock.patch.object(kind, "checkpoint", recorded):
+        yield made
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
