@@ -5,6 +5,7 @@ import random
 import re
 import string
 from dataclasses import astuple
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +13,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbtally.llm import queries
+from curbtally.llm import queries, secret_rules
 from curbtally.llm.char_network import CharNetwork, Finding, windows
 from curbtally.llm.secret_examples import SCHEMA, bootstrap_findings
-from curbtally.llm.secret_rules import rule_spans, worth_scanning
+from curbtally.llm.secret_rules import candidate_spans, rule_spans, worth_scanning
 from curbtally.llm.secret_scan import SecretScanner
 from curbtally.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 FRAGMENTS = ["Token", "API_KEY", "paſsword", " ", "=", ":", '"', "abcdef" * 2, "AKIA", "QRSTUVWX", "é", "ab"]
+CUES = "PassWord passwd passphrase pass pwd Secret token apikey KEY credentials auth Authorization Bearer basic".split()
+MARKS = [*" \t\n\0\"'.,;=:-/+_?", "==", "=>", ":=", " = ", ": ", "." * 11, "İ", "ß", "\N{KELVIN SIGN}", "語", "🙂"]
 HARMLESS = [
     "mail jo.81@mail7.example.com or call +1 (988) 555-2485 from 143.203.110.141 about 4337166598464399 today",
     "see https://docs.example.org/guide/chapter12.html and getUserAccountName or MAX_RETRY_COUNT_2 since 2021-03-04T10",
@@ -36,6 +39,13 @@ def plain_spans(text, group):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_candidates(text, known):
+    runs = {match.span() for match in secret_rules._CANDIDATE.finditer(text)}
+    runs |= {match.span(match.lastindex) for match in secret_rules._CUED_VALUE.finditer(text)}
+    covered = {place for _, start, end in known for place in range(start, end)}
+    return [("learned", *run) for run in sorted(runs) if not covered.issuperset(range(*run))]
+
+
 def random_key(seed, length=32):
     return "".join(random.Random(f"key {seed}").choices(string.ascii_letters + string.digits, k=length))
 
@@ -53,6 +63,25 @@ def test_the_rules_and_their_shortcut_equal_the_plain_patterns(text):
     assert rule_spans(kept, whole_matches=True) == plain_spans(text, group=0)
 
 
+def test_searching_from_likely_places_finds_what_the_plain_patterns_find():
+    draw, pieces = random.Random(0), [*FRAGMENTS, *CUES, *MARKS, "0123456789a", "AKIA" + "Q7" * 8]
+    for text in ("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(20_000)):
+        known = rule_spans(text)
+        assert known == plain_spans(text, group=2)
+        assert rule_spans(text, whole_matches=True) == plain_spans(text, group=0)
+        assert candidate_spans(text, known) == plain_candidates(text, known)
+
+
+def test_slow_patterns_are_tried_only_where_they_can_start(monkeypatch):
+    patterns = {name: mock.Mock(wraps=getattr(secret_rules, name)) for name in ("_CANDIDATE", "_CUED_VALUE")}
+    for name, pattern in patterns.items():
+        monkeypatch.setattr(secret_rules, name, pattern)
+    text = f"{'so it goes ' * 100}pwd=hunter22 {random_key(0)}{' and so on' * 100}"
+    assert candidate_spans(text, []) == [("learned", 1104, 1112), ("learned", 1113, 1145)]
+    assert patterns["_CUED_VALUE"].method_calls == [mock.call.match(text, 1100)]
+    assert patterns["_CANDIDATE"].method_calls == [mock.call.search(text, 1113, 1148)]
+
+
 def test_a_whole_match_starts_at_the_name_but_only_its_value_must_be_long_enough(scanner):
     texts = pa.array(["password = short", f"my Token: '{'ab12' * 6}'"])
     assert scanner.scan(texts, whole_matches=True) == [[], [("assign", 3, 35), ("hex", 11, 35)]]
@@ -106,6 +135,12 @@ def test_odd_texts_and_secrets_at_the_end_of_long_ones(spark, scanner):
     assert documents(spark, []).select(scanner.spans()).collect() == []
 
 
+def test_repeated_rows_and_null_texts_each_keep_their_row(spark, scanner):
+    rows = [(1, "İ語 Token = hunter22")] * 2 + [(1, ""), (2, None), (2, None)]
+    found = rows_of(frame(spark, "doc_id bigint, text string", rows), "doc_id", scanner.spans())
+    assert found == [(1, []), *[(1, [("assign", 11, 19)])] * 2, (2, []), (2, [])]
+
+
 def test_the_threshold_falls_to_keep_the_wanted_recall(spark):
     hard_to_tell = spark.createDataFrame([(None, random_key(n), "", int(n % 5 == 0)) for n in range(1200)], SCHEMA)
     scanner = SecretScanner.fit(hard_to_tell, recall=0.95)
