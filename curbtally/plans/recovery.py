match_with_tidied_names: join only recoverable tickets

Symptom: Cost jumped once the address index was too large to broadcast, because all tickets were then scanned three times and shuffled twice.
Evidence: Both lookups reread their input to find hot keys, the second rerunning the whole exact match, although only 101,546 of 2.5 million tickets end up in the result.
Fix: Leave out the streets to which tidying adds no segment, from the tickets and from the exact index, and hand each lookup its remaining tickets from a checkpoint.
Effect: at 1 GB of input CPU 867 -> 397 s, shuffle 1.78 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.26 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 424 -> 151 MB; at 6 GB of input CPU 4266 -> 1164 s, shuffle 21.21 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 1.57 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 508 -> 218 MB; with hot keys, at 1 GB of input CPU 762 -> 427 s, shuffle 1.84 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.25 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 395 -> 164 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.functions.addresses import all_boroughs, borough_code
 from curbtally.functions.names import tidy_name
 from curbtally.operators.concurrency import concurrently
 from curbtally.operators.groups import greatest, least, with_running
-from curbtally.operators.lookups import lookup_join
+from curbtally.operators.lookups import HotKeys, Lookup, lookup_join
 from curbtally.operators.materialize import checkpoint, evaluate_once, lookup_side
 from curbtally.operators.similarity import edit_distance_join
 from curbtally.operators.yearly import count_by_year, on_spine, with_trend
@@ -55,14 +55,41 @@ def suggest_streets(tickets: DataFrame, segments: DataFrame, max_distance: int =
 
 
 def match_tidied(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """The unmatched tickets that match once names are tidied, with ``tidy_street`` and ``physicalid``."""
-    exact, lenient = matchers(segments, with_tidy_names(segments))
-    left_over = exact.unmatched(tickets).withColumnRenamed("street", "written_street")
-    tidied = evaluate_once(left_over, street=tidy_name("written_street")).where("street != ''")
+    """The unmatched tickets that match once names are tidied, with ``tidy_street`` and ``physicalid``.
+
+    A ticket cannot be recovered on a street to which tidying adds no segment, so such streets are left out first.
+    """
+    complete = Lookup.of(_complete_streets(segments))
+
+    def on_other_streets(rows: DataFrame) -> DataFrame:
+        return complete.join(rows, STREET_KEY, "anti", HotKeys(rows, STREET_KEY))
+
+    under_one_name = by_name(segments).withColumns({"st_label": F.col("street"), "full_stree": F.col("street")})
+    exact, lenient = matchers(on_other_streets(under_one_name), with_tidy_names(segments))
+    # A lookup in a large index reads its rows several times, which would repeat the scan and all joins before it.
+    doubtful = checkpoint(on_other_streets(tickets.where("house_no IS NOT NULL")))
+    left_over = exact.unmatched(doubtful).withColumnRenamed("street", "written_street")
+    tidied = checkpoint(evaluate_once(left_over, street=tidy_name("written_street")).where("street != ''"))
     found = lenient.matched(tidied)
     return found.withColumnRenamed("street", "tidy_street").withColumnRenamed("written_street", "street")
 
 
+def _complete_streets(segments: DataFrame) -> DataFrame:
+    """The known streets whose name, as written, already leads to every segment that its tidied form leads to."""
+    spellings = by_name(matchable(segments).groupBy("st_label", "full_stree", "borocode").count())
+    names = evaluate_once(spellings, tidy=tidy_name("street"), tidy_label=tidy_name("st_label"))
+    # Where both names of a segment tidy to the same, only the label brings it to the tidied name.
+    brought = F.expr("if(street != st_label AND tidy = tidy_label, 0, count)")
+    return (
+        names.groupBy(*STREET_KEY, "tidy")
+        .agg(F.sum("count").alias("as_written"), F.sum(brought).alias("brought"))
+        .withColumn("as_tidied", F.sum("brought").over(Window.partitionBy("tidy", "borocode")))
+        # Tidying takes no segment from a name, so equal counts mean the same segments.
+        .where("as_written = as_tidied")
+        .select(STREET_KEY)
+    )
+
+
 def match_nearest(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Each numbered address outside all ranges of its street, with the nearest segment on its side.
 
@@ -165,7 +192,7 @@ def match_with_tidied_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per such ticket, with its ``tidy_street`` and the segment.
     """
-    found = match_tidied(read_clean_tickets(spark, data_dir), read_segments(spark, data_dir))
+    found = match_tidied(read_clean_tickets(spark, data_dir).select(CLEAN_TICKET), read_segments(spark, data_dir))
     return found.select(*CLEAN_TICKET, "tidy_street", "physicalid")
 
 
