@@ -101,6 +101,17 @@ def test_the_gradients_equal_finite_differences():
         assert loss(field, shift) - loss(field, -shift) == pytest.approx(2 * (gradient * shift).sum(), rel=1e-3)
 
 
+def test_scoring_gives_the_logits_of_the_training_pass_without_running_it():
+    findings = [Finding(prose(n, n % 7), random_key(n, n % 100), " é and more"[: n % 12]) for n in range(1100)]
+    network = CharNetwork.fit(findings, np.arange(len(findings)) % 2, steps=5)
+    codes, owners = windows(findings)
+    by_window = network._forward(codes)[-1]
+    expected = [by_window[owners == n].max() for n in range(len(findings))]
+    with mock.patch.object(CharNetwork, "_forward", side_effect=AssertionError):
+        assert network.logits(findings) == pytest.approx(expected, abs=1e-6)
+        assert len(network.logits([])) == 0
+
+
 def test_unseen_keys_are_found_and_look_alikes_are_left_alone(scanner):
     texts = [f"{prose(n, 9)} {['', 'tok_', 'Authorization: '][n % 3]}{random_key(n)} more" for n in range(300)]
     assert np.mean([len(spans) == 1 for spans in scanner.scan(pa.array(texts))]) >= 0.97
