match_as_of_issue_date: add up hot addresses first

Symptom: With an index too large to broadcast, a busy address raised the memory of the tasks that joined it.
Evidence: The plan shuffled every ticket on its own and scanned the tickets again to find hot keys.
Fix: Count equal addresses and days before a lookup that shuffles, at the price of one more exchange there; the notes record the recent speed work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 815 s, shuffle 6.42 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 373 MB; at 6 GB of input CPU 4735 -> 2322 s, shuffle 42.25 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.13 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 403 -> 740 MB; with hot keys, at 1 GB of input CPU 1140 -> 798 s, shuffle 5.77 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 377 MB.

@@ -132,14 +132,24 @@ def count_as_of(tickets: DataFrame, versions: DataFrame) -> DataFrame:
 def _count_at_favourites(tickets: DataFrame, favourites: LeastRangeIndex) -> DataFrame:
     """The ``tickets`` per ``physicalid`` and year where their favourite is valid, and else per address and ``day``."""
     dated = tickets.where("house_no IS NOT NULL").select(*ADDRESS, parse_date(F.col("issue_date")).alias("day"))
-    held = favourites.lookup(with_side(dated), place_of("house_no"), "favourite").where("favourite IS NOT NULL")
+    if favourites.is_broadcast:
+        return count_addresses(_settle(dated, favourites), "day", *SEGMENT_YEAR)
+    # Before a lookup that shuffles, equal rows are added up, so that a hot address brings one row a day at most.
+    outcomes = _settle(count_addresses(dated, "day"), favourites)
+    return outcomes.groupBy(*ADDRESS, "day", *SEGMENT_YEAR).agg(F.sum("tickets").alias("tickets"))
+
+
+def _settle(days: DataFrame, favourites: LeastRangeIndex) -> DataFrame:
+    """The rows that have a favourite. Where it is valid, its ``physicalid`` takes the place of address and ``day``."""
+    found = favourites.lookup(with_side(days), place_of("house_no"), "favourite", added_up=True)
     valid = F.expr("day BETWEEN coalesce(favourite.valid_from, day) AND coalesce(favourite.valid_to - 1, day)")
-    outcomes = held.select(
-        F.when(valid, F.col("favourite.physicalid")).alias("physicalid"),
-        F.year("day").alias("issue_year"),
-        *(F.when(~valid, F.col(name)).alias(name) for name in (*ADDRESS, "day")),
+    return found.where("favourite IS NOT NULL").withColumns(
+        {
+            "physicalid": F.when(valid, F.col("favourite.physicalid")),
+            "issue_year": F.year("day"),
+            **{name: F.when(~valid, F.col(name)) for name in (*ADDRESS, "day")},
+        }
     )
-    return count_addresses(outcomes, "day", *SEGMENT_YEAR)
 
 
 def _match_by_day(days: DataFrame, by_number: AllRangesIndex) -> DataFrame:

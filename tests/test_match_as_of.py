@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from curbtally import plain_sql
 from curbtally.plans.street_edits import count_as_of, match_as_of_issue_date, segment_history
-from tests.support import assert_matches_sql, checkpoints, frame, rows_of, segment, ticket, write_tables
+from tests.support import assert_matches_sql, checkpoints, final_plan, frame, rows_of, segment, ticket, write_tables
 
 
 def edit(update_id, day, row, change_type="upsert"):
@@ -30,6 +30,14 @@ def test_only_tickets_that_an_edit_may_move_are_kept_by_address_and_day(spark, t
     assert max(stored.count() for _, stored in made) < 100
 
 
+def test_a_hot_address_is_read_once_and_added_up_before_a_shuffled_lookup(spark, tmp_path, as_if_large):
+    data_dir = write_tables(tmp_path, parking_tickets=[ticket()] * 3000, street_segments=[segment(1)])
+    with checkpoints(spark) as made:
+        assert rows_of(match_as_of_issue_date(spark, data_dir)) == [(1, 2016, 3000)]
+    (scan,) = [plan for rows, _ in made if "violation_county" in (plan := final_plan(rows))]
+    assert "partial_count" in scan.partition("SortMergeJoin")[2]
+
+
 def test_overlapping_histories_with_null_and_repeated_rows(spark, tmp_path, at_either_size):
     draw = random.Random(3)
     days = [date(2016, 12, 27) + timedelta(n) for n in range(10)]
